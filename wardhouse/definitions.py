@@ -13,9 +13,12 @@ from string import Template
 def definition_of(job: Callable) -> str | None:
     """The query that states a job's result, with the common tables that it builds on; None if there is none."""
     own = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    if not own.is_file():
-        return None
+    return with_common_tables(own.read_text()) if own.is_file() else None
+
+
+def with_common_tables(query: str) -> str:
+    """Make a query self-contained by putting the row states, facts and bridges that it may use in front of it."""
     common = files("wardhouse.schema") / "sql"
     star = Template((common / "facts_and_bridges.sql").read_text())
     tables = [(common / "row_states.sql").read_text(), star.substitute(state=""), star.substitute(state="latest_")]
-    return "WITH\n{}\nSELECT * FROM (\n{})".format(",\n".join(map(str.strip, tables)), own.read_text())
+    return "WITH\n{}\nSELECT * FROM (\n{})".format(",\n".join(map(str.strip, tables)), query)

@@ -30,10 +30,19 @@ def lookup(
     """
     names = [on] if isinstance(on, str) else list(on)
     theirs = {name: f"_their_{name}" for name in names}
-    conditions = [F.greatest(ours, ours) == F.greatest(other, other) for ours, other in theirs.items()]
-    if where is not None:
-        conditions.append(where)
-    return rows.join(table.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
+    matches = F.expr(" AND ".join(f"least({ours}, {ours}) = least({other}, {other})" for ours, other in theirs.items()))
+    joined = rows.join(table.withColumnsRenamed(theirs), matches if where is None else matches & where, how)
+    return joined.drop(*theirs.values())
+
+
+def salted_join(rows: DataFrame, table: DataFrame, on: str, row_id: str, salts: int) -> DataFrame:
+    """An inner join that spreads the rows of each key over ``salts`` tasks, by copying ``table`` as many times.
+
+    This is for stateful streams, which run without adaptive execution. Elsewhere ``lookup`` costs less.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(salts)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, [on, "_salt"]).drop("_salt")
 
 
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -47,9 +56,9 @@ def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    theirs = {name: f"_their_{name}" for name in keys.columns}
-    conditions = [F.col(ours).eqNullSafe(F.col(other)) for ours, other in theirs.items()]
-    return rows.join(keys.withColumnsRenamed(theirs), conditions, how)
+    names = keys.columns
+    theirs = keys.selectExpr(*(f"{name} AS _their_{name}" for name in names))
+    return rows.join(theirs, F.expr(" AND ".join(f"{name} <=> _their_{name}" for name in names)), how)
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:

@@ -17,7 +17,7 @@ def fill_keys(rows: DataFrame, key: str, natural_key: Sequence[str], above: int)
     each other. Keys depend only on the set of rows, not on partitioning or order: a task that is retried after a
     lost executor hands out the same ones. Lanes of unequal length leave gaps.
     """
-    laned = rows.withColumn("_lane", F.pmod(F.xxhash64(*natural_key), F.lit(LANES)))
-    new_rows_first = Window.partitionBy("_lane").orderBy(F.col(key).asc_nulls_first(), *natural_key)
-    position = F.row_number().over(new_rows_first).cast("bigint") - 1
-    return laned.withColumn(key, F.coalesce(key, position * LANES + F.col("_lane") + (above + 1))).drop("_lane")
+    identity = ", ".join(natural_key)
+    laned = rows.withColumn("_lane", F.expr(f"pmod(xxhash64({identity}), {LANES})"))
+    position = f"bigint(row_number() OVER (PARTITION BY _lane ORDER BY {key} NULLS FIRST, {identity})) - 1"
+    return laned.withColumn(key, F.expr(f"coalesce({key}, {above + 1} + _lane + ({position}) * {LANES})")).drop("_lane")

@@ -17,9 +17,9 @@ def keep_greatest(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> Dat
 
     This is an aggregate and not a window, so each task reduces a hot key to one row before the shuffle.
     """
-    others = [name for name in rows.columns if name not in key]
-    winners = rows.groupBy(*key).agg(F.max_by(F.struct(*others), F.struct(*by)).alias("_winner"))
-    return winners.select(*key, "_winner.*").select(*rows.columns)
+    others = ", ".join(name for name in rows.columns if name not in key)
+    winners = rows.groupBy(*key).agg(F.expr(f"max_by(struct({others}), struct({', '.join(by)})) AS _winner"))
+    return winners.selectExpr(*(name if name in key else f"_winner.{name}" for name in rows.columns))
 
 
 def upsert(
@@ -36,16 +36,14 @@ def upsert(
     Returns:
         The whole new table, with an ``action`` column: inserted, updated or unchanged.
     """
-    names = stored.columns
-    taken = [name for name in names if overwrite is None or name in overwrite]
-    is_new, is_offered = F.col("old").isNull(), F.col("new").isNotNull()
-    same = F.struct(*(f"old.{name}" for name in taken)).eqNullSafe(F.struct(*(f"new.{name}" for name in taken)))
+    taken = [name for name in stored.columns if overwrite is None or name in overwrite]
     merged = [
-        F.when(is_offered if name in taken else is_new, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
-        for name in names
+        f"if({'new IS NOT NULL' if name in taken else 'old IS NULL'}, new.{name}, old.{name}) AS {name}"
+        for name in stored.columns
     ]
-    action = F.when(is_new, INSERTED).when(is_offered & ~same, UPDATED).otherwise(UNCHANGED)
-    return _side_by_side(stored, incoming, key).select(*merged, action.alias("action"))
+    same = " AND ".join(f"old.{name} <=> new.{name}" for name in taken)
+    action = f"CASE WHEN old IS NULL THEN '{INSERTED}' WHEN new IS NULL OR {same} THEN '{UNCHANGED}' ELSE '{UPDATED}' END"
+    return _side_by_side(stored, incoming, key).selectExpr(*merged, f"{action} AS action")
 
 
 def differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -55,13 +53,13 @@ def differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Data
         The key columns, ``action`` (inserted, updated or removed) and the structs ``old`` and ``new``, which are
         null where there is no row.
     """
-    old, new = F.col("old"), F.col("new")
-    action = F.when(old.isNull(), INSERTED).when(new.isNull(), REMOVED).otherwise(UPDATED)
-    keys = [F.coalesce(new[name], old[name]).alias(name) for name in key]
-    return _side_by_side(before, after, key).where(~old.eqNullSafe(new)).select(*keys, action.alias("action"), old, new)
+    action = f"CASE WHEN old IS NULL THEN '{INSERTED}' WHEN new IS NULL THEN '{REMOVED}' ELSE '{UPDATED}' END"
+    keys = [f"coalesce(new.{name}, old.{name}) AS {name}" for name in key]
+    changed = _side_by_side(before, after, key).where("NOT old <=> new")
+    return changed.selectExpr(*keys, f"{action} AS action", "old", "new")
 
 
 def _side_by_side(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    row = F.struct(*before.columns)
-    same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in key]
-    return before.select(row.alias("old")).join(after.select(row.alias("new")), same_key, "full")
+    row = f"struct({', '.join(before.columns)})"
+    same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in key))
+    return before.selectExpr(f"{row} AS old").join(after.selectExpr(f"{row} AS new"), same_key, "full")

@@ -2,8 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,16 +47,14 @@ def extend_history(
     timeline = timeline.withColumn("_day", F.coalesce(START, "load_date"))
     in_order = Window.partitionBy(key).orderBy("_day", F.col(START).asc_nulls_last())
 
-    def differs(name: str) -> Column:
-        previous = F.lag(name).over(in_order)
-        return ~previous.eqNullSafe(F.col(name)) if null_safe else previous != F.col(name)
+    is_replaced = F.lead("_day").over(in_order) == F.col("_day")
+    days = timeline.withColumn("_replaced", is_replaced).where("_replaced IS NOT TRUE")
 
-    is_replaced = F.lead("_day").over(in_order).eqNullSafe(F.col("_day"))
-    days = timeline.withColumn("_replaced", is_replaced).where(~F.col("_replaced"))
-    marked = days.withColumns({"_first": F.row_number().over(in_order) == 1, "_changed": reduce(or_, map(differs, tracked))})
-    opening = marked.where(F.col("_first") | F.col("_changed"))
+    differs = "IS DISTINCT FROM" if null_safe else "<>"
+    has_changed = " OR ".join(f"_before.{name} {differs} {name}" for name in tracked)
+    opening = days.withColumn("_before", F.lag(F.struct(*tracked)).over(in_order)).where(f"_before IS NULL OR {has_changed}")
 
-    covers_past = F.col("_first") & F.col(START).isNull() & F.lit(backdate)
+    covers_past = F.expr(f"{backdate} AND _before IS NULL AND {START} IS NULL")
     next_start = F.lead("_day").over(in_order)
     return opening.select(
         *states.columns,

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from wardhouse.functions.dates import date_key
 from wardhouse.operators.joins import lacking_keys
 from wardhouse.plans.dimensions import DIAGNOSIS, PROCEDURE, Dimension
-from wardhouse.plans.fact import with_encounter_key
 from wardhouse.schema.production import ENCOUNTER_DIAGNOSES, ENCOUNTER_PROCEDURES
-from wardhouse.schema.star import BRIDGE_DIAGNOSES, BRIDGE_PROCEDURES
+from wardhouse.schema.star import BRIDGE_DIAGNOSES, BRIDGE_PROCEDURES, FACT_ENCOUNTERS
 from wardhouse.schema.table import Table, Tables
 from wardhouse.sources.store import Draft, Snapshot
 
@@ -53,11 +52,12 @@ class Bridge:
         bridged = kept.join(facts.select("encounter_id", "encounter_key", "admission_year"), "encounter_id")
         return self.table.conform(bridged.withColumns(self.attributes()))
 
-    def load(self, draft: Draft, source: Tables, facts: DataFrame) -> None:
+    def load(self, draft: Draft, source: Tables) -> None:
         """Rebuild the rows of every encounter in ``source``. Rows of encounters that are gone from it stay."""
-        present = with_encounter_key(source["encounters"], draft).select("encounter_key")
-        others = lacking_keys(draft.read(self.table), present)
-        draft.replace(self.table, self.build(source, facts, draft).unionByName(others))
+        present = source["encounters"].select("encounter_id")
+        gone = lacking_keys(draft.parent.read(FACT_ENCOUNTERS), present).select("encounter_key")
+        rebuilt = self.build(source, lacking_keys(draft.read(FACT_ENCOUNTERS), gone), draft)
+        draft.replace(self.table, rebuilt.unionByName(draft.read(self.table, only=gone)))
 
 
 DIAGNOSIS_BRIDGE = Bridge(

@@ -22,7 +22,7 @@ from wardhouse.plans.policy import DEFAULT_POLICY, LoadPolicy
 from wardhouse.schema import production, star
 from wardhouse.schema.star import UNKNOWN, UNKNOWN_KEY
 from wardhouse.schema.table import Table
-from wardhouse.sources.changes import daily_states
+from wardhouse.sources.changes import changes_of, daily_states
 from wardhouse.sources.journal import ChangeBatch
 from wardhouse.sources.store import Draft
 
@@ -112,13 +112,13 @@ class VersionedDimension(Dimension):
         """
         stored = self._stored(draft, only=batch.ids(self.source))
         settled = stored.where(F.col("load_date") <= extract_date)
-        history = self._extend(settled, self._incoming(batch.states(self.source)))
+        history = self._extend(settled, self._incoming(daily_states(batch.history(self.source), self.source)))
         draft.patch(self.table, self._with_keys(draft, history, stored))
 
     def history(self, rows: DataFrame, feed: DataFrame, extract_date: date) -> DataFrame:
         """The versions that an extract and its daily loads give, without storing them or handing out keys."""
         first = self._incoming(rows).withColumns({"load_date": F.lit(extract_date), START: F.lit(BEGINNING_OF_TIME)})
-        return self._extend(first, self._incoming(daily_states(feed, self.source)))
+        return self._extend(first, self._incoming(daily_states(changes_of(feed, self.source), self.source)))
 
     def _extend(self, versions: DataFrame, states: DataFrame, policy: LoadPolicy = DEFAULT_POLICY) -> DataFrame:
         history = extend_history(

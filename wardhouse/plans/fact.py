@@ -68,10 +68,8 @@ def with_detail_measures(encounters: DataFrame, source: Tables) -> DataFrame:
     return encounters
 
 
-def build_facts(source: Tables, warehouse: Snapshot) -> DataFrame:
-    """The facts of the dated encounters in ``source``, whose dimensions and keys ``warehouse`` must hold already."""
-    resolved = KeyLookups.of(warehouse, source["providers"]).resolve(source["encounters"].where(is_dated()))
-    measured = with_detail_measures(with_encounter_key(resolved, warehouse), source)
+def as_facts(encounters: DataFrame) -> DataFrame:
+    """Turn dated encounters that have their own key, their looked-up keys and their detail measures into facts."""
     derived = {
         "date_key": date_key("encounter_date"),
         "discharge_date_key": date_key("discharge_date"),
@@ -80,12 +78,17 @@ def build_facts(source: Tables, warehouse: Snapshot) -> DataFrame:
         "admission_year": F.year("encounter_date"),
         **{name: or_zero(name) for name in DETAIL_MEASURES},
     }
-    return FACT_ENCOUNTERS.conform(measured.withColumns(derived))
+    return FACT_ENCOUNTERS.conform(encounters.withColumns(derived))
 
 
 def load_facts(draft: Draft, source: Tables, policy: LoadPolicy = DEFAULT_POLICY) -> None:
-    """Merge the facts of whole production tables into the stored fact. Facts of encounters that are gone stay."""
-    stored, facts = draft.read(FACT_ENCOUNTERS), build_facts(source, draft)
+    """Merge the facts of whole production tables into the stored fact. Facts of encounters that are gone stay.
+
+    The draft must hold the dimensions and the encounters' keys already.
+    """
+    resolved = KeyLookups(draft, source["providers"]).resolve(source["encounters"].where(is_dated()))
+    facts = as_facts(with_detail_measures(with_encounter_key(resolved, draft), source))
+    stored = draft.read(FACT_ENCOUNTERS)
     if not policy.keep_unresolved:
         facts = facts.where(F.least(*LOOKED_UP) != UNKNOWN_KEY)
     if policy.refresh_keys:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.measures import money_total
 from wardhouse.operators.joins import stack
-from wardhouse.operators.merge import UNCHANGED
+from wardhouse.operators.merge import UNCHANGED, UPDATED
 from wardhouse.operators.versions import START
 from wardhouse.plans import business_keys, legacy
 from wardhouse.plans.bridges import DIAGNOSIS_BRIDGE, PROCEDURE_BRIDGE, Bridge
@@ -35,7 +35,7 @@ from wardhouse.quality.warehouse import real_rows
 from wardhouse.schema.production import ENCOUNTERS
 from wardhouse.schema.star import DIM_DATE, FACT_ENCOUNTERS, STAR_TABLES, UNKNOWN_KEY
 from wardhouse.schema.table import Table, Tables
-from wardhouse.sources.changes import changed_ids, latest_state
+from wardhouse.sources.changes import all_changes_of, latest_state
 from wardhouse.sources.extract import read_extract, read_feed, read_verified_extract
 from wardhouse.sources.production_copy import land_extract
 from wardhouse.sources.store import Snapshot
@@ -159,8 +159,10 @@ def bridge_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
     def changes(name: str, bridge: Bridge) -> DataFrame:
         codes, value = bridge.codes, bridge.own_columns[0]
+        only_moved_to_another_year = F.expr(f"action = '{UPDATED}' AND old.{value} <=> new.{value}")
         return (
             after.changes_since(before, bridge.table)
+            .where(~only_moved_to_another_year)
             .join(after[codes.table.name], codes.table.id)
             .join(after[ENCOUNTER_KEYS.name], "encounter_key")
             .selectExpr(
@@ -201,11 +203,11 @@ def late_dimension_repair(spark: SparkSession, folder: str, load_date: date = RE
 
 def surrogate_keys(spark: SparkSession, folder: str, cutoff: date = MONTH_ENDS[-1]) -> DataFrame:
     """Hand out encounter keys for the extract, the feed through ``cutoff`` and the rest, and show that none moved."""
-    store, feed = new_store(spark, "keys"), read_feed(spark, folder)
+    store, changes = new_store(spark, "keys"), all_changes_of(read_feed(spark, folder), ENCOUNTERS)
     loads = [
         read_extract(spark, folder)["encounters"],
-        changed_ids(feed.where(F.col("load_date") <= cutoff), ENCOUNTERS),
-        changed_ids(feed.where(F.col("load_date") > cutoff), ENCOUNTERS),
+        changes.where(F.col("load_date") <= cutoff).select("encounter_id").distinct(),
+        changes.where(F.col("load_date") > cutoff).select("encounter_id").distinct(),
     ]
     stored = []
     for number, encounters in enumerate(loads, start=1):

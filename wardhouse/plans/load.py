@@ -6,25 +6,34 @@ from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import functions as F
-
 from wardhouse.functions.clinical import is_dated
 from wardhouse.plans.bridges import BRIDGES
 from wardhouse.plans.calendar import load_dates
 from wardhouse.plans.dimensions import DIMENSIONS
-from wardhouse.plans.fact import UNDATED_ENCOUNTERS, load_facts, register_encounters
+from wardhouse.plans.fact import ENCOUNTER_KEYS, UNDATED_ENCOUNTERS, load_facts, register_encounters
 from wardhouse.plans.policy import DEFAULT_POLICY, LoadPolicy
+from wardhouse.plans.state import LoadState
 from wardhouse.quality.warehouse import verify_warehouse
 from wardhouse.runtime.parallel import in_parallel
-from wardhouse.schema.production import ENCOUNTER_DETAILS, ENCOUNTERS, PROVIDERS
+from wardhouse.schema.production import ENCOUNTER_DETAILS, ENCOUNTERS, PRODUCTION_TABLES, PROVIDERS
 from wardhouse.schema.star import DIM_DATE, FACT_ENCOUNTERS, STAR_TABLES
 from wardhouse.schema.table import Table, Tables
-from wardhouse.sources.journal import JOURNAL
+from wardhouse.sources.journal import JOURNALS, REJECTED_CHANGES, clear_journals
 from wardhouse.sources.store import Snapshot, Store
 
 STAGED = {table: Table(f"staged_{table.name}", table.columns) for table in (PROVIDERS, ENCOUNTERS, *ENCOUNTER_DETAILS)}
 """The warehouse's own copy of the extracted rows from which a refresh recomputes facts, by production table."""
 
+WAREHOUSE_TABLES = (
+    *STAR_TABLES,
+    ENCOUNTER_KEYS,
+    UNDATED_ENCOUNTERS,
+    REJECTED_CHANGES,
+    *STAGED.values(),
+    *JOURNALS.values(),
+)
+"""Everything that full and incremental loads store."""
+
 
 class FullLoad:
     """One load of whole production tables, step by step. Nothing shows in the store before ``publish``.
@@ -49,13 +58,10 @@ class FullLoad:
         self.policy = policy
         self.refreshable = refreshable and policy == DEFAULT_POLICY
         self.tables = _with_parents([*tables, *(table for table in STAR_TABLES if table.name in self.draft)])
-
-        reached = max(self.draft.properties.get(name) or "" for name in ("load_date", "changes_through"))
-        if load_date.isoformat() < reached:
-            raise ValueError(f"Cannot load as of {load_date}: the warehouse has reached {reached} already")
+        LoadState.of(self.draft).refuse_going_back(load_date)
 
     def write_dimensions(self) -> None:
-        """Write the dimensions and everything else that depends on production alone."""
+        """Write the dimensions, and hand out the encounters' keys."""
         draft, source = self.draft, self.source
         writes = [
             partial(dimension.load, draft, source[dimension.source.name], self.load_date, self.policy)
@@ -66,32 +72,35 @@ class FullLoad:
             writes.append(partial(load_dates, draft, source))
         if FACT_ENCOUNTERS in self.tables:
             writes.append(partial(register_encounters, draft, source["encounters"]))
-            writes.append(partial(draft.replace, UNDATED_ENCOUNTERS, source["encounters"].where(~is_dated())))
-            if self.refreshable:
-                writes += [partial(draft.replace, staged, source[table.name]) for table, staged in STAGED.items()]
         in_parallel(draft.spark, writes)
 
     def write_facts(self) -> None:
-        """Write the fact, then its bridges."""
+        """Write the fact and then its bridges. Meanwhile, set aside the undated encounters and stage the extract."""
         if FACT_ENCOUNTERS not in self.tables:
             return
-        draft = self.draft
-        load_facts(draft, self.source, self.policy)
-        bridges = [bridge for bridge in BRIDGES if bridge.table in self.tables]
-        facts = draft[FACT_ENCOUNTERS.name]
-        in_parallel(draft.spark, (partial(bridge.load, draft, self.source, facts) for bridge in bridges))
+        draft, source = self.draft, self.source
+
+        def fact_and_bridges() -> None:
+            load_facts(draft, source, self.policy)
+            in_parallel(draft.spark, (partial(b.load, draft, source) for b in BRIDGES if b.table in self.tables))
+
+        writes = [fact_and_bridges, partial(draft.replace, UNDATED_ENCOUNTERS, source["encounters"].where(~is_dated()))]
+        for table, staged in STAGED.items():
+            draft.drop(staged)
+            if self.refreshable:
+                writes.append(partial(draft.replace, staged, source[table.name]))
+        in_parallel(draft.spark, writes)
 
     def publish(self) -> Snapshot:
         """Verify what was written, and only then record the load and make it the current warehouse."""
-        draft, day = self.draft, self.load_date.isoformat()
+        draft, day = self.draft, self.load_date
         verify_warehouse(draft)
-        properties = {"load_date": day, "refreshable": self.refreshable}
-        if "load_date" in draft.properties:
-            # A reload overtakes the feed: its extract contains every change written before the load day.
-            properties |= {"changes_through": day, "changes_written_from": day}
-            if JOURNAL.name in draft:
-                draft.replace(JOURNAL, draft[JOURNAL.name].where(F.lit(False)))
-        return draft.commit("full load", **properties)
+        # The first load precedes the whole feed. A reload overtakes all of it that was written before the load day.
+        overtaken = day if LoadState.of(draft).extract_date else None
+        state = LoadState(extract_date=day, as_of=day, changes_through=overtaken, written_from=overtaken)
+        state.record(draft, refreshable=self.refreshable)
+        clear_journals(draft, PRODUCTION_TABLES)
+        return draft.commit("full load")
 
 
 def load_warehouse(

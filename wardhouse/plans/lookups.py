@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,72 +13,54 @@ from wardhouse.schema.table import Table
 from wardhouse.sources.store import Snapshot
 
 
-@dataclass(frozen=True)
 class KeyLookups:
-    """The keys of one warehouse version, by the production values that lead to them.
-
-    Attributes:
-        patients: ``patient_key`` by ``patient_id`` and validity.
-        providers: ``provider_key`` by ``provider_id`` and validity, with the ``specialty_key`` of its latest specialty.
-        departments: ``department_key`` by ``department_id``.
-        encounter_types: ``encounter_type_key`` by ``encounter_type``.
-    """
-
-    patients: DataFrame
-    providers: DataFrame
-    departments: DataFrame
-    encounter_types: DataFrame
-
-    @classmethod
-    def of(cls, warehouse: Snapshot, providers: DataFrame, only_patients: DataFrame | None = None) -> KeyLookups:
-        """Read them from the dimensions. ``providers`` is the production table, which alone knows the specialties."""
+    """The keys of one version of the warehouse, by the production values that lead to them."""
 
-        def members(table: Table, *columns: str, only: DataFrame | None = None) -> DataFrame:
-            return warehouse.read(table, only).where(F.col(table.id) != UNKNOWN_KEY).selectExpr(table.id, *columns)
-
-        validity = (START, END, IS_CURRENT)
-        specialties = providers.join(members(star.DIM_SPECIALTY, "specialty_id"), "specialty_id")
-        return cls(
-            patients=members(star.DIM_PATIENT, "patient_id", *validity, only=only_patients),
-            providers=members(star.DIM_PROVIDER, "provider_id", *validity).join(
-                specialties.select("provider_id", "specialty_key"), "provider_id", "left"
-            ),
-            departments=members(star.DIM_DEPARTMENT, "department_id"),
-            encounter_types=members(star.DIM_ENCOUNTER_TYPE, "encounter_type_code AS encounter_type"),
-        )
+    def __init__(self, warehouse: Snapshot, providers: DataFrame) -> None:
+        """``providers`` is the production table, which alone knows each provider's specialty."""
+        self._warehouse = warehouse
+        specialties = providers.join(self._members(star.DIM_SPECIALTY, "specialty_id"), "specialty_id")
+        versions = self._members(star.DIM_PROVIDER, "provider_id", START, END, IS_CURRENT)
+        self._providers = versions.join(specialties.select("provider_id", "specialty_key"), "provider_id", "left")
+        self._departments = self._members(star.DIM_DEPARTMENT, "department_id")
 
     def resolve(self, encounters: DataFrame) -> DataFrame:
         """Add the five looked-up keys, with the patient and provider versions that were valid at admission.
 
-        A reference that is null or not found gives the Unknown key; ``patient_id`` is then cleared as well.
+        The specialty is the provider's latest. A reference that is null or not found gives the Unknown key;
+        ``patient_id`` is then cleared as well.
         """
+        types = self._members(star.DIM_ENCOUNTER_TYPE, "encounter_type_code AS encounter_type")
         admitted = F.to_date("encounter_date")
-        keyed = encounters.join(self.departments, "department_id", "left").join(self.encounter_types, "encounter_type", "left")
-        keyed = version_on(keyed, self.providers, "provider_id", admitted)
-        keyed = version_on(keyed, self.patients, "patient_id", admitted)
-        return keyed.withColumns(
-            {
-                "patient_id": F.when(F.isnotnull("patient_key"), F.col("patient_id")),
-                **{key: F.coalesce(key, F.lit(UNKNOWN_KEY)) for key in LOOKED_UP},
-            }
-        )
+        keyed = encounters.join(self._departments, "department_id", "left").join(types, "encounter_type", "left")
+        keyed = version_on(keyed, self._providers, "provider_id", admitted)
+        keyed = version_on(keyed, self._patients(), "patient_id", admitted)
+        cleared = keyed.withColumn("patient_id", F.expr("if(patient_key IS NULL, NULL, patient_id)"))
+        return cleared.fillna(dict.fromkeys(LOOKED_UP, UNKNOWN_KEY))
 
-    def outdated(self, earlier: KeyLookups, encounters: DataFrame) -> DataFrame:
+    def outdated(self, earlier: KeyLookups, encounters: DataFrame, patient_ids: DataFrame) -> DataFrame:
         """The encounters for which these lookups may give other keys than the ``earlier`` ones did.
 
         These are the encounters of a member that arrived late, of a provider with another specialty, and those
-        admitted since the start of a version that is new or gone.
+        admitted since the start of a version that is new or gone. Only the given patients are compared.
         """
         always = F.lit(BEGINNING_OF_TIME)
-        compared = {
-            "department_id": (earlier.departments.withColumn(START, always), self.departments.withColumn(START, always)),
-            "provider_id": (earlier.providers, self.providers),
-            "patient_id": (earlier.patients, self.patients),
+        entries_of_both = {
+            "department_id": stack([earlier._departments, self._departments]).withColumn(START, always),
+            "provider_id": stack([earlier._providers, self._providers]),
+            "patient_id": stack([earlier._patients(patient_ids), self._patients(patient_ids)]),
         }
         marked = encounters
-        for reference, both in compared.items():
-            entries = stack(both).drop(END, IS_CURRENT)
-            one_sided = entries.groupBy(*entries.columns).count().where(F.col("count") == 1)
-            marked = lookup(marked, one_sided.groupBy(reference).agg(F.min(START).alias(f"{reference}_since")), reference)
-        since = F.least(*(f"{reference}_since" for reference in compared))
+        for reference, both in entries_of_both.items():
+            entries = both.drop(END, IS_CURRENT)
+            in_only_one = entries.groupBy(*entries.columns).count().where("count = 1")
+            moved = in_only_one.groupBy(reference).agg(F.min(START).alias(f"{reference}_since"))
+            marked = lookup(marked, moved, reference)
+        since = F.least(*(f"{reference}_since" for reference in entries_of_both))
         return marked.where(has_started(since, F.to_date("encounter_date"))).select(*encounters.columns)
+
+    def _patients(self, only: DataFrame | None = None) -> DataFrame:
+        return self._members(star.DIM_PATIENT, "patient_id", START, END, IS_CURRENT, only=only)
+
+    def _members(self, table: Table, *columns: str, only: DataFrame | None = None) -> DataFrame:
+        return self._warehouse.read(table, only).where(f"{table.id} <> {UNKNOWN_KEY}").selectExpr(table.id, *columns)

@@ -10,7 +10,7 @@ from wardhouse.operators.versions import END, IS_CURRENT, START, version_on
 from wardhouse.plans.dimensions import PATIENT, PROVIDER
 from wardhouse.schema.production import ENCOUNTERS
 from wardhouse.schema.table import Tables
-from wardhouse.sources.changes import latest_rows
+from wardhouse.sources.changes import latest_state
 
 _SHOWN = {
     PATIENT: (f"{START} AS patient_version_start", "last_name", "gender", "mrn"),
@@ -23,7 +23,7 @@ def versions_at_admission(source: Tables, feed: DataFrame, extract_date: date) -
 
     These are the versions that a refreshed warehouse's facts point at, worked out without one.
     """
-    encounters = latest_rows(source["encounters"], feed, ENCOUNTERS).where(is_dated())
+    encounters = latest_state(source, feed)["encounters"].where(is_dated())
     for dimension, shown in _SHOWN.items():
         key = dimension.natural_key
         history = dimension.history(source[dimension.source.name], feed, extract_date)

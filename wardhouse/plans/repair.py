@@ -3,11 +3,12 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.plans.dimensions import DEPARTMENT, PATIENT, PROVIDER, SPECIALTY
 from wardhouse.plans.lookups import KeyLookups
+from wardhouse.plans.state import LoadState
 from wardhouse.runtime.parallel import in_parallel
 from wardhouse.schema.star import FACT_ENCOUNTERS, LOOKED_UP, UNKNOWN_KEY
 from wardhouse.schema.table import Tables
@@ -29,29 +30,21 @@ def repair_late_dimensions(store: Store, source: Tables, load_date: date) -> Sna
         load_date: the day on which the newer tables were extracted.
     """
     draft = store.begin()
+    state = LoadState.of(draft)
+    state.refuse_going_back(load_date)
     in_parallel(store.spark, (partial(d.load, draft, source[d.source.name], load_date) for d in REPAIRABLE))
     incomplete = draft[FACT_ENCOUNTERS.name].where(F.least(*LOOKED_UP) == UNKNOWN_KEY)
     waiting = source["encounters"].join(incomplete, "encounter_id", "left_semi")
-    resolved = KeyLookups.of(draft, source["providers"]).resolve(waiting)
-    draft.patch(FACT_ENCOUNTERS, repoint_facts(incomplete, resolved, only_unknown=True))
-    # The dimensions are now ahead of the journal, so the feed can only be followed again after a full load.
-    return draft.commit("repair late dimensions", load_date=load_date.isoformat(), refreshable=False)
-
-
-def repoint_facts(facts: DataFrame, resolved: DataFrame, only_unknown: bool = False) -> DataFrame:
-    """The facts whose looked-up keys differ from those of ``resolved``, with the new keys. Measures are untouched.
-
-    Args:
-        facts: stored facts.
-        resolved: encounters as ``KeyLookups.resolve`` returns them.
-        only_unknown: keep every key that is not the Unknown key.
-    """
-    paired = facts.join(resolved.select("encounter_id", F.struct(*LOOKED_UP, "patient_id").alias("found")), "encounter_id")
-
-    def taken(name: str, key: str) -> Column:
-        is_open = (F.col(key) == UNKNOWN_KEY) | F.lit(not only_unknown)
-        return F.when(is_open, F.col(f"found.{name}")).otherwise(F.col(name))
-
-    keys = {key: taken(key, key) for key in LOOKED_UP}
-    moved = paired.where(F.array(*keys.values()) != F.array(*keys))
-    return moved.withColumns({**keys, "patient_id": taken("patient_id", "patient_key")}).select(*facts.columns)
+    resolved = KeyLookups(draft, source["providers"]).resolve(waiting)
+    draft.patch(FACT_ENCOUNTERS, _with_found_keys(incomplete, resolved))
+    # The dimensions are now ahead of the journals, so the feed can only be followed again after a full load.
+    state.record(draft, as_of=load_date, refreshable=False)
+    return draft.commit("repair late dimensions")
+
+
+def _with_found_keys(facts: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The facts with an Unknown key that ``resolved`` has a real one for, with that in its place."""
+    found = resolved.select("encounter_id", F.struct(*LOOKED_UP, "patient_id").alias("found"))
+    keys = {key: F.expr(f"if({key} = {UNKNOWN_KEY}, found.{key}, {key})") for key in LOOKED_UP}
+    repaired = facts.join(found, "encounter_id").where(F.array(*keys.values()) != F.array(*keys))
+    return repaired.withColumns({**keys, "patient_id": F.coalesce("patient_id", "found.patient_id")})

@@ -8,10 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.operators.joins import stack
@@ -71,7 +69,7 @@ def repeated_keys(keys: Sequence[UniqueKey]) -> DataFrame:
 def missing_values(tables: Tables, declared: Iterable[Table]) -> DataFrame:
     """``table_name``, ``column_name`` and ``row_id`` of every null in a required column."""
     return stack(
-        _offending_cells(tables, table, {name: F.isnull(name) for name in table.required}).drop("value")
+        _offending_cells(tables, table, {name: f"{name} IS NULL" for name in table.required}).drop("value")
         for table in declared
         if table.required
     )
@@ -80,7 +78,7 @@ def missing_values(tables: Tables, declared: Iterable[Table]) -> DataFrame:
 def overlong_text(tables: Tables, declared: Iterable[Table]) -> DataFrame:
     """``table_name``, ``column_name``, ``row_id`` and ``text_length`` of every text over its declared length."""
     cells = stack(
-        _offending_cells(tables, table, {name: F.length(name) > limit for name, limit in table.text_limits.items()})
+        _offending_cells(tables, table, {name: f"length({name}) > {limit}" for name, limit in table.text_limits.items()})
         for table in declared
         if table.text_limits
     )
@@ -104,15 +102,13 @@ def orphans(tables: Tables, declared: Iterable[Table]) -> DataFrame:
     return stack(dangling(table, column, parent) for table in declared for column, parent in table.references.items())
 
 
-def _offending_cells(tables: Tables, table: Table, offends: dict[str, Column]) -> DataFrame:
-    """One row per column and row that meets the column's condition, from a single filtered scan."""
-    cells = [
-        F.when(condition, F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value")))
-        for name, condition in offends.items()
-    ]
+def _offending_cells(tables: Tables, table: Table, offends: dict[str, str]) -> DataFrame:
+    """One row per column and row that meets the column's SQL condition, from a single filtered scan."""
+    cells = ", ".join(f"{condition}, '{name}', string({name})" for name, condition in offends.items())
     return (
         tables[table.name]
-        .where(reduce(or_, offends.values()))
-        .select(F.col(table.id).cast("bigint").alias("row_id"), F.inline(F.array_compact(F.array(*cells))))
-        .select(F.lit(table.name).alias("table_name"), "column_name", "row_id", "value")
+        .where(" OR ".join(offends.values()))
+        .selectExpr(f"{table.id} AS row_id", f"stack({len(offends)}, {cells}) AS (offends, column_name, value)")
+        .where("offends")
+        .selectExpr(f"'{table.name}' AS table_name", "column_name", "row_id", "value")
     )

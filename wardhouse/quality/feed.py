@@ -7,7 +7,7 @@ from wardhouse.functions.measures import or_zero
 from wardhouse.operators.joins import stack
 from wardhouse.schema.production import BILLING, ENCOUNTER_DIAGNOSES, ENCOUNTER_PROCEDURES, ENCOUNTERS, PATIENTS, PROVIDERS
 from wardhouse.schema.table import Table, Tables
-from wardhouse.sources.changes import WRITE_ORDER, changed_row_id, transitions
+from wardhouse.sources.changes import WRITE_ORDER, changed_row_id, changes_of, transitions
 
 # The production columns from which the tracked attributes of the versioned dimensions come.
 TRACKED_COLUMNS = {
@@ -58,7 +58,7 @@ def changed_encounters(source: Tables, feed: DataFrame) -> DataFrame:
     """Per load, the encounters whose own row, links or bills really changed. A moved row marks both encounters."""
 
     def marked(table: Table, flag: str) -> DataFrame:
-        changes = transitions(source[table.name], feed, table)
+        changes = transitions(source[table.name], changes_of(feed, table), table)
         both = F.explode(F.array("old.encounter_id", "new.encounter_id"))
         return changes.select("load_date", both.alias("encounter_id"), F.lit(flag).alias("flag"))
 
@@ -76,7 +76,7 @@ def tracked_changes(source: Tables, feed: DataFrame) -> DataFrame:
     def cells(table: Table, columns: tuple[str, ...]) -> DataFrame:
         values = ", ".join(f"'{name}', old.{name}, new.{name}" for name in columns)
         return (
-            transitions(source[table.name], feed, table)
+            transitions(source[table.name], changes_of(feed, table), table)
             .where("old IS NOT NULL")
             .selectExpr(
                 f"'{table.name}' AS table_name",

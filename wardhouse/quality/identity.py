@@ -7,7 +7,7 @@ from wardhouse.operators.graphs import connected_components
 from wardhouse.operators.groups import with_group_size
 from wardhouse.operators.joins import lookup, stack
 from wardhouse.schema.production import PATIENTS
-from wardhouse.sources.changes import changes_of
+from wardhouse.sources.changes import all_changes_of
 
 # Two ids are linked if records of theirs agree in all columns of one of these.
 IDENTIFIERS = (("mrn",), ("date_of_birth", "first_name", "last_name"))
@@ -24,7 +24,7 @@ def patient_identity_groups(patients: DataFrame, feed: DataFrame) -> DataFrame:
         Every ``patient_id`` with ``group_id``, the lowest id in its group, and ``group_size``.
     """
     cleaned = {name: f"nullif(lower(trim({name})), '')" for name in ("first_name", "last_name")} | {"mrn": "nullif(mrn, '')"}
-    records = stack([patients, changes_of(feed, PATIENTS)]).withColumns({name: F.expr(sql) for name, sql in cleaned.items()})
+    records = stack([patients, all_changes_of(feed, PATIENTS)]).withColumns({name: F.expr(sql) for name, sql in cleaned.items()})
 
     def links(identifier: tuple[str, ...]) -> DataFrame:
         complete = records.select("patient_id", *identifier).dropna()

@@ -1,111 +1,147 @@
-"""Checks of the stored star schema. A load runs them before it publishes."""
+"""Checking all constraints of the stored star schema in one pass. A load does so before it publishes.
 
-from pyspark.sql import DataFrame, Row
+Each table is scanned once and lists the key values that its rows hold or refer to. A reference is listed in the
+same *key space* as the key that it points at, so one aggregate brings the two together: a value with two holders
+is repeated, and one with users but no holder is broken. A hot key is counted within each task before the shuffle.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.functions.measures import or_zero
 from wardhouse.operators.joins import stack
 from wardhouse.operators.versions import IS_CURRENT
-from wardhouse.quality.constraints import declared_keys, missing_values, repeated_keys
-from wardhouse.runtime.parallel import in_parallel
 from wardhouse.schema.star import STAR_TABLES, UNKNOWN_KEY
 from wardhouse.schema.table import Table, Tables
 
+# The kinds of constraint.
+UNIQUE = "unique"
+REQUIRED = "required"
+FOREIGN_KEY = "foreign key"
+ONE_CURRENT = "at most one current version"
+SOME_CURRENT = "at least one current version"
 
-class IntegrityError(RuntimeError):
-    """The warehouse breaks its constraints.
 
-    Attributes:
-        violations: ``table_name``, ``rule``, ``column_names`` and the number of ``offenders`` of each broken one.
-    """
+@dataclass(frozen=True)
+class Constraint:
+    """A rule for some columns of the rows of a table that meet the SQL condition ``rows``."""
 
-    def __init__(self, violations: list[Row]) -> None:
-        self.violations = violations
-        super().__init__("; ".join(f"{v.table_name}({v.column_names}): {v.offenders} x {v.rule}" for v in violations))
+    kind: str
+    table: Table
+    columns: tuple[str, ...]
+    rows: str = "true"
 
+    def __str__(self) -> str:
+        return f"{self.table.name}({', '.join(self.columns)}) {self.kind}"
 
-def real_rows(star: Tables, table: Table) -> DataFrame:
-    """A table without its Unknown row, if it has one."""
-    rows = star[table.name]
-    return rows.where(~F.col(table.id).eqNullSafe(UNKNOWN_KEY)) if table.has_surrogate_key else rows
 
+@dataclass(frozen=True)
+class Finding:
+    """How many rows a constraint was checked on, had a null or Unknown key there, and broke it."""
 
-def reference_counts(star: Tables) -> DataFrame:
-    """Per foreign key: the rows checked, and how many are null, Unknown, or without a parent row (broken).
+    constraint: Constraint
+    checked_rows: int = 0
+    null_keys: int = 0
+    unknown_keys: int = 0
+    offending_rows: int = 0
 
-    Keys are counted before they meet their parents, so a hot key is one row in the join.
-    """
-    links = [(table, column, parent) for table in _present(star) for column, parent in table.references.items()]
-    parents = list(dict.fromkeys(parent for _, _, parent in links))
-    uses = stack(
-        star[table.name].selectExpr(f"{number} AS link", f"{parents.index(parent)} AS parent", f"bigint({column}) AS key")
-        for number, (table, column, parent) in enumerate(links)
-    )
-    parent_keys = stack(
-        star[parent.name].selectExpr(f"{number} AS parent", f"bigint({parent.id}) AS key", "true AS found")
-        for number, parent in enumerate(parents)
-    )
-    checked = uses.groupBy("link", "parent", "key").count().join(parent_keys.distinct(), ["parent", "key"], "left")
-    every_link = checked.sparkSession.range(len(links), numPartitions=1).select(F.col("id").cast("int").alias("link"))
-
-    key, count = F.col("key"), F.col("count")
-    tallies = {
-        "checked_rows": F.lit(True),
-        "null_keys": key.isNull(),
-        "unknown_keys": key == UNKNOWN_KEY,
-        "broken_keys": key.isNotNull() & F.isnull("found"),
-    }
-    totals = stack([checked, every_link]).groupBy("link").agg(
-        *(or_zero(F.sum(F.when(condition, count))).alias(name) for name, condition in tallies.items())
-    )
-    return totals.select(
-        F.get(F.lit([table.name for table, _, _ in links]), "link").alias("table_name"),
-        F.get(F.lit([column for _, column, _ in links]), "link").alias("column_name"),
-        *tallies,
-    )
 
+class IntegrityError(RuntimeError):
+    """The warehouse breaks its constraints. ``findings`` says which, and in how many rows."""
 
-def verify_warehouse(star: Tables, references: DataFrame | None = None) -> None:
-    """Check keys, required columns, references and current versions of whichever star tables are there.
+    def __init__(self, findings: Sequence[Finding]) -> None:
+        self.findings = findings
+        super().__init__("; ".join(f"{found.constraint}: broken by {found.offending_rows} rows" for found in findings))
 
-    Args:
-        star: the tables to check.
-        references: their ``reference_counts``, if the caller has those already.
 
-    Raises:
-        IntegrityError: listing every broken constraint.
-    """
-    declared = _present(star)
-    real = {table.name: real_rows(star, table) for table in declared}
-    checks = [
-        _tally(repeated_keys(declared_keys(real, declared)), "key_columns", "repeated key"),
-        _tally(missing_values(real, declared), "column_name", "missing value"),
-    ]
-    for table in declared:
-        if IS_CURRENT in table.columns:
-            checks.append(_tally(_without_one_current_version(real, table), "column_name", "not one current version"))
-    if any(table.references for table in declared):
-        counts = reference_counts(star) if references is None else references
-        broken = counts.where(F.col("broken_keys") > 0)
-        checks.append(broken.select("table_name", F.lit("broken reference"), "column_name", "broken_keys"))
+def real_rows(star: Tables, table: Table) -> DataFrame:
+    """A table without its Unknown row, if it has one."""
+    return star[table.name].where(_is_real(table))
+
+
+def verify_warehouse(star: Tables) -> list[Finding]:
+    """Like ``audit_warehouse``, but raise an ``IntegrityError`` if any constraint is broken."""
+    findings = audit_warehouse(star)
+    if broken := [found for found in findings if found.offending_rows]:
+        raise IntegrityError(broken)
+    return findings
+
+
+def audit_warehouse(star: Tables) -> list[Finding]:
+    """Check the keys, references, required columns and current versions of whichever star tables are there."""
+    tables = [table for table in STAR_TABLES if table.name in star]
+    if not tables:
+        raise ValueError("There is no warehouse table to check")
+    spaces = _key_spaces(tables)
+    places = range(max(map(len, spaces)))
+    per_value = (
+        stack(_listed_values(star[table.name], table, spaces) for table in tables)
+        .groupBy("space", "first", "second", "text")
+        .agg(*(F.expr(f"count_if(place = {place}) AS rows_{place}") for place in places))
+    )
 
-    named = [check.toDF("table_name", "rule", "column_names", "offenders") for check in checks]
-    found = in_parallel(named[0].sparkSession, (check.collect for check in named))
-    if violations := [row for rows in found for row in rows]:
-        raise IntegrityError(violations)
+    def tally(place: int) -> str:
+        offends = "rows_0 > 1" if place == 0 else "rows_0 = 0 AND first IS NOT NULL"
+        conditions = ("true", "first IS NULL AND text IS NULL", f"first = {UNKNOWN_KEY}", offends)
+        return f"array({', '.join(f'sum(if({condition}, rows_{place}, 0))' for condition in conditions)})"
+
+    one_row_per_space = per_value.groupBy("space").agg(*(F.expr(tally(place)) for place in places)).collect()
+    tallies = {(space, place): counts for space, *row in one_row_per_space for place, counts in enumerate(row)}
+    return [
+        _finding(constraint, tallies.get((number, place), [0]))
+        for number, space in enumerate(spaces)
+        for place, constraint in enumerate(space)
+    ]
 
 
-def _present(star: Tables) -> list[Table]:
-    return [table for table in STAR_TABLES if table.name in star]
+def _is_real(table: Table) -> str:
+    return f"{table.id} IS DISTINCT FROM {UNKNOWN_KEY}" if table.has_surrogate_key else "true"
 
 
-def _without_one_current_version(real: Tables, table: Table) -> DataFrame:
-    (natural_key,) = table.patched_by
-    current = real[table.name].groupBy(natural_key).agg(F.count_if(IS_CURRENT).alias("versions"))
-    offenders = current.where(F.col("versions") != 1)
-    return offenders.select(F.lit(table.name).alias("table_name"), F.lit(natural_key).alias("column_name"))
+def _finding(constraint: Constraint, counts: list[int]) -> Finding:
+    """A required column lists only its nulls, so there every listed row offends."""
+    return Finding(constraint, offending_rows=counts[0]) if constraint.kind == REQUIRED else Finding(constraint, *counts)
 
 
-def _tally(offenders: DataFrame, columns: str, rule: str) -> DataFrame:
-    """Reduce offending rows to one row per constraint, which is all that leaves the executors."""
-    return offenders.groupBy("table_name", columns).count().select("table_name", F.lit(rule), columns, "count")
+def _key_spaces(tables: Sequence[Table]) -> list[list[Constraint]]:
+    """The constraints, grouped so that each unique key is followed by the references to it."""
+    spaces = []
+    for table in tables:
+        real = _is_real(table)
+        references = [
+            Constraint(FOREIGN_KEY, child, (column,))
+            for child in tables
+            for column, parent in child.references.items()
+            if parent is table
+        ]
+        spaces.append([Constraint(UNIQUE, table, table.key), *references])
+        spaces += [[Constraint(UNIQUE, table, columns, real)] for columns in table.unique]
+        spaces += [[Constraint(REQUIRED, table, (name,), f"{real} AND {name} IS NULL")] for name in table.required]
+        if IS_CURRENT in table.columns:
+            member = table.patched_by
+            current = Constraint(ONE_CURRENT, table, member, f"{real} AND {IS_CURRENT}")
+            spaces.append([current, Constraint(SOME_CURRENT, table, member, real)])
+    return spaces
+
+
+def _listed_values(rows: DataFrame, table: Table, spaces: list[list[Constraint]]) -> DataFrame:
+    """One row per table row and constraint that concerns it. Keys of all types fit two numbers and a text."""
+    entries = []
+    for number, space in enumerate(spaces):
+        for place, constraint in enumerate(space):
+            if constraint.table is table:
+                entries.append(f"{constraint.rows}, {number}, {place}, {_key_parts(constraint)}")
+    listed = rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (applies, space, place, first, second, text)")
+    return listed.where("applies")
+
+
+def _key_parts(constraint: Constraint) -> str:
+    kinds = {name: constraint.table.types[name] for name in constraint.columns}
+    numbers = [f"unix_date({name})" if kind == "date" else name for name, kind in kinds.items() if kind != "string"]
+    first, second, *_ = *numbers, "NULL", "NULL"
+    text = next((name for name, kind in kinds.items() if kind == "string"), "NULL")
+    return f"bigint({first}), bigint({second}), string({text})"

@@ -241,7 +241,7 @@ def pair_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def unique_patients_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Store a patient sketch per month and specialty, and estimate distinct patients for longer periods from them."""
-    return summaries.unique_patients_by_period(summaries.update_patient_sketches(own_warehouse(spark, folder, "sketches")))
+    return summaries.unique_patients_approx(summaries.update_patient_sketches(own_warehouse(spark, folder, "sketches")))
 
 
 def schema_benchmark(spark: SparkSession, folder: str, runs: int = 3) -> DataFrame:

@@ -3,6 +3,8 @@
 A change holds a whole new row. Of the changes to one row, the one with the greatest (``update_date``,
 ``change_id``) wins, whenever it arrives and however often. A row's *state on a day* counts only the changes loaded
 by then, its *latest state* counts all; without any, it is the extracted row. Nothing is ever deleted.
+
+``feed`` stands for changes of all tables, and ``changes`` for those of one, as ``changes_of`` returns them.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +25,8 @@ MISSING_ID = "missing_id"
 
 def changed_row_id() -> Column:
     """The id of the row that a change is about; null if it has none or names no production table."""
-    return F.coalesce(*(F.when(F.col("source_table") == table.name, F.col(table.id)) for table in PRODUCTION_TABLES))
+    cases = " ".join(f"WHEN '{table.name}' THEN {table.id}" for table in PRODUCTION_TABLES)
+    return F.expr(f"CASE source_table {cases} END")
 
 
 def rejection_reason() -> Column:
@@ -32,65 +35,61 @@ def rejection_reason() -> Column:
     return F.when(~is_known, UNKNOWN_TABLE).when(changed_row_id().isNull(), MISSING_ID)
 
 
-def changes_of(feed: DataFrame, table: Table) -> DataFrame:
-    """The usable changes of one table: its columns, with the time of writing and of loading."""
-    usable = feed.where((F.col("source_table") == table.name) & F.col(table.id).isNotNull())
-    return usable.select(*table.columns, *WRITE_ORDER, "load_date")
+def all_changes_of(feed: DataFrame, table: Table) -> DataFrame:
+    """Every usable change of one table: its columns, with the times of writing and of loading."""
+    usable = feed.where(f"source_table = '{table.name}' AND {table.id} IS NOT NULL")
+    return usable.selectExpr(*table.columns, *WRITE_ORDER, "load_date")
 
 
-def changed_ids(feed: DataFrame, table: Table) -> DataFrame:
-    """The distinct ids of a table that the feed touches."""
-    return changes_of(feed, table).select(table.id).distinct()
+def changes_of(feed: DataFrame, table: Table) -> DataFrame:
+    """The changes of one table that can matter: the newest that each load received for each row.
+
+    From here on a row has at most one change per day, even if most of the feed is about it.
+    """
+    return keep_greatest(all_changes_of(feed, table), [table.id, "load_date"], WRITE_ORDER)
 
 
-def winning_changes(feed: DataFrame, table: Table, only: DataFrame | None = None) -> DataFrame:
-    """The latest state of every row that has a change; with ``only``, of just the ids in it."""
-    changes = changes_of(feed, table)
-    wanted = changes if only is None else having_keys(changes, only)
-    return keep_greatest(wanted, [table.id], WRITE_ORDER).select(*table.columns)
+def winning_changes(changes: DataFrame, table: Table) -> DataFrame:
+    """The latest state of every row that has a change."""
+    return keep_greatest(changes, [table.id], WRITE_ORDER).selectExpr(*table.columns)
 
 
-def latest_rows(rows: DataFrame, feed: DataFrame, table: Table, only: DataFrame | None = None) -> DataFrame:
+def latest_rows(rows: DataFrame, changes: DataFrame, table: Table, only: DataFrame | None = None) -> DataFrame:
     """A table in its latest state; with ``only``, just the rows whose latest values occur in that."""
-    winners = winning_changes(feed, table)
+    winners = winning_changes(changes, table)
     if only is not None:
         rows, winners = having_keys(rows, only), having_keys(winners, only)
-    return lacking_keys(rows, changed_ids(feed, table)).unionByName(winners)
+    return lacking_keys(rows, changes.select(table.id)).unionByName(winners)
 
 
 def latest_state(source: Tables, feed: DataFrame) -> Tables:
     """All production tables in their latest state."""
-    return ProductionTables(lambda table: latest_rows(source[table.name], feed, table))
 
+    def latest(table: Table) -> DataFrame:
+        winners = winning_changes(all_changes_of(feed, table), table)
+        return lacking_keys(source[table.name], winners.select(table.id)).unionByName(winners)
 
-def daily_states(feed: DataFrame, table: Table, only: DataFrame | None = None) -> DataFrame:
-    """A row's state on each ``load_date`` that brought a newer change for it; with ``only``, for just those ids.
+    return ProductionTables(latest)
 
-    Changes are reduced to one per row and day before the window, which is thus bounded by the number of days.
-    """
-    changes = changes_of(feed, table)
-    wanted = changes if only is None else having_keys(changes, only)
+
+def daily_states(changes: DataFrame, table: Table) -> DataFrame:
+    """A row's state on each ``load_date`` that brought a newer change for it than any before."""
     written = F.struct(*WRITE_ORDER)
-    so_far = Window.partitionBy(table.id).orderBy("load_date")
-    return (
-        keep_greatest(wanted, [table.id, "load_date"], WRITE_ORDER)
-        .withColumn("_is_newest", written == F.max(written).over(so_far))
-        .where("_is_newest")
-        .select(*table.columns, "load_date")
-    )
+    arrival = Window.partitionBy(table.id).orderBy("load_date", written.desc())
+    newest_before = F.max(written).over(arrival.rowsBetween(Window.unboundedPreceding, -1))
+    marked = changes.withColumn("_outdated", written <= newest_before)
+    return marked.where("_outdated IS NOT TRUE").selectExpr(*table.columns, "load_date")
 
 
-def transitions(rows: DataFrame, feed: DataFrame, table: Table) -> DataFrame:
+def transitions(rows: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
     """Every day on which a row appeared or really changed.
 
     Returns:
         ``row_id``, ``load_date`` and the whole row as structs: ``old`` (null if the row is new) and ``new``.
     """
-    extracted = having_keys(rows, changed_ids(feed, table))
-    states = stack([extracted, daily_states(feed, table)]).select(
-        F.col(table.id).alias("row_id"), "load_date", F.struct(*table.columns).alias("new")
-    )
-    extract_first = Window.partitionBy("row_id").orderBy(F.col("load_date").asc_nulls_first())
-    return states.withColumn("old", F.lag("new").over(extract_first)).where(
-        F.col("load_date").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))
+    extracted = having_keys(rows, changes.select(table.id))
+    states = stack([extracted, daily_states(changes, table)]).selectExpr(
+        f"{table.id} AS row_id", "load_date", f"struct({', '.join(table.columns)}) AS new"
     )
+    extract_first = Window.partitionBy("row_id").orderBy(F.asc_nulls_first("load_date"))
+    return states.withColumn("old", F.lag("new").over(extract_first)).where("load_date IS NOT NULL AND NOT old <=> new")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.operators.groups import fill_forward
 from wardhouse.operators.joins import lookup
+from wardhouse.runtime.files import Folder
 from wardhouse.runtime.parallel import in_parallel
 from wardhouse.schema.production import DUMP_LINES, PRODUCTION_TABLES
 from wardhouse.schema.table import Layout, Table
@@ -79,7 +80,9 @@ def read_dump_files(spark: SparkSession, folder: str) -> DataFrame:
     split = ["file_name", "split_start"]
     ranks = lines.select(*split).distinct().withColumn("rank", F.row_number().over(Window.orderBy(*split)).cast("bigint"))
     line_id = F.shiftleft("rank", _ROW_NUMBER_BITS) + F.col("row_number")
-    return lines.join(ranks, split).select(line_id.alias("line_id"), "file_name", "line_text")
+    full_path = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+    relative_path = F.substr(full_path, F.lit(len(Folder(spark, folder).path) + 2))
+    return lines.join(ranks, split).select(line_id.alias("line_id"), relative_path.alias("file_name"), "line_text")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

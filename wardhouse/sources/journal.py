@@ -1,26 +1,30 @@
-"""The stored record of the changes that a set of tables has received.
+"""The stored record of the changes that each production table has received.
 
-Jobs that follow the feed append each batch to a journal and take the state of the touched rows from there. That is
-what makes them indifferent to batch cuts, arrival order and repeated delivery: an outdated or repeated change
+Jobs that follow the feed append each batch to the journals and take the state of the touched rows from there. That
+is what makes them indifferent to batch cuts, arrival order and repeated delivery: an outdated or repeated change
 loses against the one that is already in the journal.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wardhouse.operators.joins import lacking_keys
+from wardhouse.operators.joins import having_keys, lacking_keys
 from wardhouse.runtime.parallel import in_parallel
-from wardhouse.schema.production import CHANGE_FEED
-from wardhouse.schema.table import Layout, Table
-from wardhouse.sources.changes import changed_ids, daily_states, rejection_reason, winning_changes
+from wardhouse.schema.production import CHANGE_FEED, PRODUCTION_TABLES
+from wardhouse.schema.table import Table
+from wardhouse.sources.changes import WRITE_ORDER, changes_of, rejection_reason, winning_changes
 from wardhouse.sources.store import Draft
 
-JOURNAL = Table("change_journal", CHANGE_FEED.columns, layout=Layout(folders_by="source_table"))
+_TIMES = {name: CHANGE_FEED.columns[name] for name in (*WRITE_ORDER, "load_date")}
+
+JOURNALS = {table: Table(f"journal_{table.name}", {**table.columns, **_TIMES}) for table in PRODUCTION_TABLES}
+"""The journal of each production table."""
+
 REJECTED_CHANGES = Table("rejected_changes", {**CHANGE_FEED.columns, "reason": "string"})
 
 
@@ -29,47 +33,56 @@ class ChangeBatch:
     """Changes that were just journaled.
 
     Attributes:
-        arrived: the batch's usable changes.
-        journal: all changes so far, these included.
-        touched: the names of the tables that have a change in the batch.
+        draft: holds the journals, this batch included.
+        arrived: the batch's changes of each table that has any.
     """
 
-    arrived: DataFrame
-    journal: DataFrame
-    touched: frozenset[str]
+    draft: Draft
+    arrived: Mapping[Table, DataFrame]
 
     def touches(self, *tables: Table) -> bool:
         """Whether the batch has a change for any of the tables."""
-        return any(table.name in self.touched for table in tables)
+        return any(table in self.arrived for table in tables)
+
+    def changes(self, table: Table) -> DataFrame:
+        """The batch's changes of a table."""
+        return self.arrived[table] if self.touches(table) else JOURNALS[table].empty(self.draft.spark)
 
     def ids(self, table: Table) -> DataFrame:
-        """The distinct ids of the table's touched rows."""
-        return changed_ids(self.arrived, table)
+        """The ids of the table's touched rows, once for each load day that touched them."""
+        return self.changes(table).select(table.id)
+
+    def history(self, table: Table) -> DataFrame:
+        """All changes of the table's touched rows, from earlier batches too."""
+        if JOURNALS[table].name not in self.draft.parent:
+            return self.changes(table)
+        return having_keys(self.draft.read(JOURNALS[table]), self.ids(table))
 
     def latest(self, table: Table) -> DataFrame:
         """The table's touched rows in their latest state."""
-        return winning_changes(self.journal, table, self.ids(table))
+        return winning_changes(self.history(table), table)
+
 
-    def states(self, table: Table) -> DataFrame:
-        """All daily states of the table's touched rows, from earlier batches too."""
-        return daily_states(self.journal, table, self.ids(table))
+def record_changes(draft: Draft, feed: DataFrame, tables: Iterable[Table]) -> ChangeBatch:
+    """Journal the changes of the given tables, and set aside the changes that nobody can use."""
+    tables = list(tables)
 
+    def journal(table: Table) -> DataFrame:
+        return draft.append(JOURNALS[table], changes_of(feed, table))
 
-def record_changes(draft: Draft, changes: DataFrame, tables: Iterable[Table]) -> ChangeBatch:
-    """Journal the usable changes of the given tables, and set aside the changes that nobody can use."""
-    usable = changes.where(F.col("source_table").isin([table.name for table in tables]) & rejection_reason().isNull())
+    writes = [*(partial(journal, table) for table in tables), partial(quarantine_changes, draft, feed)]
+    arrived = dict(zip(tables, in_parallel(draft.spark, writes), strict=False))
+    return ChangeBatch(draft, {table: rows for table, rows in arrived.items() if draft.rows_written[JOURNALS[table].name]})
 
-    def journal() -> ChangeBatch:
-        arrived = draft.append(JOURNAL, usable)
-        at_most_ten_names = arrived.agg(F.collect_set("source_table")).first()[0]
-        return ChangeBatch(arrived, draft[JOURNAL.name], frozenset(at_most_ten_names))
 
-    batch, _ = in_parallel(draft.spark, [journal, lambda: quarantine_changes(draft, changes)])
-    return batch
+def clear_journals(draft: Draft, tables: Iterable[Table]) -> None:
+    """Forget the changes of tables that have been extracted anew."""
+    for table in tables:
+        draft.drop(JOURNALS[table])
 
 
-def quarantine_changes(draft: Draft, changes: DataFrame) -> None:
+def quarantine_changes(draft: Draft, feed: DataFrame) -> None:
     """Store the changes without an id or a known table, each once, with the reason."""
-    rejected = changes.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
+    rejected = feed.withColumn("reason", rejection_reason()).where("reason IS NOT NULL")
     known = draft.read(REJECTED_CHANGES).select("change_id")
     draft.append(REJECTED_CHANGES, lacking_keys(rejected.distinct(), known))

@@ -16,6 +16,7 @@ import json
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
+from functools import partial
 from itertools import groupby
 from uuid import uuid4
 
@@ -25,11 +26,15 @@ from pyspark.sql import functions as F
 from wardhouse.operators.joins import having_keys, lacking_keys, stack
 from wardhouse.operators.merge import differences
 from wardhouse.runtime.files import Folder
+from wardhouse.runtime.parallel import in_parallel
 from wardhouse.schema.table import Table
 
 MAX_PATCHES = 7
 """Patches that a table may collect. The next one folds them all in, so a daily job rewrites a table weekly."""
 
+MAX_FOLDERS = 30
+"""Folders that appends may give a table. The next one merges all but the first, which is usually the largest."""
+
 
 class ConcurrentCommitError(RuntimeError):
     """Another job committed first. Run this one again on top of its result."""
@@ -80,11 +85,18 @@ class Store:
         """
         if self.versions():
             raise ValueError(f"{self.root.path} is not empty")
+        locate = origin.store.locate
+        tables = {
+            name: replace(table, folders=[*map(locate, table.folders)], patches=[*map(locate, table.patches)])
+            for name, table in origin.stored.items()
+        }
+        return Draft(Snapshot(self, origin.version, tables, origin.properties)).commit("branch")
+
+    def compact(self, tables: Iterable[Table]) -> Snapshot:
+        """Rewrite those of the tables that are stored in several pieces. Their rows stay the same."""
         draft = self.begin()
-        for name, stored in origin.stored.items():
-            folders, patches = ([origin.store.locate(path) for path in paths] for paths in (stored.folders, stored.patches))
-            draft.stored[name] = replace(stored, folders=folders, patches=patches)
-        return draft.commit("branch", **origin.properties)
+        in_parallel(self.spark, (partial(draft.compact, table) for table in tables if table.name in draft))
+        return draft.commit("compact") if draft.rows_written else draft.parent
 
     def locate(self, folder: str) -> str:
         """The full path of a folder that a commit names. Its own are relative, so that a store can be moved."""
@@ -109,9 +121,10 @@ class Store:
         running = _folder_prefix(kept[-1].version + 1)
         return [
             f"{self.root.path}/{name}/{folder}"
-            for name in kept[-1]
+            for name in self.root.names()
+            if not name.startswith("_")
             for folder in self.root.child(name).names()
-            if f"{name}/{folder}" not in used and folder < running
+            if _folder_prefix(0) < folder < running and f"{name}/{folder}" not in used
         ]
 
     def _record(self, version: int) -> dict:
@@ -132,6 +145,7 @@ class Snapshot(Mapping[str, DataFrame]):
         self.version = version
         self.stored = stored
         self.properties = properties
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._rows(name, None)
@@ -188,11 +202,13 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def _scan(self, folders: list[str], ddl: str) -> DataFrame:
         """Read folders in one scan. Treating ``write=...`` as a partition lets each have partition folders below."""
-        by_table_folder = groupby(map(self.store.locate, folders), key=lambda path: path.rpartition("/")[0])
-        return stack(
-            self.spark.read.schema(f"{ddl}, write string").option("basePath", parent).parquet(*paths).drop("write")
-            for parent, paths in by_table_folder
-        )
+        if (known := tuple(folders)) not in self._scans:
+            by_parent = groupby(map(self.store.locate, folders), key=lambda path: path.rpartition("/")[0])
+            self._scans[known] = stack(
+                self.spark.read.schema(f"{ddl}, write string").option("basePath", parent).parquet(*paths).drop("write")
+                for parent, paths in by_parent
+            )
+        return self._scans[known]
 
 
 class Draft(Snapshot):
@@ -202,12 +218,14 @@ class Draft(Snapshot):
 
     Attributes:
         parent: the version on which it builds.
+        rows_written: how many rows it has written so far, by table name.
     """
 
     def __init__(self, parent: Snapshot) -> None:
         super().__init__(parent.store, parent.version + 1, dict(parent.stored), dict(parent.properties))
         self.parent = parent
-        self._rows_written: dict[str, int] = {}
+        self._scans = parent._scans
+        self.rows_written: dict[str, int] = {}
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
@@ -219,7 +237,11 @@ class Draft(Snapshot):
         folder, count = self._write(table, table.conform(rows))
         folders = self.stored[table.name].folders
         if count or not folders:
-            self._update(table, folders=[*folders, folder])
+            folders = [*folders, folder]
+        if len(folders) > MAX_FOLDERS:
+            merged, _ = self._write(table, self._scan(folders[1:], table.ddl))
+            folders = [folders[0], merged]
+        self._update(table, folders=folders)
         return self._scan([folder], table.ddl)
 
     def patch(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
@@ -242,6 +264,10 @@ class Draft(Snapshot):
         if len(self.stored[table.name].patches) > MAX_PATCHES:
             self.compact(table)
 
+    def drop(self, table: Table) -> None:
+        """Leave a table out of this and later versions. Its files stay for the earlier ones."""
+        self.stored.pop(table.name, None)
+
     def compact(self, table: Table) -> None:
         """Rewrite a patched or appended table as one folder in its layout, so that reading it is a plain scan."""
         stored = self.stored[table.name]
@@ -254,7 +280,7 @@ class Draft(Snapshot):
             "version": self.version,
             "operation": operation,
             "finished_at": datetime.now(UTC).isoformat(timespec="seconds"),
-            "rows_written": dict(sorted(self._rows_written.items())),
+            "rows_written": dict(sorted(self.rows_written.items())),
             "properties": {**self.properties, **properties},
             "tables": {name: asdict(stored) for name, stored in sorted(self.stored.items())},
         }
@@ -282,7 +308,7 @@ class Draft(Snapshot):
         writer.parquet(self.store.locate(folder), partitionBy=folders_by)
 
         measured = seen.get
-        self._rows_written[table.name] = self._rows_written.get(table.name, 0) + measured["rows"]
+        self.rows_written[table.name] = self.rows_written.get(table.name, 0) + measured["rows"]
         self._update(table, highest_key=max(self.highest_key(table), measured["highest_key"] or 0))
         return folder, measured["rows"]
 

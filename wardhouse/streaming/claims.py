@@ -19,7 +19,7 @@ from wardhouse.schema.production import BILLING
 from wardhouse.schema.star import MONEY_TOTAL
 from wardhouse.schema.table import Table, Tables
 from wardhouse.sources.changes import latest_rows
-from wardhouse.sources.journal import JOURNAL, record_changes
+from wardhouse.sources.journal import JOURNALS, record_changes
 from wardhouse.sources.store import Draft, Store
 from wardhouse.streaming.sink import start_stream
 
@@ -112,9 +112,9 @@ def stream_claim_status(store: Store, billing: DataFrame, feed: DataFrame, every
     return start_stream(feed, store, CLAIM_STATUS.name, partial(_rebook_claims, billing=billing), every)
 
 
-def _rebook_claims(draft: Draft, changes: DataFrame, billing: DataFrame) -> None:
-    batch = record_changes(draft, changes, [BILLING])
-    before = latest_rows(billing, draft.parent.read(JOURNAL), BILLING, only=batch.ids(BILLING))
+def _rebook_claims(draft: Draft, feed: DataFrame, billing: DataFrame) -> None:
+    batch = record_changes(draft, feed, [BILLING])
+    before = latest_rows(billing, draft.parent.read(JOURNALS[BILLING]), BILLING, only=batch.ids(BILLING))
     movements = stack([before.withColumn("sign", F.lit(-1)), batch.latest(BILLING).withColumn("sign", F.lit(1))])
     draft.replace(CLAIM_STATUS, _added_to(draft, CLAIM_STATUS, _status_totals(movements)).where("claims > 0"))
 

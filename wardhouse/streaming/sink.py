@@ -13,7 +13,7 @@ def start_stream(
     stream: DataFrame,
     store: Store,
     name: str,
-    apply: Callable[[Draft, DataFrame], None],
+    apply: Callable[[Draft, DataFrame], object],
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.functions.dates import month_label, month_of
-from wardhouse.operators.joins import stack
+from wardhouse.operators.joins import salted_join, stack
 from wardhouse.operators.merge import upsert
-from wardhouse.reports.attributes import with_known_specialty
 from wardhouse.reports.volumes import MONTHLY_GROUP
 from wardhouse.schema.table import Table, Tables
 from wardhouse.sources.store import Draft, Store
 from wardhouse.streaming.sink import start_stream
 
+PROVIDER_SALTS = 16
+"""Tasks over which a batch's encounters of one pooled provider are spread."""
+
 MONTHLY_ENCOUNTERS = Table(
     "monthly_encounters",
     {**dict.fromkeys(MONTHLY_GROUP, "string"), "total_encounters": "bigint", "unique_patients": "bigint"},
@@ -33,7 +35,9 @@ def stream_monthly_encounters(store: Store, encounters: DataFrame, static: Table
         static: the ``providers`` and ``specialties`` tables.
         every: see ``start_stream``.
     """
-    visits = with_known_specialty(encounters, static).withColumn("encounter_month", month_of("encounter_date"))
+    specialties = static["providers"].join(static["specialties"], "specialty_id").select("provider_id", "specialty_name")
+    visits = salted_join(encounters, specialties, "provider_id", "encounter_id", PROVIDER_SALTS)
+    visits = visits.withColumn("encounter_month", month_of("encounter_date"))
     first_visits = visits.select(*MONTHLY_GROUP, "patient_id").dropna(subset=["patient_id"]).dropDuplicates()
     totals = (
         stack([visits.select(*MONTHLY_GROUP, "encounter_id"), first_visits])
