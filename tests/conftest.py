@@ -18,16 +18,19 @@ pytest.register_assert_rewrite("tests.support.oracle")
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = build_session(
-        "local[*]",
+        # As on a cluster, a task that fails gets another attempt.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time, in which wall-clock arithmetic must still be right.
             "spark.sql.session.timeZone": "America/New_York",
-            # Tests run many plans on few rows, so compiling is what takes the time.
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+            # Tests run thousands of plans over a handful of rows each.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -53,7 +53,8 @@ VALUES = {
 # Events lie on a grid that spans the feed's load days and the end of daylight saving time.
 FIRST_EVENT = datetime(2025, 9, 2)
 FIRST_CHANGE = datetime(2025, 10, 1)
-FAR_EVENTS = [datetime(1899, 12, 31, 23), datetime(1969, 12, 31, 12), datetime(2024, 3, 10, 2, 30), datetime(2040, 2, 29)]
+FAR_EVENTS = ["1899-12-31 23:00", "1969-12-31 12:00", "2024-03-10 02:30", "2040-02-29 00:00"]
+OFF_THE_GRID = [timedelta(0), timedelta(0), timedelta(hours=12), timedelta(microseconds=1), timedelta(days=1)]
 
 
 def awkward_hospital(seed: int) -> Rows:
@@ -63,9 +64,8 @@ def awkward_hospital(seed: int) -> Rows:
 
     def moment() -> datetime:
         if random.random() < 0.02:
-            return random.choice(FAR_EVENTS)
-        jitter = random.choice([timedelta(0), timedelta(0), timedelta(hours=12), timedelta(microseconds=1), timedelta(days=1)])
-        return FIRST_EVENT + timedelta(days=5 * random.randrange(26)) + jitter
+            return datetime.fromisoformat(random.choice(FAR_EVENTS))
+        return FIRST_EVENT + timedelta(days=5 * random.randrange(26)) + random.choice(OFF_THE_GRID)
 
     def value(name: str) -> object:
         if random.random() < 0.08:
@@ -80,9 +80,12 @@ def awkward_hospital(seed: int) -> Rows:
         table.name: [(row_id, *map(value, list(table.columns)[1:])) for row_id in ids[table.id][: ROWS[table.name]]]
         for table in PRODUCTION_TABLES
     }
-    changes = [c for table in PRODUCTION_TABLES for c in _changes(random, table, rows[table.name], ids[table.id], value)]
+    changes = []
+    for table in PRODUCTION_TABLES:
+        changes += _changes(random, table, rows[table.name], ids[table.id], value)
     random.shuffle(changes)
-    feed = [(number, *(c[name] for name in list(CHANGE_FEED.columns)[1:])) for number, c in enumerate(changes, start=-5)]
+    numbered = [{"change_id": number, **change} for number, change in enumerate(changes, start=-5)]
+    feed = [tuple(change[name] for name in CHANGE_FEED.columns) for change in numbered]
     return {**rows, CHANGE_FEED.name: feed + random.sample(feed, len(feed) // 10)}
 
 
@@ -91,7 +94,9 @@ def _ids(extracted: int) -> list[int]:
     return [0, -(2**63), 2**63 - 1, -1, *range(1, extracted + extracted // 5 - 1)]
 
 
-def _changes(random: Random, table: Table, rows: list[tuple], ids: list[int], value: Callable[[str], object]) -> list[dict]:
+def _changes(
+    random: Random, table: Table, rows: list[tuple], ids: list[int], value: Callable[[str], object]
+) -> list[dict]:
     """Changes that mostly alter one or two columns of the extracted row, with noise in other tables' columns."""
     extracted = {row[0]: dict(zip(table.columns, row, strict=True)) for row in rows}
     changes = []

@@ -146,9 +146,10 @@ def restore_slowly(lines: list[tuple]) -> tuple[dict, list[tuple]]:
             set_aside[name, "duplicate" if row else "invalid"] += 1
     report = []
     for name, table in TABLES.items():
-        rows, parents = loaded[name].values(), table.references.items()
+        rows = loaded[name].values()
+        allowed = {column: {None, *loaded[parent.name]} for column, parent in table.references.items()}
         values = [value for row in rows for value in row.values()]
-        orphans = sum(any(row[column] not in (None, *loaded[parent.name]) for column, parent in parents) for row in rows)
+        orphans = sum(any(row[column] not in allowed[column] for column in allowed) for row in rows)
         days = [date(value.year, value.month, value.day) for value in values if isinstance(value, date)]
         counts = (len(rows), set_aside[name, "duplicate"], set_aside[name, "invalid"], values.count(None), orphans)
         report.append((name, *counts, max(days, default=None)))
@@ -201,7 +202,8 @@ def test_ingesting_keeps_repeated_ids_and_quarantines_the_rest(spark, store, odd
 
 def test_the_sample_dump(spark, sample_data, sample_lines):
     folder = str(sample_data / "sf0.01")
-    assert listed(jobs.dump_ingest(spark, folder).orderBy("line_id")) == [line[:4] for line in read_slowly(sample_lines)]
+    verdicts = listed(jobs.dump_ingest(spark, folder).orderBy("line_id"))
+    assert verdicts == [line[:4] for line in read_slowly(sample_lines)]
     assert bag(jobs.dump_restore(spark, folder)) == bag(restore_slowly(sample_lines)[1])
 
 

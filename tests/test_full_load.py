@@ -1,6 +1,7 @@
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 from tests.support.rows import bag, frame, listed, production
 from tests.support.small_hospital import LOAD_DATE, SMALL_HOSPITAL, small_hospital_with
@@ -30,7 +31,8 @@ def test_links_never_multiply_the_measures(small_star):
 
 
 def test_the_highest_link_id_wins_in_a_bridge(small_star):
-    assert bag(links_by_natural_id(small_star, DIAGNOSIS_BRIDGE)) == bag([(1, 1, 1, True), (1, 2, 2, False), (4, 1, 3, False)])
+    links = links_by_natural_id(small_star, DIAGNOSIS_BRIDGE)
+    assert bag(links) == bag([(1, 1, 1, True), (1, 2, 2, False), (4, 1, 3, False)])
 
 
 def test_tables_have_their_declared_schemas_and_answer_sql(spark, small_star):
@@ -68,6 +70,20 @@ def test_a_reload_keeps_what_production_lost_and_sets_aside_what_lost_its_date(s
     assert bag(star["dim_specialty"]) == bag(small_star["dim_specialty"])
 
 
+def test_tasks_that_fail_and_are_retried_change_no_row_or_key(store, small_source, small_star):
+    def fail_after_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    encounters = small_source["encounters"].repartition(2)
+    flaky = {**small_source, "encounters": encounters.mapInArrow(fail_after_the_first_attempt, encounters.schema)}
+    star = load_warehouse(store, flaky, LOAD_DATE)
+    for table in STAR_TABLES:
+        assert bag(star[table.name]) == bag(small_star[table.name])
+    assert store.history()[0]["rows_written"] == small_star.store.history()[0]["rows_written"]
+
+
 def test_an_older_extract_is_refused(small_store, small_source):
     with pytest.raises(ValueError, match="has reached 2025-03-01"):
         load_warehouse(small_store, small_source, date(2025, 2, 28))

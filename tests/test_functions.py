@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from tests.support.rows import frame, listed
 from wardhouse.functions.clinical import age_band, age_on, full_name, is_inpatient, stay_days
-from wardhouse.functions.dates import calendar_attributes, date_key, day_of_key, microsecond_number, month_label, month_of
+from wardhouse.functions.dates import (
+    calendar_attributes,
+    date_key,
+    day_of_key,
+    microsecond_number,
+    month_label,
+    month_of,
+)
 from wardhouse.functions.measures import money_total, rate
 
 
@@ -65,7 +72,8 @@ def test_date_keys_and_months_ignore_clock_time(spark):
 
 
 def test_the_day_on_which_clocks_change_has_24_hours(spark):
-    span = frame(spark, "start timestamp_ntz, finish timestamp_ntz", [("2024-03-10 02:30", "2024-03-11 02:30:00.000001")])
+    from_the_skipped_hour = ("2024-03-10 02:30", "2024-03-11 02:30:00.000001")
+    span = frame(spark, "start timestamp_ntz, finish timestamp_ntz", [from_the_skipped_hour])
     assert listed(span.select(microsecond_number("finish") - microsecond_number("start"))) == [(86_400_000_001,)]
 
 

@@ -34,7 +34,8 @@ def test_readmission_risk_ranks_later_stays(spark, sample):
     scored = jobs.readmission_risk_model(spark, sample).toPandas().set_index("encounter_id").sort_index()
     stays = connect(sample).sql(
         """SELECT encounter_id, discharge_date, EXISTS (
-            FROM encounters v WHERE v.patient_id = s.patient_id AND v.encounter_date::DATE - s.discharge_date::DATE BETWEEN 1 AND 30
+            FROM encounters v
+            WHERE v.patient_id = s.patient_id AND v.encounter_date::DATE - s.discharge_date::DATE BETWEEN 1 AND 30
         ) AS returned
         FROM encounters s
         WHERE encounter_type = 'Inpatient' AND patient_id IS NOT NULL AND encounter_date IS NOT NULL
@@ -57,7 +58,8 @@ def test_predicted_stays_beat_the_median(spark, sample):
         .fetchall()
     )
     assert scored.actual_days.isna().any() and (scored.predicted_days >= 0).all()
-    assert (scored.actual_days - scored.predicted_days).abs().mean() <= 0.85 * (scored.actual_days - median).abs().mean()
+    actual = scored.actual_days
+    assert (actual - scored.predicted_days).abs().mean() <= 0.85 * (actual - median).abs().mean()
 
 
 def test_denial_risk_ranks_later_claims(spark, sample):
@@ -88,7 +90,9 @@ def test_the_forecast_does_not_see_the_days_that_it_predicts(spark, sample):
 def test_a_type_without_earlier_encounters_is_forecast_as_zero(spark):
     rows = [(1, 1, 1, "ER", "2025-06-29 10:00", None, 1), (2, 1, 1, "Inpatient", "2025-07-02 10:00", None, 1)]
     forecast = forecast_volumes(frame(spark, ENCOUNTERS, rows), date(2025, 7, 1), date(2025, 7, 7))
-    totals = forecast.groupBy("encounter_type").agg(F.sum("actual_encounters"), F.sum("forecast") > 0, F.count("forecast"))
+    totals = forecast.groupBy("encounter_type").agg(
+        F.sum("actual_encounters"), F.sum("forecast") > 0, F.count("forecast")
+    )
     assert bag(totals) == bag([("ER", 0, True, 7), ("Inpatient", 1, False, 7), ("Outpatient", 0, False, 7)])
 
 

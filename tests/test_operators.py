@@ -16,7 +16,15 @@ from wardhouse.operators.groups import fill_forward, with_group_size
 from wardhouse.operators.joins import having_keys, lacking_keys, lookup, salted_join
 from wardhouse.operators.keys import LANES, fill_keys
 from wardhouse.operators.merge import differences, keep_greatest, upsert
-from wardhouse.operators.versions import BEGINNING_OF_TIME, END, END_OF_TIME, IS_CURRENT, START, extend_history, version_on
+from wardhouse.operators.versions import (
+    BEGINNING_OF_TIME,
+    END,
+    END_OF_TIME,
+    IS_CURRENT,
+    START,
+    extend_history,
+    version_on,
+)
 
 
 @pytest.fixture
@@ -62,7 +70,8 @@ class TestMerge:
     SCHEMA = "id int, kept string, taken string"
 
     def test_the_greatest_row_wins_whole(self, spark):
-        rows = frame(spark, "id int, day int, tie int, value string", [(1, 1, 9, "old"), (1, 2, 1, "a"), (1, 2, 2, None)])
+        rivals = [(1, 1, 9, "old"), (1, 2, 1, "a"), (1, 2, 2, None)]
+        rows = frame(spark, "id int, day int, tie int, value string", rivals)
         assert listed(keep_greatest(rows, ["id"], ["day", "tie"])) == [(1, 2, 2, None)]
 
     def test_upsert_overwrites_only_the_listed_columns_nulls_included(self, spark):
@@ -81,7 +90,8 @@ class TestMerge:
     def test_differences_leave_out_equal_rows(self, spark):
         before = frame(spark, self.SCHEMA, [(1, None, "a"), (2, None, "b"), (3, "c", "c")])
         after = frame(spark, self.SCHEMA, [(1, None, "a"), (2, "b", "b"), (4, None, None)])
-        assert dict(listed(differences(before, after, ["id"]), "id", "action")) == {2: "updated", 3: "removed", 4: "inserted"}
+        actions = dict(listed(differences(before, after, ["id"]), "id", "action"))
+        assert actions == {2: "updated", 3: "removed", 4: "inserted"}
 
 
 class TestVersions:
@@ -90,7 +100,8 @@ class TestVersions:
 
     def history(self, spark, states, versions=None, **options):
         versions = versions or frame(spark, f"{self.SCHEMA}, {START} date", [])
-        return extend_history(versions, frame(spark, self.SCHEMA, states), "id", ["name"], **options).orderBy("id", START)
+        history = extend_history(versions, frame(spark, self.SCHEMA, states), "id", ["name"], **options)
+        return history.orderBy("id", START)
 
     def test_only_tracked_changes_open_versions_and_going_back_is_one(self, spark):
         names = ["a", "a", None, None, "a"]
@@ -111,13 +122,15 @@ class TestVersions:
 
     def test_a_second_state_for_one_day_replaces_the_first(self, spark):
         first, second, *_ = self.DAYS
-        versions = self.history(spark, [(1, first, "a", 0), (1, second, "b", 0), (2, first, "a", 0), (2, second, "b", 0)])
+        states = [(1, first, "a", 0), (1, second, "b", 0), (2, first, "a", 0), (2, second, "b", 0)]
+        versions = self.history(spark, states)
         corrected = self.history(spark, [(1, second, "c", 0), (2, second, "a", 0)], versions)
         assert listed(corrected, "id", "name", IS_CURRENT) == [(1, "a", False), (1, "c", True), (2, "a", True)]
 
     def test_without_backdating_and_null_safety(self, spark):
         states = [(1, self.DAYS[0], None, 0), (1, self.DAYS[1], "filled", 0)]
-        assert listed(self.history(spark, states, backdate=False, null_safe=False), "name", START) == [(None, self.DAYS[0])]
+        history = self.history(spark, states, backdate=False, null_safe=False)
+        assert listed(history, "name", START) == [(None, self.DAYS[0])]
 
     def test_every_day_has_exactly_one_version(self, spark):
         versions = self.history(spark, [(1, self.DAYS[0], "old", 0), (1, self.DAYS[2], "new", 0)])
@@ -133,8 +146,8 @@ class TestBands:
     @pytest.fixture(autouse=True)
     def scene(self, spark, random, direction):
         def draw(count):
-            times = [None, *range(-40, 40)]
-            return [(n, random.choice([1, 1, 1, 2, 3, 4, None]), random.choice(times), random.choice("ab")) for n in range(count)]
+            keys, times = [1, 1, 1, 2, 3, 4, None], [None, *range(-40, 40)]
+            return [(n, random.choice(keys), random.choice(times), random.choice("ab")) for n in range(count)]
 
         rows, events = draw(300), draw(90)
         self.rows = frame(spark, "id int, key int, at bigint, ignored string", rows)
@@ -145,7 +158,8 @@ class TestBands:
             row_id: sorted(
                 (direction * (happened - at), event_id, label)
                 for event_id, event_key, happened, label in events
-                if None not in (key, at, happened) and event_key == key and 0 < direction * (happened - at) <= self.WIDTH
+                if None not in (key, at, happened) and event_key == key
+                if 0 < direction * (happened - at) <= self.WIDTH
             )
             for row_id, key, at, _ in rows
         }
@@ -174,7 +188,7 @@ class TestGroups:
 
     def test_values_are_carried_across_blocks_but_not_groups(self, spark, random):
         positions = sorted(random.sample(range(-300, 300), 200))
-        rows = [(random.choice("aab"), position, str(position) if random.random() < 0.06 else None) for position in positions]
+        rows = [(random.choice("aab"), at, str(at) if random.random() < 0.06 else None) for at in positions]
         last, expected = {}, []
         for group, position, value in rows:
             last[group] = value or last.get(group)
@@ -234,4 +248,5 @@ class TestBaskets:
         baskets = [*baskets, self.WIDE[:24], *[self.WIDE[5:19]] * 5]
         counts = Counter(subset for items in baskets for size in range(1, 5) for subset in combinations(items, size))
         found = frequent_sets(frame(spark, "codes array<string>", zip(baskets)), "codes", min_count=5, max_size=4)
-        assert bag((tuple(items), count) for items, count in listed(found)) == bag(s for s in counts.items() if s[1] >= 5)
+        frequent = [(subset, count) for subset, count in counts.items() if count >= 5]
+        assert bag((tuple(items), count) for items, count in listed(found)) == bag(frequent)

@@ -58,7 +58,8 @@ def test_one_year_is_read_from_its_own_sorted_files(star, table):
 
 
 def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark):
-    rows = spark.range(90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    ids = spark.range(90_000, numPartitions=8)
+    rows = ids.selectExpr("id", "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
     lowest = rows.groupBy("key").agg(F.min("id").alias("lowest"))
     scaled_down = {
         "spark.sql.shuffle.partitions": "32",

@@ -15,7 +15,8 @@ from wardhouse.sources.production_copy import CLAIM_DECISION, land_extract, merg
 def test_an_extract_with_a_missing_or_mistyped_column_is_refused(spark, tmp_path):
     folder = write_delivery(tmp_path, SMALL_HOSPITAL)
     pq.write_table(pa.table({"specialty_id": ["1"], "specialty_name": ["a"]}), tmp_path / "specialties.parquet")
-    with pytest.raises(SchemaMismatchError, match="specialty_id should be bigint but is string.*specialty_code.*missing"):
+    both_problems = "specialty_id should be bigint but is string.*specialty_code.*missing"
+    with pytest.raises(SchemaMismatchError, match=both_problems):
         read_verified_extract(spark, folder)
 
 
@@ -40,13 +41,15 @@ def test_unusable_changes_are_set_aside_once_with_their_reason(spark, store, sma
     without_id = change(1, BILLING, "2025-03-02", "2025-03-03", (None, 1, "5", "5", None, "Paid"))
     other_table = (2, "billing_backup", *without_id[2:])
     merge_changes(store, frame(spark, CHANGE_FEED, [without_id, without_id, other_table]))
-    assert bag(store.latest()["rejected_changes"], "change_id", "reason") == bag([(1, "missing_id"), (2, "unknown_table")])
+    rejected = store.latest()["rejected_changes"]
+    assert bag(rejected, "change_id", "reason") == bag([(1, "missing_id"), (2, "unknown_table")])
     assert bag(store.latest()["billing"]) == bag(small_source["billing"])
 
 
 def test_a_decision_keeps_the_bills_encounter_and_can_be_repeated(spark, store, small_source):
     land_extract(store, small_source, [BILLING])
-    feed = frame(spark, CHANGE_FEED, [change(1, BILLING, "2025-03-02", "2025-03-03", (3, 99, "80", None, None, "Pending"))])
+    appeal = change(1, BILLING, "2025-03-02", "2025-03-03", (3, 99, "80", None, None, "Pending"))
+    feed = frame(spark, CHANGE_FEED, [appeal])
     assert merge_changes(store, feed, CLAIM_DECISION) == {"billing": {"inserted": 0, "updated": 1, "unchanged": 0}}
     assert merge_changes(store, feed, CLAIM_DECISION) == {"billing": {"inserted": 0, "updated": 0, "unchanged": 1}}
     decided = store.latest()["billing"].where("billing_id = 3")

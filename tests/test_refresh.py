@@ -59,8 +59,8 @@ def test_rows_that_arrive_before_their_parents_wait_for_them(spark, small_store)
 
     def seventh(through):
         star = refresh_warehouse(small_store, feed, through)
-        links = links_by_natural_id(star, DIAGNOSIS_BRIDGE)
-        return listed(facts_by_natural_id(star).where("encounter_id = 7"), *columns), listed(links.where("encounter_id = 7"))
+        facts, links = facts_by_natural_id(star), links_by_natural_id(star, DIAGNOSIS_BRIDGE)
+        return listed(facts.where("encounter_id = 7"), *columns), listed(links.where("encounter_id = 7"))
 
     assert seventh(date(2025, 3, 2)) == ([], [])
     assert seventh(date(2025, 3, 3)) == ([(None, 14, None, "Telehealth", 1, 20)], [])
@@ -76,7 +76,8 @@ def test_dimension_changes_repoint_only_the_facts_that_they_concern(spark, small
         (2, SPECIALTIES, (1, "Heart Care", "CARD")),
     )
     star = refresh_warehouse(small_store, feed)
-    named = star["fact_encounters"].join(star["dim_patient"], "patient_key").join(star["dim_specialty"], "specialty_key")
+    named = star["fact_encounters"].join(star["dim_patient"], "patient_key")
+    named = named.join(star["dim_specialty"], "specialty_key")
     assert listed(named.orderBy("encounter_id"), "last_name", "specialty_name") == [
         ("Dale", "Heart Care"),
         ("Dale", "Oncology"),

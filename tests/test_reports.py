@@ -36,20 +36,24 @@ def test_monthly_encounters_come_in_order_on_both_schemas(small_source, small_st
         (2, "Oncology", "ER"),
         (4, "Cardiology", "Inpatient"),
     ]
-    assert listed(volumes.monthly_encounters_source(small_source)) == [(f"2025-0{m}", *rest, 1, 1) for m, *rest in groups]
-    assert listed(volumes.monthly_encounters_star(small_star).drop("month_name")) == [(2025, *g, 1, 1) for g in groups]
+    on_source, on_star = volumes.monthly_encounters_source(small_source), volumes.monthly_encounters_star(small_star)
+    assert listed(on_source) == [(f"2025-0{month}", *names, 1, 1) for month, *names in groups]
+    assert listed(on_star.drop("month_name")) == [(2025, *group, 1, 1) for group in groups]
 
 
 def test_the_most_common_pair_comes_first_on_both_schemas(small_source, small_star):
     on_source = listed(combinations.diagnosis_procedure_pairs_source(small_source))
     on_star = listed(combinations.diagnosis_procedure_pairs_star(small_star))
     assert on_source[0] == on_star[0] == ("I10", "93000", 2)
-    assert sorted(on_source[1:]) == sorted(on_star[1:]) == [("E11", "80053", 1), ("E11", "93000", 1), ("I10", "80053", 1)]
+    ties = [("E11", "80053", 1), ("E11", "93000", 1), ("I10", "80053", 1)]
+    assert sorted(on_source[1:]) == sorted(on_star[1:]) == ties
 
 
 def test_the_two_readmission_rates_differ(small_source, small_star):
-    assert listed(readmissions.readmission_rate_source(small_source, top=None)) == [("Cardiology", 1, 2, 2), ("Oncology", 1, 0, 0)]
-    assert listed(readmissions.readmission_rate_star(small_star, top=None)) == [("Cardiology", 1, 1, 1), ("Oncology", 1, 1, 1)]
+    return_visits = readmissions.readmission_rate_source(small_source, top=None)
+    readmitted_stays = readmissions.readmission_rate_star(small_star, top=None)
+    assert listed(return_visits) == [("Cardiology", 1, 2, 2), ("Oncology", 1, 0, 0)]
+    assert listed(readmitted_stays) == [("Cardiology", 1, 1, 1), ("Oncology", 1, 1, 1)]
 
 
 def test_a_tie_for_the_highest_rate_goes_to_the_first_name(small_star):
@@ -77,7 +81,8 @@ def test_patients_can_be_counted_as_persons_instead_of_versions(spark, awkward):
     star = refreshed_warehouse(spark, awkward)
     by_version = listed(volumes.monthly_encounters_star(star), "unique_patients")
     by_person = listed(volumes.monthly_encounters_star(star, patient="patient_id"), "unique_patients")
-    persons = "SELECT count(DISTINCT [patient_id]) FROM latest_facts GROUP BY year, month, specialty_name, encounter_type_code"
+    persons = """SELECT count(DISTINCT [patient_id]) FROM latest_facts
+        GROUP BY year, month, specialty_name, encounter_type_code"""
     assert bag(by_person) == bag(query(awkward, persons))
     assert by_version > by_person
 
@@ -143,7 +148,8 @@ def test_merged_sketches_are_within_five_percent_of_the_distinct_patients(spark,
 def test_pruning_rare_codes_loses_no_frequent_pair(spark, delivery, share):
     pairs = query(delivery, "SELECT * FROM pair_counts WHERE icd10_code IS NOT NULL AND cpt_code IS NOT NULL")
     enough = share * sum(count for _, _, count in pairs)
-    assert bag(combinations.frequent_pairs(read_extract(spark, delivery), share)) == bag(p for p in pairs if p[2] >= enough)
+    found = combinations.frequent_pairs(read_extract(spark, delivery), share)
+    assert bag(found) == bag(pair for pair in pairs if pair[2] >= enough)
 
 
 def test_the_benchmark_times_the_load_apart_from_the_questions(store, small_source):

@@ -11,7 +11,7 @@ from tests.support.rows import bag, deliver_file, listed
 from wardhouse.operators.versions import END, IS_CURRENT, START
 from wardhouse.plans import jobs as load_jobs
 from wardhouse.plans.bridges import BRIDGES
-from wardhouse.plans.dimensions import PATIENT
+from wardhouse.plans.dimensions import PATIENT, PROVIDER
 from wardhouse.plans.natural_ids import facts_by_natural_id, links_by_natural_id
 from wardhouse.quality.warehouse import real_rows, verify_warehouse
 from wardhouse.schema.production import BILLING, CHANGE_FEED, ENCOUNTERS
@@ -50,10 +50,10 @@ def run_roughly(awkward_rows, inbox, monkeypatch):
         raise ConnectionError
 
     def run(start, *tables):
-        shuffled = {table: Random(2).sample(awkward_rows[table.name], len(awkward_rows[table.name])) for table in tables}
         for part in range(3):
-            for table, rows in shuffled.items():
-                deliver_file(inbox, table, rows[part::3])
+            for table in tables:
+                rows = awkward_rows[table.name]
+                deliver_file(inbox, table, Random(2).sample(rows, len(rows))[part::3])
             if part == 1:
                 with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
                     patched.setattr(Draft, "commit", commit_and_die)
@@ -79,17 +79,21 @@ def test_the_refresh_stream(spark, store, awkward, arriving, run_roughly):
     patients, providers = real_rows(star, DIM_PATIENT), real_rows(star, DIM_PROVIDER)
     history = patients.select("patient_id", START, *PATIENT.tracked, END, IS_CURRENT)
     assert_as_defined(history, jobs.patient_versions_stream, awkward)
+
+    patients = patients.selectExpr("patient_key", f"{START} AS patient_version_start", "last_name", "gender", "mrn")
+    providers = providers.selectExpr("provider_key", f"{START} AS provider_version_start", *PROVIDER.tracked)
     pointed_at = (
         star["fact_encounters"]
         .select("encounter_id", "patient_key", "provider_key")
-        .join(patients.selectExpr("patient_key", f"{START} AS patient_version_start", "last_name", "gender", "mrn"), "patient_key", "left")
-        .join(providers.selectExpr("provider_key", f"{START} AS provider_version_start", "provider_name", "credential"), "provider_key", "left")
+        .join(patients, "patient_key", "left")
+        .join(providers, "provider_key", "left")
     )
     assert_as_defined(pointed_at, load_jobs.point_in_time_encounters, awkward)
 
 
 def test_the_volume_stream(spark, store, awkward, arriving, run_roughly):
-    run_roughly(lambda: stream_monthly_encounters(store, arriving(ENCOUNTERS), read_extract(spark, awkward)), ENCOUNTERS)
+    source = read_extract(spark, awkward)
+    run_roughly(lambda: stream_monthly_encounters(store, arriving(ENCOUNTERS), source), ENCOUNTERS)
     assert_as_defined(store.latest()["monthly_encounters"], jobs.monthly_encounters_stream, awkward)
 
 
@@ -119,5 +123,6 @@ def test_a_stay_is_flagged_by_the_batch_that_makes_its_return_known(store, inbox
     for encounter in (return_visit, stay, earlier_return):
         deliver_file(inbox, ENCOUNTERS, [encounter])
         stream_readmissions(store, arriving(ENCOUNTERS)).awaitTermination()
-        first_returns.append(listed(store.latest()["readmission_flags"].selectExpr("encounter_id", "day(first_return_date)")))
+        flags = store.latest()["readmission_flags"]
+        first_returns.append(listed(flags.selectExpr("encounter_id", "day(first_return_date)")))
     assert first_returns == [[], [(2, 20)], [(2, 10)]]

@@ -27,9 +27,11 @@ def _public_functions(modules: Iterable[ModuleType]) -> dict[str, Callable[...,
 JOBS = _public_functions([source_jobs, load_jobs, quality_jobs, report_jobs, stream_jobs, model_jobs])
 """Functions of a session and the folder of a delivery."""
 
+_REPORT_MODULES = (volumes, revenue, readmissions, codes, combinations, stays, summaries)
+
 WAREHOUSE_REPORTS = {
     name: report
-    for name, report in _public_functions([volumes, revenue, readmissions, codes, combinations, stays, summaries]).items()
+    for name, report in _public_functions(_REPORT_MODULES).items()
     if name in JOBS and next(iter(signature(report).parameters)) in ("star", "summaries")
 }
 """The reports that need nothing but a stored warehouse, as functions of its tables."""

@@ -17,7 +17,13 @@ from wardhouse.reports import summaries
 from wardhouse.runtime.session import build_session
 from wardhouse.schema.production import CHANGE_FEED
 from wardhouse.sources.dump import ingest_dump, read_dump_files
-from wardhouse.sources.extract import SchemaMismatchError, read_feed, read_verified_extract, stream_table, verify_schemas
+from wardhouse.sources.extract import (
+    SchemaMismatchError,
+    read_feed,
+    read_verified_extract,
+    stream_table,
+    verify_schemas,
+)
 from wardhouse.sources.store import ConcurrentCommitError, Store
 from wardhouse.streaming.warehouse import stream_refresh
 

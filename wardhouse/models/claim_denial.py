@@ -47,4 +47,5 @@ def train(bills: DataFrame, folder: str, today: date) -> None:
 
 def score(bills: DataFrame, folder: str, since: date) -> DataFrame:
     """The ``risk`` of each claim filed on or after ``since``, decided or not."""
-    return MODEL.score(bills.where(F.col("claim_date") >= since), folder).selectExpr("billing_id", "denied", "estimate AS risk")
+    scored = MODEL.score(bills.where(F.col("claim_date") >= since), folder)
+    return scored.selectExpr("billing_id", "denied", "estimate AS risk")

@@ -26,7 +26,8 @@ MODEL = LinearModel(
 def examples(source: Tables) -> DataFrame:
     """The dated inpatient stays with their features and ``actual_days``, which is null if open or negative."""
     stays = with_admission_features(source["encounters"].where(is_inpatient() & is_dated()), source)
-    return stays.withColumns({"weekday": F.dayofweek("encounter_date"), "actual_days": F.when(stay_days() >= 0, stay_days())})
+    actual_days = F.when(stay_days() >= 0, stay_days())
+    return stays.withColumns({"weekday": F.dayofweek("encounter_date"), "actual_days": actual_days})
 
 
 def train(stays: DataFrame, folder: str, today: date) -> None:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.runtime.files import Folder
-from wardhouse.runtime.scratch import materialize, scratch_folder
 
 FEATURE_SLOTS = 1 << 14
 """Features are hashed into this many weights, so a model's size doesn't depend on the data and new values need no
@@ -44,16 +43,15 @@ class LinearModel:
     shrinkage: float
 
     def train(self, examples: DataFrame, folder: str) -> None:
-        """Fit the model on all examples and store it in a folder that holds none yet."""
+        """Fit the model on all examples, which are read twice, and store it in a folder that holds none yet."""
         home = Folder(examples.sparkSession, folder)
-        with scratch_folder(home.spark, "training") as scratch:
-            rows = materialize(examples.select(F.col("label").cast("double"), *self._features), scratch)
-            count, lowest, highest = rows.agg(F.count("*"), F.min("label"), F.max("label")).first()
-            if lowest == highest:
-                constant = lowest if count else self.without_examples
-            else:
-                constant = None
-                self._estimator(count).fit(self._vectorized(rows)).save(f"{home.path}/{_WEIGHTS}")
+        rows = examples.withColumn("label", F.col("label").cast("double"))
+        count, lowest, highest = rows.agg(F.count("*"), F.min("label"), F.max("label")).first()
+        if lowest == highest:
+            constant = lowest if count else self.without_examples
+        else:
+            constant = None
+            self._estimator(count).fit(self._vectorized(rows)).save(f"{home.path}/{_WEIGHTS}")
         home.publish_text(_CARD, json.dumps({"features": self._features, "examples": count, "constant": constant}))
 
     def score(self, examples: DataFrame, folder: str) -> DataFrame:

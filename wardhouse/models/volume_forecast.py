@@ -69,6 +69,8 @@ def forecast_volumes(encounters: DataFrame, start: date, end: date) -> DataFrame
 
 def _factor(expected: Column, group: WindowSpec, counts: Column) -> Column:
     """How far the encounters seen on a group's days exceed the expected ones, over the days where ``counts``."""
-    learnt = counts & F.isnotnull("seen")
-    total_seen, total_expected = (or_zero(F.sum(F.when(learnt, value)).over(group)) for value in (F.col("seen"), expected))
-    return (total_seen + SHRINKAGE) / (total_expected + SHRINKAGE)
+
+    def total(value: Column) -> Column:
+        return or_zero(F.sum(F.when(counts & F.isnotnull("seen"), value)).over(group)) + SHRINKAGE
+
+    return total(F.col("seen")) / total(expected)

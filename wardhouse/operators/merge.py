@@ -42,7 +42,7 @@ def upsert(
         for name in stored.columns
     ]
     same = " AND ".join(f"old.{name} <=> new.{name}" for name in taken)
-    action = f"CASE WHEN old IS NULL THEN '{INSERTED}' WHEN new IS NULL OR {same} THEN '{UNCHANGED}' ELSE '{UPDATED}' END"
+    action = f"if(old IS NULL, '{INSERTED}', if(new IS NULL OR {same}, '{UNCHANGED}', '{UPDATED}'))"
     return _side_by_side(stored, incoming, key).selectExpr(*merged, f"{action} AS action")
 
 
@@ -53,7 +53,7 @@ def differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Data
         The key columns, ``action`` (inserted, updated or removed) and the structs ``old`` and ``new``, which are
         null where there is no row.
     """
-    action = f"CASE WHEN old IS NULL THEN '{INSERTED}' WHEN new IS NULL THEN '{REMOVED}' ELSE '{UPDATED}' END"
+    action = f"if(old IS NULL, '{INSERTED}', if(new IS NULL, '{REMOVED}', '{UPDATED}'))"
     keys = [f"coalesce(new.{name}, old.{name}) AS {name}" for name in key]
     changed = _side_by_side(before, after, key).where("NOT old <=> new")
     return changed.selectExpr(*keys, f"{action} AS action", "old", "new")

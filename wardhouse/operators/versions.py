@@ -52,7 +52,8 @@ def extend_history(
 
     differs = "IS DISTINCT FROM" if null_safe else "<>"
     has_changed = " OR ".join(f"_before.{name} {differs} {name}" for name in tracked)
-    opening = days.withColumn("_before", F.lag(F.struct(*tracked)).over(in_order)).where(f"_before IS NULL OR {has_changed}")
+    compared = days.withColumn("_before", F.lag(F.struct(*tracked)).over(in_order))
+    opening = compared.where(f"_before IS NULL OR {has_changed}")
 
     covers_past = F.expr(f"{backdate} AND _before IS NULL AND {START} IS NULL")
     next_start = F.lead("_day").over(in_order)

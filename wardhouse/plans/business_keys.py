@@ -66,6 +66,6 @@ def resolve_business_keys(source: Tables) -> DataFrame:
         .join(specialties, "specialty_id", "left")
     )
     name = F.when(F.isnull("matched_specialty_id"), UNKNOWN).otherwise(F.col("specialty_name"))
-    return resolved.select(
-        "encounter_id", "mrn", "matched_patient_id", "specialty_code", "matched_specialty_id", name.alias("specialty_name")
+    return resolved.withColumn("specialty_name", name).select(
+        "encounter_id", "mrn", "matched_patient_id", "specialty_code", "matched_specialty_id", "specialty_name"
     )

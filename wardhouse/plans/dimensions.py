@@ -6,6 +6,7 @@ a member or moves a key, and repeating a load or a batch changes nothing.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -19,6 +20,7 @@ from wardhouse.operators.keys import fill_keys
 from wardhouse.operators.merge import upsert
 from wardhouse.operators.versions import BEGINNING_OF_TIME, END, END_OF_TIME, IS_CURRENT, START, extend_history
 from wardhouse.plans.policy import DEFAULT_POLICY, LoadPolicy
+from wardhouse.plans.state import LoadState
 from wardhouse.schema import production, star
 from wardhouse.schema.star import UNKNOWN, UNKNOWN_KEY
 from wardhouse.schema.table import Table
@@ -36,7 +38,7 @@ def _as_is(rows: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
-class Dimension:
+class Dimension(ABC):
     """What both kinds of dimension have.
 
     Attributes:
@@ -53,6 +55,14 @@ class Dimension:
     members: Transform = _as_is
     unknown: Mapping[str, object] | None = None
 
+    @abstractmethod
+    def load(self, draft: Draft, rows: DataFrame, load_date: date, policy: LoadPolicy = DEFAULT_POLICY) -> None:
+        """Merge in the whole production table as it was on ``load_date``."""
+
+    @abstractmethod
+    def refresh(self, batch: ChangeBatch) -> None:
+        """Merge in the rows that a batch of changes touched."""
+
     def _incoming(self, rows: DataFrame) -> DataFrame:
         members = self.members(rows)
         return members.select(*(name for name in members.columns if name in self.table.columns))
@@ -73,12 +83,12 @@ class OverwrittenDimension(Dimension):
     """A type 1 dimension: one row per member, with its latest attributes. These are short lists, rewritten whole."""
 
     def load(self, draft: Draft, rows: DataFrame, load_date: date, policy: LoadPolicy = DEFAULT_POLICY) -> None:
-        """Merge in the whole production table."""
+        """Insert the new members and overwrite the known ones, whatever the day and the policy."""
         self._merge(draft, rows)
 
-    def refresh(self, draft: Draft, batch: ChangeBatch, extract_date: date) -> None:
-        """Merge in the rows that a batch touched."""
-        self._merge(draft, batch.latest(self.source))
+    def refresh(self, batch: ChangeBatch) -> None:
+        """Overwrite the touched members with their latest state."""
+        self._merge(batch.draft, batch.latest(self.source))
 
     def _merge(self, draft: Draft, rows: DataFrame) -> None:
         key, incoming = self.table.id, self._incoming(rows)
@@ -105,13 +115,14 @@ class VersionedDimension(Dimension):
         states = self._incoming(rows).withColumn("load_date", F.lit(load_date))
         self._replace(draft, self._with_keys(draft, self._extend(stored, states, policy), stored))
 
-    def refresh(self, draft: Draft, batch: ChangeBatch, extract_date: date) -> None:
+    def refresh(self, batch: ChangeBatch) -> None:
         """Rebuild the touched members' versions since the last full load from the journal, and patch them in.
 
         A batch may span many load days or precede one applied earlier; the history is that of the daily loads.
         """
+        draft = batch.draft
         stored = self._stored(draft, only=batch.ids(self.source))
-        settled = stored.where(F.col("load_date") <= extract_date)
+        settled = stored.where(F.col("load_date") <= LoadState.of(draft).extract_date)
         history = self._extend(settled, self._incoming(daily_states(batch.history(self.source), self.source)))
         draft.patch(self.table, self._with_keys(draft, history, stored))
 
@@ -165,8 +176,16 @@ ENCOUNTER_TYPE = OverwrittenDimension(
     members=_encounter_types,
     unknown={"encounter_type_code": UNKNOWN, "encounter_type_description": UNKNOWN},
 )
-DIAGNOSIS = OverwrittenDimension(table=star.DIM_DIAGNOSIS, source=production.DIAGNOSIS_CODES, natural_key="diagnosis_id")
-PROCEDURE = OverwrittenDimension(table=star.DIM_PROCEDURE, source=production.PROCEDURE_CODES, natural_key="procedure_id")
+DIAGNOSIS = OverwrittenDimension(
+    table=star.DIM_DIAGNOSIS,
+    source=production.DIAGNOSIS_CODES,
+    natural_key="diagnosis_id",
+)
+PROCEDURE = OverwrittenDimension(
+    table=star.DIM_PROCEDURE,
+    source=production.PROCEDURE_CODES,
+    natural_key="procedure_id",
+)
 
 # The birth date is not tracked: a correction shows in the next version, and the age is that of the opening day.
 PATIENT = VersionedDimension(

@@ -9,10 +9,10 @@ from wardhouse.functions.measures import or_zero
 from wardhouse.operators.joins import lacking_keys
 from wardhouse.operators.keys import fill_keys
 from wardhouse.operators.merge import upsert
-from wardhouse.plans.lookups import KeyLookups
+from wardhouse.plans.lookups import has_unknown_key, resolve_keys
 from wardhouse.plans.policy import DEFAULT_POLICY, LoadPolicy
 from wardhouse.schema.production import ENCOUNTERS
-from wardhouse.schema.star import FACT_ENCOUNTERS, LOOKED_UP, UNKNOWN_KEY
+from wardhouse.schema.star import FACT_ENCOUNTERS
 from wardhouse.schema.table import Table, Tables
 from wardhouse.sources.store import Draft, Snapshot
 
@@ -20,7 +20,7 @@ DETAIL_MEASURES = ("diagnosis_count", "procedure_count", "total_allowed_amount",
 MEASURES = (*DETAIL_MEASURES, "length_of_stay_days")
 
 ENCOUNTER_KEYS = Table("encounter_keys", {"encounter_key": "bigint", "encounter_id": "bigint"}, has_surrogate_key=True)
-"""The key of every encounter ever seen. It only grows, so an encounter that leaves the fact and returns keeps its key."""
+"""The key of every encounter ever seen. It only grows, so one that leaves the fact and returns keeps its key."""
 
 UNDATED_ENCOUNTERS = Table("undated_encounters", ENCOUNTERS.columns)
 """Encounters that are set aside until they get an admission time."""
@@ -28,9 +28,11 @@ UNDATED_ENCOUNTERS = Table("undated_encounters", ENCOUNTERS.columns)
 
 def register_encounters(draft: Draft, encounters: DataFrame) -> None:
     """Give each new ``encounter_id`` a key above all earlier ones. The ids must be distinct."""
-    new = lacking_keys(encounters.select("encounter_id"), draft.read(ENCOUNTER_KEYS).select("encounter_id"))
+    ids = encounters.select("encounter_id")
+    new = lacking_keys(ids, draft.read(ENCOUNTER_KEYS, only=ids).select("encounter_id"))
     unkeyed = new.withColumn("encounter_key", F.lit(None).cast("bigint"))
-    draft.append(ENCOUNTER_KEYS, fill_keys(unkeyed, "encounter_key", ["encounter_id"], draft.highest_key(ENCOUNTER_KEYS)))
+    highest = draft.highest_key(ENCOUNTER_KEYS)
+    draft.append(ENCOUNTER_KEYS, fill_keys(unkeyed, "encounter_key", ["encounter_id"], above=highest))
 
 
 def with_encounter_key(encounters: DataFrame, warehouse: Snapshot) -> DataFrame:
@@ -86,11 +88,11 @@ def load_facts(draft: Draft, source: Tables, policy: LoadPolicy = DEFAULT_POLICY
 
     The draft must hold the dimensions and the encounters' keys already.
     """
-    resolved = KeyLookups(draft, source["providers"]).resolve(source["encounters"].where(is_dated()))
+    resolved = resolve_keys(source["encounters"].where(is_dated()), draft, source["providers"])
     facts = as_facts(with_detail_measures(with_encounter_key(resolved, draft), source))
     stored = draft.read(FACT_ENCOUNTERS)
     if not policy.keep_unresolved:
-        facts = facts.where(F.least(*LOOKED_UP) != UNKNOWN_KEY)
+        facts = facts.where(~has_unknown_key())
     if policy.refresh_keys:
         merged = facts.unionByName(lacking_keys(stored, source["encounters"].select("encounter_id")))
     else:

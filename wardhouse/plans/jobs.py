@@ -313,7 +313,8 @@ def _members_and_first_keys(dimension: Dimension, first: Snapshot, last: Snapsho
     member, key = dimension.natural_key, dimension.table.id
     first_keys = real_rows(first, dimension.table).selectExpr(member, f"{key} AS first_load_key")
     attributes = [name for name in dimension.table.columns if name not in (member, key)]
-    return real_rows(last, dimension.table).join(first_keys, member, "left").select(member, key, "first_load_key", *attributes)
+    members = real_rows(last, dimension.table).join(first_keys, member, "left")
+    return members.select(member, key, "first_load_key", *attributes)
 
 
 def _versions(dimension: Dimension, star: Snapshot) -> DataFrame:

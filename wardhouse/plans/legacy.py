@@ -29,8 +29,8 @@ def legacy_facts(source: Tables) -> DataFrame:
         .join(placed_providers, "provider_id", "left_semi")
         .join(source["patients"], "patient_id", "left_semi")
     )
-    for kind, links in {"diagnosis": source["encounter_diagnoses"], "procedure": source["encounter_procedures"]}.items():
-        counts = links.groupBy("encounter_id").agg(
+    for kind, links in {"diagnosis": "encounter_diagnoses", "procedure": "encounter_procedures"}.items():
+        counts = source[links].groupBy("encounter_id").agg(
             F.count_distinct(f"{kind}_id").cast("int").alias(f"{kind}_count"), F.count("*").alias(f"{kind}_links")
         )
         kept = kept.join(counts, "encounter_id", "left")

@@ -1,66 +1,48 @@
 """From an encounter's production references to the surrogate keys of its dimension rows."""
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.operators.joins import lookup, stack
-from wardhouse.operators.versions import BEGINNING_OF_TIME, END, IS_CURRENT, START, has_started, version_on
+from wardhouse.operators.versions import END, IS_CURRENT, START, version_on
 from wardhouse.schema import star
 from wardhouse.schema.star import LOOKED_UP, UNKNOWN_KEY
 from wardhouse.schema.table import Table
 from wardhouse.sources.store import Snapshot
 
 
-class KeyLookups:
-    """The keys of one version of the warehouse, by the production values that lead to them."""
+def resolve_keys(
+    encounters: DataFrame, warehouse: Snapshot, providers: DataFrame, patient_ids: DataFrame | None = None
+) -> DataFrame:
+    """Add the five looked-up keys, with the patient and provider versions that were valid at admission.
 
-    def __init__(self, warehouse: Snapshot, providers: DataFrame) -> None:
-        """``providers`` is the production table, which alone knows each provider's specialty."""
-        self._warehouse = warehouse
-        specialties = providers.join(self._members(star.DIM_SPECIALTY, "specialty_id"), "specialty_id")
-        versions = self._members(star.DIM_PROVIDER, "provider_id", START, END, IS_CURRENT)
-        self._providers = versions.join(specialties.select("provider_id", "specialty_key"), "provider_id", "left")
-        self._departments = self._members(star.DIM_DEPARTMENT, "department_id")
+    A reference that is null or not found gives the Unknown key; ``patient_id`` is then cleared as well.
 
-    def resolve(self, encounters: DataFrame) -> DataFrame:
-        """Add the five looked-up keys, with the patient and provider versions that were valid at admission.
+    Args:
+        encounters: production rows, possibly with more columns.
+        warehouse: holds the dimensions.
+        providers: the production table, which alone knows each provider's specialty.
+        patient_ids: the encounters' patients, if they are few. The rest of that dimension is then not shuffled.
+    """
 
-        The specialty is the provider's latest. A reference that is null or not found gives the Unknown key;
-        ``patient_id`` is then cleared as well.
-        """
-        types = self._members(star.DIM_ENCOUNTER_TYPE, "encounter_type_code AS encounter_type")
-        admitted = F.to_date("encounter_date")
-        keyed = encounters.join(self._departments, "department_id", "left").join(types, "encounter_type", "left")
-        keyed = version_on(keyed, self._providers, "provider_id", admitted)
-        keyed = version_on(keyed, self._patients(), "patient_id", admitted)
-        cleared = keyed.withColumn("patient_id", F.expr("if(patient_key IS NULL, NULL, patient_id)"))
-        return cleared.fillna(dict.fromkeys(LOOKED_UP, UNKNOWN_KEY))
+    def members(table: Table, *columns: str, only: DataFrame | None = None) -> DataFrame:
+        return warehouse.read(table, only).where(f"{table.id} <> {UNKNOWN_KEY}").selectExpr(table.id, *columns)
 
-    def outdated(self, earlier: KeyLookups, encounters: DataFrame, patient_ids: DataFrame) -> DataFrame:
-        """The encounters for which these lookups may give other keys than the ``earlier`` ones did.
+    departments = members(star.DIM_DEPARTMENT, "department_id")
+    types = members(star.DIM_ENCOUNTER_TYPE, "encounter_type_code AS encounter_type")
+    specialties = providers.join(members(star.DIM_SPECIALTY, "specialty_id"), "specialty_id")
+    provider_versions = members(star.DIM_PROVIDER, "provider_id", START, END, IS_CURRENT).join(
+        specialties.select("provider_id", "specialty_key"), "provider_id", "left"
+    )
+    patient_versions = members(star.DIM_PATIENT, "patient_id", START, END, IS_CURRENT, only=patient_ids)
 
-        These are the encounters of a member that arrived late, of a provider with another specialty, and those
-        admitted since the start of a version that is new or gone. Only the given patients are compared.
-        """
-        always = F.lit(BEGINNING_OF_TIME)
-        entries_of_both = {
-            "department_id": stack([earlier._departments, self._departments]).withColumn(START, always),
-            "provider_id": stack([earlier._providers, self._providers]),
-            "patient_id": stack([earlier._patients(patient_ids), self._patients(patient_ids)]),
-        }
-        marked = encounters
-        for reference, both in entries_of_both.items():
-            entries = both.drop(END, IS_CURRENT)
-            in_only_one = entries.groupBy(*entries.columns).count().where("count = 1")
-            moved = in_only_one.groupBy(reference).agg(F.min(START).alias(f"{reference}_since"))
-            marked = lookup(marked, moved, reference)
-        since = F.least(*(f"{reference}_since" for reference in entries_of_both))
-        return marked.where(has_started(since, F.to_date("encounter_date"))).select(*encounters.columns)
+    admitted = F.to_date("encounter_date")
+    keyed = encounters.join(departments, "department_id", "left").join(types, "encounter_type", "left")
+    keyed = version_on(keyed, provider_versions, "provider_id", admitted)
+    keyed = version_on(keyed, patient_versions, "patient_id", admitted)
+    cleared = keyed.withColumn("patient_id", F.expr("if(patient_key IS NULL, NULL, patient_id)"))
+    return cleared.fillna(dict.fromkeys(LOOKED_UP, UNKNOWN_KEY))
 
-    def _patients(self, only: DataFrame | None = None) -> DataFrame:
-        return self._members(star.DIM_PATIENT, "patient_id", START, END, IS_CURRENT, only=only)
 
-    def _members(self, table: Table, *columns: str, only: DataFrame | None = None) -> DataFrame:
-        return self._warehouse.read(table, only).where(f"{table.id} <> {UNKNOWN_KEY}").selectExpr(table.id, *columns)
+def has_unknown_key() -> Column:
+    """Whether any lookup of a fact has failed."""
+    return F.expr(" OR ".join(f"{key} = {UNKNOWN_KEY}" for key in LOOKED_UP))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.plans.dimensions import DEPARTMENT, PATIENT, PROVIDER, SPECIALTY
-from wardhouse.plans.lookups import KeyLookups
+from wardhouse.plans.lookups import has_unknown_key, resolve_keys
 from wardhouse.plans.state import LoadState
 from wardhouse.runtime.parallel import in_parallel
 from wardhouse.schema.star import FACT_ENCOUNTERS, LOOKED_UP, UNKNOWN_KEY
@@ -33,9 +33,9 @@ def repair_late_dimensions(store: Store, source: Tables, load_date: date) -> Sna
     state = LoadState.of(draft)
     state.refuse_going_back(load_date)
     in_parallel(store.spark, (partial(d.load, draft, source[d.source.name], load_date) for d in REPAIRABLE))
-    incomplete = draft[FACT_ENCOUNTERS.name].where(F.least(*LOOKED_UP) == UNKNOWN_KEY)
+    incomplete = draft[FACT_ENCOUNTERS.name].where(has_unknown_key())
     waiting = source["encounters"].join(incomplete, "encounter_id", "left_semi")
-    resolved = KeyLookups(draft, source["providers"]).resolve(waiting)
+    resolved = resolve_keys(waiting, draft, source["providers"])
     draft.patch(FACT_ENCOUNTERS, _with_found_keys(incomplete, resolved))
     # The dimensions are now ahead of the journals, so the feed can only be followed again after a full load.
     state.record(draft, as_of=load_date, refreshable=False)

@@ -8,5 +8,6 @@ FROM (
         (SELECT greatest(count(*), 1) FROM encounter_diagnoses l WHERE l.encounter_id = f.encounter_id)
         * (SELECT greatest(count(*), 1) FROM encounter_procedures l WHERE l.encounter_id = f.encounter_id) AS fan_out
     FROM facts f
-    WHERE encounter_type IS NOT NULL AND patient_id IS NOT NULL AND specialty_id IS NOT NULL AND department_id IS NOT NULL
+    WHERE encounter_type IS NOT NULL AND patient_id IS NOT NULL
+        AND specialty_id IS NOT NULL AND department_id IS NOT NULL
 ) kept

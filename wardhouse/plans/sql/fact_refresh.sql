@@ -1,5 +1,6 @@
 WITH loads AS (
-    SELECT *, (diagnosis_count, procedure_count, total_allowed_amount, total_claim_amount, length_of_stay_days) AS measures
+    SELECT *,
+        (diagnosis_count, procedure_count, total_allowed_amount, total_claim_amount, length_of_stay_days) AS measures
     FROM (SELECT 1 AS load, * FROM facts UNION ALL SELECT 2, * FROM latest_facts)
 ),
 first_loaded AS (SELECT * FROM loads QUALIFY load = min(load) OVER (PARTITION BY encounter_id)),

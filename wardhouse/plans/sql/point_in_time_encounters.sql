@@ -3,7 +3,8 @@ matches AS (
     SELECT e.encounter_id, v.source_table, v.effective_start_date, v.last_name, v.gender, v.mrn, v.provider_name,
         v.credential
     FROM (
-        SELECT *, unnest(['patients', 'providers']) AS source_table, unnest([patient_id, provider_id]) AS row_id FROM dated
+        SELECT *, unnest(['patients', 'providers']) AS source_table, unnest([patient_id, provider_id]) AS row_id
+        FROM dated
     ) e
     JOIN versions v ON v.source_table = e.source_table AND v.row_id = e.row_id
     WHERE v.effective_start_date <= e.encounter_date OR v.previous_tracked IS NULL

@@ -20,7 +20,7 @@ def missing_data_report(star: Tables, source: Tables) -> DataFrame:
 
     The bills are needed to tell a total of 0 that is a default from one that is a true sum.
     """
-    priced = source["billing"].where("allowed_amount IS NOT NULL").selectExpr("encounter_id", "true AS priced").distinct()
+    priced = source["billing"].where("allowed_amount IS NOT NULL").selectExpr("encounter_id", "true AS priced")
     gaps = {
         "unknown_patient": F.col("patient_key") == UNKNOWN_KEY,
         "unknown_provider": F.col("provider_key") == UNKNOWN_KEY,
@@ -34,7 +34,7 @@ def missing_data_report(star: Tables, source: Tables) -> DataFrame:
     }
     return (
         star["fact_encounters"]
-        .join(priced, "encounter_id", "left")
+        .join(priced.distinct(), "encounter_id", "left")
         .groupBy(month_of_key("date_key").alias("encounter_month"))
         .agg(F.count("*").alias("encounters"), *(F.count_if(gap).alias(name) for name, gap in gaps.items()))
         .withColumn("encounter_month", month_label("encounter_month"))
@@ -47,6 +47,7 @@ def revenue_reconciliation(star: Tables, source: Tables) -> DataFrame:
     bills = with_specialty(source["billing"].join(encounters, "encounter_id", "left"), source)
     facts = described(star["fact_encounters"], star, DIM_SPECIALTY, "specialty_name")
     amount = F.col("allowed_amount")
+    unexplained = F.expr("billed_allowed - orphan_allowed - undated_allowed - fact_allowed")
     return (
         stack([bills, facts.select("specialty_name", "total_allowed_amount")])
         .groupBy("specialty_name")
@@ -58,7 +59,7 @@ def revenue_reconciliation(star: Tables, source: Tables) -> DataFrame:
             money_total("total_allowed_amount").alias("fact_allowed"),
         )
         .where("bills > 0 OR fact_allowed <> 0")
-        .withColumn("difference", F.expr("billed_allowed - orphan_allowed - undated_allowed - fact_allowed").cast(MONEY_TOTAL))
+        .withColumn("difference", unexplained.cast(MONEY_TOTAL))
     )
 
 

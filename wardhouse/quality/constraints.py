@@ -77,11 +77,11 @@ def missing_values(tables: Tables, declared: Iterable[Table]) -> DataFrame:
 
 def overlong_text(tables: Tables, declared: Iterable[Table]) -> DataFrame:
     """``table_name``, ``column_name``, ``row_id`` and ``text_length`` of every text over its declared length."""
-    cells = stack(
-        _offending_cells(tables, table, {name: f"length({name}) > {limit}" for name, limit in table.text_limits.items()})
-        for table in declared
-        if table.text_limits
-    )
+
+    def too_long(table: Table) -> dict[str, str]:
+        return {name: f"length({name}) > {limit}" for name, limit in table.text_limits.items()}
+
+    cells = stack(_offending_cells(tables, table, too_long(table)) for table in declared if table.text_limits)
     return cells.withColumn("text_length", F.length("value")).drop("value")
 
 

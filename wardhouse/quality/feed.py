@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.measures import or_zero
 from wardhouse.operators.joins import stack
-from wardhouse.schema.production import BILLING, ENCOUNTER_DIAGNOSES, ENCOUNTER_PROCEDURES, ENCOUNTERS, PATIENTS, PROVIDERS
+from wardhouse.schema.production import (
+    BILLING,
+    ENCOUNTER_DIAGNOSES,
+    ENCOUNTER_PROCEDURES,
+    ENCOUNTERS,
+    PATIENTS,
+    PROVIDERS,
+)
 from wardhouse.schema.table import Table, Tables
 from wardhouse.sources.changes import WRITE_ORDER, changed_row_id, changes_of, transitions
 

@@ -23,13 +23,22 @@ def patient_identity_groups(patients: DataFrame, feed: DataFrame) -> DataFrame:
     Returns:
         Every ``patient_id`` with ``group_id``, the lowest id in its group, and ``group_size``.
     """
-    cleaned = {name: f"nullif(lower(trim({name})), '')" for name in ("first_name", "last_name")} | {"mrn": "nullif(mrn, '')"}
-    records = stack([patients, all_changes_of(feed, PATIENTS)]).withColumns({name: F.expr(sql) for name, sql in cleaned.items()})
+    records = stack([patients, all_changes_of(feed, PATIENTS)]).selectExpr(
+        "patient_id",
+        "date_of_birth",
+        "nullif(mrn, '') AS mrn",
+        "nullif(lower(trim(first_name)), '') AS first_name",
+        "nullif(lower(trim(last_name)), '') AS last_name",
+    )
 
     def links(identifier: tuple[str, ...]) -> DataFrame:
         complete = records.select("patient_id", *identifier).dropna()
-        holders = complete.groupBy(*identifier).agg(F.min("patient_id").alias("lowest"), F.max("patient_id").alias("highest"))
-        return lookup(complete, holders.where("lowest < highest"), identifier, "inner").select("patient_id", "lowest")
+        shared = (
+            complete.groupBy(*identifier)
+            .agg(F.min("patient_id").alias("lowest"), F.max("patient_id").alias("highest"))
+            .where("lowest < highest")
+        )
+        return lookup(complete, shared, identifier, "inner").select("patient_id", "lowest")
 
     merged = connected_components(stack(map(links, IDENTIFIERS))).withColumnRenamed("node", "patient_id")
     groups = (

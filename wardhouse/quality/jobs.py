@@ -31,6 +31,16 @@ def check_domains(spark: SparkSession, folder: str) -> DataFrame:
     return production.check_domains(read_extract(spark, folder))
 
 
+def check_double_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """List the encounters and bills that seem to have been entered twice."""
+    return production.check_double_entries(read_extract(spark, folder))
+
+
+def check_chronology(spark: SparkSession, folder: str) -> DataFrame:
+    """List the admissions, discharges, procedures and claims whose dates are in an impossible order."""
+    return production.check_chronology(read_extract(spark, folder))
+
+
 def check_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Count the null, Unknown and broken values of each foreign key; raise if any constraint is broken."""
     rows = [

@@ -1,6 +1,7 @@
 """What is wrong with an extract, row by row, so that it can be corrected at the source."""
 
 from decimal import Decimal
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,15 @@ from wardhouse.functions.clinical import is_dated
 from wardhouse.operators.joins import lookup, stack
 from wardhouse.plans.fact import bill_totals
 from wardhouse.quality.constraints import declared_keys, missing_values, orphans, overlong_text, repeated_keys
-from wardhouse.schema.production import ENCOUNTER_DIAGNOSES, ENCOUNTER_PROCEDURES, PRODUCTION_TABLES
+from wardhouse.schema.production import (
+    BILLING,
+    ENCOUNTER_DIAGNOSES,
+    ENCOUNTER_PROCEDURES,
+    ENCOUNTERS,
+    PRODUCTION_TABLES,
+)
 from wardhouse.schema.star import FACT_ENCOUNTERS
-from wardhouse.schema.table import Tables
+from wardhouse.schema.table import Table, Tables
 from wardhouse.sources.changes import changed_row_id
 
 LARGEST_AMOUNT = Decimal("9999999999.99")
@@ -47,6 +54,55 @@ def check_domains(source: Tables) -> DataFrame:
     too_large = (
         totals.where(F.abs("amount") > LARGEST_AMOUNT)
         .join(source["encounters"].where(is_dated()), "encounter_id")
-        .select(F.lit(FACT_ENCOUNTERS.name).alias("table_name"), "column_name", F.col("encounter_id").alias("row_id"), "amount")
+        .selectExpr(f"'{FACT_ENCOUNTERS.name}' AS table_name", "column_name", "encounter_id AS row_id", "amount")
     )
     return stack([overlong_text(source, PRODUCTION_TABLES), too_large])
+
+
+def check_double_entries(source: Tables) -> DataFrame:
+    """Dated encounters and bills that equal an earlier one in everything but the id.
+
+    The warehouse loads them all, as it cannot know which are mistakes, so each inflates volumes or revenue.
+
+    Returns:
+        ``table_name``, ``row_id`` and ``original_id``, the lowest id among the equal rows.
+    """
+
+    def copies(table: Table, *identifying: str) -> DataFrame:
+        content = F.struct(*(name for name in table.columns if name != table.id))
+        rows = source[table.name].dropna(subset=identifying)
+        entries = rows.select(F.col(table.id).alias("row_id"), content.alias("content"))
+        originals = entries.groupBy("content").agg(F.min("row_id").alias("original_id"), F.count("*").alias("entries"))
+        repeats = lookup(entries, originals.where("entries > 1"), "content", "inner").where("row_id > original_id")
+        return repeats.select(F.lit(table.name).alias("table_name"), "row_id", "original_id")
+
+    return stack([copies(ENCOUNTERS, "patient_id", "encounter_date"), copies(BILLING, "encounter_id", "claim_date")])
+
+
+def check_chronology(source: Tables) -> DataFrame:
+    """Dates in an impossible order, which the warehouse stores as they are and which distort stays, ages and lags.
+
+    Returns:
+        ``table_name`` and ``row_id`` of the row with the doubtful date, the ``problem``, and by how many ``days``.
+    """
+    stays = source["encounters"].selectExpr(
+        "encounter_id", "patient_id", "date(encounter_date) AS admission", "date(discharge_date) AS discharge"
+    )
+    with_birth = stays.join(source["patients"].selectExpr("patient_id", "date_of_birth AS birth"), "patient_id", "left")
+    procedures = source["encounter_procedures"].withColumnRenamed("procedure_date", "procedure")
+    claims = source["billing"].withColumnRenamed("claim_date", "claim")
+
+    def out_of_order(table: Table, rows: DataFrame, *events: str) -> DataFrame:
+        steps = [f"'{later}_before_{earlier}', datediff({earlier}, {later})" for earlier, later in pairwise(events)]
+        problems = f"stack({len(steps)}, {', '.join(steps)}) AS (problem, days)"
+        return rows.selectExpr(f"'{table.name}' AS table_name", f"{table.id} AS row_id", problems).where("days > 0")
+
+    return stack(
+        [
+            out_of_order(ENCOUNTERS, with_birth, "birth", "admission", "discharge"),
+            out_of_order(
+                ENCOUNTER_PROCEDURES, procedures.join(stays, "encounter_id"), "admission", "procedure", "discharge"
+            ),
+            out_of_order(BILLING, claims.join(stays, "encounter_id"), "admission", "claim"),
+        ]
+    )

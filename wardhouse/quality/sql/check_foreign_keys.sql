@@ -1,5 +1,6 @@
 SELECT table_name, column_name, r.row_id, missing_id,
-    (SELECT min(load_date) FROM identified_changes c WHERE c.source_table = parent AND c.row_id = missing_id) AS arrives_on
+    (SELECT min(load_date) FROM identified_changes c WHERE c.source_table = parent AND c.row_id = missing_id)
+        AS arrives_on
 FROM (
     SELECT 'providers', provider_id, unnest(['specialty_id', 'department_id']),
         unnest([specialty_id, department_id]), unnest(['specialties', 'departments'])

@@ -14,12 +14,14 @@ FROM (
     UNION ALL SELECT 'encounter_diagnoses', 'encounter_diagnosis_id', encounter_diagnosis_id, encounter_diagnosis_id
     FROM encounter_diagnoses
     UNION ALL
-    SELECT 'encounter_diagnoses', 'encounter_id,diagnosis_id', encounter_id || ',' || diagnosis_id, encounter_diagnosis_id
+    SELECT 'encounter_diagnoses', 'encounter_id,diagnosis_id', encounter_id || ',' || diagnosis_id,
+        encounter_diagnosis_id
     FROM encounter_diagnoses
     UNION ALL SELECT 'encounter_procedures', 'encounter_procedure_id', encounter_procedure_id, encounter_procedure_id
     FROM encounter_procedures
     UNION ALL
-    SELECT 'encounter_procedures', 'encounter_id,procedure_id', encounter_id || ',' || procedure_id, encounter_procedure_id
+    SELECT 'encounter_procedures', 'encounter_id,procedure_id', encounter_id || ',' || procedure_id,
+        encounter_procedure_id
     FROM encounter_procedures
 ) AS keys (table_name, key_columns, key_value, row_id)
 WHERE key_value IS NOT NULL

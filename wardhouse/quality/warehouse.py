@@ -104,7 +104,9 @@ def _is_real(table: Table) -> str:
 
 def _finding(constraint: Constraint, counts: list[int]) -> Finding:
     """A required column lists only its nulls, so there every listed row offends."""
-    return Finding(constraint, offending_rows=counts[0]) if constraint.kind == REQUIRED else Finding(constraint, *counts)
+    if constraint.kind == REQUIRED:
+        return Finding(constraint, offending_rows=counts[0])
+    return Finding(constraint, *counts)
 
 
 def _key_spaces(tables: Sequence[Table]) -> list[list[Constraint]]:
@@ -135,8 +137,8 @@ def _listed_values(rows: DataFrame, table: Table, spaces: list[list[Constraint]]
         for place, constraint in enumerate(space):
             if constraint.table is table:
                 entries.append(f"{constraint.rows}, {number}, {place}, {_key_parts(constraint)}")
-    listed = rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (applies, space, place, first, second, text)")
-    return listed.where("applies")
+    listed = rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)})")
+    return listed.toDF("applies", "space", "place", "first", "second", "text").where("applies")
 
 
 def _key_parts(constraint: Constraint) -> str:

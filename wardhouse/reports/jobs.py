@@ -208,12 +208,14 @@ def monthly_summary_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_encounters_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Store the monthly summary and answer the volume report from it alone."""
-    return summaries.monthly_encounters_summary(summaries.update_monthly_summary(own_warehouse(spark, folder, "summary")))
+    stored = summaries.update_monthly_summary(own_warehouse(spark, folder, "summary"))
+    return summaries.monthly_encounters_summary(stored)
 
 
 def revenue_by_specialty_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Store the monthly summary and answer the revenue report from it alone."""
-    return summaries.revenue_by_specialty_summary(summaries.update_monthly_summary(own_warehouse(spark, folder, "summary")))
+    stored = summaries.update_monthly_summary(own_warehouse(spark, folder, "summary"))
+    return summaries.revenue_by_specialty_summary(stored)
 
 
 def monthly_summary_refresh(spark: SparkSession, folder: str, cutoffs: Sequence[date] = MONTH_ENDS[-1:]) -> DataFrame:
@@ -234,8 +236,8 @@ def pair_summary(spark: SparkSession, folder: str) -> DataFrame:
     return (
         stack([summaries.update_pair_summary(store)[name], first])
         .groupBy(*pair)
-        .agg(F.max("encounter_count").alias("encounter_count"), or_zero(F.max("first_load_count")).alias("first_load_count"))
-        .dropna(subset=["encounter_count"])
+        .agg(*(or_zero(F.max(count)).alias(count) for count in ("encounter_count", "first_load_count")))
+        .where("encounter_count > 0")
     )
 
 

@@ -9,6 +9,7 @@ from wardhouse.functions.measures import money_total, rate
 from wardhouse.operators.joins import stack
 from wardhouse.reports.attributes import count_patients, described, with_known_specialty, with_specialty
 from wardhouse.reports.volumes import with_month_columns
+from wardhouse.runtime.scratch import materialize
 from wardhouse.schema.production import DENIED
 from wardhouse.schema.star import DIM_DEPARTMENT, DIM_DIAGNOSIS, DIM_SPECIALTY, MONEY_TOTAL
 from wardhouse.schema.table import Tables
@@ -61,13 +62,12 @@ def revenue_rollup(star: Tables) -> DataFrame:
 
 def monthly_trend(star: Tables) -> DataFrame:
     """Each specialty's volume and revenue in every month of the warehouse's range, against earlier months."""
-    facts = star["fact_encounters"].withColumn("month", month_of_key("date_key"))
-    monthly = (
-        described(facts, star, DIM_SPECIALTY, "specialty_name")
-        .groupBy("specialty_name", "month")
+    monthly = materialize(
+        described(star["fact_encounters"], star, DIM_SPECIALTY, "specialty_name")
+        .groupBy("specialty_name", month_of_key("date_key").alias("month"))
         .agg(F.count("*").alias("total_encounters"), F.sum("total_allowed_amount").alias("revenue"))
     )
-    span = facts.agg(F.struct(F.min("month").alias("first"), F.max("month").alias("last"))).scalar()
+    span = monthly.agg(F.struct(F.min("month").alias("first"), F.max("month").alias("last"))).scalar()
     empty_months = (
         monthly.select("specialty_name")
         .distinct()
@@ -106,7 +106,8 @@ def revenue_by_diagnosis(star: Tables) -> DataFrame:
     encounter = Window.partitionBy("encounter_key")
     shares = (
         links.join(totals, "encounter_key")
-        .withColumns({"parts": F.count("*").over(encounter).cast("int"), "lowest_id": F.min("diagnosis_id").over(encounter)})
+        .withColumn("parts", F.count("*").over(encounter).cast("int"))
+        .withColumn("lowest_id", F.min("diagnosis_id").over(encounter))
         .withColumn("odd_cents", F.expr("total % (parts * 0.01)"))
         .withColumn("share", F.expr(f"CAST((total - odd_cents) / parts AS {MONEY_TOTAL})"))
         .withColumn("share", F.expr("share + if(diagnosis_id = lowest_id, odd_cents, 0)"))

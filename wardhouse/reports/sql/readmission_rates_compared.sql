@@ -4,10 +4,10 @@ SELECT *,
 FROM (
     SELECT specialty_name,
         count(DISTINCT stay.encounter_id) AS total_discharges,
-        count(DISTINCT visit.encounter_id) FILTER (visit.encounter_date <= stay.discharge_date + INTERVAL 720 HOUR)
-            AS return_visits,
-        count(DISTINCT stay.encounter_id) FILTER (visit.encounter_date::DATE - stay.discharge_date::DATE BETWEEN 1 AND 30)
-            AS readmitted_stays
+        count(DISTINCT visit.encounter_id)
+            FILTER (visit.encounter_date <= stay.discharge_date + INTERVAL 720 HOUR) AS return_visits,
+        count(DISTINCT stay.encounter_id)
+            FILTER (visit.encounter_date::DATE - stay.discharge_date::DATE BETWEEN 1 AND 30) AS readmitted_stays
     FROM placed_encounters stay
     LEFT JOIN encounters visit ON visit.patient_id = stay.patient_id AND visit.encounter_date > stay.discharge_date
     WHERE stay.encounter_type = 'Inpatient' AND stay.encounter_date IS NOT NULL AND stay.discharge_date IS NOT NULL

@@ -2,7 +2,8 @@ WITH shares AS (
     SELECT encounter_id, icd10_code, total_allowed_amount,
         cents // count(*) OVER encounter
             + if(diagnosis_id = min(diagnosis_id) OVER encounter, cents % count(*) OVER encounter, 0) AS share_cents
-    FROM (SELECT *, (total_allowed_amount * 100)::HUGEINT AS cents FROM facts) JOIN diagnosis_bridge USING (encounter_id)
+    FROM (SELECT *, (total_allowed_amount * 100)::HUGEINT AS cents FROM facts)
+    JOIN diagnosis_bridge USING (encounter_id)
     WINDOW encounter AS (PARTITION BY encounter_id)
 )
 SELECT icd10_code,

@@ -50,8 +50,8 @@ def by_specialty_and_type(facts: DataFrame, star: Tables) -> DataFrame:
 
 def with_month_columns(rows: DataFrame) -> DataFrame:
     """Replace a month's ``first_day`` by the leading columns ``year``, ``month`` and ``month_name``."""
-    day = "first_day"
-    return rows.select(F.year(day).alias("year"), F.month(day).alias("month"), month_name(day).alias("month_name"), "*").drop(day)
+    parts = {"year": F.year, "month": F.month, "month_name": month_name}
+    return rows.select(*(part("first_day").alias(name) for name, part in parts.items()), "*").drop("first_day")
 
 
 def encounters_by_demographics(star: Tables) -> DataFrame:
@@ -113,7 +113,10 @@ def patient_history(source: Tables) -> DataFrame:
     days = (
         visits.join(bill_totals(source["billing"]), "encounter_id", "left")
         .groupBy("patient_id", F.to_date("encounter_date").alias("day"))
-        .agg(*(F.count_if(kind).alias(name) for name, kind in counts.items()), F.sum("total_allowed_amount").alias("allowed"))
+        .agg(
+            *(F.count_if(kind).alias(name) for name, kind in counts.items()),
+            F.sum("total_allowed_amount").alias("allowed"),
+        )
     )
     history = (
         days.withColumn("gap", F.datediff("day", F.lag("day").over(Window.partitionBy("patient_id").orderBy("day"))))

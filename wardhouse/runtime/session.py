@@ -15,6 +15,8 @@ SETTINGS = {
     ),
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh generates several hundred classes. Keeping them spares the next one compiling and warming them.
+    "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.ui.enabled": "false",
 }
 

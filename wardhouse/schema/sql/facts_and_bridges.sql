@@ -29,10 +29,10 @@ ${state}facts AS (
         d.capacity,
         e.encounter_type,
         coalesce(e.encounter_type, 'Unknown') AS encounter_type_code,
-        (SELECT count(DISTINCT diagnosis_id)::INT FROM ${state}encounter_diagnoses l WHERE l.encounter_id = e.encounter_id)
-            AS diagnosis_count,
-        (SELECT count(DISTINCT procedure_id)::INT FROM ${state}encounter_procedures l WHERE l.encounter_id = e.encounter_id)
-            AS procedure_count,
+        (SELECT count(DISTINCT diagnosis_id)::INT FROM ${state}encounter_diagnoses l
+            WHERE l.encounter_id = e.encounter_id) AS diagnosis_count,
+        (SELECT count(DISTINCT procedure_id)::INT FROM ${state}encounter_procedures l
+            WHERE l.encounter_id = e.encounter_id) AS procedure_count,
         coalesce(b.allowed, 0)::DECIMAL(22, 2) AS total_allowed_amount,
         coalesce(b.claimed, 0)::DECIMAL(22, 2) AS total_claim_amount,
         b.allowed,
@@ -42,7 +42,8 @@ ${state}facts AS (
     FROM ${state}placed_encounters e
     LEFT JOIN ${state}departments d ON d.department_id = e.department_id
     LEFT JOIN (
-        SELECT encounter_id, sum(allowed_amount) AS allowed, sum(claim_amount) AS claimed FROM ${state}billing GROUP BY 1
+        SELECT encounter_id, sum(allowed_amount) AS allowed, sum(claim_amount) AS claimed
+        FROM ${state}billing GROUP BY encounter_id
     ) b ON b.encounter_id = e.encounter_id
     WHERE e.encounter_date IS NOT NULL
 ),

@@ -19,6 +19,7 @@ from wardhouse.operators.groups import fill_forward
 from wardhouse.operators.joins import lookup
 from wardhouse.runtime.files import Folder
 from wardhouse.runtime.parallel import in_parallel
+from wardhouse.runtime.scratch import materialize, scratch_folder
 from wardhouse.schema.production import DUMP_LINES, PRODUCTION_TABLES
 from wardhouse.schema.table import Layout, Table
 from wardhouse.sources.store import Draft, Snapshot, Store
@@ -50,7 +51,13 @@ _WRITTEN_AS = {
 
 PARSED_LINES = Table(
     "parsed_lines",
-    {**DUMP_LINES.columns, "table_name": "string", "status": "string", "field_values": "array<string>", "bin": "string"},
+    {
+        **DUMP_LINES.columns,
+        "table_name": "string",
+        "status": "string",
+        "field_values": "array<string>",
+        "bin": "string",
+    },
     layout=Layout(folders_by="bin"),
 )
 """Every data line with its verdict. ``bin`` is the table of an ok line, so each table reads only its own folder."""
@@ -78,8 +85,8 @@ def read_dump_files(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     split = ["file_name", "split_start"]
-    ranks = lines.select(*split).distinct().withColumn("rank", F.row_number().over(Window.orderBy(*split)).cast("bigint"))
-    line_id = F.shiftleft("rank", _ROW_NUMBER_BITS) + F.col("row_number")
+    ranks = lines.select(*split).distinct().withColumn("rank", F.row_number().over(Window.orderBy(*split)))
+    line_id = F.shiftleft(F.col("rank").cast("bigint"), _ROW_NUMBER_BITS) + F.col("row_number")
     full_path = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
     relative_path = F.substr(full_path, F.lit(len(Folder(spark, folder).path) + 2))
     return lines.join(ranks, split).select(line_id.alias("line_id"), relative_path.alias("file_name"), "line_text")
@@ -99,7 +106,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .withColumn("table_name", F.when(text.rlike(_HEADER), F.regexp_extract(text, _HEADER, 1)))
         .select(*DUMP_LINES.columns, "table_name", F.col("table_name").isNotNull().alias("is_header"))
     )
-    column_types = F.create_map(*(F.lit(part) for table in PRODUCTION_TABLES for part in (table.name, [*table.types.values()])))
+    column_types = F.map_from_arrays(
+        F.lit([table.name for table in PRODUCTION_TABLES]),
+        F.lit([list(table.types.values()) for table in PRODUCTION_TABLES]),
+    )
     split = (
         fill_forward(headed, "file_name", "line_id", "table_name")
         .where(~F.col("is_header"))
@@ -115,8 +125,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(has_bad_value, BAD_VALUE)
         .otherwise(OK)
     )
-    values = F.when(F.col("status") == OK, F.transform("tokens", _unquoted))
-    return split.withColumn("status", status).select(*DUMP_LINES.columns, "table_name", "status", values.alias("field_values"))
+    values = F.when(F.col("status") == OK, F.transform("tokens", _unquoted)).alias("field_values")
+    return split.withColumn("status", status).select(*DUMP_LINES.columns, "table_name", "status", values)
 
 
 def ingest_dump(store: Store, lines: DataFrame, enforce_keys: bool = False) -> Snapshot:
@@ -130,17 +140,17 @@ def ingest_dump(store: Store, lines: DataFrame, enforce_keys: bool = False) -> S
     draft = store.begin()
     bin_of_line = F.when(F.col("status") == OK, F.col("table_name")).otherwise(_INVALID_BIN)
     draft.replace(PARSED_LINES, parse_lines(lines).withColumn("bin", bin_of_line))
-    if enforce_keys:
-        draft.replace(PARSED_LINES, _mark_duplicates(draft[PARSED_LINES.name]).withColumn("bin", bin_of_line))
-
     parsed = draft[PARSED_LINES.name]
-    invalid = parsed.where(F.col("bin") == _INVALID_BIN).withColumnRenamed("status", "reason")
-    writes = [partial(_write_typed, draft, parsed, table) for table in PRODUCTION_TABLES]
-    in_parallel(store.spark, [*writes, partial(draft.replace, QUARANTINED_LINES, invalid)])
+
+    with scratch_folder(store.spark, "dump") as scratch:
+        judged = _mark_duplicates(parsed, scratch) if enforce_keys else parsed
+        set_aside = judged.where(F.col("status") != OK).withColumnRenamed("status", "reason")
+        writes = [partial(_write_typed, draft, judged, table) for table in PRODUCTION_TABLES]
+        in_parallel(store.spark, [*writes, partial(draft.replace, QUARANTINED_LINES, set_aside)])
     return draft.commit("restore dump" if enforce_keys else "ingest dump")
 
 
-def _mark_duplicates(parsed: DataFrame) -> DataFrame:
+def _mark_duplicates(parsed: DataFrame, scratch: Folder) -> DataFrame:
     """Ids are compared as numbers, across all files. Only ids that do repeat are joined back."""
     with_id = parsed.withColumn("row_id", F.get("field_values", 0).cast("bigint"))
     repeated = (
@@ -150,12 +160,12 @@ def _mark_duplicates(parsed: DataFrame) -> DataFrame:
         .where(F.col("lines") > 1)
     )
     status = F.when(F.col("line_id") > F.col("first_line"), DUPLICATE).otherwise(F.col("status"))
-    return lookup(with_id, repeated, ["table_name", "row_id"]).withColumn("status", status)
+    return lookup(with_id, materialize(repeated, scratch), ["table_name", "row_id"]).withColumn("status", status)
 
 
-def _write_typed(draft: Draft, parsed: DataFrame, table: Table) -> None:
-    values = [F.get("field_values", index).alias(name) for index, name in enumerate(table.columns)]
-    draft.replace(table, parsed.where(F.col("bin") == table.name).select(*values))
+def _write_typed(draft: Draft, judged: DataFrame, table: Table) -> None:
+    values = [f"field_values[{index}] AS {name}" for index, name in enumerate(table.columns)]
+    draft.replace(table, judged.where(f"bin = '{table.name}' AND status = '{OK}'").selectExpr(*values))
 
 
 def _fits(token: Column, kind: Column) -> Column:

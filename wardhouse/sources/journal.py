@@ -65,14 +65,16 @@ class ChangeBatch:
 
 def record_changes(draft: Draft, feed: DataFrame, tables: Iterable[Table]) -> ChangeBatch:
     """Journal the changes of the given tables, and set aside the changes that nobody can use."""
-    tables = list(tables)
+    arrived = {}
 
-    def journal(table: Table) -> DataFrame:
-        return draft.append(JOURNALS[table], changes_of(feed, table))
+    def journal(table: Table) -> None:
+        rows = draft.append(JOURNALS[table], changes_of(feed, table))
+        if draft.rows_written[JOURNALS[table].name]:
+            arrived[table] = rows
 
-    writes = [*(partial(journal, table) for table in tables), partial(quarantine_changes, draft, feed)]
-    arrived = dict(zip(tables, in_parallel(draft.spark, writes), strict=False))
-    return ChangeBatch(draft, {table: rows for table, rows in arrived.items() if draft.rows_written[JOURNALS[table].name]})
+    writes = [partial(journal, table) for table in tables]
+    in_parallel(draft.spark, [*writes, partial(quarantine_changes, draft, feed)])
+    return ChangeBatch(draft, arrived)
 
 
 def clear_journals(draft: Draft, tables: Iterable[Table]) -> None:

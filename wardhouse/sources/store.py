@@ -117,7 +117,8 @@ class Store:
         kept = [self.at(version) for version in self.versions()[-keep_versions:]]
         if not kept:
             return []
-        used = {folder for snapshot in kept for table in snapshot.stored.values() for folder in table.folders + table.patches}
+        tables = [table for snapshot in kept for table in snapshot.stored.values()]
+        used = {folder for table in tables for folder in (*table.folders, *table.patches)}
         running = _folder_prefix(kept[-1].version + 1)
         return [
             f"{self.root.path}/{name}/{folder}"

@@ -83,8 +83,9 @@ def _book_revenue(draft: Draft, arrived: DataFrame, static: Tables) -> None:
         F.col("allowed_amount").alias("total_allowed_amount"),
     )
     open_bills = _added_to(draft, WAITING_BILLS, new_bills)
+    billed_encounters = draft.read(ENCOUNTER_SPECIALTIES, only=open_bills.select("encounter_id"))
     with scratch_folder(draft.spark, "bills") as scratch:
-        matched = materialize(open_bills.join(draft[ENCOUNTER_SPECIALTIES.name], "encounter_id", "left"), scratch)
+        matched = materialize(open_bills.join(billed_encounters, "encounter_id", "left"), scratch)
         booked = matched.where("has_specialty").withColumn("claim_month", month_label("month"))
         writes = [
             partial(draft.replace, WAITING_BILLS, matched.where("has_specialty IS NULL")),

@@ -2,13 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.functions.clinical import is_inpatient
 from wardhouse.operators.bands import summarize_events
-from wardhouse.operators.joins import lacking_keys
+from wardhouse.operators.joins import having_keys, lacking_keys
 from wardhouse.reports.readmissions import READMISSION_DAYS, clock_band
 from wardhouse.schema.table import Table
 from wardhouse.sources.store import Draft, Store
@@ -26,7 +26,12 @@ READMISSION_FLAGS = Table(
 
 VISITS = Table(
     "visits",
-    {"encounter_id": "bigint", "patient_id": "bigint", "encounter_date": "timestamp_ntz", "discharge_date": "timestamp_ntz"},
+    {
+        "encounter_id": "bigint",
+        "patient_id": "bigint",
+        "encounter_date": "timestamp_ntz",
+        "discharge_date": "timestamp_ntz",
+    },
 )
 """Every encounter so far that has a patient. Only inpatient stays keep their ``discharge_date``."""
 
@@ -44,10 +49,21 @@ def stream_readmissions(
 
 
 def _flag_stays(draft: Draft, encounters: DataFrame, days: int) -> None:
+    """Redo only the stretches of a patient's time in which a new stay ends or that a new visit can follow."""
     narrowed = encounters.withColumn("discharge_date", F.when(is_inpatient(), F.col("discharge_date")))
-    patients = draft.append(VISITS, narrowed.dropna(subset=["patient_id"])).select("patient_id").distinct()
-    visits = draft.read(VISITS, only=patients)
-    returns = summarize_events(visits.dropna(subset=["discharge_date"]), visits, clock_band(days), F.col("encounter_date"))
+    arrived = draft.append(VISITS, narrowed.dropna(subset=["patient_id"]))
+
+    band = clock_band(days)
+    discharged, admitted = band.cell(band.row_time), band.cell(band.event_time)
+    stay_cells = [discharged, admitted, admitted - band.width]
+    visit_cells = [*stay_cells, *(cell + band.width for cell in stay_cells)]
+
+    def stored_in(own_cell: Column, cells: list[Column]) -> DataFrame:
+        wanted = arrived.select("patient_id", F.explode(F.array(*cells)).alias("cell")).dropna().distinct()
+        return having_keys(draft.read(VISITS).withColumn("cell", own_cell), wanted)
+
+    stays, visits = stored_in(discharged, stay_cells), stored_in(admitted, visit_cells)
+    returns = summarize_events(stays, visits, band, F.col("encounter_date"))
     flags = returns.where("event_count > 0").withColumnRenamed("nearest_event", "first_return_date")
-    known = draft.read(READMISSION_FLAGS).select("encounter_id", "first_return_date")
-    draft.patch(READMISSION_FLAGS, lacking_keys(flags, known))
+    known = draft.read(READMISSION_FLAGS, only=stays.select("encounter_id"))
+    draft.patch(READMISSION_FLAGS, lacking_keys(flags, known.select("encounter_id", "first_return_date")))

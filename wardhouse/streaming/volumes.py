@@ -22,7 +22,9 @@ MONTHLY_ENCOUNTERS = Table(
 )
 
 
-def stream_monthly_encounters(store: Store, encounters: DataFrame, static: Tables, every: str | None = None) -> StreamingQuery:
+def stream_monthly_encounters(
+    store: Store, encounters: DataFrame, static: Tables, every: str | None = None
+) -> StreamingQuery:
     """Keep the table ``monthly_encounters`` current from a stream of new encounters.
 
     A stream cannot count distinct values, so patients pass through ``dropDuplicates`` and are counted the first
@@ -35,7 +37,7 @@ def stream_monthly_encounters(store: Store, encounters: DataFrame, static: Table
         static: the ``providers`` and ``specialties`` tables.
         every: see ``start_stream``.
     """
-    specialties = static["providers"].join(static["specialties"], "specialty_id").select("provider_id", "specialty_name")
+    specialties = static["providers"].join(static["specialties"], "specialty_id")
     visits = salted_join(encounters, specialties, "provider_id", "encounter_id", PROVIDER_SALTS)
     visits = visits.withColumn("encounter_month", month_of("encounter_date"))
     first_visits = visits.select(*MONTHLY_GROUP, "patient_id").dropna(subset=["patient_id"]).dropDuplicates()
