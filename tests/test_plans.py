@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.support.plans import plan_of, settings
 from tests.support.rows import listed
-from wardhouse.catalog import WAREHOUSE_REPORTS
+from wardhouse.catalog import STAR_REPORTS
 from wardhouse.operators.bands import Band, summarize_events
 from wardhouse.operators.joins import lookup
-from wardhouse.reports import summaries
 from wardhouse.reports.benchmark import QUESTIONS
 from wardhouse.reports.readmissions import readmission_rate_source
 from wardhouse.reports.revenue import revenue_by_specialty_star
@@ -20,7 +19,6 @@ from wardhouse.sources.extract import read_extract
 from wardhouse.workspace import loaded_warehouse
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-STAR_REPORTS = [report for report in WAREHOUSE_REPORTS.values() if report.__module__ != summaries.__name__]
 
 
 @pytest.fixture(scope="module")

@@ -130,7 +130,7 @@ def test_a_reload_outranks_late_changes_that_were_written_before_it(spark, store
         [
             change(1, SPECIALTIES, "2025-03-02", "2025-03-03", (1, "applied, then reloaded", None)),
             change(2, SPECIALTIES, "2025-03-09", "2025-03-20", (1, "older than the reload", None)),
-            change(3, SPECIALTIES, "2025-03-10", "2025-03-20", (2, "newer than the reload", None)),
+            change(3, SPECIALTIES, "2025-03-10", "2025-03-10", (2, "newer than the reload", None)),
         ],
     )
     load_warehouse(store, small_source, LOAD_DATE, [DIM_SPECIALTY])
@@ -141,6 +141,12 @@ def test_a_reload_outranks_late_changes_that_were_written_before_it(spark, store
     assert names == {None: "Unknown", 1: "reloaded", 2: "newer than the reload", 3: "Oncology"}
 
 
+def test_repeating_the_first_load_overtakes_no_change():
+    first = LoadState().after_full_load(LOAD_DATE)
+    assert first.after_full_load(LOAD_DATE) == first
+    assert (first.changes_through, first.written_from) == (None, None)
+
+
 def test_a_refresh_needs_a_full_load_first(spark, store):
     with pytest.raises(ValueError, match="run a full load first"):
         refresh_warehouse(store, march_feed(spark))

@@ -21,6 +21,7 @@ from wardhouse.sources.store import Draft
 from wardhouse.streaming import jobs
 from wardhouse.streaming.claims import stream_claim_status, stream_revenue
 from wardhouse.streaming.readmissions import stream_readmissions
+from wardhouse.streaming.sink import start_stream
 from wardhouse.streaming.volumes import stream_monthly_encounters
 from wardhouse.streaming.warehouse import stream_refresh
 from wardhouse.workspace import loaded_warehouse, refreshed_warehouse
@@ -115,6 +116,18 @@ def test_the_readmission_stream(store, awkward, arriving, run_roughly):
     assert_as_defined(store.latest()["readmission_flags"], jobs.readmission_stream, awkward)
 
 
+def test_a_batch_that_another_job_overtakes_is_applied_again_and_counts_once(store, inbox, arriving):
+    def append_while_another_job_commits(draft, rows):
+        draft.append(ENCOUNTERS, rows)
+        if draft.version == 1:
+            store.begin().commit("another job")
+
+    deliver_file(inbox, ENCOUNTERS, [(1, *[None] * 6)])
+    start_stream(arriving(ENCOUNTERS), store, "copy", append_while_another_job_commits).awaitTermination()
+    assert [job["operation"] for job in store.history()] == ["another job", "stream copy"]
+    assert listed(store.latest()["encounters"], "encounter_id") == [(1,)]
+
+
 def test_a_stay_is_flagged_by_the_batch_that_makes_its_return_known(store, inbox, arriving):
     return_visit = (1, 5, None, "ER", "2025-01-20 08:00", None, None)
     stay = (2, 5, None, "Inpatient", "2024-12-20 08:00", "2024-12-30 08:00", None)

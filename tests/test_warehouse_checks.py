@@ -23,7 +23,7 @@ def test_every_kind_of_broken_constraint_is_reported(small_star):
 
     with pytest.raises(IntegrityError) as raised:
         verify_warehouse(star)
-    assert {str(found.constraint): found.offending_rows for found in raised.value.findings} == {
+    assert raised.value.broken == {
         "fact_encounters(department_key) required": 1,
         "fact_encounters(date_key) foreign key": 1,
         "fact_encounters(discharge_date_key) foreign key": 2,

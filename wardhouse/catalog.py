@@ -1,10 +1,6 @@
 """The ready-made jobs and the warehouse's reports by name, for the command line."""
 
-from collections.abc import Callable, Iterable
-from inspect import isfunction, signature
-from types import ModuleType
-
-from pyspark.sql import DataFrame
+from inspect import isfunction
 
 from wardhouse.models import jobs as model_jobs
 from wardhouse.plans import jobs as load_jobs
@@ -14,24 +10,42 @@ from wardhouse.reports import jobs as report_jobs
 from wardhouse.sources import jobs as source_jobs
 from wardhouse.streaming import jobs as stream_jobs
 
-
-def _public_functions(modules: Iterable[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
-    return {
-        name: value
-        for module in modules
-        for name, value in vars(module).items()
-        if isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-JOBS = _public_functions([source_jobs, load_jobs, quality_jobs, report_jobs, stream_jobs, model_jobs])
-"""Functions of a session and the folder of a delivery."""
-
-_REPORT_MODULES = (volumes, revenue, readmissions, codes, combinations, stays, summaries)
-
-WAREHOUSE_REPORTS = {
-    name: report
-    for name, report in _public_functions(_REPORT_MODULES).items()
-    if name in JOBS and next(iter(signature(report).parameters)) in ("star", "summaries")
+JOBS = {
+    name: job
+    for module in (source_jobs, load_jobs, quality_jobs, report_jobs, stream_jobs, model_jobs)
+    for name, job in vars(module).items()
+    if isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
+"""The public functions of the ``jobs`` modules. Each takes a session and the folder of a delivery."""
+
+STAR_REPORTS = (
+    volumes.monthly_encounters_star,
+    volumes.encounters_by_demographics,
+    volumes.calendar_slices,
+    volumes.encounter_complexity,
+    volumes.provider_productivity,
+    revenue.revenue_by_specialty_star,
+    revenue.revenue_rollup,
+    revenue.monthly_trend,
+    revenue.revenue_by_diagnosis,
+    readmissions.readmission_rate_star,
+    readmissions.readmissions_across_versions,
+    readmissions.readmission_by_primary_diagnosis,
+    codes.primary_diagnosis_counts,
+    codes.procedure_utilization,
+    codes.procedure_timing,
+    codes.provider_case_mix,
+    combinations.diagnosis_procedure_pairs_star,
+    combinations.top_procedures_per_diagnosis,
+    stays.length_of_stay_summary,
+    stays.department_utilization,
+)
+
+SUMMARY_REPORTS = (
+    summaries.monthly_encounters_summary,
+    summaries.revenue_by_specialty_summary,
+    summaries.unique_patients_approx,
+)
+
+WAREHOUSE_REPORTS = {report.__name__: report for report in (*STAR_REPORTS, *SUMMARY_REPORTS)}
 """The reports that need nothing but a stored warehouse, as functions of its tables."""

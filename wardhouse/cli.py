@@ -58,7 +58,8 @@ def summarize(options: Namespace) -> None:
 
 def verify(options: Namespace) -> None:
     """Check every constraint of the warehouse."""
-    print(f"All {len(verify_warehouse(_store(options.warehouse).latest()))} constraints hold")
+    verify_warehouse(_store(options.warehouse).latest())
+    print("All constraints hold")
 
 
 def compact(options: Namespace) -> None:

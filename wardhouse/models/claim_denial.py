@@ -10,6 +10,9 @@ from wardhouse.reports.attributes import with_specialty
 from wardhouse.schema.production import ADJUSTED, DENIED, PAID
 from wardhouse.schema.table import Tables
 
+TYPICAL_CLAIM = 500
+"""The amount against which claims are measured, and which a claim without one is taken to have."""
+
 LONGEST_TELLING_DELAY = 90
 """Days between visit and claim beyond which further delay is taken to make no difference."""
 
@@ -30,13 +33,12 @@ def examples(source: Tables) -> DataFrame:
     bills = with_specialty(source["billing"].join(source["encounters"], "encounter_id", "left"), source)
     status = F.col("claim_status")
     delay = F.datediff("claim_date", F.to_date(F.greatest("encounter_date", "discharge_date")))
-    return bills.withColumns(
-        {
-            "denied": F.when(status.isin(DENIED, PAID, ADJUSTED), status == DENIED),
-            "amount": F.log((F.abs("claim_amount").cast("double") + 1) / 500),
-            "months_to_claim": F.least(F.greatest(delay, F.lit(0)), F.lit(LONGEST_TELLING_DELAY)) / 30,
-        }
-    )
+    derived = {
+        "denied": F.when(status.isin(DENIED, PAID, ADJUSTED), status == DENIED),
+        "amount": F.log((F.abs("claim_amount").cast("double") + 1) / TYPICAL_CLAIM),
+        "months_to_claim": F.least(F.greatest(delay, F.lit(0)), F.lit(LONGEST_TELLING_DELAY)) / 30,
+    }
+    return bills.withColumns(derived).select("billing_id", "claim_date", "denied", *MODEL.features)
 
 
 def train(bills: DataFrame, folder: str, today: date) -> None:

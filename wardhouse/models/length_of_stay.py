@@ -26,8 +26,11 @@ MODEL = LinearModel(
 def examples(source: Tables) -> DataFrame:
     """The dated inpatient stays with their features and ``actual_days``, which is null if open or negative."""
     stays = with_admission_features(source["encounters"].where(is_inpatient() & is_dated()), source)
-    actual_days = F.when(stay_days() >= 0, stay_days())
-    return stays.withColumns({"weekday": F.dayofweek("encounter_date"), "actual_days": actual_days})
+    return (
+        stays.withColumn("weekday", F.dayofweek("encounter_date"))
+        .withColumn("actual_days", F.when(stay_days() >= 0, stay_days()))
+        .select("encounter_id", "encounter_date", "discharge_date", "actual_days", *MODEL.features)
+    )
 
 
 def train(stays: DataFrame, folder: str, today: date) -> None:

@@ -42,6 +42,11 @@ class LinearModel:
     without_examples: float
     shrinkage: float
 
+    @property
+    def features(self) -> list[str]:
+        """The names of all feature columns."""
+        return [*self.numeric, *self.categorical]
+
     def train(self, examples: DataFrame, folder: str) -> None:
         """Fit the model on all examples, which are read twice, and store it in a folder that holds none yet."""
         home = Folder(examples.sparkSession, folder)
@@ -52,13 +57,13 @@ class LinearModel:
         else:
             constant = None
             self._estimator(count).fit(self._vectorized(rows)).save(f"{home.path}/{_WEIGHTS}")
-        home.publish_text(_CARD, json.dumps({"features": self._features, "examples": count, "constant": constant}))
+        home.publish_text(_CARD, json.dumps({"features": self.features, "examples": count, "constant": constant}))
 
     def score(self, examples: DataFrame, folder: str) -> DataFrame:
         """Add the column ``estimate`` with the prediction of the model that is stored in ``folder``; never null."""
         home = Folder(examples.sparkSession, folder)
         card = json.loads(home.read_text(_CARD))
-        if card["features"] != self._features:
+        if card["features"] != self.features:
             raise ValueError(f"The model in {folder} was trained on other features: {card['features']}")
         if card["constant"] is not None:
             return examples.withColumn("estimate", F.lit(float(card["constant"])))
@@ -68,17 +73,13 @@ class LinearModel:
         scored = kind.load(f"{home.path}/{_WEIGHTS}").transform(self._vectorized(examples))
         return scored.select(*examples.columns, estimate.alias("estimate"))
 
-    @property
-    def _features(self) -> list[str]:
-        return [*self.numeric, *self.categorical]
-
     def _vectorized(self, rows: DataFrame) -> DataFrame:
         filled = rows.selectExpr(
             "*",
             *(f"coalesce(double({name}), 0) AS feature_{name}" for name in self.numeric),
             *(f"coalesce(concat('=', {name}), 'missing') AS feature_{name}" for name in self.categorical),
         )
-        inputs = [f"feature_{name}" for name in self._features]
+        inputs = [f"feature_{name}" for name in self.features]
         return FeatureHasher(numFeatures=FEATURE_SLOTS, inputCols=inputs, outputCol="features").transform(filled)
 
     def _estimator(self, examples: int) -> Estimator:

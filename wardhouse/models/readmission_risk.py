@@ -37,6 +37,7 @@ def examples(source: Tables) -> DataFrame:
                 "procedures": F.log1p("procedure_count"),
             }
         )
+        .select("encounter_id", "discharge_date", "returned", *MODEL.features)
     )
 
 

@@ -62,7 +62,7 @@ def warehouse_reload(spark: SparkSession, folder: str, reload_date: date = RELOA
     """Rehearse a reload from newer data that stops half-way, is restarted and is run again; compare rows and keys."""
     store = own_warehouse(spark, folder, "reload")
     before = store.latest()
-    newer = land_extract(new_store(spark, "extract"), _latest_state(spark, folder))
+    newer = _newer_extract(spark, folder)
 
     FullLoad(store, newer, reload_date, refreshable=False).write_dimensions()
     load_warehouse(store, newer, reload_date, refreshable=False)
@@ -131,7 +131,7 @@ def fact_refresh(spark: SparkSession, folder: str, reload_date: date = RELOAD_DA
     store = own_warehouse(spark, folder, "fact-refresh")
     before = store.latest()
     measures_only = LoadPolicy(refresh_keys=False)
-    after = load_warehouse(store, _latest_state(spark, folder), reload_date, policy=measures_only)
+    after = load_warehouse(store, _newer_extract(spark, folder), reload_date, policy=measures_only)
     actions = after.changes_since(before, FACT_ENCOUNTERS).select("encounter_key", "action")
     return (
         after[FACT_ENCOUNTERS.name]
@@ -298,6 +298,11 @@ def _latest_state(spark: SparkSession, folder: str) -> Tables:
     return latest_state(read_extract(spark, folder), read_feed(spark, folder))
 
 
+def _newer_extract(spark: SparkSession, folder: str) -> Tables:
+    """The latest state as stored tables, since a whole load reads each of them several times."""
+    return land_extract(new_store(spark, "extract"), _latest_state(spark, folder))
+
+
 def _first_load(spark: SparkSession, folder: str, *tables: Table, refreshable: bool = False) -> Snapshot:
     store = new_store(spark, "warehouse")
     return load_warehouse(store, read_extract(spark, folder), EXTRACT_DATE, tables, refreshable=refreshable)

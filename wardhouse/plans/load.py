@@ -93,12 +93,9 @@ class FullLoad:
 
     def publish(self) -> Snapshot:
         """Verify what was written, and only then record the load and make it the current warehouse."""
-        draft, day = self.draft, self.load_date
+        draft = self.draft
         verify_warehouse(draft)
-        # The first load precedes the whole feed. A reload overtakes all of it that was written before the load day.
-        overtaken = day if LoadState.of(draft).extract_date else None
-        state = LoadState(extract_date=day, as_of=day, changes_through=overtaken, written_from=overtaken)
-        state.record(draft, refreshable=self.refreshable)
+        LoadState.of(draft).after_full_load(self.load_date).record(draft, refreshable=self.refreshable)
         clear_journals(draft, PRODUCTION_TABLES)
         return draft.commit("full load")
 

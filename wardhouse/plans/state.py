@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 
 from wardhouse.sources.store import Draft, Snapshot
 
@@ -39,6 +39,12 @@ class LoadState:
         values = asdict(replace(self, **changes))
         draft.properties[_PROPERTY] = {name: v.isoformat() if isinstance(v, date) else v for name, v in values.items()}
 
+    def after_full_load(self, day: date) -> LoadState:
+        """The first load precedes the whole feed. A later one overtakes all that was written before its day."""
+        written_from = day if self.extract_date and self.extract_date < day else self.written_from
+        applied = written_from - timedelta(days=1) if written_from else None
+        return LoadState(extract_date=day, as_of=day, changes_through=applied, written_from=written_from)
+
     def refuse_going_back(self, load_date: date) -> None:
         """An older extract would open versions in the past of those that exist."""
         if self.as_of and load_date < self.as_of:

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.quality import completeness, feed, identity, production
-from wardhouse.quality.warehouse import FOREIGN_KEY, verify_warehouse
+from wardhouse.quality.warehouse import FOREIGN_KEY, audit_warehouse, raise_if_broken
+from wardhouse.runtime.scratch import materialize
 from wardhouse.sources.extract import read_extract, read_feed
 from wardhouse.sources.journal import quarantine_changes
 from wardhouse.workspace import EXTRACT_DATE, loaded_warehouse, new_store
@@ -43,13 +44,9 @@ def check_chronology(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Count the null, Unknown and broken values of each foreign key; raise if any constraint is broken."""
-    rows = [
-        (key.table.name, *key.columns, found.checked_rows, found.null_keys, found.unknown_keys, found.offending_rows)
-        for found in verify_warehouse(loaded_warehouse(spark, folder))
-        if (key := found.constraint).kind == FOREIGN_KEY
-    ]
-    counts = "checked_rows bigint, null_keys bigint, unknown_keys bigint, broken_keys bigint"
-    return spark.createDataFrame(rows, f"table_name string, column_name string, {counts}")
+    audit = materialize(audit_warehouse(loaded_warehouse(spark, folder)))
+    raise_if_broken(audit)
+    return audit.where(audit.kind == FOREIGN_KEY).drop("kind").withColumnRenamed("offending_rows", "broken_keys")
 
 
 def check_change_feed(spark: SparkSession, folder: str) -> DataFrame:

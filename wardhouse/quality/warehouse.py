@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardhouse.operators.joins import stack
@@ -35,27 +35,17 @@ class Constraint:
     columns: tuple[str, ...]
     rows: str = "true"
 
-    def __str__(self) -> str:
-        return f"{self.table.name}({', '.join(self.columns)}) {self.kind}"
 
-
-@dataclass(frozen=True)
-class Finding:
-    """How many rows a constraint was checked on, had a null or Unknown key there, and broke it."""
-
-    constraint: Constraint
-    checked_rows: int = 0
-    null_keys: int = 0
-    unknown_keys: int = 0
-    offending_rows: int = 0
+KeySpace = list[Constraint]
+"""A unique key, followed by the references to it; or a required column by itself, which lists just its nulls."""
 
 
 class IntegrityError(RuntimeError):
-    """The warehouse breaks its constraints. ``findings`` says which, and in how many rows."""
+    """The warehouse breaks its constraints. ``broken`` gives the number of offending rows of each."""
 
-    def __init__(self, findings: Sequence[Finding]) -> None:
-        self.findings = findings
-        super().__init__("; ".join(f"{found.constraint}: broken by {found.offending_rows} rows" for found in findings))
+    def __init__(self, findings: Sequence[Row]) -> None:
+        self.broken = {f"{row.table_name}({row.column_name}) {row.kind}": row.offending_rows for row in findings}
+        super().__init__("; ".join(f"{name}: broken by {rows} rows" for name, rows in sorted(self.broken.items())))
 
 
 def real_rows(star: Tables, table: Table) -> DataFrame:
@@ -63,16 +53,24 @@ def real_rows(star: Tables, table: Table) -> DataFrame:
     return star[table.name].where(_is_real(table))
 
 
-def verify_warehouse(star: Tables) -> list[Finding]:
-    """Like ``audit_warehouse``, but raise an ``IntegrityError`` if any constraint is broken."""
-    findings = audit_warehouse(star)
-    if broken := [found for found in findings if found.offending_rows]:
-        raise IntegrityError(broken)
-    return findings
+def verify_warehouse(star: Tables) -> None:
+    """Raise an ``IntegrityError`` if any constraint of the star tables is broken."""
+    raise_if_broken(audit_warehouse(star))
+
+
+def raise_if_broken(audit: DataFrame) -> None:
+    """Raise an ``IntegrityError`` if an audit has found any offending row."""
+    if findings := audit.where("offending_rows > 0").collect():
+        raise IntegrityError(findings)
+
 
+def audit_warehouse(star: Tables) -> DataFrame:
+    """Check the keys, references, required columns and current versions of whichever star tables are there.
 
-def audit_warehouse(star: Tables) -> list[Finding]:
-    """Check the keys, references, required columns and current versions of whichever star tables are there."""
+    Returns:
+        One row per constraint: ``table_name``, ``column_name``, ``kind``, and its ``checked_rows``, ``null_keys``,
+        ``unknown_keys`` and ``offending_rows``.
+    """
     tables = [table for table in STAR_TABLES if table.name in star]
     if not tables:
         raise ValueError("There is no warehouse table to check")
@@ -83,34 +81,22 @@ def audit_warehouse(star: Tables) -> list[Finding]:
         .groupBy("space", "first", "second", "text")
         .agg(*(F.expr(f"count_if(place = {place}) AS rows_{place}") for place in places))
     )
-
-    def tally(place: int) -> str:
-        offends = "rows_0 > 1" if place == 0 else "rows_0 = 0 AND first IS NOT NULL"
-        conditions = ("true", "first IS NULL AND text IS NULL", f"first = {UNKNOWN_KEY}", offends)
-        return f"array({', '.join(f'sum(if({condition}, rows_{place}, 0))' for condition in conditions)})"
-
-    one_row_per_space = per_value.groupBy("space").agg(*(F.expr(tally(place)) for place in places)).collect()
-    tallies = {(space, place): counts for space, *row in one_row_per_space for place, counts in enumerate(row)}
-    return [
-        _finding(constraint, tallies.get((number, place), [0]))
-        for number, space in enumerate(spaces)
-        for place, constraint in enumerate(space)
-    ]
+    every_space = per_value.sparkSession.range(len(spaces), numPartitions=1).selectExpr("int(id) AS space")
+    return (
+        stack([per_value, every_space])
+        .groupBy("space")
+        .agg(F.array(*map(_tallies, places)).alias("tallies"))
+        .select("tallies", F.posexplode(_labels(spaces)[F.col("space")]).alias("place", "label"))
+        .selectExpr("label.*", "inline(array(tallies[place]))")
+        .withColumn("offending_rows", F.expr(f"if(kind = '{REQUIRED}', checked_rows, offending_rows)"))
+    )
 
 
 def _is_real(table: Table) -> str:
     return f"{table.id} IS DISTINCT FROM {UNKNOWN_KEY}" if table.has_surrogate_key else "true"
 
 
-def _finding(constraint: Constraint, counts: list[int]) -> Finding:
-    """A required column lists only its nulls, so there every listed row offends."""
-    if constraint.kind == REQUIRED:
-        return Finding(constraint, offending_rows=counts[0])
-    return Finding(constraint, *counts)
-
-
-def _key_spaces(tables: Sequence[Table]) -> list[list[Constraint]]:
-    """The constraints, grouped so that each unique key is followed by the references to it."""
+def _key_spaces(tables: Sequence[Table]) -> list[KeySpace]:
     spaces = []
     for table in tables:
         real = _is_real(table)
@@ -130,20 +116,45 @@ def _key_spaces(tables: Sequence[Table]) -> list[list[Constraint]]:
     return spaces
 
 
-def _listed_values(rows: DataFrame, table: Table, spaces: list[list[Constraint]]) -> DataFrame:
-    """One row per table row and constraint that concerns it. Keys of all types fit two numbers and a text."""
-    entries = []
-    for number, space in enumerate(spaces):
-        for place, constraint in enumerate(space):
-            if constraint.table is table:
-                entries.append(f"{constraint.rows}, {number}, {place}, {_key_parts(constraint)}")
+def _listed_values(rows: DataFrame, table: Table, spaces: list[KeySpace]) -> DataFrame:
+    """One row per table row and constraint that concerns it, with the constraint's ``space`` and ``place``."""
+    entries = [
+        f"{constraint.rows}, {number}, {place}, {_key_parts(constraint)}"
+        for number, space in enumerate(spaces)
+        for place, constraint in enumerate(space)
+        if constraint.table is table
+    ]
     listed = rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)})")
     return listed.toDF("applies", "space", "place", "first", "second", "text").where("applies")
 
 
 def _key_parts(constraint: Constraint) -> str:
+    """Every key of the star schema fits two numbers and a text."""
     kinds = {name: constraint.table.types[name] for name in constraint.columns}
     numbers = [f"unix_date({name})" if kind == "date" else name for name, kind in kinds.items() if kind != "string"]
     first, second, *_ = *numbers, "NULL", "NULL"
     text = next((name for name, kind in kinds.items() if kind == "string"), "NULL")
     return f"bigint({first}), bigint({second}), string({text})"
+
+
+def _tallies(place: int) -> Column:
+    """Aggregate: the counts of the constraint in one place of a key space. The key's holders are in place 0."""
+    conditions = {
+        "checked_rows": "true",
+        "null_keys": "first IS NULL AND text IS NULL",
+        "unknown_keys": f"first = {UNKNOWN_KEY}",
+        "offending_rows": "rows_0 > 1" if place == 0 else "rows_0 = 0 AND first IS NOT NULL",
+    }
+    sums = (f"coalesce(sum(if({holds}, rows_{place}, 0)), 0) AS {name}" for name, holds in conditions.items())
+    return F.expr(f"struct({', '.join(sums)})")
+
+
+def _labels(spaces: list[KeySpace]) -> Column:
+    """What each constraint is called, in an array by space and place."""
+
+    def label(rule: Constraint) -> str:
+        columns = ", ".join(rule.columns)
+        return f"struct('{rule.table.name}' AS table_name, '{columns}' AS column_name, '{rule.kind}' AS kind)"
+
+    by_space = (f"array({', '.join(map(label, space))})" for space in spaces)
+    return F.expr(f"array({', '.join(by_space)})")

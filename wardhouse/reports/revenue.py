@@ -7,13 +7,16 @@ from wardhouse.functions.clinical import is_dated
 from wardhouse.functions.dates import month_label, month_number, month_of, month_of_key
 from wardhouse.functions.measures import money_total, rate
 from wardhouse.operators.joins import stack
-from wardhouse.reports.attributes import count_patients, described, with_known_specialty, with_specialty
+from wardhouse.reports.attributes import described, with_known_specialty, with_specialty
 from wardhouse.reports.volumes import with_month_columns
 from wardhouse.runtime.scratch import materialize
 from wardhouse.schema.production import DENIED
 from wardhouse.schema.star import DIM_DEPARTMENT, DIM_DIAGNOSIS, DIM_SPECIALTY, MONEY_TOTAL
 from wardhouse.schema.table import Tables
 
+# The attributes of the rollup, with what leaving each out adds to ``rolled_up``.
+_ROLLED_UP = {"encounter_month": 4, "specialty_name": 2, "department_name": 1}
+
 
 def revenue_by_specialty_source(source: Tables) -> DataFrame:
     """Revenue per *claim* month and specialty, largest first; null where no bill has an amount yet."""
@@ -42,22 +45,32 @@ def revenue_rollup(star: Tables) -> DataFrame:
     """Facts, distinct patients and revenue by month, specialty and department, with every subtotal.
 
     ``rolled_up`` adds 4 if the month is left out, 2 for the specialty and 1 for the department.
+
+    ``cube`` with a distinct count would shuffle every fact eight times. Here sums are rolled up from the finest
+    groups, and a patient's distinct finest groups, which the three lists bound, are rolled up within one task.
     """
     facts = described(star["fact_encounters"], star, DIM_SPECIALTY, "specialty_name")
-    attributes = ["encounter_month", "specialty_name", "department_name"]
-    totals = (
-        described(facts, star, DIM_DEPARTMENT, "department_name")
-        .withColumn("encounter_month", month_of_key("date_key"))
-        .cube(*attributes)
+    facts = described(facts, star, DIM_DEPARTMENT, "department_name")
+    facts = facts.withColumn("encounter_month", month_of_key("date_key"))
+    sums = facts.groupBy(*_ROLLED_UP).agg(F.count("*").alias("facts"), F.sum("total_allowed_amount").alias("revenue"))
+    patients = facts.select(*_ROLLED_UP, "patient_id").distinct().repartition("patient_id")
+    return (
+        stack([_at_every_level(sums), _at_every_level(patients).distinct()])
+        .groupBy("rolled_up", *_ROLLED_UP)
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.count("*").alias("total_encounters"),
-            count_patients(),
-            money_total("total_allowed_amount").alias("total_allowed_revenue"),
+            F.sum("facts").alias("total_encounters"),
+            F.count_if(F.isnull("facts")).alias("unique_patients"),
+            money_total("revenue").alias("total_allowed_revenue"),
         )
         .withColumn("encounter_month", month_label("encounter_month"))
     )
-    return totals.select("rolled_up", *attributes, "total_encounters", "unique_patients", "total_allowed_revenue")
+
+
+def _at_every_level(rows: DataFrame) -> DataFrame:
+    """Each row once per value of ``rolled_up``, with nulls for the attributes that this leaves out."""
+    levels = rows.withColumn("rolled_up", F.expr(f"explode(sequence(0, {sum(_ROLLED_UP.values())}))"))
+    kept = {name: F.expr(f"if((rolled_up & {bit}) = 0, {name}, NULL)") for name, bit in _ROLLED_UP.items()}
+    return levels.withColumns(kept)
 
 
 def monthly_trend(star: Tables) -> DataFrame:
@@ -104,17 +117,18 @@ def revenue_by_diagnosis(star: Tables) -> DataFrame:
     links = described(star["bridge_encounter_diagnoses"], star, DIM_DIAGNOSIS, "diagnosis_id", "icd10_code")
     totals = star["fact_encounters"].selectExpr("encounter_key", "total_allowed_amount AS total")
     encounter = Window.partitionBy("encounter_key")
-    shares = (
-        links.join(totals, "encounter_key")
-        .withColumn("parts", F.count("*").over(encounter).cast("int"))
-        .withColumn("lowest_id", F.min("diagnosis_id").over(encounter))
-        .withColumn("odd_cents", F.expr("total % (parts * 0.01)"))
-        .withColumn("share", F.expr(f"CAST((total - odd_cents) / parts AS {MONEY_TOTAL})"))
-        .withColumn("share", F.expr("share + if(diagnosis_id = lowest_id, odd_cents, 0)"))
+    portions = (
+        links.repartition("encounter_key")
+        .groupBy("encounter_key", "icd10_code")
+        .agg(F.count("*").cast("int").alias("parts"), F.min("diagnosis_id").alias("lowest_id"))
+        .withColumn("all_parts", F.sum("parts").over(encounter).cast("int"))
+        .withColumn("takes_odd_cents", F.col("lowest_id") == F.min("lowest_id").over(encounter))
     )
+    even_share = f"CAST((total - odd_cents) / all_parts AS {MONEY_TOTAL})"
     return (
-        shares.groupBy("encounter_key", "total", "icd10_code")
-        .agg(F.sum("share").alias("share"))
+        portions.join(totals, "encounter_key")
+        .withColumn("odd_cents", F.expr("total % (all_parts * 0.01)"))
+        .withColumn("share", F.expr(f"{even_share} * parts + if(takes_odd_cents, odd_cents, 0)"))
         .groupBy("icd10_code")
         .agg(
             F.count("*").alias("encounter_count"),

@@ -28,6 +28,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern, without fetching all the others."""
+        matches = self._files.globStatus(self._hadoop_path(self._path, pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def fingerprint(self) -> str:
         """A text with the path, size and modification time of every entry, which changes when one is rewritten."""
         entries = self._files.listStatus(self._path)

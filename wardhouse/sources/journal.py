@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardhouse.operators.joins import having_keys, lacking_keys
 from wardhouse.runtime.parallel import in_parallel
@@ -77,6 +78,11 @@ def record_changes(draft: Draft, feed: DataFrame, tables: Iterable[Table]) -> Ch
     return ChangeBatch(draft, arrived)
 
 
+def changes_to_record(feed: DataFrame, tables: Iterable[Table]) -> DataFrame:
+    """The part of the feed that ``record_changes`` would store for these tables."""
+    return feed.where(F.col("source_table").isin([table.name for table in tables]) | rejection_reason().isNotNull())
+
+
 def clear_journals(draft: Draft, tables: Iterable[Table]) -> None:
     """Forget the changes of tables that have been extracted anew."""
     for table in tables:

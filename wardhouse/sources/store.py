@@ -61,7 +61,7 @@ class Store:
 
     def versions(self) -> list[int]:
         """The committed versions, oldest first."""
-        return [int(name.removesuffix(".json")) for name in self.commits.names() if name.endswith(".json")]
+        return [_version_of(name) for name in self.commits.names() if name.endswith(".json")]
 
     def at(self, version: int) -> Snapshot:
         """The tables as a commit left them."""
@@ -71,8 +71,8 @@ class Store:
 
     def latest(self) -> Snapshot:
         """The tables as the last finished job left them; none before the first."""
-        versions = self.versions()
-        return self.at(versions[-1]) if versions else Snapshot(self, 0, {}, {})
+        last = self.commits.last_name("*.json")
+        return self.at(_version_of(last)) if last else Snapshot(self, 0, {}, {})
 
     def begin(self) -> Draft:
         """Start the next version."""
@@ -322,5 +322,9 @@ def _commit_file(version: int) -> str:
     return f"{version:08d}.json"
 
 
+def _version_of(commit_file: str) -> int:
+    return int(commit_file.removesuffix(".json"))
+
+
 def _folder_prefix(version: int) -> str:
     return f"write=v{version:08d}-"

@@ -19,7 +19,7 @@ from wardhouse.schema.production import BILLING
 from wardhouse.schema.star import MONEY_TOTAL
 from wardhouse.schema.table import Table, Tables
 from wardhouse.sources.changes import latest_rows
-from wardhouse.sources.journal import JOURNALS, record_changes
+from wardhouse.sources.journal import JOURNALS, changes_to_record, record_changes
 from wardhouse.sources.store import Draft, Store
 from wardhouse.streaming.sink import start_stream
 
@@ -110,7 +110,8 @@ def stream_claim_status(store: Store, billing: DataFrame, feed: DataFrame, every
     if CLAIM_STATUS.name not in draft:
         draft.replace(CLAIM_STATUS, _status_totals(billing.withColumn("sign", F.lit(1))))
         draft.commit("summarize extracted bills")
-    return start_stream(feed, store, CLAIM_STATUS.name, partial(_rebook_claims, billing=billing), every)
+    changes = changes_to_record(feed, [BILLING])
+    return start_stream(changes, store, CLAIM_STATUS.name, partial(_rebook_claims, billing=billing), every)
 
 
 def _rebook_claims(draft: Draft, feed: DataFrame, billing: DataFrame) -> None:

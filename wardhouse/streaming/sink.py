@@ -1,12 +1,13 @@
 """Writing a stream into a store, each batch exactly once."""
 
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.runtime.scratch import materialize, scratch_folder
-from wardhouse.sources.store import Draft, Store
+from wardhouse.sources.store import ConcurrentCommitError, Draft, Store
 
 
 def start_stream(
@@ -19,7 +20,8 @@ def start_stream(
 ) -> StreamingQuery:
     """Call ``apply`` on each batch and commit what it wrote together with the batch's number.
 
-    After a stop Spark delivers the last unconfirmed batch again. If the store has its number, it is skipped.
+    After a stop Spark delivers the last unconfirmed batch again. If the store has its number, it is skipped. If
+    another job, such as a summary update, commits in the middle of a batch, the batch is applied again on top.
 
     A batch is first written to scratch space. That runs the stream's own operators once however often ``apply``
     reads the rows, and it hands them over as an ordinary table with a known size and adaptive execution.
@@ -37,10 +39,10 @@ def start_stream(
     def commit_batch(batch: DataFrame, number: int) -> None:
         with scratch_folder(store.spark, name) as scratch:
             rows = materialize(batch, scratch)
-            draft = store.begin()
-            if number > draft.properties.get(mark, -1):
+            while number > (draft := store.begin()).properties.get(mark, -1):
                 apply(draft, rows)
-                draft.commit(f"stream {name}", **{mark: number})
+                with suppress(ConcurrentCommitError):
+                    draft.commit(f"stream {name}", **{mark: number})
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wardhouse.plans.refresh import apply_changes
+from wardhouse.plans.refresh import apply_changes, followed_tables
+from wardhouse.sources.journal import changes_to_record
 from wardhouse.sources.store import Store
 from wardhouse.streaming.sink import start_stream
 
@@ -14,4 +15,5 @@ def stream_refresh(store: Store, feed: DataFrame, every: str | None = None) -> S
     Each batch goes through the same steps as an incremental load. The stream keeps no state of its own: links and
     bills that come before their encounter, and the history of every row, wait in the warehouse's journal.
     """
-    return start_stream(feed, store, "refresh", apply_changes, every)
+    followed = changes_to_record(feed, followed_tables(store.latest()))
+    return start_stream(followed, store, "refresh", apply_changes, every)
