@@ -51,6 +51,11 @@ def test_a_bad_extract_fails_the_command(delivery, tmp_path, capsys):
     assert "patients.mrn should be string but is missing" in capsys.readouterr().err
 
 
+def test_a_report_on_a_missing_warehouse_says_so(spark, tmp_path, capsys):
+    assert main(["report", "calendar_slices", str(tmp_path)]) == 1
+    assert "has no table fact_encounters" in capsys.readouterr().err
+
+
 def test_restoring_a_folder_of_dump_files(run, tmp_path):
     (tmp_path / "dump").mkdir()
     (tmp_path / "dump" / "1.sql").write_text("INSERT INTO specialties VALUES\n(1, 'a', 'A'),\n(1, 'b', 'B');\n")

@@ -107,7 +107,7 @@ def typed(token: str, kind: str) -> object:
     return value
 
 
-def judge(name: str | None, tokens: list[str] | None) -> tuple[str, list | None]:
+def classify(name: str | None, tokens: list[str] | None) -> tuple[str, list | None]:
     if name not in TABLES:
         return "no_table", None
     if tokens is None:
@@ -130,7 +130,7 @@ def read_slowly(lines: list[tuple]) -> list[tuple]:
             headers[file_name] = header[1]
         elif text and not text.startswith("--"):
             name, tokens = headers.get(file_name), split_tuple(text)
-            status, row = judge(name, tokens)
+            status, row = classify(name, tokens)
             written = row and [typed(token, "string") if token[0] in "'N" else token for token in tokens]
             result.append((line_id, name, status, written, row))
     return result

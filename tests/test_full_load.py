@@ -5,6 +5,7 @@ from pyspark import TaskContext
 
 from tests.support.rows import bag, frame, listed, production
 from tests.support.small_hospital import LOAD_DATE, SMALL_HOSPITAL, small_hospital_with
+from wardhouse.errors import IntegrityError, LoadOrderError
 from wardhouse.operators.versions import BEGINNING_OF_TIME, END, END_OF_TIME, START
 from wardhouse.plans.bridges import DIAGNOSIS_BRIDGE
 from wardhouse.plans.business_keys import load_patients_by_mrn
@@ -14,7 +15,6 @@ from wardhouse.plans.load import FullLoad, load_warehouse
 from wardhouse.plans.natural_ids import facts_by_natural_id, links_by_natural_id
 from wardhouse.plans.policy import LEGACY_POLICY
 from wardhouse.plans.repair import repair_late_dimensions
-from wardhouse.quality.warehouse import IntegrityError
 from wardhouse.schema.production import PATIENTS
 from wardhouse.schema.star import DIM_PATIENT, DIM_SPECIALTY, FACT_ENCOUNTERS, STAR_TABLES
 
@@ -85,7 +85,7 @@ def test_tasks_that_fail_and_are_retried_change_no_row_or_key(store, small_sourc
 
 
 def test_an_older_extract_is_refused(small_store, small_source):
-    with pytest.raises(ValueError, match="has reached 2025-03-01"):
+    with pytest.raises(LoadOrderError, match="has reached 2025-03-01"):
         load_warehouse(small_store, small_source, date(2025, 2, 28))
 
 

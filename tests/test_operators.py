@@ -246,7 +246,7 @@ class TestBaskets:
 
     def test_frequent_sets_with_a_wide_basket_that_is_frequent_itself(self, spark, baskets):
         baskets = [*baskets, self.WIDE[:24], *[self.WIDE[5:19]] * 5]
-        counts = Counter(subset for items in baskets for size in range(1, 5) for subset in combinations(items, size))
+        counts = Counter(subset for items in baskets for size in range(2, 5) for subset in combinations(items, size))
         found = frequent_sets(frame(spark, "codes array<string>", zip(baskets)), "codes", min_count=5, max_size=4)
         frequent = [(subset, count) for subset, count in counts.items() if count >= 5]
         assert bag((tuple(items), count) for items, count in listed(found)) == bag(frequent)

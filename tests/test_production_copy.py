@@ -6,9 +6,10 @@ import pytest
 
 from tests.support.rows import bag, change, frame, listed, write_delivery
 from tests.support.small_hospital import SMALL_HOSPITAL
+from wardhouse.errors import SchemaMismatchError
 from wardhouse.schema.production import BILLING, CHANGE_FEED, PATIENTS
 from wardhouse.sources.changes import latest_state
-from wardhouse.sources.extract import SchemaMismatchError, read_extract, read_feed, read_verified_extract
+from wardhouse.sources.extract import read_extract, read_feed, read_verified_extract
 from wardhouse.sources.production_copy import CLAIM_DECISION, land_extract, merge_changes
 
 

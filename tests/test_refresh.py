@@ -4,6 +4,7 @@ import pytest
 
 from tests.support.rows import bag, change, frame, listed, production
 from tests.support.small_hospital import LOAD_DATE, small_hospital_with
+from wardhouse.errors import LoadOrderError
 from wardhouse.plans.bridges import DIAGNOSIS_BRIDGE, Bridge
 from wardhouse.plans.load import load_warehouse
 from wardhouse.plans.natural_ids import facts_by_natural_id, links_by_natural_id
@@ -148,5 +149,5 @@ def test_repeating_the_first_load_overtakes_no_change():
 
 
 def test_a_refresh_needs_a_full_load_first(spark, store):
-    with pytest.raises(ValueError, match="run a full load first"):
+    with pytest.raises(LoadOrderError, match="run a full load first"):
         refresh_warehouse(store, march_feed(spark))

@@ -44,9 +44,8 @@ def test_monthly_encounters_come_in_order_on_both_schemas(small_source, small_st
 def test_the_most_common_pair_comes_first_on_both_schemas(small_source, small_star):
     on_source = listed(combinations.diagnosis_procedure_pairs_source(small_source))
     on_star = listed(combinations.diagnosis_procedure_pairs_star(small_star))
-    assert on_source[0] == on_star[0] == ("I10", "93000", 2)
     ties = [("E11", "80053", 1), ("E11", "93000", 1), ("I10", "80053", 1)]
-    assert sorted(on_source[1:]) == sorted(on_star[1:]) == ties
+    assert on_source == on_star == [("I10", "93000", 2), *ties]
 
 
 def test_the_two_readmission_rates_differ(small_source, small_star):

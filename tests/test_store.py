@@ -5,9 +5,10 @@ from random import Random
 import pytest
 
 from tests.support.rows import bag, frame, listed
+from wardhouse.errors import ConcurrentCommitError
 from wardhouse.schema.table import Layout, Table
 from wardhouse.sources import store as store_module
-from wardhouse.sources.store import MAX_PATCHES, ConcurrentCommitError, Store
+from wardhouse.sources.store import MAX_PATCHES, Store
 
 THINGS = Table(
     "things",

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.rows import listed
+from wardhouse.errors import IntegrityError, MissingTableError
 from wardhouse.quality.completeness import revenue_reconciliation
-from wardhouse.quality.warehouse import IntegrityError, verify_warehouse
+from wardhouse.quality.warehouse import verify_warehouse
 
 
 def altered(rows, column, value, where):
@@ -36,7 +37,7 @@ def test_every_kind_of_broken_constraint_is_reported(small_star):
 
 
 def test_an_empty_store_does_not_pass_for_a_sound_warehouse(store):
-    with pytest.raises(ValueError, match="no warehouse table"):
+    with pytest.raises(MissingTableError, match="no warehouse table"):
         verify_warehouse(store.latest())
 
 

@@ -9,22 +9,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from wardhouse.catalog import JOBS, WAREHOUSE_REPORTS
+from wardhouse.errors import WardhouseError
 from wardhouse.plans.load import WAREHOUSE_TABLES, load_warehouse
 from wardhouse.plans.refresh import refresh_warehouse
 from wardhouse.quality.restore import restore_report
-from wardhouse.quality.warehouse import IntegrityError, verify_warehouse
+from wardhouse.quality.warehouse import verify_warehouse
 from wardhouse.reports import summaries
 from wardhouse.runtime.session import build_session
 from wardhouse.schema.production import CHANGE_FEED
 from wardhouse.sources.dump import ingest_dump, read_dump_files
-from wardhouse.sources.extract import (
-    SchemaMismatchError,
-    read_feed,
-    read_verified_extract,
-    stream_table,
-    verify_schemas,
-)
-from wardhouse.sources.store import ConcurrentCommitError, Store
+from wardhouse.sources.extract import read_feed, read_verified_extract, stream_table, verify_schemas
+from wardhouse.sources.store import Store
 from wardhouse.streaming.warehouse import stream_refresh
 
 
@@ -154,7 +149,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     try:
         options.command(options)
-    except (SchemaMismatchError, IntegrityError, ConcurrentCommitError) as refusal:
+    except WardhouseError as refusal:
         print(f"wardhouse: {refusal}", file=sys.stderr)
         return 1
     return 0

@@ -33,7 +33,7 @@ from wardhouse.plans.refresh import refresh_warehouse
 from wardhouse.plans.repair import REPAIRABLE, repair_late_dimensions
 from wardhouse.quality.warehouse import real_rows
 from wardhouse.schema.production import ENCOUNTERS
-from wardhouse.schema.star import DIM_DATE, FACT_ENCOUNTERS, STAR_TABLES, UNKNOWN_KEY
+from wardhouse.schema.star import BRIDGE_TABLES, DIM_DATE, FACT_ENCOUNTERS, STAR_TABLES, UNKNOWN_KEY
 from wardhouse.schema.table import Table, Tables
 from wardhouse.sources.changes import all_changes_of, latest_state
 from wardhouse.sources.extract import read_extract, read_feed, read_verified_extract
@@ -128,7 +128,7 @@ def fact_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_refresh(spark: SparkSession, folder: str, reload_date: date = RELOAD_DATE) -> DataFrame:
     """Reload the fact so that known encounters take only their five measures, and say what happened to each."""
-    store = own_warehouse(spark, folder, "fact-refresh")
+    store = own_warehouse(spark, folder, "fact-refresh", without=BRIDGE_TABLES)
     before = store.latest()
     measures_only = LoadPolicy(refresh_keys=False)
     after = load_warehouse(store, _newer_extract(spark, folder), reload_date, policy=measures_only)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass, replace
 from datetime import date, timedelta
 
+from wardhouse.errors import LoadOrderError
 from wardhouse.sources.store import Draft, Snapshot
 
 _PROPERTY = "loads"
@@ -48,4 +49,4 @@ class LoadState:
     def refuse_going_back(self, load_date: date) -> None:
         """An older extract would open versions in the past of those that exist."""
         if self.as_of and load_date < self.as_of:
-            raise ValueError(f"Cannot load as of {load_date}: the warehouse has reached {self.as_of} already")
+            raise LoadOrderError(f"Cannot load as of {load_date}: the warehouse has reached {self.as_of} already")

@@ -10,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.errors import IntegrityError, MissingTableError
 from wardhouse.operators.joins import stack
 from wardhouse.operators.versions import IS_CURRENT
 from wardhouse.schema.star import STAR_TABLES, UNKNOWN_KEY
@@ -40,14 +41,6 @@ KeySpace = list[Constraint]
 """A unique key, followed by the references to it; or a required column by itself, which lists just its nulls."""
 
 
-class IntegrityError(RuntimeError):
-    """The warehouse breaks its constraints. ``broken`` gives the number of offending rows of each."""
-
-    def __init__(self, findings: Sequence[Row]) -> None:
-        self.broken = {f"{row.table_name}({row.column_name}) {row.kind}": row.offending_rows for row in findings}
-        super().__init__("; ".join(f"{name}: broken by {rows} rows" for name, rows in sorted(self.broken.items())))
-
-
 def real_rows(star: Tables, table: Table) -> DataFrame:
     """A table without its Unknown row, if it has one."""
     return star[table.name].where(_is_real(table))
@@ -60,8 +53,9 @@ def verify_warehouse(star: Tables) -> None:
 
 def raise_if_broken(audit: DataFrame) -> None:
     """Raise an ``IntegrityError`` if an audit has found any offending row."""
-    if findings := audit.where("offending_rows > 0").collect():
-        raise IntegrityError(findings)
+    name = F.format_string("%s(%s) %s", "table_name", "column_name", "kind")
+    if broken := dict(audit.where("offending_rows > 0").select(name, "offending_rows").collect()):
+        raise IntegrityError(broken)
 
 
 def audit_warehouse(star: Tables) -> DataFrame:
@@ -73,7 +67,7 @@ def audit_warehouse(star: Tables) -> DataFrame:
     """
     tables = [table for table in STAR_TABLES if table.name in star]
     if not tables:
-        raise ValueError("There is no warehouse table to check")
+        raise MissingTableError("There is no warehouse table to check")
     spaces = _key_spaces(tables)
     places = range(max(map(len, spaces)))
     per_value = (

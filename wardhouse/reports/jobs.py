@@ -15,6 +15,7 @@ from wardhouse.operators.joins import stack
 from wardhouse.plans.refresh import refresh_warehouse
 from wardhouse.reports import codes, combinations, readmissions, revenue, stays, summaries, volumes
 from wardhouse.reports.benchmark import compare_schemas
+from wardhouse.schema.star import BRIDGE_TABLES
 from wardhouse.sources.extract import read_extract, read_feed
 from wardhouse.workspace import (
     EXTRACT_DATE,
@@ -220,7 +221,7 @@ def revenue_by_specialty_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_summary_refresh(spark: SparkSession, folder: str, cutoffs: Sequence[date] = MONTH_ENDS[-1:]) -> DataFrame:
     """Store the monthly summary, then keep it right while the feed is applied up to each cut-off and to its end."""
-    store, feed = own_warehouse(spark, folder, "summary"), read_feed(spark, folder)
+    store, feed = own_warehouse(spark, folder, "summary", without=BRIDGE_TABLES), read_feed(spark, folder)
     summaries.update_monthly_summary(store)
     for through in (*cutoffs, None):
         refresh_warehouse(store, feed, through)

@@ -176,6 +176,8 @@ BRIDGE_PROCEDURES = Table(
     ),
 )
 
+BRIDGE_TABLES = (BRIDGE_DIAGNOSES, BRIDGE_PROCEDURES)
+
 STAR_TABLES = (
     DIM_DATE,
     DIM_PATIENT,
@@ -186,8 +188,7 @@ STAR_TABLES = (
     DIM_DIAGNOSIS,
     DIM_PROCEDURE,
     FACT_ENCOUNTERS,
-    BRIDGE_DIAGNOSES,
-    BRIDGE_PROCEDURES,
+    *BRIDGE_TABLES,
 )
 
 DIM_PATIENT_BY_MRN = Table(

@@ -6,7 +6,7 @@ The files hold positional inserts with one tuple per line::
     (1, 'Travellers'' Health', NULL),
     (2, 'Ear, Nose and Voice', 'ENV');
 
-Lines are judged independently of each other, apart from the header that names their table, so one huge file is
+Lines are classified independently of each other, apart from the header that names their table, so one huge file is
 processed by many tasks.
 """
 
@@ -93,7 +93,7 @@ def read_dump_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Judge every line that is not a header, a comment or empty.
+    """Classify every line that is not a header, a comment or empty.
 
     Returns:
         The lines with ``table_name`` (from the nearest header above in the same file), ``status`` and, if that is
@@ -143,9 +143,9 @@ def ingest_dump(store: Store, lines: DataFrame, enforce_keys: bool = False) -> S
     parsed = draft[PARSED_LINES.name]
 
     with scratch_folder(store.spark, "dump") as scratch:
-        judged = _mark_duplicates(parsed, scratch) if enforce_keys else parsed
-        set_aside = judged.where(F.col("status") != OK).withColumnRenamed("status", "reason")
-        writes = [partial(_write_typed, draft, judged, table) for table in PRODUCTION_TABLES]
+        classified = _mark_duplicates(parsed, scratch) if enforce_keys else parsed
+        set_aside = classified.where(F.col("status") != OK).withColumnRenamed("status", "reason")
+        writes = [partial(_write_typed, draft, classified, table) for table in PRODUCTION_TABLES]
         in_parallel(store.spark, [*writes, partial(draft.replace, QUARANTINED_LINES, set_aside)])
     return draft.commit("restore dump" if enforce_keys else "ingest dump")
 
@@ -163,9 +163,9 @@ def _mark_duplicates(parsed: DataFrame, scratch: Folder) -> DataFrame:
     return lookup(with_id, materialize(repeated, scratch), ["table_name", "row_id"]).withColumn("status", status)
 
 
-def _write_typed(draft: Draft, judged: DataFrame, table: Table) -> None:
+def _write_typed(draft: Draft, classified: DataFrame, table: Table) -> None:
     values = [f"field_values[{index}] AS {name}" for index, name in enumerate(table.columns)]
-    draft.replace(table, judged.where(f"bin = '{table.name}' AND status = '{OK}'").selectExpr(*values))
+    draft.replace(table, classified.where(f"bin = '{table.name}' AND status = '{OK}'").selectExpr(*values))
 
 
 def _fits(token: Column, kind: Column) -> Column:

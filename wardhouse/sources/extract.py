@@ -7,15 +7,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardhouse.errors import SchemaMismatchError
 from wardhouse.runtime.parallel import in_parallel
 from wardhouse.schema.production import CHANGE_FEED, PRODUCTION_TABLES
 from wardhouse.schema.table import Table, Tables
 
 
-class SchemaMismatchError(ValueError):
-    """A delivered table lacks a declared column or has one of another type."""
-
-
 class ProductionTables(Mapping[str, DataFrame]):
     """The ten production tables, each opened on first use, so that a job only touches those that it needs."""
 

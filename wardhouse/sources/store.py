@@ -23,6 +23,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardhouse.errors import ConcurrentCommitError, MissingTableError
 from wardhouse.operators.joins import having_keys, lacking_keys, stack
 from wardhouse.operators.merge import differences
 from wardhouse.runtime.files import Folder
@@ -36,10 +37,6 @@ MAX_FOLDERS = 30
 """Folders that appends may give a table. The next one merges all but the first, which is usually the largest."""
 
 
-class ConcurrentCommitError(RuntimeError):
-    """Another job committed first. Run this one again on top of its result."""
-
-
 @dataclass(frozen=True)
 class StoredTable:
     """What a commit file says about one table."""
@@ -78,7 +75,7 @@ class Store:
         """Start the next version."""
         return Draft(self.latest())
 
-    def branch_from(self, origin: Snapshot) -> Snapshot:
+    def branch_from(self, origin: Snapshot, without: Iterable[Table] = ()) -> Snapshot:
         """Begin this empty store as a copy of another's version, to try out jobs without touching the original.
 
         No data is copied: the first commit points at the origin's folders, which must therefore stay in place.
@@ -90,7 +87,10 @@ class Store:
             name: replace(table, folders=[*map(locate, table.folders)], patches=[*map(locate, table.patches)])
             for name, table in origin.stored.items()
         }
-        return Draft(Snapshot(self, origin.version, tables, origin.properties)).commit("branch")
+        draft = Draft(Snapshot(self, origin.version, tables, origin.properties))
+        for table in without:
+            draft.drop(table)
+        return draft.commit("branch")
 
     def compact(self, tables: Iterable[Table]) -> Snapshot:
         """Rewrite those of the tables that are stored in several pieces. Their rows stay the same."""
@@ -149,6 +149,8 @@ class Snapshot(Mapping[str, DataFrame]):
         self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise MissingTableError(f"{self.store.root.path} has no table {name}")
         return self._rows(name, None)
 
     def __contains__(self, name: object) -> bool:

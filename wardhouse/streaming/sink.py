@@ -6,8 +6,9 @@ from contextlib import suppress
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wardhouse.errors import ConcurrentCommitError
 from wardhouse.runtime.scratch import materialize, scratch_folder
-from wardhouse.sources.store import ConcurrentCommitError, Draft, Store
+from wardhouse.sources.store import Draft, Store
 
 
 def start_stream(

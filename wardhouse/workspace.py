@@ -5,6 +5,7 @@ the warehouse's work from end to end and returns the outcome as a DataFrame. Wha
 scratch space; to keep tables, call the functions behind it with a ``Store`` of your own.
 """
 
+from collections.abc import Iterable
 from datetime import date
 from hashlib import sha256
 from threading import Lock
@@ -15,6 +16,7 @@ from wardhouse.plans.load import load_warehouse
 from wardhouse.plans.refresh import refresh_warehouse
 from wardhouse.runtime.files import Folder
 from wardhouse.runtime.scratch import scratch_folder, session_folder
+from wardhouse.schema.table import Table
 from wardhouse.sources.extract import read_feed, read_verified_extract
 from wardhouse.sources.store import Snapshot, Store
 
@@ -51,10 +53,10 @@ def refreshed_warehouse(spark: SparkSession, folder: str) -> Snapshot:
     return store.latest()
 
 
-def own_warehouse(spark: SparkSession, folder: str, label: str) -> Store:
-    """A branch of the loaded warehouse, for a job that goes on to change it."""
+def own_warehouse(spark: SparkSession, folder: str, label: str, without: Iterable[Table] = ()) -> Store:
+    """A branch of the loaded warehouse, less any tables that it need not maintain, for a job that changes it."""
     store = new_store(spark, label)
-    store.branch_from(loaded_warehouse(spark, folder))
+    store.branch_from(loaded_warehouse(spark, folder), without)
     return store
 
 
