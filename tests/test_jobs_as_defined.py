@@ -1,5 +1,8 @@
 """Every job whose result SQL can state returns exactly that."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.support.oracle import SURROGATE_COLUMNS, assert_as_defined
@@ -14,13 +17,23 @@ def delivery(request, sample_data, awkward) -> str:
     return awkward if request.param == "awkward" else str(sample_data / "sf0.001")
 
 
+@pytest.fixture(scope="module")
+def started(request, spark, delivery) -> Iterator[dict[str, Future]]:
+    """The selected jobs, running side by side in one session. That is quicker, and they must not disturb each other."""
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(JOBS[name], spark, delivery) for name in DEFINED if name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_sql(spark, delivery, name):
-    result = JOBS[name](spark, delivery)
+def test_job_matches_its_sql(started, delivery, name):
+    result = started[name].result()
     assert_as_defined(result, JOBS[name], delivery)
 
-    if keys := sorted(SURROGATE_COLUMNS.intersection(result.columns)):
-        own, *earlier = sorted(keys, key=lambda key: key in ("first_load_key", "assigned_key"))
-        rows = result.select(own, *earlier).collect()
+    if keys := SURROGATE_COLUMNS.intersection(result.columns):
+        earlier = keys & {"first_load_key", "assigned_key"}
+        (own,) = keys - earlier
+        rows = result.select(*keys).collect()
         assert len({row[own] for row in rows if row[own] > 0}) == len(rows)
         assert all(row[key] in (None, row[own]) for row in rows for key in earlier)
