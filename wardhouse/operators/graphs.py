@@ -1,18 +1,20 @@
 """Following links of any length in a logarithmic number of passes.
 
-Each pass is written to shared scratch space, which keeps plans short and survives lost executors.
+Each pass is written to shared scratch space, which keeps plans short and survives lost executors. Only the result
+stays there, in ``folder`` if one is given.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.operators.joins import lookup, stack
-from wardhouse.runtime.scratch import materialize
+from wardhouse.runtime.files import Folder
+from wardhouse.runtime.scratch import materialize, scratch_folder
 
 _JUMPS_PER_PASS = 3
 
 
-def find_roots(parents: DataFrame) -> DataFrame:
+def find_roots(parents: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Follow the links of a forest to their end.
 
     In each pass an unfinished node jumps along the pointers of the pass before, so the distance that it has
@@ -24,15 +26,20 @@ def find_roots(parents: DataFrame) -> DataFrame:
     Returns:
         ``node``, ``root`` and ``depth``, the number of links between the two, for the same nodes.
     """
+    with scratch_folder(parents.sparkSession, "roots") as passes:
+        return materialize(_roots(parents, passes), folder)
+
+
+def _roots(parents: DataFrame, passes: Folder) -> DataFrame:
     start = parents.select("node", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("depth"))
-    latest = materialize(start.withColumn("done", F.lit(False)))
+    latest = materialize(start.withColumn("done", F.lit(False)), passes)
     finished = []
     while not (unfinished := latest.where(~F.col("done"))).isEmpty():
         finished.append(latest.where("done"))
         pointers = stack([*finished, unfinished])
         for _ in range(_JUMPS_PER_PASS):
             unfinished = _jump(unfinished, pointers)
-        latest = materialize(unfinished)
+        latest = materialize(unfinished, passes)
     return stack([*finished, latest]).drop("done")
 
 
@@ -47,7 +54,7 @@ def _jump(walkers: DataFrame, pointers: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Group the nodes that are connected through any number of edges.
 
     Every node hooks onto its lowest lower neighbour, the resulting trees shrink to their roots, and the edges
@@ -59,14 +66,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns:
         ``node`` and ``component``, the lowest node connected to it, for the nodes that are not that lowest one.
     """
-    edges = materialize(_descending(edges, *edges.columns))
-    merged = edges.toDF("node", "component").limit(0)
-    while not edges.isEmpty():
-        roots = find_roots(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent")))
-        roots = roots.select("node", "root")
-        merged = stack([_to_root(merged, "component", roots), roots.toDF("node", "component")])
-        edges = materialize(_descending(_to_root(_to_root(edges, "high", roots), "low", roots), "high", "low"))
-    return merged
+    with scratch_folder(edges.sparkSession, "components") as passes:
+        edges = materialize(_descending(edges, *edges.columns), passes)
+        merged = edges.toDF("node", "component").limit(0)
+        while not edges.isEmpty():
+            parents = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
+            roots = _roots(parents, passes).select("node", "root")
+            merged = stack([_to_root(merged, "component", roots), roots.toDF("node", "component")])
+            shrunk = _to_root(_to_root(edges, "high", roots), "low", roots)
+            edges = materialize(_descending(shrunk, "high", "low"), passes)
+        return materialize(merged, folder)
 
 
 def _descending(edges: DataFrame, one: str, other: str) -> DataFrame:

@@ -75,5 +75,9 @@ class TemporaryFolder(Folder):
         return self
 
     def __exit__(self, *error: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Free the space now. DataFrames that were read from this folder can no longer be computed."""
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)

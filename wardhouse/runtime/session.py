@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit the warehouse."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,3 +26,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create a session. Without ``master`` it is left to ``spark-submit``; ``settings`` override ours."""
     builder = SparkSession.builder.appName("wardhouse").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, give the session those of the ``settings`` that it does not set itself."""
+    missing = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    for name, value in missing.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
