@@ -12,6 +12,7 @@ from tests.support.rows import bag, frame, listed, production
 from tests.support.small_hospital import small_hospital_with
 from wardhouse.models import claim_denial, jobs, length_of_stay, readmission_risk
 from wardhouse.models.volume_forecast import forecast_volumes
+from wardhouse.operators.joins import stack
 from wardhouse.schema.production import ENCOUNTERS
 from wardhouse.sources.extract import read_extract
 
@@ -57,6 +58,12 @@ def test_predicted_stays_beat_the_median(spark, sample):
         )
         .fetchall()
     )
+    stays = connect(sample).sql(
+        """SELECT encounter_id, if(days >= 0, days, -1)
+        FROM (SELECT *, discharge_date::DATE - encounter_date::DATE AS days FROM encounters)
+        WHERE encounter_type = 'Inpatient' AND encounter_date >= '2025-01-01'"""
+    )
+    assert bag(zip(scored.encounter_id, scored.actual_days.fillna(-1), strict=True)) == bag(stays.fetchall())
     assert scored.actual_days.isna().any() and (scored.predicted_days >= 0).all()
     actual = scored.actual_days
     assert (actual - scored.predicted_days).abs().mean() <= 0.85 * (actual - median).abs().mean()
@@ -64,8 +71,12 @@ def test_predicted_stays_beat_the_median(spark, sample):
 
 def test_denial_risk_ranks_later_claims(spark, sample):
     scored = jobs.claim_denial_model(spark, sample).toPandas()
-    later = connect(sample).sql("SELECT billing_id FROM billing WHERE claim_date >= '2025-01-01'").df()
-    assert sorted(scored.billing_id) == sorted(later.billing_id) and scored.risk.between(0, 1).all()
+    later = connect(sample).sql(
+        """SELECT billing_id, if(claim_status IN ('Denied', 'Paid', 'Adjusted'), claim_status = 'Denied', NULL)
+        FROM billing WHERE claim_date >= '2025-01-01'"""
+    )
+    assert bag(zip(scored.billing_id, scored.denied, strict=True)) == bag(later.fetchall())
+    assert scored.risk.between(0, 1).all()
     decided = scored.dropna()
     assert area_under_curve(decided.denied, decided.risk) >= 0.68
 
@@ -96,6 +107,24 @@ def test_a_type_without_earlier_encounters_is_forecast_as_zero(spark):
     assert bag(totals) == bag([("ER", 0, True, 7), ("Inpatient", 1, False, 7), ("Outpatient", 0, False, 7)])
 
 
+def test_days_of_any_age_reach_the_forecast(spark):
+    def visits(kind: str, first_day: str):
+        moment = f"CAST(date_add(DATE '{first_day}', int(id % 365)) AS timestamp_ntz) AS encounter_date"
+        return spark.range(36_500).selectExpr(f"'{kind}' AS encounter_type", moment)
+
+    old, recent = "2020-01-01", "2024-07-01"
+    history = [visits("ER", old), visits("Inpatient", old), visits("Inpatient", recent), visits("Outpatient", recent)]
+    forecast = forecast_volumes(stack(history), jobs.FORECAST_START, jobs.FORECAST_END)
+    least = dict(listed(forecast.groupBy("encounter_type").agg(F.min("forecast"))))
+    assert least["ER"] > 0 and least["Outpatient"] == pytest.approx(100) != least["Inpatient"]
+
+
+def test_a_claim_without_a_dated_encounter_is_no_same_day_claim(spark):
+    bills = [(8, 2, "10", None, "2025-01-05", "Paid"), (9, None, "10", None, "2025-01-05", "Paid")]
+    examples = claim_denial.examples(production(spark, small_hospital_with(billing=bills))).where("billing_id > 7")
+    assert bag(examples, "billing_id", "delay", "delay_unknown") == bag([(8, 0, 0), (9, None, 1)])
+
+
 def test_features_do_not_depend_on_what_happens_later(spark, small_source):
     def hospital(**rows):
         return production(spark, small_hospital_with(**rows))

@@ -13,11 +13,8 @@ from wardhouse.schema.table import Tables
 TYPICAL_CLAIM = 500
 """The amount against which claims are measured, and which a claim without one is taken to have."""
 
-LONGEST_TELLING_DELAY = 90
-"""Days between visit and claim beyond which further delay is taken to make no difference."""
-
 MODEL = LinearModel(
-    numeric=("amount", "months_to_claim"),
+    numeric=("amount", "delay", "delay_unknown"),
     categorical=("specialty_name", "specialty_id", "encounter_type"),
     is_classifier=True,
     without_examples=0.5,
@@ -36,7 +33,8 @@ def examples(source: Tables) -> DataFrame:
     derived = {
         "denied": F.when(status.isin(DENIED, PAID, ADJUSTED), status == DENIED),
         "amount": F.log((F.abs("claim_amount").cast("double") + 1) / TYPICAL_CLAIM),
-        "months_to_claim": F.least(F.greatest(delay, F.lit(0)), F.lit(LONGEST_TELLING_DELAY)) / 30,
+        "delay": F.signum(delay) * F.log1p(F.abs(delay) / 30),
+        "delay_unknown": delay.isNull().cast("int"),
     }
     return bills.withColumns(derived).select("billing_id", "claim_date", "denied", *MODEL.features)
 

@@ -9,24 +9,21 @@ from wardhouse.operators.joins import lookup
 from wardhouse.reports.attributes import with_specialty
 from wardhouse.schema.table import Tables
 
-LOOK_BACK_DAYS = 365
-OLDEST_PLAUSIBLE_AGE = 110
-
-ADMISSION_NUMERIC = ("age", "age_squared", "earlier_visits")
+ADMISSION_NUMERIC = ("age", "age_squared", "recent_visits")
 ADMISSION_CATEGORICAL = ("specialty_name", "specialty_id", "gender")
 
 
-def with_admission_features(stays: DataFrame, source: Tables) -> DataFrame:
-    """Add the patient's age and gender, the specialty, and the patient's visits in the year before the stay.
+def with_admission_features(stays: DataFrame, source: Tables, recent_days: int = 365) -> DataFrame:
+    """Add the patient's age and gender, the specialty, and the patient's visits in the ``recent_days`` before the stay.
 
-    Placeholder and future birth dates count as missing, which a model reads as middle age.
+    That is a rate of visits: a count over all history would grow with the age of the extract. Age enters through a
+    curve that flattens far from middle age, so placeholder and future birth dates have little leverage.
     """
-    year_before = Band.by_calendar("patient_id", "encounter_date", "encounter_date", LOOK_BACK_DAYS).backwards()
-    counted = summarize_events(stays, source["encounters"], year_before, F.col("encounter_id"))
+    recently = Band.by_calendar("patient_id", "encounter_date", "encounter_date", recent_days).backwards()
+    counted = summarize_events(stays, source["encounters"], recently, F.col("encounter_id"))
     described = lookup(counted, source["patients"].select("patient_id", "date_of_birth", "gender"), "patient_id")
 
-    years = age_on("encounter_date")
-    age = F.when(years.between(0, OLDEST_PLAUSIBLE_AGE), (years - 50) / 25)
+    age = 2 * F.tanh((age_on("encounter_date") - 50) / 50)
     return with_specialty(described, source).withColumns(
-        {"age": age, "age_squared": age * age, "earlier_visits": F.log1p("event_count")}
+        {"age": age, "age_squared": age * age, "recent_visits": F.log1p("event_count")}
     )

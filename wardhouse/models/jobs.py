@@ -39,7 +39,8 @@ def encounter_volume_forecast(
 
 
 def _train_and_score(model: ModuleType, spark: SparkSession, folder: str, since: date) -> DataFrame:
-    examples = materialize(model.examples(read_extract(spark, folder)))
     stored = scratch_folder(spark, "model").path
-    model.train(examples, stored, since)
-    return model.score(examples, stored, since)
+    with scratch_folder(spark, "examples") as scratch:
+        examples = materialize(model.examples(read_extract(spark, folder)), scratch)
+        model.train(examples, stored, since)
+        return materialize(model.score(examples, stored, since))

@@ -1,11 +1,11 @@
 """Daily encounters per type for the months ahead.
 
-The forecast is the product of a type's level over the last year, a weekday factor and a month factor, with the
-level carried forward at the rate at which it grew from the year before. Encounters are counted per day first;
+The forecast is the product of a type's level, its growth, a weekday factor and a month factor. All are fitted to every
+day since the type's first encounter, with weights that fade with age. Encounters are counted per day first;
 everything after that works on a table whose size depends only on the calendar.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,62 +15,63 @@ from wardhouse.schema.production import EMERGENCY, INPATIENT, OUTPATIENT
 
 FORECAST_TYPES = (INPATIENT, OUTPATIENT, EMERGENCY)
 
-YEAR = 364
-"""Days in a year of whole weeks, in which every weekday has the same weight."""
+HALF_LIFE_YEARS = 1.0
+"""The age at which a day has half the weight of the latest one."""
 
-LEARNING_YEARS = 4
-"""Older days say little about today's weekly and yearly rhythm."""
+SHRINKAGE = 10.0
+"""Encounters' worth of belief that nothing changes. A factor or a growth that rests on few encounters stays small."""
 
-SHRINKAGE = 20.0
-"""Encounters added to both sides of every factor, which keeps one that rests on few encounters near 1."""
+_DAYS_PER_YEAR = 365.25
 
-OUTLIER_FACTOR = 2.0
-"""When learning, a day counts for at most this many times a very busy day, so that a bulk entry sets no trend."""
 
+def daily_counts(encounters: DataFrame, start: date, end: date) -> DataFrame:
+    """``encounters`` per ``encounter_type`` and ``day``, quiet days included, up to ``end``.
 
-def daily_counts(encounters: DataFrame, first: date, last: date) -> DataFrame:
-    """``encounters`` per ``encounter_type`` and ``day`` from ``first`` to ``last``, days without any included."""
+    The days begin with the earliest admission, or with ``start`` if that is earlier.
+    """
     counts = (
         encounters.where(F.col("encounter_type").isin(*FORECAST_TYPES))
         .groupBy("encounter_type", F.to_date("encounter_date").alias("day"))
         .count()
     )
-    grid = encounters.sparkSession.range((last - first).days + 1, numPartitions=1).select(
-        F.explode(F.lit(list(FORECAST_TYPES))).alias("encounter_type"),
-        F.date_add(F.lit(first), F.col("id").cast("int")).alias("day"),
+    first = F.unix_date(F.least(F.min("day"), F.lit(start)))
+    span = counts.agg(F.sequence(first, F.unix_date(F.lit(end))).alias("days"))
+    grid = span.select(F.explode("days").alias("number")).select(
+        F.explode(F.lit(list(FORECAST_TYPES))).alias("encounter_type"), F.date_from_unix_date("number").alias("day")
     )
     return grid.join(counts, ["encounter_type", "day"], "left").withColumn("encounters", or_zero("count")).drop("count")
 
 
 def forecast_volumes(encounters: DataFrame, start: date, end: date) -> DataFrame:
     """Forecast each day from ``start`` to ``end`` from the days before ``start``, beside the actual count so far."""
-    day, seen = F.col("day"), F.col("seen")
+    day, seen, years, expected = map(F.col, ("day", "encounters", "years", "expected"))
     of_type = Window.partitionBy("encounter_type")
-    days = daily_counts(encounters, start - timedelta(days=LEARNING_YEARS * YEAR), end)
-
-    # ``seen`` is null on the days to learn nothing from: those to forecast, and those before a type's first encounter.
-    active = F.when((day < start) & (F.col("encounters") > 0), F.col("encounters"))
-    opened = F.min(F.when(active.isNotNull(), day)).over(of_type)
-    ceiling = OUTLIER_FACTOR * F.percentile(active, 0.98).over(of_type)
-    days = days.withColumn("seen", F.when((day >= opened) & (day < start), F.least("encounters", ceiling)))
-
-    days = days.withColumn("shape", F.avg(seen).over(Window.partitionBy("encounter_type", F.dayofweek(day))))
-    years_back = F.floor(F.datediff(F.lit(start - timedelta(days=1)), day) / YEAR)
-    level, level_before = (_factor(F.col("shape"), of_type, years_back == n) for n in (0, 1))
-    has_two_years = F.count(seen).over(of_type) >= 2 * YEAR
-    growth = F.when(has_two_years, F.least(F.greatest(level / level_before, F.lit(0.5)), F.lit(2.0))).otherwise(1.0)
-    years_from_mid_level = F.datediff(day, F.lit(start)) / YEAR + 0.5
-    days = days.withColumn("trend", F.col("shape") * level * F.pow(growth, years_from_mid_level))
-
-    season = _factor(F.col("trend"), Window.partitionBy("encounter_type", F.month(day)), F.lit(True))
-    forecasts = days.withColumn("forecast", or_zero(F.col("trend") * season)).where(day >= start)
+    days = daily_counts(encounters, start, end).withColumn("years", F.datediff(day, F.lit(start)) / _DAYS_PER_YEAR)
+
+    is_active = (day < start) & (seen > 0)
+    is_known = (day < start) & (day >= F.min(F.when(is_active, day)).over(of_type))
+    # A day far busier than the busy ones is probably a bulk entry. Its weight falls smoothly; its count stays whole.
+    plausibility = 1 / (1 + F.pow(seen / (3 * F.percentile(F.when(is_active, seen), 0.98).over(of_type)), 4))
+    days = days.withColumn("weight", F.when(is_known, F.pow(2.0, years / HALF_LIFE_YEARS) * plausibility))
+    days = days.withColumn("expected", F.try_divide(_total(seen, of_type), _total(F.lit(1), of_type)))
+
+    # Growth and season explain some of the same differences, so they are fitted in turn, twice.
+    for _ in range(2):
+        middle = F.try_divide(_total(years * expected, of_type), _total(expected, of_type))
+        days, since = days.withColumn("since", years - middle), F.col("since")
+        growth = _total(since * (seen - expected), of_type) / (_total(since * since * expected, of_type) + SHRINKAGE)
+        # Near the middle this is steady growth. Far from it, it neither explodes nor reaches zero.
+        days = days.withColumn("expected", expected * F.exp(F.asinh(growth * since)))
+        days = days.withColumn("expected", expected * F.try_divide(_total(seen, of_type), _total(expected, of_type)))
+        for period in (F.dayofweek(day), F.month(day)):
+            alike = Window.partitionBy("encounter_type", period)
+            factor = (_total(seen, alike) + SHRINKAGE) / (_total(expected, alike) + SHRINKAGE)
+            days = days.withColumn("expected", expected * factor)
+
+    forecasts = days.where(day >= start).withColumn("forecast", or_zero(expected))
     return forecasts.selectExpr("encounter_type", "day AS forecast_date", "encounters AS actual_encounters", "forecast")
 
 
-def _factor(expected: Column, group: WindowSpec, counts: Column) -> Column:
-    """How far the encounters seen on a group's days exceed the expected ones, over the days where ``counts``."""
-
-    def total(value: Column) -> Column:
-        return or_zero(F.sum(F.when(counts & F.isnotnull("seen"), value)).over(group)) + SHRINKAGE
-
-    return total(F.col("seen")) / total(expected)
+def _total(value: Column, group: WindowSpec) -> Column:
+    """The weighted sum over those of a group's days that there is something to learn from."""
+    return or_zero(F.sum(F.col("weight") * value).over(group))
