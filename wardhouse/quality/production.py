@@ -60,7 +60,7 @@ def check_domains(source: Tables) -> DataFrame:
 
 
 def check_double_entries(source: Tables) -> DataFrame:
-    """Dated encounters and bills that equal an earlier one in everything but the id.
+    """Encounters and bills that equal an earlier one in everything but the id; null equals null.
 
     The warehouse loads them all, as it cannot know which are mistakes, so each inflates volumes or revenue.
 
@@ -68,34 +68,42 @@ def check_double_entries(source: Tables) -> DataFrame:
         ``table_name``, ``row_id`` and ``original_id``, the lowest id among the equal rows.
     """
 
-    def copies(table: Table, *identifying: str) -> DataFrame:
+    def copies(table: Table) -> DataFrame:
         content = F.struct(*(name for name in table.columns if name != table.id))
-        rows = source[table.name].dropna(subset=identifying)
-        entries = rows.select(F.col(table.id).alias("row_id"), content.alias("content"))
+        entries = source[table.name].select(F.col(table.id).alias("row_id"), content.alias("content"))
         originals = entries.groupBy("content").agg(F.min("row_id").alias("original_id"), F.count("*").alias("entries"))
         repeats = lookup(entries, originals.where("entries > 1"), "content", "inner").where("row_id > original_id")
         return repeats.select(F.lit(table.name).alias("table_name"), "row_id", "original_id")
 
-    return stack([copies(ENCOUNTERS, "patient_id", "encounter_date"), copies(BILLING, "encounter_id", "claim_date")])
+    return stack([copies(ENCOUNTERS), copies(BILLING)])
 
 
 def check_chronology(source: Tables) -> DataFrame:
     """Dates in an impossible order, which the warehouse stores as they are and which distort stays, ages and lags.
 
+    Admission and discharge are compared by the clock, so a stay can end 0 days before it begins. Where one of two
+    events has only a day, the days are compared.
+
     Returns:
         ``table_name`` and ``row_id`` of the row with the doubtful date, the ``problem``, and by how many ``days``.
     """
     stays = source["encounters"].selectExpr(
-        "encounter_id", "patient_id", "date(encounter_date) AS admission", "date(discharge_date) AS discharge"
+        "encounter_id", "patient_id", "encounter_date AS admission", "discharge_date AS discharge"
     )
     with_birth = stays.join(source["patients"].selectExpr("patient_id", "date_of_birth AS birth"), "patient_id", "left")
     procedures = source["encounter_procedures"].withColumnRenamed("procedure_date", "procedure")
     claims = source["billing"].withColumnRenamed("claim_date", "claim")
 
+    def step(earlier: str, later: str) -> str:
+        days = f"datediff(date({earlier}), date({later}))"
+        is_wrong = f"{later} < {earlier}" if (earlier, later) == ("admission", "discharge") else f"{days} > 0"
+        return f"'{later}_before_{earlier}', {days}, {is_wrong}"
+
     def out_of_order(table: Table, rows: DataFrame, *events: str) -> DataFrame:
-        steps = [f"'{later}_before_{earlier}', datediff({earlier}, {later})" for earlier, later in pairwise(events)]
-        problems = f"stack({len(steps)}, {', '.join(steps)}) AS (problem, days)"
-        return rows.selectExpr(f"'{table.name}' AS table_name", f"{table.id} AS row_id", problems).where("days > 0")
+        steps = [step(*pair) for pair in pairwise(events)]
+        problems = f"stack({len(steps)}, {', '.join(steps)}) AS (problem, days, is_wrong)"
+        listed = rows.selectExpr(f"'{table.name}' AS table_name", f"{table.id} AS row_id", problems)
+        return listed.where("is_wrong").drop("is_wrong")
 
     return stack(
         [

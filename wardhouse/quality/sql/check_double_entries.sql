@@ -3,11 +3,9 @@ SELECT * FROM (
         PARTITION BY patient_id, provider_id, encounter_type, encounter_date, discharge_date, department_id
     ) AS original_id
     FROM encounters
-    WHERE patient_id IS NOT NULL AND encounter_date IS NOT NULL
     UNION ALL
     SELECT 'billing', billing_id,
         min(billing_id) OVER (PARTITION BY encounter_id, claim_amount, allowed_amount, claim_date, claim_status)
     FROM billing
-    WHERE encounter_id IS NOT NULL AND claim_date IS NOT NULL
 )
 WHERE row_id <> original_id
