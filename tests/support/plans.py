@@ -1,8 +1,12 @@
-"""Running a query under other settings and looking at the plan that Spark settled on."""
+"""Running a query under other settings and looking at the plan that Spark settled on and the tasks that it ran."""
 
+import json
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
+from pathlib import Path
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,3 +31,34 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
+
+
+class Task(NamedTuple):
+    stage: int
+    rows_scanned: int
+    rows_received: int
+    rows_shuffled: int
+
+
+@contextmanager
+def recorded_tasks(spark: SparkSession, folder: Path) -> Iterator[list[Task]]:
+    """A list that, after the block, holds the tasks which ran in it, from an event log in ``folder``."""
+    context, jvm, name, tasks = spark._jsc.sc(), spark._jvm, uuid4().hex, []
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name, jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / name).read_text().splitlines()):
+        if metrics := event.get("Task Metrics"):
+            received = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            shuffled = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            tasks.append(Task(event["Stage ID"], metrics["Input Metrics"]["Records Read"], received, shuffled))

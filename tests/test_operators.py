@@ -239,10 +239,11 @@ class TestBaskets:
         assert bag(counted) == bag((*pair, count) for pair, count in expected.items())
 
     def test_pairs_within(self, spark, baskets):
-        owned = [(len(items) // 3, items) for items in [*baskets, self.WIDE, self.WIDE[:SLICE]]]
-        expected = Counter((owner, *pair) for owner, items in owned for pair in combinations(items, 2))
-        counted = count_pairs_within(frame(spark, "owner int, items array<string>", owned), "items", by=["owner"])
-        assert bag(counted) == bag((*pair, count) for pair, count in expected.items())
+        owned = [(len(items) % 3 or None, items) for items in [*baskets, self.WIDE, self.WIDE[:SLICE]]]
+        held = [(owner, pair) for owner, items in owned for pair in combinations(items, 2)]
+        counts, owners = Counter(pair for _, pair in held), Counter(pair for owner, pair in set(held) if owner)
+        counted = count_pairs_within(frame(spark, "owner int, items array<string>", owned), "items", "owner")
+        assert bag(counted) == bag((*pair, count, owners[pair]) for pair, count in counts.items())
 
     def test_frequent_sets_with_a_wide_basket_that_is_frequent_itself(self, spark, baskets):
         baskets = [*baskets, self.WIDE[:24], *[self.WIDE[5:19]] * 5]

@@ -1,15 +1,17 @@
 """Properties of the physical plans and files on which running at scale depends."""
 
 import re
+from statistics import median
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.plans import plan_of, settings
+from tests.support.plans import plan_of, recorded_tasks, settings
 from tests.support.rows import listed
 from wardhouse.catalog import STAR_REPORTS
 from wardhouse.operators.bands import Band, summarize_events
+from wardhouse.operators.baskets import count_pairs_within
 from wardhouse.operators.joins import lookup
 from wardhouse.reports.benchmark import QUESTIONS
 from wardhouse.reports.readmissions import readmission_rate_source
@@ -75,3 +77,23 @@ def test_a_band_over_one_key_does_not_pair_its_rows(spark):
     rows = spark.range(200_000).withColumn("key", F.lit(1))
     counted = summarize_events(rows, rows, Band("key", F.col("id"), F.col("id"), 50_000), F.col("id"))
     assert counted.where("event_count <> least(50000, 199999 - id) OR nearest_event <> id + 1").count() == 0
+
+
+def test_a_third_of_all_events_within_one_second_of_one_key_spread_over_the_tasks(spark, tmp_path):
+    rows = spark.range(240_000).selectExpr("id", "if(id % 3 = 0, 0, id % 50000) AS key")
+    rows = rows.withColumn("at", F.expr("if(key = 0, id, id * 9000)"))
+    unmerged = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, NOTHING_IS_SMALL | unmerged), recorded_tasks(spark, tmp_path) as tasks:
+        counted = summarize_events(rows, rows, Band("key", F.col("at"), F.col("at"), 10**8), F.col("id"))
+        counted.write.format("noop").mode("append").save()
+    # The stage that merges the quantile sketches gets just one row from each task.
+    for stage in {task.stage for task in tasks if task.rows_received > 1000}:
+        received = [task.rows_received for task in tasks if task.stage == stage]
+        assert max(received) <= 3 * median(received)
+
+
+def test_no_shuffle_carries_a_row_per_owner_and_pair(spark, tmp_path):
+    baskets = spark.range(500).selectExpr("id AS owner", "sequence(1, 60) AS items")
+    with recorded_tasks(spark, tmp_path) as tasks:
+        assert set(listed(count_pairs_within(baskets, "items", "owner"), "baskets", "owners")) == {(500, 500)}
+    assert sum(task.rows_shuffled for task in tasks) < 500 * (60 * 59 / 2) / 20
