@@ -1,5 +1,3 @@
-import json
-
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +6,9 @@ from tests.support.rows import change, write_delivery
 from tests.support.small_hospital import SMALL_HOSPITAL
 from wardhouse.catalog import JOBS
 from wardhouse.cli import main
+from wardhouse.errors import NameTakenError
 from wardhouse.schema.production import BILLING
+from wardhouse.sources.namespaces import register_delivery
 
 
 @pytest.fixture
@@ -34,15 +34,24 @@ def test_a_warehouse_from_its_load_to_its_reports(run, delivery, tmp_path):
     run("refresh", delivery, warehouse)
     run("stream", delivery, warehouse)
     run("summarize", warehouse)
-    run("compact", warehouse)
     assert "constraints hold" in run("verify", warehouse)
     assert "275.00" in run("sql", "SELECT sum(total_allowed_amount) FROM fact_encounters", warehouse)
 
     run("report", "revenue_by_specialty_summary", warehouse, "--output", result)
     assert sum(pq.read_table(result)["total_allowed_revenue"].to_pylist()) == 275
-    operations = [json.loads(line)["operation"] for line in run("history", warehouse).splitlines()]
-    assert operations[:3] == ["full load", "incremental load", "stream refresh"] and operations[-1] == "compact"
-    assert "/fact_encounters/" in run("unused", warehouse, "--keep", 1)
+    both_schemas = """SELECT concat_ws('/', max(claim_status), sum(total_allowed_amount), max(month_year))
+        FROM production.billing JOIN star_schema.fact_encounters USING (encounter_id)
+        JOIN star_schema.date_spine USING (date_key) JOIN star_schema.dim_specialty USING (specialty_key)
+        WHERE specialty_name = 'Oncology'"""
+    assert "Denied/50.00/2025-01" in run("sql", both_schemas, warehouse, "--production", delivery)
+
+
+def test_somebody_elses_table_keeps_its_name(spark, delivery):
+    spark.sql("CREATE DATABASE theirs")
+    spark.range(3).write.saveAsTable("theirs.patients")
+    with pytest.raises(NameTakenError, match="theirs.patients"):
+        register_delivery(spark, delivery, schema="theirs")
+    assert spark.table("theirs.patients").count() == 3
 
 
 def test_a_bad_extract_fails_the_command(delivery, tmp_path, capsys):

@@ -9,11 +9,11 @@ from wardhouse.errors import IntegrityError, LoadOrderError
 from wardhouse.operators.versions import BEGINNING_OF_TIME, END, END_OF_TIME, START
 from wardhouse.plans.bridges import DIAGNOSIS_BRIDGE
 from wardhouse.plans.business_keys import load_patients_by_mrn
-from wardhouse.plans.calendar import extend_date_spine
+from wardhouse.plans.calendar import event_days, extend_date_spine
 from wardhouse.plans.fact import MEASURES, register_encounters
 from wardhouse.plans.load import FullLoad, load_warehouse
 from wardhouse.plans.natural_ids import facts_by_natural_id, links_by_natural_id
-from wardhouse.plans.policy import LEGACY_POLICY
+from wardhouse.plans.policy import LEGACY_POLICY, LoadPolicy
 from wardhouse.plans.repair import repair_late_dimensions
 from wardhouse.schema.production import PATIENTS
 from wardhouse.schema.star import DIM_PATIENT, DIM_SPECIALTY, FACT_ENCOUNTERS, STAR_TABLES
@@ -81,7 +81,7 @@ def test_tasks_that_fail_and_are_retried_change_no_row_or_key(store, small_sourc
     star = load_warehouse(store, flaky, LOAD_DATE)
     for table in STAR_TABLES:
         assert bag(star[table.name]) == bag(small_star[table.name])
-    assert store.history()[0]["rows_written"] == small_star.store.history()[0]["rows_written"]
+    assert star.rows_written == small_star.rows_written
 
 
 def test_an_older_extract_is_refused(small_store, small_source):
@@ -134,7 +134,7 @@ def test_repair_fills_unknown_keys_and_touches_nothing_else(spark, store, small_
     assert bag(after["fact_encounters"], "encounter_id", "patient_id") == expected
     others = [name for name in FACT_ENCOUNTERS.columns if not name.startswith("patient_")]
     assert bag(after["fact_encounters"], *others) == bag(before["fact_encounters"], *others)
-    assert store.history()[-1]["rows_written"]["fact_encounters"] == 3
+    assert after.rows_written["fact_encounters"] == 3
 
 
 def test_later_encounters_get_higher_keys_and_a_repeat_gets_none(spark, store):
@@ -152,9 +152,25 @@ def test_the_calendar_is_written_once_and_only_ever_stretched(spark, store, smal
     early_claim = production(spark, {"billing": [(1, None, None, None, "2009-12-30", None)]})
     for source in (small_source, small_source, early_claim):
         draft = store.begin()
-        extend_date_spine(draft, source)
+        extend_date_spine(draft, event_days(source))
         draft.commit("calendar")
-    assert [job["rows_written"]["date_spine"] for job in store.history()] == [9496, 0, 2]
+    assert [store.at(version).rows_written.get("date_spine", 0) for version in store.versions()] == [9496, 0, 2]
+
+
+def test_a_load_stores_the_calendar(small_star):
+    assert small_star["date_spine"].count() == 9496
+
+
+def test_a_load_by_business_keys_merges_those_who_share_them(spark, store):
+    policy = LoadPolicy(business_keys=True)
+    one_person = production(spark, small_hospital_with(patients=[(2, "Ed", "Elm", "1955-06-01", None, "M1")]))
+    first, again = (load_warehouse(store, one_person, LOAD_DATE, [FACT_ENCOUNTERS], policy) for _ in range(2))
+    keys = first["fact_encounters"].selectExpr("count(DISTINCT patient_key)", "count(DISTINCT specialty_key)")
+    assert listed(keys) == [(1, 2)]
+    assert set(listed(facts_by_natural_id(first), "patient_id", "specialty_id")) == {(2, 2), (2, 3)}
+    assert all(bag(again[name]) == bag(first[name]) for name in ("fact_encounters", "dim_patient", "dim_specialty"))
+    with pytest.raises(LoadOrderError, match="business keys"):
+        load_warehouse(store, one_person, APRIL)
 
 
 def test_patients_without_a_record_number_are_set_aside(spark, store):

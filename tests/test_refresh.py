@@ -1,14 +1,18 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support.rows import bag, change, frame, listed, production
-from tests.support.small_hospital import LOAD_DATE, small_hospital_with
-from wardhouse.errors import LoadOrderError
+from tests.support.plans import recorded_tasks
+from tests.support.rows import bag, change, frame, listed, production, write_delivery
+from tests.support.small_hospital import LOAD_DATE, SMALL_HOSPITAL, small_hospital_with
+from wardhouse.errors import IntegrityError, LoadOrderError
+from wardhouse.plans import jobs, refresh
 from wardhouse.plans.bridges import DIAGNOSIS_BRIDGE, Bridge
 from wardhouse.plans.load import load_warehouse
 from wardhouse.plans.natural_ids import facts_by_natural_id, links_by_natural_id
 from wardhouse.plans.refresh import refresh_warehouse
+from wardhouse.plans.repair import repair_late_dimensions
 from wardhouse.plans.state import LoadState
 from wardhouse.quality.warehouse import verify_warehouse
 from wardhouse.schema.production import (
@@ -22,6 +26,9 @@ from wardhouse.schema.production import (
     SPECIALTIES,
 )
 from wardhouse.schema.star import DIM_SPECIALTY
+from wardhouse.sources.extract import read_extract
+from wardhouse.sources.store import Store
+from wardhouse.workspace import loaded_warehouse
 
 
 def march_feed(spark, *changes):
@@ -39,7 +46,7 @@ def test_a_moved_bill_rewrites_just_its_two_facts(spark, small_store, small_star
     totals = dict(listed(star["fact_encounters"], "encounter_id", "total_allowed_amount"))
     assert totals == {1: 100, 2: 0, 3: 100, 4: 50, 5: 0, 6: 0}
 
-    written = small_store.history()[-1]["rows_written"]
+    written = star.rows_written
     assert written["fact_encounters"] == 2
     assert not {"dim_patient", "dim_provider", "staged_billing"} & written.keys()
     assert refresh_warehouse(small_store, feed).version == star.version
@@ -87,7 +94,7 @@ def test_dimension_changes_repoint_only_the_facts_that_they_concern(spark, small
         ("Elm", "Oncology"),
         ("Oak", "Heart Care"),
     ]
-    written = small_store.history()[-1]["rows_written"]
+    written = star.rows_written
     assert (written["fact_encounters"], written.get("bridge_encounter_diagnoses", 0)) == (3, 0)
 
 
@@ -140,6 +147,58 @@ def test_a_reload_outranks_late_changes_that_were_written_before_it(spark, store
     load_warehouse(store, reloaded, date(2025, 3, 10), [DIM_SPECIALTY])
     names = dict(listed(refresh_warehouse(store, feed)["dim_specialty"], "specialty_id", "specialty_name"))
     assert names == {None: "Unknown", 1: "reloaded", 2: "newer than the reload", 3: "Oncology"}
+    assert listed(store.latest()["rejected_changes"], "change_id", "reason") == [(2, "overtaken_by_extract")]
+
+
+def test_a_refresh_after_a_reload_worked_by_hand(spark, tmp_path):
+    def bill(change_id, written, loaded, allowed):
+        return change(change_id, BILLING, written, loaded, (3, 4, "80", allowed, "2025-01-20", "Paid"))
+
+    feed = [
+        bill(1, "2025-11-30 23:59", "2025-12-01", "60"),
+        *[bill(2, "2025-11-20 08:00", "2025-12-09", "55")] * 2,
+        bill(3, "2025-12-01 00:00", "2025-12-02", "70"),
+    ]
+    facts = jobs.refresh_after_reload(spark, write_delivery(tmp_path, {**SMALL_HOSPITAL, "source_changes": feed}))
+    figures = ("encounter_id", "reloaded_allowed_amount", "total_allowed_amount", "overtaken_changes")
+    assert bag(facts.where("encounter_id IN (1, 4)"), *figures) == bag([(1, 200, 200, 0), (4, 60, 70, 1)])
+
+
+def test_load_repair_and_refresh_give_the_fact_of_a_full_load(spark, store, tmp_path):
+    newer = {"providers": [(13, "Cy", "Cedar", "NP", 1, 1)], "patients": [(2, "Ed", "Oak", None, None, "M2")]}
+    new_bill, new_visit = (9, 5, "30", "20", "2025-03-01", "Paid"), (7, 2, 13, "ER", "2025-03-05 09:00", None, 1)
+    load_warehouse(store, production(spark, {**SMALL_HOSPITAL, "patients": SMALL_HOSPITAL["patients"][:1]}), LOAD_DATE)
+    repair_late_dimensions(store, production(spark, small_hospital_with(**newer)), date(2025, 3, 4))
+    outdated = (3, PROVIDERS, (13, "Cy", "Cedar", "NP", 2, 1))
+    star = refresh_warehouse(store, march_feed(spark, outdated, (3, BILLING, new_bill), (6, ENCOUNTERS, new_visit)))
+
+    latest = production(spark, small_hospital_with(**newer, billing=[new_bill], encounters=[new_visit]))
+    anew = load_warehouse(Store(spark, str(tmp_path / "anew")), latest, date(2025, 3, 6), refreshable=False)
+    assert bag(facts_by_natural_id(star).drop("encounter_key")) == bag(facts_by_natural_id(anew).drop("encounter_key"))
+
+
+def test_a_broken_key_stops_a_refresh(spark, small_store, monkeypatch):
+    before, as_facts = small_store.latest(), refresh.as_facts
+    monkeypatch.setattr(refresh, "as_facts", lambda rows: as_facts(rows).withColumn("patient_key", F.lit(-7)))
+    with pytest.raises(IntegrityError, match=r"fact_encounters\(patient_key\) foreign key: broken by 1 rows"):
+        refresh_warehouse(small_store, march_feed(spark, (2, BILLING, (9, 5, "30", "20", "2025-03-01", "Paid"))))
+    assert small_store.latest().version == before.version
+
+
+def test_one_changed_bill_reads_a_few_pages_of_a_large_warehouse(spark, store, sample_data, tmp_path):
+    source = read_extract(spark, str(sample_data / "sf0.1"))
+    load_warehouse(store, source, LOAD_DATE)
+    bill_id, encounter_id = source["billing"].dropna().first()[:2]
+    with recorded_tasks(spark, tmp_path) as tasks:
+        changed = (bill_id, encounter_id, "1", "1", "2025-03-01", "Paid")
+        assert refresh_warehouse(store, march_feed(spark, (2, BILLING, changed))).rows_written["fact_encounters"] == 1
+    assert 0 < sum(task.rows_scanned for task in tasks) < sum(rows.count() for rows in source.values()) / 10
+
+
+def test_reloading_the_measures_writes_no_bridge_row(spark, awkward, monkeypatch):
+    loaded_warehouse(spark, awkward)
+    monkeypatch.delattr(Bridge, "build")
+    assert jobs.fact_refresh(spark, awkward).count() > 0
 
 
 def test_repeating_the_first_load_overtakes_no_change():

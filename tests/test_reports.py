@@ -5,15 +5,19 @@ from collections import Counter
 from datetime import timedelta
 from fractions import Fraction
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.support.oracle import connect
-from tests.support.rows import bag, listed
-from tests.support.small_hospital import LOAD_DATE
+from tests.support.rows import DELIVERED_TABLES, arrow_table, bag, deliver_file, listed
+from tests.support.small_hospital import LOAD_DATE, SMALL_HOSPITAL
 from wardhouse.definitions import with_common_tables
 from wardhouse.plans.legacy import legacy_facts
 from wardhouse.reports import combinations, jobs, readmissions, revenue, volumes
 from wardhouse.reports.benchmark import QUESTIONS, compare_schemas
+from wardhouse.schema.production import ENCOUNTERS
 from wardhouse.sources.extract import read_extract
 from wardhouse.workspace import refreshed_warehouse
 
@@ -151,8 +155,29 @@ def test_pruning_rare_codes_loses_no_frequent_pair(spark, delivery, share):
     assert bag(found) == bag(pair for pair in pairs if pair[2] >= enough)
 
 
-def test_the_benchmark_times_the_load_apart_from_the_questions(store, small_source):
+def test_the_benchmark_computes_all_eight_reports_and_times_the_load_apart(store, small_source, monkeypatch):
+    seen = {}
+
+    def observed(report):
+        return lambda tables: report(tables).observe(seen.setdefault(report.__name__, Observation()), F.count("*"))
+
+    for question, reports in QUESTIONS.items():
+        monkeypatch.setitem(QUESTIONS, question, tuple(map(observed, reports)))
     load, *questions = compare_schemas(store, small_source, LOAD_DATE, runs=1).collect()
+    assert len(seen) == 8 and all(rows > 0 for observation in seen.values() for rows in observation.get.values())
     assert (load.step, load.source_seconds) == ("load", None) and load.star_seconds > 0
     assert [question.step for question in questions] == list(QUESTIONS)
     assert all(question.speedup == question.source_seconds / question.star_seconds for question in questions)
+
+
+def test_a_file_rewritten_inside_a_table_gets_a_new_warehouse(spark, tmp_path):
+    for table in DELIVERED_TABLES:
+        deliver_file(tmp_path, table, SMALL_HOSPITAL.get(table.name, []))
+
+    def encounters() -> int:
+        return jobs.monthly_encounters_star(spark, str(tmp_path)).agg(F.sum("total_encounters")).first()[0]
+
+    assert encounters() == 6
+    fewer = arrow_table(ENCOUNTERS.types, SMALL_HOSPITAL["encounters"][:2])
+    pq.write_table(fewer, tmp_path / "encounters.parquet" / "part-0.parquet")
+    assert encounters() == 2

@@ -1,5 +1,4 @@
 import shutil
-from pathlib import Path
 from random import Random
 
 import pytest
@@ -77,16 +76,15 @@ def test_appended_folders_get_merged(write, monkeypatch):
     assert len(latest.stored["things"].folders) == 2
 
 
-def test_changes_between_versions_survive_compaction(store, write):
+def test_changes_between_versions_survive_a_rewrite(write):
     first = write("replace", ROWS)
     write("patch", [(1, "a", 2024), (4, "d", 2025)], removed=[3])
     patched = write("patch", [(2, "b", 2024)])
-    compacted = store.compact([THINGS])
-    for version in (patched, compacted):
+    rewritten = write("replace", listed(patched["things"]))
+    for version in (patched, rewritten):
         changes = version.changes_since(first, THINGS)
         assert dict(listed(changes, "id", "action")) == {2: "updated", 3: "removed", 4: "inserted"}
-    assert compacted.changes_since(compacted, THINGS).count() == 0
-    assert store.compact([THINGS]).version == compacted.version
+    assert rewritten.changes_since(rewritten, THINGS).count() == 0
 
 
 def test_the_highest_key_never_falls(write):
@@ -104,23 +102,29 @@ def test_a_branch_goes_its_own_way(spark, store, write, tmp_path):
         branch.branch_from(store.latest())
 
 
-def test_a_copy_without_the_unused_folders_is_whole(spark, store, write, tmp_path):
-    write("replace", ROWS[:1])
-    store.begin().replace(THINGS, frame(spark, THINGS, []))
+def test_a_store_can_be_copied_elsewhere(spark, write, tmp_path):
     write("replace", ROWS)
-    store.begin().replace(THINGS, frame(spark, THINGS, []))
-
-    replaced_and_stopped = [Path(folder).name for folder in store.unused_folders()]
-    assert len(replaced_and_stopped) == 2
-    assert len(store.unused_folders(keep_versions=2)) == 1
-    shutil.copytree(tmp_path / "store", tmp_path / "copy", ignore=shutil.ignore_patterns(*replaced_and_stopped))
+    shutil.copytree(tmp_path / "store", tmp_path / "copy")
     copied = Store(spark, str(tmp_path / "copy")).latest()["things"]
     assert bag(copied) == bag(ROWS)
     assert all("/copy/" in path for path in copied.inputFiles())
 
 
-def test_history_records_each_job(store, write):
-    write("replace", ROWS)
-    write("patch", ROWS[:1])
-    recorded = [(job["version"], job["operation"], job["rows_written"]) for job in store.history()]
-    assert recorded == [(1, "replace", {"things": 3}), (2, "patch", {"things": 1})]
+def test_each_version_knows_the_rows_that_its_job_wrote(write):
+    assert write("replace", ROWS).rows_written == {"things": 3}
+    assert write("patch", ROWS[:1]).rows_written == {"things": 1}
+
+
+@pytest.mark.parametrize(
+    "keys",
+    [[], [None], [5, 5, 70_000, None], range(0, 10**8, 10**4), [-(2**63), 2**63 - 1, 3]],
+    ids=["none", "null", "few", "scattered", "extreme"],
+)
+def test_a_search_by_ranges_finds_exactly_its_keys(spark, store, keys):
+    numbers = Table("numbers", {"id": "bigint"}, layout=Layout.for_search("id"))
+    held = {None, -(2**63), 2**63 - 1, *range(100_000)}
+    draft = store.begin()
+    draft.replace(numbers, frame(spark, numbers, zip(held)))
+    draft.patch(numbers, frame(spark, numbers, [(10**6,)]), removed=frame(spark, numbers, [(70_000,)]))
+    expected = (held | {10**6}) - {70_000} & set(keys)
+    assert bag(draft.read(numbers, only=frame(spark, numbers, zip(keys)))) == bag(zip(expected))

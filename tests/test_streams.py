@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.oracle import assert_as_defined
-from tests.support.rows import bag, deliver_file, listed
+from tests.support.plans import recorded_tasks
+from tests.support.rows import bag, change, deliver_file, listed
 from wardhouse.operators.versions import END, IS_CURRENT, START
 from wardhouse.plans import jobs as load_jobs
 from wardhouse.plans.bridges import BRIDGES
@@ -124,7 +125,7 @@ def test_a_batch_that_another_job_overtakes_is_applied_again_and_counts_once(sto
 
     deliver_file(inbox, ENCOUNTERS, [(1, *[None] * 6)])
     start_stream(arriving(ENCOUNTERS), store, "copy", append_while_another_job_commits).awaitTermination()
-    assert [job["operation"] for job in store.history()] == ["another job", "stream copy"]
+    assert [store.at(version).rows_written for version in store.versions()] == [{}, {"encounters": 1}]
     assert listed(store.latest()["encounters"], "encounter_id") == [(1,)]
 
 
@@ -139,3 +140,28 @@ def test_a_stay_is_flagged_by_the_batch_that_makes_its_return_known(store, inbox
         flags = store.latest()["readmission_flags"]
         first_returns.append(listed(flags.selectExpr("encounter_id", "day(first_return_date)")))
     assert first_returns == [[], [(2, 20)], [(2, 10)]]
+
+
+@pytest.mark.parametrize("stream", ["readmissions", "revenue", "claim_status"])
+def test_a_small_batch_reads_little_of_a_long_history(spark, store, sample_data, inbox, arriving, tmp_path, stream):
+    source = read_extract(spark, str(sample_data / "sf0.1"))
+    for table in (ENCOUNTERS, BILLING):
+        source[table.name].write.parquet(str(inbox / f"{table.name}.parquet"))
+    deliver_file(inbox, CHANGE_FEED, [])
+    start = {
+        "readmissions": lambda: stream_readmissions(store, arriving(ENCOUNTERS)),
+        "revenue": lambda: stream_revenue(store, arriving(BILLING), arriving(ENCOUNTERS), source),
+        "claim_status": lambda: stream_claim_status(store, source["billing"], arriving(CHANGE_FEED)),
+    }[stream]
+    start().awaitTermination()
+    before = store.latest().version
+
+    stay = source["encounters"].where("encounter_type = 'Inpatient'").dropna().first()
+    bill = tuple(source["billing"].dropna().first())
+    deliver_file(inbox, ENCOUNTERS, [(10**12, *stay[1:])])
+    deliver_file(inbox, BILLING, [(10**12, *bill[1:])])
+    deliver_file(inbox, CHANGE_FEED, [change(1, BILLING, "2025-10-02", "2025-10-03", bill)])
+    with recorded_tasks(spark, tmp_path) as tasks:
+        start().awaitTermination()
+    assert store.latest().version == before + 1
+    assert sum(task.rows_scanned for task in tasks) < source["encounters"].count() / 5

@@ -22,6 +22,7 @@ STAR_REPORTS = (
     volumes.monthly_encounters_star,
     volumes.encounters_by_demographics,
     volumes.calendar_slices,
+    volumes.daily_activity,
     volumes.encounter_complexity,
     volumes.provider_productivity,
     revenue.revenue_by_specialty_star,
@@ -31,6 +32,7 @@ STAR_REPORTS = (
     readmissions.readmission_rate_star,
     readmissions.readmissions_across_versions,
     readmissions.readmission_by_primary_diagnosis,
+    readmissions.provider_outcomes,
     codes.primary_diagnosis_counts,
     codes.procedure_utilization,
     codes.procedure_timing,

@@ -1,6 +1,5 @@
 """The command line. Every command is one run that a scheduler can start, and repeat if it fails."""
 
-import json
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -10,23 +9,27 @@ from pyspark.sql import DataFrame
 
 from wardhouse.catalog import JOBS, WAREHOUSE_REPORTS
 from wardhouse.errors import WardhouseError
-from wardhouse.plans.load import WAREHOUSE_TABLES, load_warehouse
+from wardhouse.plans.load import PUBLISHED_TABLES, load_warehouse
+from wardhouse.plans.policy import LoadPolicy
 from wardhouse.plans.refresh import refresh_warehouse
+from wardhouse.plans.state import LoadState
 from wardhouse.quality.restore import restore_report
 from wardhouse.quality.warehouse import verify_warehouse
 from wardhouse.reports import summaries
 from wardhouse.runtime.session import build_session
 from wardhouse.schema.production import CHANGE_FEED
+from wardhouse.schema.star import star_tables
 from wardhouse.sources.dump import ingest_dump, read_dump_files
 from wardhouse.sources.extract import read_feed, read_verified_extract, stream_table, verify_schemas
+from wardhouse.sources.namespaces import STAR_SCHEMA, register_delivery, register_snapshot
 from wardhouse.sources.store import Store
 from wardhouse.streaming.warehouse import stream_refresh
 
 
 def load(options: Namespace) -> None:
     """Load or reload the warehouse from a full extract."""
-    store = _store(options.warehouse)
-    load_warehouse(store, read_verified_extract(store.spark, options.delivery), options.date)
+    store, policy = _store(options.warehouse), LoadPolicy(business_keys=options.business_keys)
+    load_warehouse(store, read_verified_extract(store.spark, options.delivery), options.date, policy=policy)
 
 
 def refresh(options: Namespace) -> None:
@@ -53,37 +56,25 @@ def summarize(options: Namespace) -> None:
 
 def verify(options: Namespace) -> None:
     """Check every constraint of the warehouse."""
-    verify_warehouse(_store(options.warehouse).latest())
+    star = _store(options.warehouse).latest()
+    verify_warehouse(star, star_tables(LoadState.of(star).business_keys))
     print("All constraints hold")
 
 
-def compact(options: Namespace) -> None:
-    """Fold patches into their tables, so that reports read plain files."""
-    _store(options.warehouse).compact([*WAREHOUSE_TABLES, *summaries.SUMMARY_TABLES])
-
-
-def history(options: Namespace) -> None:
-    """Print the record of every finished job, one JSON object per line."""
-    for record in _store(options.warehouse).history():
-        print(json.dumps(record))
-
-
-def unused(options: Namespace) -> None:
-    """List the folders that recent versions don't need. Nothing is deleted."""
-    for folder in _store(options.warehouse).unused_folders(options.keep):
-        print(folder)
-
-
 def report(options: Namespace) -> None:
     """Answer a report from the warehouse."""
     _deliver(WAREHOUSE_REPORTS[options.report](_store(options.warehouse).latest()), options)
 
 
 def sql(options: Namespace) -> None:
-    """Run a Spark SQL query over the stored tables."""
-    store = _store(options.warehouse)
-    store.latest().create_views()
-    _deliver(store.spark.sql(options.query), options)
+    """Run a Spark SQL query over the stored tables, as NAME or star_schema.NAME, and a delivery's production.NAME."""
+    star, text = _store(options.warehouse).latest(), options.query.lower()
+    star.create_views()
+    if STAR_SCHEMA in text:
+        register_snapshot(star, (table for table in PUBLISHED_TABLES if table.name in star and table.name in text))
+    if options.production:
+        register_delivery(star.spark, options.production)
+    _deliver(star.spark.sql(options.query), options)
 
 
 def restore(options: Namespace) -> None:
@@ -115,21 +106,19 @@ _ARGUMENTS = {
     "--through": {"type": date.fromisoformat, "help": "last load day to apply; the feed's last by default"},
     "--every": {"help": "keep running at this interval, such as '10 minutes', instead of stopping when caught up"},
     "--files-per-batch": {"type": int, "help": "the most files to take in one batch"},
-    "--keep": {"type": int, "default": 30, "help": "number of versions that must stay readable (%(default)s)"},
+    "--business-keys": {"action": "store_true", "help": "identify patients by record number and specialties by code"},
+    "--production": {"metavar": "DELIVERY", "help": "the delivery whose tables the query names as production.NAME"},
     "--output": {"help": "new folder for the whole result as Parquet; without it the first rows are printed"},
 }
 
 _COMMANDS: dict[Callable[[Namespace], None], tuple[str, ...]] = {
-    load: ("delivery", "warehouse", "--date"),
+    load: ("delivery", "warehouse", "--date", "--business-keys"),
     refresh: ("delivery", "warehouse", "--through"),
     stream: ("delivery", "warehouse", "--every", "--files-per-batch"),
     summarize: ("warehouse",),
     verify: ("warehouse",),
-    compact: ("warehouse",),
-    history: ("warehouse",),
-    unused: ("warehouse", "--keep"),
     report: ("report", "warehouse", "--output"),
-    sql: ("query", "warehouse", "--output"),
+    sql: ("query", "warehouse", "--production", "--output"),
     restore: ("dump", "target", "--output"),
     run: ("job", "delivery", "--output"),
     jobs: (),

@@ -27,3 +27,7 @@ class ConcurrentCommitError(WardhouseError):
 
 class MissingTableError(WardhouseError, KeyError):
     """A table that a job needs has not been stored."""
+
+
+class NameTakenError(WardhouseError):
+    """The session's catalog has a table of that name which the warehouse did not put there."""

@@ -3,6 +3,7 @@
 Neither value is really unique, so among the rows that share one the highest id stands for it.
 """
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 from wardhouse.functions.clinical import is_dated
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.merge import keep_greatest
-from wardhouse.plans.dimensions import ALWAYS_VALID, VersionedDimension
+from wardhouse.plans.dimensions import ALWAYS_VALID, PATIENT, SPECIALTY, VersionedDimension
 from wardhouse.runtime.parallel import in_parallel
 from wardhouse.schema.production import PATIENTS
-from wardhouse.schema.star import DIM_PATIENT_BY_MRN, UNKNOWN
+from wardhouse.schema.star import BY_BUSINESS_KEY, DIM_PATIENT_BY_MRN, UNKNOWN
 from wardhouse.schema.table import Table, Tables
 from wardhouse.sources.store import Snapshot, Store
 
@@ -40,6 +41,33 @@ PATIENT_BY_MRN = VersionedDimension(
     unknown=ALWAYS_VALID,
 )
 
+KEYED_BY_BUSINESS = {
+    PATIENT: replace(
+        PATIENT_BY_MRN, table=BY_BUSINESS_KEY[PATIENT.table], describe=PATIENT.describe, unknown=PATIENT.unknown
+    ),
+    SPECIALTY: replace(
+        SPECIALTY,
+        table=BY_BUSINESS_KEY[SPECIALTY.table],
+        natural_key="specialty_code",
+        members=partial(representatives, business_key="specialty_code", row_id="specialty_id"),
+    ),
+}
+"""What a load by business keys stores in place of two dimensions. Names and columns stay, so all reports still run."""
+
+
+def with_business_keys(source: Tables) -> Tables:
+    """The production tables with each encounter's ``mrn`` and each provider's ``specialty_code``.
+
+    An encounter's ``patient_id`` becomes the one that stands for its record number.
+    """
+    encounters = lookup(source["encounters"], _matched_patients(source), "patient_id")
+    codes = source["specialties"].select("specialty_id", "specialty_code")
+    return {
+        **source,
+        "encounters": encounters.withColumn("patient_id", F.col("matched_patient_id")),
+        "providers": source["providers"].join(codes, "specialty_id", "left"),
+    }
+
 
 def load_patients_by_mrn(store: Store, patients: DataFrame, load_date: date) -> Snapshot:
     """Load or reload the patient dimension that is versioned by record number. Rows without one are set aside."""
@@ -54,14 +82,12 @@ def load_patients_by_mrn(store: Store, patients: DataFrame, load_date: date) ->
 
 def resolve_business_keys(source: Tables) -> DataFrame:
     """Each dated encounter's record number and specialty code, with the patient and specialty that stand for them."""
-    patients = source["patients"].select("patient_id", "mrn")
-    by_mrn = representatives(patients, "mrn", "patient_id").selectExpr("mrn", "patient_id AS matched_patient_id")
     by_code = representatives(source["specialties"], "specialty_code", "specialty_id")
     specialties = source["specialties"].select("specialty_id", "specialty_code").join(
         by_code.withColumnRenamed("specialty_id", "matched_specialty_id"), "specialty_code"
     )
     resolved = (
-        lookup(source["encounters"].where(is_dated()), lookup(patients, by_mrn, "mrn", "inner"), "patient_id")
+        lookup(source["encounters"].where(is_dated()), _matched_patients(source), "patient_id")
         .join(source["providers"].select("provider_id", "specialty_id"), "provider_id", "left")
         .join(specialties, "specialty_id", "left")
     )
@@ -69,3 +95,9 @@ def resolve_business_keys(source: Tables) -> DataFrame:
     return resolved.withColumn("specialty_name", name).select(
         "encounter_id", "mrn", "matched_patient_id", "specialty_code", "matched_specialty_id", "specialty_name"
     )
+
+
+def _matched_patients(source: Tables) -> DataFrame:
+    patients = source["patients"].select("patient_id", "mrn")
+    by_mrn = representatives(patients, "mrn", "patient_id").selectExpr("mrn", "patient_id AS matched_patient_id")
+    return lookup(patients, by_mrn, "mrn", "inner")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.dates import calendar_attributes
-from wardhouse.operators.joins import lacking_keys, stack
+from wardhouse.operators.joins import stack
 from wardhouse.schema.production import BILLING, ENCOUNTER_PROCEDURES, ENCOUNTERS
 from wardhouse.schema.star import DIM_DATE
 from wardhouse.schema.table import Table, Tables
@@ -37,6 +37,7 @@ DATE_SPINE = Table(
         "is_weekend": "boolean",
     },
 )
+_SPAN = f"{DATE_SPINE.name}_days"
 
 
 def event_days(source: Tables) -> DataFrame:
@@ -49,18 +50,26 @@ def event_days(source: Tables) -> DataFrame:
 
 
 def load_dates(draft: Draft, source: Tables) -> None:
-    """Merge the days that ``source`` uses into the date dimension. No day is ever removed."""
+    """Merge the days that ``source`` uses into the date dimension, and stretch the calendar to cover them."""
     days = event_days(source).unionByName(draft.read(DIM_DATE).select("calendar_date")).distinct()
     draft.replace(DIM_DATE, days.withColumns(calendar_attributes("calendar_date")))
+    extend_date_spine(draft, draft[DIM_DATE.name])
 
 
-def extend_date_spine(draft: Draft, source: Tables, start: date = CALENDAR_START, end: date = CALENDAR_END) -> None:
-    """Add the days that the calendar lacks to run from ``start`` to ``end`` and to every event outside these."""
-    span = event_days(source).agg(
-        F.least(F.min("calendar_date"), F.lit(start)).alias("first"),
-        F.greatest(F.max("calendar_date"), F.lit(end)).alias("last"),
-    )
-    offsets = span.select("first", F.explode(F.sequence(F.lit(0), F.datediff("last", "first"))).alias("offset"))
-    days = offsets.select(F.date_add("first", "offset").alias("calendar_date"))
-    missing = lacking_keys(days, draft.read(DATE_SPINE).select("calendar_date"))
-    draft.append(DATE_SPINE, missing.withColumns(calendar_attributes("calendar_date")))
+def extend_date_spine(draft: Draft, days: DataFrame, start: date = CALENDAR_START, end: date = CALENDAR_END) -> None:
+    """Add the days that the calendar lacks to run from ``start`` to ``end`` and to every ``calendar_date`` of ``days``.
+
+    The commit remembers the calendar's first and last day, so a load within them neither reads nor writes it.
+    """
+    first, last = days.agg(
+        F.unix_date(F.least(F.min("calendar_date"), F.lit(start))),
+        F.unix_date(F.greatest(F.max("calendar_date"), F.lit(end))),
+    ).first()
+    stored_first, stored_last = draft.properties.get(_SPAN, (first, first - 1))
+    first, last = min(first, stored_first), max(last, stored_last)
+    if (first, last) != (stored_first, stored_last):
+        numbers = draft.spark.range(first, last + 1, numPartitions=1)
+        missing = numbers.where(~F.col("id").between(stored_first, stored_last))
+        dated = missing.select(F.date_from_unix_date(F.col("id").cast("int")).alias("calendar_date"))
+        draft.append(DATE_SPINE, dated.withColumns(calendar_attributes("calendar_date")))
+        draft.properties[_SPAN] = [first, last]

@@ -116,13 +116,14 @@ class VersionedDimension(Dimension):
         self._replace(draft, self._with_keys(draft, self._extend(stored, states, policy), stored))
 
     def refresh(self, batch: ChangeBatch) -> None:
-        """Rebuild the touched members' versions since the last full load from the journal, and patch them in.
+        """Rebuild the touched members' versions since their last extract from the journal, and patch them in.
 
         A batch may span many load days or precede one applied earlier; the history is that of the daily loads.
         """
         draft = batch.draft
         stored = self._stored(draft, only=batch.ids(self.source))
-        settled = stored.where(F.col("load_date") <= LoadState.of(draft).extract_date)
+        state = LoadState.of(draft)
+        settled = stored.where(F.col("load_date") <= (state.repaired_on or state.extract_date))
         history = self._extend(settled, self._incoming(daily_states(batch.history(self.source), self.source)))
         draft.patch(self.table, self._with_keys(draft, history, stored))
 

@@ -13,16 +13,21 @@ from wardhouse.plans.lookups import has_unknown_key, resolve_keys
 from wardhouse.plans.policy import DEFAULT_POLICY, LoadPolicy
 from wardhouse.schema.production import ENCOUNTERS
 from wardhouse.schema.star import FACT_ENCOUNTERS
-from wardhouse.schema.table import Table, Tables
-from wardhouse.sources.store import Draft, Snapshot
+from wardhouse.schema.table import Layout, Table, Tables
+from wardhouse.sources.store import Draft
 
 DETAIL_MEASURES = ("diagnosis_count", "procedure_count", "total_allowed_amount", "total_claim_amount")
 MEASURES = (*DETAIL_MEASURES, "length_of_stay_days")
 
-ENCOUNTER_KEYS = Table("encounter_keys", {"encounter_key": "bigint", "encounter_id": "bigint"}, has_surrogate_key=True)
+ENCOUNTER_KEYS = Table(
+    "encounter_keys",
+    {"encounter_key": "bigint", "encounter_id": "bigint"},
+    has_surrogate_key=True,
+    layout=Layout.for_search("encounter_id"),
+)
 """The key of every encounter ever seen. It only grows, so one that leaves the fact and returns keeps its key."""
 
-UNDATED_ENCOUNTERS = Table("undated_encounters", ENCOUNTERS.columns)
+UNDATED_ENCOUNTERS = Table("undated_encounters", ENCOUNTERS.columns, layout=Layout.for_search("encounter_id"))
 """Encounters that are set aside until they get an admission time."""
 
 
@@ -35,11 +40,6 @@ def register_encounters(draft: Draft, encounters: DataFrame) -> None:
     draft.append(ENCOUNTER_KEYS, fill_keys(unkeyed, "encounter_key", ["encounter_id"], above=highest))
 
 
-def with_encounter_key(encounters: DataFrame, warehouse: Snapshot) -> DataFrame:
-    """Registered encounters with their ``encounter_key``."""
-    return encounters.join(warehouse[ENCOUNTER_KEYS.name], "encounter_id")
-
-
 def bill_totals(billing: DataFrame) -> DataFrame:
     """Allowed and claimed totals per ``encounter_id``, over bills of any status; null where no bill has an amount."""
     return billing.groupBy("encounter_id").agg(
@@ -88,8 +88,8 @@ def load_facts(draft: Draft, source: Tables, policy: LoadPolicy = DEFAULT_POLICY
 
     The draft must hold the dimensions and the encounters' keys already.
     """
-    resolved = resolve_keys(source["encounters"].where(is_dated()), draft, source["providers"])
-    facts = as_facts(with_detail_measures(with_encounter_key(resolved, draft), source))
+    resolved = resolve_keys(source["encounters"].where(is_dated()), draft, source["providers"], policy.business_keys)
+    facts = as_facts(with_detail_measures(resolved.join(draft[ENCOUNTER_KEYS.name], "encounter_id"), source))
     stored = draft.read(FACT_ENCOUNTERS)
     if not policy.keep_unresolved:
         facts = facts.where(~has_unknown_key())

@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.functions.measures import money_total
+from wardhouse.functions.measures import money_total, or_zero
 from wardhouse.operators.joins import stack
 from wardhouse.operators.merge import UNCHANGED, UPDATED
 from wardhouse.operators.versions import START
 from wardhouse.plans import business_keys, legacy
 from wardhouse.plans.bridges import DIAGNOSIS_BRIDGE, PROCEDURE_BRIDGE, Bridge
-from wardhouse.plans.calendar import DATE_SPINE, extend_date_spine
+from wardhouse.plans.calendar import DATE_SPINE, event_days, extend_date_spine
 from wardhouse.plans.dimensions import (
     DEPARTMENT,
     DIAGNOSIS,
@@ -25,27 +25,35 @@ from wardhouse.plans.dimensions import (
     Dimension,
 )
 from wardhouse.plans.fact import ENCOUNTER_KEYS, MEASURES, register_encounters
-from wardhouse.plans.load import FullLoad, load_warehouse
+from wardhouse.plans.load import PUBLISHED_TABLES, FullLoad, load_warehouse
 from wardhouse.plans.natural_ids import facts_by_natural_id, links_by_natural_id
 from wardhouse.plans.point_in_time import versions_at_admission
 from wardhouse.plans.policy import LoadPolicy
 from wardhouse.plans.refresh import refresh_warehouse
 from wardhouse.plans.repair import REPAIRABLE, repair_late_dimensions
 from wardhouse.quality.warehouse import real_rows
-from wardhouse.schema.production import ENCOUNTERS
+from wardhouse.schema.production import ENCOUNTER_DETAILS, ENCOUNTERS
 from wardhouse.schema.star import BRIDGE_TABLES, DIM_DATE, FACT_ENCOUNTERS, STAR_TABLES, UNKNOWN_KEY
 from wardhouse.schema.table import Table, Tables
-from wardhouse.sources.changes import all_changes_of, latest_state
+from wardhouse.sources.changes import OVERTAKEN, all_changes_of, latest_state
 from wardhouse.sources.extract import read_extract, read_feed, read_verified_extract
-from wardhouse.sources.production_copy import land_extract
+from wardhouse.sources.journal import REJECTED_CHANGES
 from wardhouse.sources.store import Snapshot
-from wardhouse.workspace import EXTRACT_DATE, MONTH_ENDS, RELOAD_DATE, new_store, own_warehouse
+from wardhouse.workspace import (
+    EARLY_RELOAD_DATE,
+    EXTRACT_DATE,
+    MONTH_ENDS,
+    RELOAD_DATE,
+    new_store,
+    newer_extract,
+    own_warehouse,
+)
 
 
 def warehouse_load(spark: SparkSession, folder: str, load_date: date = EXTRACT_DATE) -> DataFrame:
-    """Run the whole first load, register the eleven tables as views, and count the rows of each."""
+    """Run the whole first load, register its tables as views, and count the rows of the eleven star tables."""
     store = new_store(spark, "warehouse")
-    load_warehouse(store, read_verified_extract(spark, folder), load_date).create_views(STAR_TABLES)
+    load_warehouse(store, read_verified_extract(spark, folder), load_date).create_views(PUBLISHED_TABLES)
 
     def counts(table: Table) -> DataFrame:
         is_unknown = f"{table.id} = {UNKNOWN_KEY}" if table.has_surrogate_key else "false"
@@ -62,7 +70,7 @@ def warehouse_reload(spark: SparkSession, folder: str, reload_date: date = RELOA
     """Rehearse a reload from newer data that stops half-way, is restarted and is run again; compare rows and keys."""
     store = own_warehouse(spark, folder, "reload")
     before = store.latest()
-    newer = _newer_extract(spark, folder)
+    newer = newer_extract(spark, folder)
 
     FullLoad(store, newer, reload_date, refreshable=False).write_dimensions()
     load_warehouse(store, newer, reload_date, refreshable=False)
@@ -91,6 +99,28 @@ def incremental_load(spark: SparkSession, folder: str, cutoffs: Sequence[date] =
     return facts_by_natural_id(store.latest()).drop("encounter_key", "is_readmission_candidate")
 
 
+def refresh_after_reload(spark: SparkSession, folder: str, reload_date: date = EARLY_RELOAD_DATE) -> DataFrame:
+    """Reload, then follow the feed again; return the fact with its reloaded revenue and its overtaken changes."""
+    store = own_warehouse(spark, folder, "reload-and-refresh")
+    reloaded = load_warehouse(store, newer_extract(spark, folder, F.to_date("update_date") < reload_date), reload_date)
+    refreshed = refresh_warehouse(store, read_feed(spark, folder).where(F.col("load_date") > reload_date))
+
+    then = reloaded[FACT_ENCOUNTERS.name].selectExpr("encounter_id", "total_allowed_amount AS reloaded_allowed_amount")
+    names_an_encounter = F.col("source_table").isin([table.name for table in (ENCOUNTERS, *ENCOUNTER_DETAILS)])
+    overtaken = refreshed.read(REJECTED_CHANGES).where(names_an_encounter & (F.col("reason") == OVERTAKEN))
+    return (
+        facts_by_natural_id(refreshed)
+        .join(then, "encounter_id", "left")
+        .join(overtaken.groupBy("encounter_id").count(), "encounter_id", "left")
+        .select(
+            *("encounter_id", "date_key", "discharge_date_key"),
+            *("patient_id", "provider_id", "department_id", "specialty_id"),
+            *("diagnosis_count", "procedure_count", "total_allowed_amount", "reloaded_allowed_amount"),
+            or_zero("count").alias("overtaken_changes"),
+        )
+    )
+
+
 def fact_encounters(spark: SparkSession, folder: str) -> DataFrame:
     """Load the encounter fact and its dimensions, and return it with the ids that its keys point at."""
     return facts_by_natural_id(_first_load(spark, folder, FACT_ENCOUNTERS))
@@ -131,7 +161,7 @@ def fact_refresh(spark: SparkSession, folder: str, reload_date: date = RELOAD_DA
     store = own_warehouse(spark, folder, "fact-refresh", without=BRIDGE_TABLES)
     before = store.latest()
     measures_only = LoadPolicy(refresh_keys=False)
-    after = load_warehouse(store, _newer_extract(spark, folder), reload_date, policy=measures_only)
+    after = load_warehouse(store, newer_extract(spark, folder), reload_date, [FACT_ENCOUNTERS], measures_only)
     actions = after.changes_since(before, FACT_ENCOUNTERS).select("encounter_key", "action")
     return (
         after[FACT_ENCOUNTERS.name]
@@ -235,7 +265,7 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 def date_spine(spark: SparkSession, folder: str) -> DataFrame:
     """Store the gap-free calendar, wide enough for every date in the extract."""
     draft = new_store(spark, "calendar").begin()
-    extend_date_spine(draft, read_extract(spark, folder))
+    extend_date_spine(draft, event_days(read_extract(spark, folder)))
     return draft.commit("extend calendar")[DATE_SPINE.name]
 
 
@@ -284,6 +314,31 @@ def dim_patient_by_mrn(spark: SparkSession, folder: str, reload_date: date = REL
     return _versions(business_keys.PATIENT_BY_MRN, reloaded)
 
 
+def business_key_load(
+    spark: SparkSession, folder: str, cutoff: date = MONTH_ENDS[-1], reload_date: date = RELOAD_DATE
+) -> DataFrame:
+    """Load and twice reload a warehouse keyed by record number and specialty code; show what its facts point at."""
+    store, policy = new_store(spark, "business-keys"), LoadPolicy(business_keys=True)
+    load_warehouse(store, read_verified_extract(spark, folder), EXTRACT_DATE, policy=policy)
+    load_warehouse(store, newer_extract(spark, folder, F.col("load_date") <= cutoff), cutoff, policy=policy)
+    star = load_warehouse(store, newer_extract(spark, folder), reload_date, policy=policy)
+    return (
+        star[FACT_ENCOUNTERS.name]
+        .drop("patient_id")
+        .join(real_rows(star, PATIENT.table), "patient_key", "left")
+        .join(star[SPECIALTY.table.name], "specialty_key")
+        .selectExpr(
+            "encounter_id",
+            "mrn",
+            f"{START} AS patient_version_start",
+            "patient_id AS matched_patient_id",
+            "specialty_code",
+            "specialty_name",
+            "total_allowed_amount",
+        )
+    )
+
+
 def business_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Resolve each encounter's patient by record number and its specialty by code."""
     return business_keys.resolve_business_keys(read_extract(spark, folder))
@@ -298,11 +353,6 @@ def _latest_state(spark: SparkSession, folder: str) -> Tables:
     return latest_state(read_extract(spark, folder), read_feed(spark, folder))
 
 
-def _newer_extract(spark: SparkSession, folder: str) -> Tables:
-    """The latest state as stored tables, since a whole load reads each of them several times."""
-    return land_extract(new_store(spark, "extract"), _latest_state(spark, folder))
-
-
 def _first_load(spark: SparkSession, folder: str, *tables: Table, refreshable: bool = False) -> Snapshot:
     store = new_store(spark, "warehouse")
     return load_warehouse(store, read_extract(spark, folder), EXTRACT_DATE, tables, refreshable=refreshable)

@@ -6,33 +6,46 @@ from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
+from wardhouse.errors import LoadOrderError
 from wardhouse.functions.clinical import is_dated
 from wardhouse.plans.bridges import BRIDGES
-from wardhouse.plans.calendar import load_dates
+from wardhouse.plans.business_keys import KEYED_BY_BUSINESS, with_business_keys
+from wardhouse.plans.calendar import DATE_SPINE, load_dates
 from wardhouse.plans.dimensions import DIMENSIONS
-from wardhouse.plans.fact import ENCOUNTER_KEYS, UNDATED_ENCOUNTERS, load_facts, register_encounters
+from wardhouse.plans.fact import UNDATED_ENCOUNTERS, load_facts, register_encounters
 from wardhouse.plans.policy import DEFAULT_POLICY, LoadPolicy
 from wardhouse.plans.state import LoadState
 from wardhouse.quality.warehouse import verify_warehouse
 from wardhouse.runtime.parallel import in_parallel
-from wardhouse.schema.production import ENCOUNTER_DETAILS, ENCOUNTERS, PRODUCTION_TABLES, PROVIDERS
-from wardhouse.schema.star import DIM_DATE, FACT_ENCOUNTERS, STAR_TABLES
-from wardhouse.schema.table import Table, Tables
-from wardhouse.sources.journal import JOURNALS, REJECTED_CHANGES, clear_journals
+from wardhouse.schema.production import BILLING, ENCOUNTER_DETAILS, ENCOUNTERS, PRODUCTION_TABLES, PROVIDERS
+from wardhouse.schema.star import DIM_DATE, FACT_ENCOUNTERS, STAR_TABLES, star_tables
+from wardhouse.schema.table import Layout, Table, Tables
+from wardhouse.sources.journal import clear_journals
 from wardhouse.sources.store import Snapshot, Store
 
-STAGED = {table: Table(f"staged_{table.name}", table.columns) for table in (PROVIDERS, ENCOUNTERS, *ENCOUNTER_DETAILS)}
+PUBLISHED_TABLES = (*STAR_TABLES, DATE_SPINE)
+"""What a warehouse offers for queries: the star schema and the gap-free calendar."""
+
+
+def _staged(table: Table, *searched_by: str) -> Table:
+    return Table(f"staged_{table.name}", table.columns, layout=Layout.for_search(*searched_by))
+
+
+STAGED = {
+    PROVIDERS: _staged(PROVIDERS, "provider_id"),
+    ENCOUNTERS: _staged(ENCOUNTERS, "encounter_id"),
+    BILLING: _staged(BILLING, "encounter_id"),
+    **{bridge.links: _staged(bridge.links, "encounter_id", bridge.codes.natural_key) for bridge in BRIDGES},
+}
 """The warehouse's own copy of the extracted rows from which a refresh recomputes facts, by production table."""
 
-WAREHOUSE_TABLES = (
-    *STAR_TABLES,
-    ENCOUNTER_KEYS,
-    UNDATED_ENCOUNTERS,
-    REJECTED_CHANGES,
-    *STAGED.values(),
-    *JOURNALS.values(),
-)
-"""Everything that full and incremental loads store."""
+STAGED_BY_ID = {
+    table: Table(
+        f"staged_{table.name}_by_id", {table.id: "bigint", "encounter_id": "bigint"}, layout=Layout.for_search(table.id)
+    )
+    for table in ENCOUNTER_DETAILS
+}
+"""The encounter of each staged link and bill, in the order of their own ids: a change doesn't say which one it left."""
 
 
 class FullLoad:
@@ -58,16 +71,17 @@ class FullLoad:
         self.policy = policy
         self.refreshable = refreshable and policy == DEFAULT_POLICY
         self.tables = _with_parents([*tables, *(table for table in STAR_TABLES if table.name in self.draft)])
-        LoadState.of(self.draft).refuse_going_back(load_date)
+        state = LoadState.of(self.draft)
+        state.refuse_going_back(load_date)
+        if state.extract_date and state.business_keys != policy.business_keys:
+            raise LoadOrderError("A warehouse cannot change between production's ids and business keys")
 
     def write_dimensions(self) -> None:
         """Write the dimensions, and hand out the encounters' keys."""
         draft, source = self.draft, self.source
-        writes = [
-            partial(dimension.load, draft, source[dimension.source.name], self.load_date, self.policy)
-            for dimension in DIMENSIONS
-            if dimension.table in self.tables
-        ]
+        substitutes = KEYED_BY_BUSINESS if self.policy.business_keys else {}
+        wanted = [substitutes.get(dimension, dimension) for dimension in DIMENSIONS if dimension.table in self.tables]
+        writes = [partial(each.load, draft, source[each.source.name], self.load_date, self.policy) for each in wanted]
         if DIM_DATE in self.tables:
             writes.append(partial(load_dates, draft, source))
         if FACT_ENCOUNTERS in self.tables:
@@ -81,11 +95,11 @@ class FullLoad:
         draft, source = self.draft, self.source
 
         def fact_and_bridges() -> None:
-            load_facts(draft, source, self.policy)
+            load_facts(draft, with_business_keys(source) if self.policy.business_keys else source, self.policy)
             in_parallel(draft.spark, (partial(b.load, draft, source) for b in BRIDGES if b.table in self.tables))
 
         writes = [fact_and_bridges, partial(draft.replace, UNDATED_ENCOUNTERS, source["encounters"].where(~is_dated()))]
-        for table, staged in STAGED.items():
+        for table, staged in (*STAGED.items(), *STAGED_BY_ID.items()):
             draft.drop(staged)
             if self.refreshable:
                 writes.append(partial(draft.replace, staged, source[table.name]))
@@ -93,9 +107,10 @@ class FullLoad:
 
     def publish(self) -> Snapshot:
         """Verify what was written, and only then record the load and make it the current warehouse."""
-        draft = self.draft
-        verify_warehouse(draft)
-        LoadState.of(draft).after_full_load(self.load_date).record(draft, refreshable=self.refreshable)
+        draft, business_keys = self.draft, self.policy.business_keys
+        verify_warehouse(draft, star_tables(business_keys))
+        state = LoadState.of(draft).after_full_load(self.load_date)
+        state.record(draft, refreshable=self.refreshable, business_keys=business_keys)
         clear_journals(draft, PRODUCTION_TABLES)
         return draft.commit("full load")
 
@@ -115,7 +130,7 @@ def load_warehouse(
         source: the production tables.
         load_date: the day at whose start they were extracted. It dates new versions and fixes their ages.
         tables: the star tables wanted. Those that they refer to, and those already stored, are loaded as well.
-        policy: how to treat history, nulls and failed lookups.
+        policy: how to treat history, nulls and failed lookups, and what identifies patients and specialties.
         refreshable: keep the copy of the extract that ``refresh_warehouse`` needs. A site that only ever reloads
             can save the space. Only the default policy can be refreshed.
 

@@ -1,17 +1,18 @@
 """From an encounter's production references to the surrogate keys of its dimension rows."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.operators.versions import END, IS_CURRENT, START, version_on
 from wardhouse.schema import star
 from wardhouse.schema.star import LOOKED_UP, UNKNOWN_KEY
-from wardhouse.schema.table import Table
-from wardhouse.sources.store import Snapshot
+from wardhouse.schema.table import Table, Tables
 
 
 def resolve_keys(
-    encounters: DataFrame, warehouse: Snapshot, providers: DataFrame, patient_ids: DataFrame | None = None
+    encounters: DataFrame, dimensions: Tables, providers: DataFrame, business_keys: bool = False
 ) -> DataFrame:
     """Add the five looked-up keys, with the patient and provider versions that were valid at admission.
 
@@ -19,30 +20,31 @@ def resolve_keys(
 
     Args:
         encounters: production rows, possibly with more columns.
-        warehouse: holds the dimensions.
+        dimensions: the stored dimensions, or at least the members that the encounters refer to.
         providers: the production table, which alone knows each provider's specialty.
-        patient_ids: the encounters' patients, if they are few. The rest of that dimension is then not shuffled.
+        business_keys: match on the encounters' ``mrn`` and the providers' ``specialty_code`` instead of on ids.
     """
+    patient, specialty = ("mrn", "specialty_code") if business_keys else ("patient_id", "specialty_id")
 
-    def members(table: Table, *columns: str, only: DataFrame | None = None) -> DataFrame:
-        return warehouse.read(table, only).where(f"{table.id} <> {UNKNOWN_KEY}").selectExpr(table.id, *columns)
+    def members(table: Table, *columns: str) -> DataFrame:
+        return dimensions[table.name].where(f"{table.id} <> {UNKNOWN_KEY}").selectExpr(table.id, *columns)
 
     departments = members(star.DIM_DEPARTMENT, "department_id")
     types = members(star.DIM_ENCOUNTER_TYPE, "encounter_type_code AS encounter_type")
-    specialties = providers.join(members(star.DIM_SPECIALTY, "specialty_id"), "specialty_id")
+    specialties = providers.join(members(star.DIM_SPECIALTY, specialty), specialty)
     provider_versions = members(star.DIM_PROVIDER, "provider_id", START, END, IS_CURRENT).join(
         specialties.select("provider_id", "specialty_key"), "provider_id", "left"
     )
-    patient_versions = members(star.DIM_PATIENT, "patient_id", START, END, IS_CURRENT, only=patient_ids)
+    patient_versions = members(star.DIM_PATIENT, patient, START, END, IS_CURRENT)
 
     admitted = F.to_date("encounter_date")
     keyed = encounters.join(departments, "department_id", "left").join(types, "encounter_type", "left")
     keyed = version_on(keyed, provider_versions, "provider_id", admitted)
-    keyed = version_on(keyed, patient_versions, "patient_id", admitted)
+    keyed = version_on(keyed, patient_versions, patient, admitted)
     cleared = keyed.withColumn("patient_id", F.expr("if(patient_key IS NULL, NULL, patient_id)"))
     return cleared.fillna(dict.fromkeys(LOOKED_UP, UNKNOWN_KEY))
 
 
-def has_unknown_key() -> Column:
-    """Whether any lookup of a fact has failed."""
-    return F.expr(" OR ".join(f"{key} = {UNKNOWN_KEY}" for key in LOOKED_UP))
+def has_unknown_key(keys: Iterable[str] = tuple(LOOKED_UP)) -> Column:
+    """Whether any of these lookups of a fact has failed."""
+    return F.expr(" OR ".join(f"{key} = {UNKNOWN_KEY}" for key in keys))

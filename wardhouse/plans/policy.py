@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class LoadPolicy:
-    """The defaults lose nothing. The alternatives are for comparing with a warehouse that SQL scripts have loaded.
+    """The defaults lose nothing. The first four alternatives are for comparing with a load by SQL scripts.
 
     Attributes:
         backdate_first_versions: let a patient's or provider's first version cover all the past. Otherwise it starts
@@ -14,12 +14,15 @@ class LoadPolicy:
         keep_unresolved: give a failed lookup the Unknown key. Otherwise the encounter is left out.
         refresh_keys: on a reload, recompute every column of a known fact. Otherwise it takes only its five measures
             and keeps its first dates, keys and flag.
+        business_keys: identify patients by record number and specialties by code instead of by production's ids.
+            All loads of a warehouse must agree on this.
     """
 
     backdate_first_versions: bool = True
     null_safe_tracking: bool = True
     keep_unresolved: bool = True
     refresh_keys: bool = True
+    business_keys: bool = False
 
 
 DEFAULT_POLICY = LoadPolicy()

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.plans.dimensions import DEPARTMENT, PATIENT, PROVIDER, SPECIALTY
+from wardhouse.plans.load import STAGED
 from wardhouse.plans.lookups import has_unknown_key, resolve_keys
 from wardhouse.plans.state import LoadState
 from wardhouse.runtime.parallel import in_parallel
 from wardhouse.schema.star import FACT_ENCOUNTERS, LOOKED_UP, UNKNOWN_KEY
 from wardhouse.schema.table import Tables
+from wardhouse.sources.journal import clear_journals
 from wardhouse.sources.store import Snapshot, Store
 
 REPAIRABLE = (PATIENT, PROVIDER, SPECIALTY, DEPARTMENT)
@@ -21,8 +23,8 @@ REPAIRABLE = (PATIENT, PROVIDER, SPECIALTY, DEPARTMENT)
 def repair_late_dimensions(store: Store, source: Tables, load_date: date) -> Snapshot:
     """Reload those dimensions, and patch the facts that have an Unknown key for a row which has now arrived.
 
-    This is the quick correction between two full loads for a site without a change feed; an incremental load does
-    the same by itself. Keys that were resolved stay, and so do all measures.
+    This is the quick correction between two full loads. Keys that were resolved stay, and so do all measures.
+    Refreshes can go on afterwards: they set aside the changes that the newer tables already contain.
 
     Args:
         store: holds the warehouse.
@@ -37,8 +39,10 @@ def repair_late_dimensions(store: Store, source: Tables, load_date: date) -> Sna
     waiting = source["encounters"].join(incomplete, "encounter_id", "left_semi")
     resolved = resolve_keys(waiting, draft, source["providers"])
     draft.patch(FACT_ENCOUNTERS, _with_found_keys(incomplete, resolved))
-    # The dimensions are now ahead of the journals, so the feed can only be followed again after a full load.
-    state.record(draft, as_of=load_date, refreshable=False)
+    if state.refreshable:
+        draft.replace(STAGED[PROVIDER.source], source["providers"])
+    clear_journals(draft, (dimension.source for dimension in REPAIRABLE))
+    state.record(draft, as_of=load_date, repaired_on=load_date, keys_behind=True)
     return draft.commit("repair late dimensions")
 
 

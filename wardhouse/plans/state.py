@@ -5,10 +5,15 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass, replace
 from datetime import date, timedelta
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from wardhouse.errors import LoadOrderError
+from wardhouse.schema.production import DEPARTMENTS, PATIENTS, PROVIDERS, SPECIALTIES
 from wardhouse.sources.store import Draft, Snapshot
 
 _PROPERTY = "loads"
+_REPAIRED_TABLES = [table.name for table in (PATIENTS, PROVIDERS, SPECIALTIES, DEPARTMENTS)]
 
 
 @dataclass(frozen=True)
@@ -21,6 +26,9 @@ class LoadState:
         changes_through: the last load day of the feed that incremental loads have applied.
         written_from: changes written before this day are outdated, because a reload's extract contains them.
         refreshable: whether the warehouse holds what it needs to follow the feed.
+        repaired_on: the day of the extract from which a repair has reloaded four dimensions since the full load.
+        keys_behind: a repair has left resolved keys as they were, so the next refresh looks them all up again.
+        business_keys: whether patients are identified by record number and specialties by code.
     """
 
     extract_date: date | None = None
@@ -28,6 +36,9 @@ class LoadState:
     changes_through: date | None = None
     written_from: date | None = None
     refreshable: bool = False
+    repaired_on: date | None = None
+    keys_behind: bool = False
+    business_keys: bool = False
 
     @classmethod
     def of(cls, warehouse: Snapshot) -> LoadState:
@@ -46,6 +57,11 @@ class LoadState:
         applied = written_from - timedelta(days=1) if written_from else None
         return LoadState(extract_date=day, as_of=day, changes_through=applied, written_from=written_from)
 
+    def is_overtaken(self) -> Column:
+        """Whether a change of the feed was written before a reload or repair extracted its table anew."""
+        repaired = F.when(F.col("source_table").isin(_REPAIRED_TABLES), F.lit(self.repaired_on).cast("date"))
+        return F.to_date("update_date") < F.coalesce(repaired, F.lit(self.written_from))
+
     def refuse_going_back(self, load_date: date) -> None:
         """An older extract would open versions in the past of those that exist."""
         if self.as_of and load_date < self.as_of:

@@ -4,12 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardhouse.quality import completeness, feed, identity, production
+from wardhouse.quality import completeness, drift, feed, identity, production
 from wardhouse.quality.warehouse import FOREIGN_KEY, audit_warehouse, raise_if_broken
 from wardhouse.runtime.scratch import materialize
+from wardhouse.schema.production import PRODUCTION_TABLES
+from wardhouse.schema.star import STAR_TABLES
 from wardhouse.sources.extract import read_extract, read_feed
-from wardhouse.sources.journal import quarantine_changes
-from wardhouse.workspace import EXTRACT_DATE, loaded_warehouse, new_store
+from wardhouse.sources.journal import record_changes
+from wardhouse.sources.namespaces import PRODUCTION, STAR_SCHEMA, register_snapshot
+from wardhouse.workspace import EXTRACT_DATE, loaded_warehouse, new_store, newer_extract
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,11 +52,20 @@ def check_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return audit.where(audit.kind == FOREIGN_KEY).drop("kind").withColumnRenamed("offending_rows", "broken_keys")
 
 
+def warehouse_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Name production's latest state and the first load as two SQL schemas, and list the facts that disagree."""
+    register_snapshot(newer_extract(spark, folder), PRODUCTION_TABLES, PRODUCTION)
+    register_snapshot(loaded_warehouse(spark, folder), STAR_TABLES, STAR_SCHEMA)
+    source = {table.name: spark.table(f"{PRODUCTION}.{table.name}") for table in PRODUCTION_TABLES}
+    star = {table.name: spark.table(f"{STAR_SCHEMA}.{table.name}") for table in STAR_TABLES}
+    return drift.warehouse_drift(source, star)
+
+
 def check_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the unusable changes, and account for every row of each daily extract."""
     changes = read_feed(spark, folder)
     draft = new_store(spark, "feed-audit").begin()
-    quarantine_changes(draft, changes)
+    record_changes(draft, changes, tables=[])
     draft.commit("audit change feed")
     return feed.audit_feed(changes)
 

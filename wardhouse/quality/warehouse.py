@@ -1,4 +1,4 @@
-"""Checking all constraints of the stored star schema in one pass. A load does so before it publishes.
+"""Checking all constraints of the stored star schema in one pass. Loads do so before they publish.
 
 Each table is scanned once and lists the key values that its rows hold or refer to. A reference is listed in the
 same *key space* as the key that it points at, so one aggregate brings the two together: a value with two holders
@@ -46,9 +46,9 @@ def real_rows(star: Tables, table: Table) -> DataFrame:
     return star[table.name].where(_is_real(table))
 
 
-def verify_warehouse(star: Tables) -> None:
+def verify_warehouse(star: Tables, declared: Sequence[Table] = STAR_TABLES) -> None:
     """Raise an ``IntegrityError`` if any constraint of the star tables is broken."""
-    raise_if_broken(audit_warehouse(star))
+    raise_if_broken(audit_warehouse(star, declared))
 
 
 def raise_if_broken(audit: DataFrame) -> None:
@@ -58,14 +58,14 @@ def raise_if_broken(audit: DataFrame) -> None:
         raise IntegrityError(broken)
 
 
-def audit_warehouse(star: Tables) -> DataFrame:
+def audit_warehouse(star: Tables, declared: Sequence[Table] = STAR_TABLES) -> DataFrame:
     """Check the keys, references, required columns and current versions of whichever star tables are there.
 
     Returns:
         One row per constraint: ``table_name``, ``column_name``, ``kind``, and its ``checked_rows``, ``null_keys``,
         ``unknown_keys`` and ``offending_rows``.
     """
-    tables = [table for table in STAR_TABLES if table.name in star]
+    tables = [table for table in declared if table.name in star]
     if not tables:
         raise MissingTableError("There is no warehouse table to check")
     spaces = _key_spaces(tables)
@@ -98,7 +98,7 @@ def _key_spaces(tables: Sequence[Table]) -> list[KeySpace]:
             Constraint(FOREIGN_KEY, child, (column,))
             for child in tables
             for column, parent in child.references.items()
-            if parent is table
+            if parent.name == table.name
         ]
         spaces.append([Constraint(UNIQUE, table, table.key), *references])
         spaces += [[Constraint(UNIQUE, table, columns, real)] for columns in table.unique]

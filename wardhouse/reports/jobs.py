@@ -12,8 +12,19 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.measures import or_zero
 from wardhouse.operators.joins import stack
+from wardhouse.plans.calendar import DATE_SPINE
 from wardhouse.plans.refresh import refresh_warehouse
-from wardhouse.reports import codes, combinations, readmissions, revenue, stays, summaries, volumes
+from wardhouse.reports import (
+    codes,
+    combinations,
+    readmissions,
+    restatements,
+    revenue,
+    stays,
+    summaries,
+    timeline,
+    volumes,
+)
 from wardhouse.reports.benchmark import compare_schemas
 from wardhouse.schema.star import BRIDGE_TABLES
 from wardhouse.sources.extract import read_extract, read_feed
@@ -72,6 +83,13 @@ def encounters_by_demographics(spark: SparkSession, folder: str) -> DataFrame:
     return volumes.encounters_by_demographics(loaded_warehouse(spark, folder))
 
 
+def daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Admissions, discharges, procedures and revenue for every day of the stored calendar, which becomes a view."""
+    star = loaded_warehouse(spark, folder)
+    star.create_views([DATE_SPINE])
+    return volumes.daily_activity(star)
+
+
 def calendar_slices(spark: SparkSession, folder: str) -> DataFrame:
     """Encounters and revenue by year, quarter and weekend flag."""
     return volumes.calendar_slices(loaded_warehouse(spark, folder))
@@ -197,11 +215,26 @@ def readmission_by_primary_diagnosis(spark: SparkSession, folder: str) -> DataFr
     return readmissions.readmission_by_primary_diagnosis(loaded_warehouse(spark, folder))
 
 
+def provider_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each provider's readmissions and inpatient days against those that its case mix leads one to expect."""
+    return readmissions.provider_outcomes(loaded_warehouse(spark, folder))
+
+
 def readmission_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Each inpatient stay traced back through its readmissions to the stay that began them."""
     return readmissions.readmission_chains(read_extract(spark, folder))
 
 
+def patient_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every patient's numbered visits with their code lists, and read them back."""
+    return timeline.publish_timeline(own_warehouse(spark, folder, "timeline"))[timeline.PATIENT_TIMELINE.name]
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How each daily load changed the encounters and revenue per admission month and specialty."""
+    return restatements.revenue_restatements(read_extract(spark, folder), read_feed(spark, folder))
+
+
 def monthly_summary_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Store the summary by month, specialty and type, and read it back."""
     return summaries.update_monthly_summary(own_warehouse(spark, folder, "summary"))[summaries.MONTHLY_SUMMARY.name]

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from wardhouse.functions.clinical import is_dated, is_inpatient
 from wardhouse.functions.dates import month_label, month_name, month_of, month_of_key
 from wardhouse.functions.measures import money_total, or_zero
+from wardhouse.operators.joins import stack
+from wardhouse.plans.calendar import DATE_SPINE
 from wardhouse.plans.fact import bill_totals
 from wardhouse.reports.attributes import count_patients, described, with_known_specialty
 from wardhouse.schema.production import EMERGENCY
@@ -73,6 +75,24 @@ def calendar_slices(star: Tables) -> DataFrame:
     )
 
 
+def daily_activity(star: Tables) -> DataFrame:
+    """Admissions, discharges, procedures and revenue by admission for each day of the calendar, quiet days included."""
+    facts = star["fact_encounters"]
+    events = stack(
+        [
+            facts.selectExpr("date_key", "1 AS admissions", "total_allowed_amount"),
+            facts.selectExpr("discharge_date_key AS date_key", "1 AS discharges"),
+            star["bridge_encounter_procedures"].selectExpr("procedure_date_key AS date_key", "1 AS procedure_count"),
+            star[DATE_SPINE.name].select("date_key"),
+        ]
+    )
+    totals = events.groupBy("date_key").agg(
+        *(F.count(kind).alias(kind) for kind in ("admissions", "discharges", "procedure_count")),
+        money_total("total_allowed_amount").alias("total_allowed_revenue"),
+    )
+    return star[DATE_SPINE.name].select("date_key", "month_year", "weekday").join(totals, "date_key")
+
+
 def encounter_complexity(star: Tables) -> DataFrame:
     """Facts and revenue by number of diagnoses, with and without procedures. The stored counts need no join."""
     return (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -33,10 +34,17 @@ class Folder:
         matches = self._files.globStatus(self._hadoop_path(self._path, pattern))
         return matches[-1].getPath().getName() if matches else None
 
-    def fingerprint(self) -> str:
-        """A text with the path, size and modification time of every entry, which changes when one is rewritten."""
-        entries = self._files.listStatus(self._path)
-        return "\n".join(sorted(f"{e.getPath()} {e.getLen()} {e.getModificationTime()}" for e in entries))
+    def fingerprint(self, names: Iterable[str]) -> str:
+        """The path, size and modification time of every file in or under the named entries, as one text."""
+        pending = list(self._files.globStatus(self._hadoop_path(self._path, f"{{{','.join(names)}}}")) or ())
+        lines = []
+        while pending:
+            entry = pending.pop()
+            if entry.isDirectory():
+                pending += self._files.listStatus(entry.getPath())
+            else:
+                lines.append(f"{entry.getPath()} {entry.getLen()} {entry.getModificationTime()}")
+        return "\n".join(sorted(lines))
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

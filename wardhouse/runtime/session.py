@@ -5,15 +5,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Streams never expire state, since no row may be dropped for being late, so state belongs on disk.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 # Results are the same under any settings; these only concern speed and memory.
 SETTINGS = {
     # Adaptive execution picks broadcasts from measured sizes and splits the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Streams never expire state, since no row may be dropped for being late, so state belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    **STATE_ON_DISK,
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One refresh generates several hundred classes. Keeping them spares the next one compiling and warming them.

@@ -1,5 +1,7 @@
 """The star schema: eight dimensions, the encounter fact and two bridges."""
 
+from dataclasses import replace
+
 from wardhouse.schema.table import Layout, Table
 
 UNKNOWN_KEY = 0
@@ -47,6 +49,7 @@ DIM_PATIENT = Table(
     required=("patient_key", "patient_id", *_VALIDITY),
     has_surrogate_key=True,
     patched_by=("patient_id",),
+    layout=Layout.for_search("patient_id"),
 )
 
 DIM_PROVIDER = Table(
@@ -56,6 +59,7 @@ DIM_PROVIDER = Table(
     required=("provider_key", "provider_id", *_VALIDITY),
     has_surrogate_key=True,
     patched_by=("provider_id",),
+    layout=Layout.for_search("provider_id"),
 )
 
 DIM_SPECIALTY = Table(
@@ -191,6 +195,18 @@ STAR_TABLES = (
     *BRIDGE_TABLES,
 )
 
+BY_BUSINESS_KEY = {
+    DIM_PATIENT: replace(DIM_PATIENT, unique=(("mrn", "effective_start_date"),), patched_by=("mrn",)),
+    DIM_SPECIALTY: replace(DIM_SPECIALTY, unique=(("specialty_code",),)),
+}
+"""Two dimensions as a warehouse declares them that identifies patients by record number and specialties by code."""
+
+
+def star_tables(business_keys: bool) -> tuple[Table, ...]:
+    """The star tables of a warehouse that is keyed by production's ids, or by business keys."""
+    return tuple(BY_BUSINESS_KEY.get(table, table) if business_keys else table for table in STAR_TABLES)
+
+
 DIM_PATIENT_BY_MRN = Table(
     "dim_patient_by_mrn",
     {

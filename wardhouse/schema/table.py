@@ -23,12 +23,20 @@ class Layout:
         cluster_by: columns whose equal values share files. Spark splits a value that is too large for one.
         sort_by: order within a file, which keeps the minimum and maximum of row groups and pages tight.
         bloom_filters: columns that are searched for single values and come too late in the order to prune.
+        searched_by: integer columns by which jobs fetch a few rows. Pages are kept small, and such a read pushes
+            the ranges of its keys down to the scan, which skips most where the column leads the order.
     """
 
     folders_by: str | None = None
     cluster_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     bloom_filters: tuple[str, ...] = ()
+    searched_by: tuple[str, ...] = ()
+
+    @classmethod
+    def for_search(cls, *columns: str) -> Layout:
+        """Files that are sorted and searched by these columns."""
+        return cls(sort_by=columns, searched_by=columns)
 
 
 @dataclass(frozen=True, eq=False)

@@ -21,6 +21,7 @@ WRITE_ORDER = ("update_date", "change_id")
 # Why a change cannot be applied.
 UNKNOWN_TABLE = "unknown_table"
 MISSING_ID = "missing_id"
+OVERTAKEN = "overtaken_by_extract"
 
 
 def changed_row_id() -> Column:
@@ -54,14 +55,6 @@ def winning_changes(changes: DataFrame, table: Table) -> DataFrame:
     return keep_greatest(changes, [table.id], WRITE_ORDER).selectExpr(*table.columns)
 
 
-def latest_rows(rows: DataFrame, changes: DataFrame, table: Table, only: DataFrame | None = None) -> DataFrame:
-    """A table in its latest state; with ``only``, just the rows whose latest values occur in that."""
-    winners = winning_changes(changes, table)
-    if only is not None:
-        rows, winners = having_keys(rows, only), having_keys(winners, only)
-    return lacking_keys(rows, changes.select(table.id)).unionByName(winners)
-
-
 def latest_state(source: Tables, feed: DataFrame) -> Tables:
     """All production tables in their latest state."""
 

@@ -11,22 +11,31 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.operators.joins import having_keys, lacking_keys
+from wardhouse.operators.joins import lacking_keys
 from wardhouse.runtime.parallel import in_parallel
 from wardhouse.schema.production import CHANGE_FEED, PRODUCTION_TABLES
-from wardhouse.schema.table import Table
-from wardhouse.sources.changes import WRITE_ORDER, changes_of, rejection_reason, winning_changes
+from wardhouse.schema.table import Layout, Table
+from wardhouse.sources.changes import OVERTAKEN, WRITE_ORDER, changes_of, rejection_reason, winning_changes
 from wardhouse.sources.store import Draft
 
 _TIMES = {name: CHANGE_FEED.columns[name] for name in (*WRITE_ORDER, "load_date")}
 
-JOURNALS = {table: Table(f"journal_{table.name}", {**table.columns, **_TIMES}) for table in PRODUCTION_TABLES}
+JOURNALS = {
+    table: Table(
+        f"journal_{table.name}",
+        {**table.columns, **_TIMES},
+        layout=Layout.for_search(*(name for name in table.columns if name in (table.id, "encounter_id"))),
+    )
+    for table in PRODUCTION_TABLES
+}
 """The journal of each production table."""
 
-REJECTED_CHANGES = Table("rejected_changes", {**CHANGE_FEED.columns, "reason": "string"})
+REJECTED_CHANGES = Table(
+    "rejected_changes", {**CHANGE_FEED.columns, "reason": "string"}, layout=Layout.for_search("change_id")
+)
 
 
 @dataclass(frozen=True)
@@ -57,24 +66,30 @@ class ChangeBatch:
         """All changes of the table's touched rows, from earlier batches too."""
         if JOURNALS[table].name not in self.draft.parent:
             return self.changes(table)
-        return having_keys(self.draft.read(JOURNALS[table]), self.ids(table))
+        return self.draft.read(JOURNALS[table], only=self.ids(table))
 
     def latest(self, table: Table) -> DataFrame:
         """The table's touched rows in their latest state."""
         return winning_changes(self.history(table), table)
 
 
-def record_changes(draft: Draft, feed: DataFrame, tables: Iterable[Table]) -> ChangeBatch:
-    """Journal the changes of the given tables, and set aside the changes that nobody can use."""
+def record_changes(
+    draft: Draft, feed: DataFrame, tables: Iterable[Table], overtaken: Column | None = None
+) -> ChangeBatch:
+    """Journal the changes of the given tables. Set aside those that nobody can use, and the ``overtaken`` ones."""
+    reason = rejection_reason() if overtaken is None else rejection_reason().when(overtaken, OVERTAKEN)
+    usable, rejected = feed.where(reason.isNull()), feed.withColumn("reason", reason).where("reason IS NOT NULL")
+    known_table = F.when(reason.isNull(), F.col("source_table"))
+    touched, rejections = feed.agg(F.collect_set(known_table), F.count(reason)).first()
     arrived = {}
 
     def journal(table: Table) -> None:
-        rows = draft.append(JOURNALS[table], changes_of(feed, table))
-        if draft.rows_written[JOURNALS[table].name]:
-            arrived[table] = rows
+        arrived[table] = draft.append(JOURNALS[table], changes_of(usable, table))
 
-    writes = [partial(journal, table) for table in tables]
-    in_parallel(draft.spark, [*writes, partial(quarantine_changes, draft, feed)])
+    writes = [partial(journal, table) for table in tables if table.name in touched]
+    if rejections:
+        writes.append(partial(_set_aside, draft, rejected))
+    in_parallel(draft.spark, writes)
     return ChangeBatch(draft, arrived)
 
 
@@ -89,8 +104,7 @@ def clear_journals(draft: Draft, tables: Iterable[Table]) -> None:
         draft.drop(JOURNALS[table])
 
 
-def quarantine_changes(draft: Draft, feed: DataFrame) -> None:
-    """Store the changes without an id or a known table, each once, with the reason."""
-    rejected = feed.withColumn("reason", rejection_reason()).where("reason IS NOT NULL")
-    known = draft.read(REJECTED_CHANGES).select("change_id")
-    draft.append(REJECTED_CHANGES, lacking_keys(rejected.distinct(), known))
+def _set_aside(draft: Draft, rejected: DataFrame) -> None:
+    """Store each change once, however often it is delivered."""
+    known = draft.read(REJECTED_CHANGES, only=rejected.select("change_id"))
+    draft.append(REJECTED_CHANGES, lacking_keys(rejected.distinct(), known.select("change_id")))

@@ -16,18 +16,18 @@ import json
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
-from functools import partial
+from functools import reduce
 from itertools import groupby
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardhouse.errors import ConcurrentCommitError, MissingTableError
 from wardhouse.operators.joins import having_keys, lacking_keys, stack
 from wardhouse.operators.merge import differences
+from wardhouse.operators.ranges import PAGE_BITS, covering_ranges
 from wardhouse.runtime.files import Folder
-from wardhouse.runtime.parallel import in_parallel
 from wardhouse.schema.table import Table
 
 MAX_PATCHES = 7
@@ -62,14 +62,14 @@ class Store:
 
     def at(self, version: int) -> Snapshot:
         """The tables as a commit left them."""
-        record = self._record(version)
+        record = json.loads(self.commits.read_text(_commit_file(version)))
         tables = {name: StoredTable(**stored) for name, stored in record["tables"].items()}
-        return Snapshot(self, version, tables, record["properties"])
+        return Snapshot(self, version, tables, record["properties"], record["rows_written"])
 
     def latest(self) -> Snapshot:
         """The tables as the last finished job left them; none before the first."""
         last = self.commits.last_name("*.json")
-        return self.at(_version_of(last)) if last else Snapshot(self, 0, {}, {})
+        return self.at(_version_of(last)) if last else Snapshot(self, 0, {}, {}, {})
 
     def begin(self) -> Draft:
         """Start the next version."""
@@ -87,50 +87,15 @@ class Store:
             name: replace(table, folders=[*map(locate, table.folders)], patches=[*map(locate, table.patches)])
             for name, table in origin.stored.items()
         }
-        draft = Draft(Snapshot(self, origin.version, tables, origin.properties))
+        draft = Draft(Snapshot(self, origin.version, tables, origin.properties, {}))
         for table in without:
             draft.drop(table)
         return draft.commit("branch")
 
-    def compact(self, tables: Iterable[Table]) -> Snapshot:
-        """Rewrite those of the tables that are stored in several pieces. Their rows stay the same."""
-        draft = self.begin()
-        in_parallel(self.spark, (partial(draft.compact, table) for table in tables if table.name in draft))
-        return draft.commit("compact") if draft.rows_written else draft.parent
-
     def locate(self, folder: str) -> str:
         """The full path of a folder that a commit names. Its own are relative, so that a store can be moved."""
         return folder if ":/" in folder else f"{self.root.path}/{folder}"
 
-    def history(self) -> list[dict]:
-        """The record of every finished job: what it was, when it ended and how many rows it wrote per table."""
-        records = (self._record(version) for version in self.versions())
-        return [{name: value for name, value in record.items() if name != "tables"} for record in records]
-
-    def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """Data folders that the last ``keep_versions`` commits don't use, for a retention job to remove.
-
-        They come from replaced tables and stopped jobs. Folders of a job that may still be running are left out.
-        """
-        if keep_versions < 1:
-            raise ValueError("At least the latest version must be kept")
-        kept = [self.at(version) for version in self.versions()[-keep_versions:]]
-        if not kept:
-            return []
-        tables = [table for snapshot in kept for table in snapshot.stored.values()]
-        used = {folder for table in tables for folder in (*table.folders, *table.patches)}
-        running = _folder_prefix(kept[-1].version + 1)
-        return [
-            f"{self.root.path}/{name}/{folder}"
-            for name in self.root.names()
-            if not name.startswith("_")
-            for folder in self.root.child(name).names()
-            if _folder_prefix(0) < folder < running and f"{name}/{folder}" not in used
-        ]
-
-    def _record(self, version: int) -> dict:
-        return json.loads(self.commits.read_text(_commit_file(version)))
-
 
 class Snapshot(Mapping[str, DataFrame]):
     """One version of the stored tables, by name.
@@ -138,20 +103,25 @@ class Snapshot(Mapping[str, DataFrame]):
     Attributes:
         version: its number, counted from 1; 0 for an empty store.
         properties: small facts that jobs keep between runs, such as how far the change feed has been applied.
+        rows_written: how many rows the job that made this version wrote, by table name.
     """
 
-    def __init__(self, store: Store, version: int, stored: dict[str, StoredTable], properties: dict) -> None:
+    def __init__(
+        self, store: Store, version: int, stored: dict[str, StoredTable], properties: dict, rows_written: dict[str, int]
+    ) -> None:
         self.store = store
         self.spark = store.spark
         self.version = version
         self.stored = stored
         self.properties = properties
+        self.rows_written = rows_written
         self._scans: dict[tuple[str, ...], DataFrame] = {}
+        self._ranges: list[tuple[str, DataFrame, Column]] = []
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             raise MissingTableError(f"{self.store.root.path} has no table {name}")
-        return self._rows(name, None)
+        return self._rows(name, None, {})
 
     def __contains__(self, name: object) -> bool:
         return name in self.stored
@@ -163,8 +133,14 @@ class Snapshot(Mapping[str, DataFrame]):
         return len(self.stored)
 
     def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
-        """A table's rows, none if it was never written; with ``only``, just those whose keys occur in that."""
-        return self._rows(table.name, only) if table.name in self else table.empty(self.spark)
+        """A table's rows, none if it was never written; with ``only``, just those whose keys occur in that.
+
+        Where the table is searched by those columns, the scan skips the pages that hold none of the keys.
+        """
+        if table.name not in self:
+            return table.empty(self.spark)
+        searched = [name for name in table.layout.searched_by if only is not None and name in only.columns]
+        return self._rows(table.name, only, {name: self._covering(only, name) for name in searched})
 
     def highest_key(self, table: Table) -> int:
         """The highest surrogate key that the table ever held, or 0."""
@@ -185,15 +161,27 @@ class Snapshot(Mapping[str, DataFrame]):
         for name in self if tables is None else (table.name for table in tables):
             self[name].createOrReplaceTempView(name)
 
-    def _rows(self, name: str, only: DataFrame | None) -> DataFrame:
+    def _covering(self, only: DataFrame, column: str) -> Column:
+        """A job searches several tables for the same keys, so their ranges are worked out once."""
+        keys = only.select(column)
+        for known_column, known_keys, ranges in list(self._ranges):
+            if known_column == column and known_keys.sameSemantics(keys):
+                return ranges
+        self._ranges.append((column, keys, ranges := covering_ranges(keys, column)))
+        return ranges
+
+    def _rows(self, name: str, only: DataFrame | None, ranges: Mapping[str, Column]) -> DataFrame:
+        def near(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+            return reduce(lambda kept, column: kept.where(ranges[column]), columns, rows)
+
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only is None else having_keys(rows, only)
+            return rows if only is None else having_keys(near(rows, ranges), only)
 
         stored = self.stored[name]
         base = wanted(self._scan(stored.folders, stored.ddl))
         if not stored.patches:
             return base
-        patches = self._scan_patches(name, stored.patches)
+        patches = near(self._scan_patches(name, stored.patches), ranges.keys() & stored.patched_by)
         unpatched = lacking_keys(base, patches.select(*stored.patched_by))
         if len(stored.patches) > 1:
             newest = F.max("_patch").over(Window.partitionBy(*stored.patched_by))
@@ -221,14 +209,12 @@ class Draft(Snapshot):
 
     Attributes:
         parent: the version on which it builds.
-        rows_written: how many rows it has written so far, by table name.
     """
 
     def __init__(self, parent: Snapshot) -> None:
-        super().__init__(parent.store, parent.version + 1, dict(parent.stored), dict(parent.properties))
+        super().__init__(parent.store, parent.version + 1, dict(parent.stored), dict(parent.properties), {})
         self.parent = parent
-        self._scans = parent._scans
-        self.rows_written: dict[str, int] = {}
+        self._scans, self._ranges = parent._scans, parent._ranges
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
@@ -247,15 +233,15 @@ class Draft(Snapshot):
         self._update(table, folders=folders)
         return self._scan([folder], table.ddl)
 
-    def patch(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Change some rows without rewriting the others.
+    def patch(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+        """Change some rows without rewriting the others, and return the new ones, as read back.
 
         ``rows`` take the place of all stored rows with the same ``table.patched_by`` values. Values that occur in
         ``removed`` but not in ``rows`` lose their rows. Readers apply a patch with an anti-join and a union.
         """
         if table.name not in self:
             self.replace(table, rows)
-            return
+            return self[table.name]
         stored = self.stored[table.name]
         parts = [table.conform(rows).withColumn("_removed", F.lit(False))]
         if removed is not None:
@@ -265,18 +251,13 @@ class Draft(Snapshot):
         if count:
             self._update(table, patches=[*stored.patches, folder])
         if len(self.stored[table.name].patches) > MAX_PATCHES:
-            self.compact(table)
+            self.replace(table, self[table.name])
+        return self._scan_patches(table.name, [folder]).where(~F.col("_removed")).drop("_patch", "_removed")
 
     def drop(self, table: Table) -> None:
         """Leave a table out of this and later versions. Its files stay for the earlier ones."""
         self.stored.pop(table.name, None)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a patched or appended table as one folder in its layout, so that reading it is a plain scan."""
-        stored = self.stored[table.name]
-        if stored.patches or len(stored.folders) > 1:
-            self.replace(table, self[table.name])
-
     def commit(self, operation: str, **properties: object) -> Snapshot:
         """Publish all writes, and the given properties, at once."""
         record = {
@@ -302,12 +283,14 @@ class Draft(Snapshot):
         seen = Observation()
         highest = F.max(table.id if table.has_surrogate_key else F.lit(0))
         rows = rows.observe(seen, F.count("*").alias("rows"), highest.alias("highest_key"))
-        if arranged and layout.sort_by:
+        if layout.sort_by and (arranged or layout.searched_by):
             rows = rows.sortWithinPartitions(*folders_by, *layout.sort_by)
 
         folder = f"{table.name}/{_folder_prefix(self.version)}{uuid4().hex[:12]}"
         blooms = {f"parquet.bloom.filter.enabled#{column}": "true" for column in layout.bloom_filters}
         writer = rows.write.options(**blooms).option("parquet.bloom.filter.adaptive.enabled", "true")
+        if layout.searched_by:
+            writer = writer.option("parquet.page.row.count.limit", 1 << PAGE_BITS)
         writer.parquet(self.store.locate(folder), partitionBy=folders_by)
 
         measured = seen.get

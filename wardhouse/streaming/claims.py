@@ -1,6 +1,7 @@
 """Revenue and claim reports, kept current while bills arrive and are decided.
 
-Both reports are sums, so each batch adds its own effect to the stored rows instead of recomputing them.
+Both reports are sums, so each batch adds its own effect to the stored rows instead of recomputing them. What it
+needs of earlier batches it fetches by ranges of ids.
 """
 
 from functools import partial
@@ -11,14 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.functions.dates import month_label, month_of
 from wardhouse.functions.measures import money_total
-from wardhouse.operators.joins import stack
+from wardhouse.operators.joins import lacking_keys, stack
 from wardhouse.reports.attributes import with_specialty_if_found
 from wardhouse.runtime.parallel import in_parallel
 from wardhouse.runtime.scratch import materialize, scratch_folder
 from wardhouse.schema.production import BILLING
 from wardhouse.schema.star import MONEY_TOTAL
-from wardhouse.schema.table import Table, Tables
-from wardhouse.sources.changes import latest_rows
+from wardhouse.schema.table import Layout, Table, Tables
+from wardhouse.sources.changes import winning_changes
 from wardhouse.sources.journal import JOURNALS, changes_to_record, record_changes
 from wardhouse.sources.store import Draft, Store
 from wardhouse.streaming.sink import start_stream
@@ -29,12 +30,16 @@ REVENUE = Table(
     composite_key=("claim_month", "specialty_name"),
 )
 ENCOUNTER_SPECIALTIES = Table(
-    "encounter_specialties", {"encounter_id": "bigint", "has_specialty": "boolean", "specialty_name": "string"}
+    "encounter_specialties",
+    {"encounter_id": "bigint", "has_specialty": "boolean", "specialty_name": "string"},
+    layout=Layout.for_search("encounter_id"),
 )
 WAITING_BILLS = Table(
     "waiting_bills",
     {"encounter_id": "bigint", "month": "date", "claims": "bigint", "total_allowed_amount": MONEY_TOTAL},
     composite_key=("encounter_id", "month"),
+    patched_by=("encounter_id",),
+    layout=Layout.for_search("encounter_id"),
 )
 
 CLAIM_STATUS = Table(
@@ -48,6 +53,7 @@ CLAIM_STATUS = Table(
     },
     composite_key=("claim_month", "claim_status"),
 )
+EXTRACTED_BILLS = Table("extracted_bills", BILLING.columns, layout=Layout.for_search(BILLING.id))
 
 
 def stream_revenue(
@@ -82,14 +88,16 @@ def _book_revenue(draft: Draft, arrived: DataFrame, static: Tables) -> None:
         F.lit(1).alias("claims"),
         F.col("allowed_amount").alias("total_allowed_amount"),
     )
-    open_bills = _added_to(draft, WAITING_BILLS, new_bills)
-    billed_encounters = draft.read(ENCOUNTER_SPECIALTIES, only=open_bills.select("encounter_id"))
+    named = arrived.select("encounter_id").dropna().distinct()
+    waited = draft.read(WAITING_BILLS, only=named)
+    open_bills = _summed(WAITING_BILLS, waited, new_bills)
+    billed_encounters = draft.read(ENCOUNTER_SPECIALTIES, only=named)
     with scratch_folder(draft.spark, "bills") as scratch:
         matched = materialize(open_bills.join(billed_encounters, "encounter_id", "left"), scratch)
         booked = matched.where("has_specialty").withColumn("claim_month", month_label("month"))
         writes = [
-            partial(draft.replace, WAITING_BILLS, matched.where("has_specialty IS NULL")),
-            partial(draft.replace, REVENUE, _added_to(draft, REVENUE, booked)),
+            partial(draft.patch, WAITING_BILLS, matched.where("has_specialty IS NULL"), removed=waited),
+            partial(draft.replace, REVENUE, _summed(REVENUE, draft.read(REVENUE), booked)),
         ]
         in_parallel(draft.spark, writes)
 
@@ -101,24 +109,28 @@ def stream_claim_status(store: Store, billing: DataFrame, feed: DataFrame, every
     repeated or outdated change the two cancel.
 
     Args:
-        store: receives the report and the journal of the bills' changes.
-        billing: the extracted bills, which must stay the same from one start to the next.
+        store: receives the report, a copy of the bills and the journal of their changes.
+        billing: the extracted bills. Only the first start reads them.
         feed: the stream of changes.
         every: see ``start_stream``.
     """
     draft = store.begin()
     if CLAIM_STATUS.name not in draft:
+        draft.replace(EXTRACTED_BILLS, billing)
         draft.replace(CLAIM_STATUS, _status_totals(billing.withColumn("sign", F.lit(1))))
         draft.commit("summarize extracted bills")
     changes = changes_to_record(feed, [BILLING])
-    return start_stream(changes, store, CLAIM_STATUS.name, partial(_rebook_claims, billing=billing), every)
+    return start_stream(changes, store, CLAIM_STATUS.name, _rebook_claims, every)
 
 
-def _rebook_claims(draft: Draft, feed: DataFrame, billing: DataFrame) -> None:
+def _rebook_claims(draft: Draft, feed: DataFrame) -> None:
     batch = record_changes(draft, feed, [BILLING])
-    before = latest_rows(billing, draft.parent.read(JOURNALS[BILLING]), BILLING, only=batch.ids(BILLING))
+    ids = batch.ids(BILLING)
+    extracted, changed = draft.parent.read(EXTRACTED_BILLS, only=ids), draft.parent.read(JOURNALS[BILLING], only=ids)
+    before = stack([lacking_keys(extracted, changed.select(BILLING.id)), winning_changes(changed, BILLING)])
     movements = stack([before.withColumn("sign", F.lit(-1)), batch.latest(BILLING).withColumn("sign", F.lit(1))])
-    draft.replace(CLAIM_STATUS, _added_to(draft, CLAIM_STATUS, _status_totals(movements)).where("claims > 0"))
+    totals = _summed(CLAIM_STATUS, draft.read(CLAIM_STATUS), _status_totals(movements))
+    draft.replace(CLAIM_STATUS, totals.where("claims > 0"))
 
 
 def _status_totals(signed_bills: DataFrame) -> DataFrame:
@@ -134,7 +146,7 @@ def _status_totals(signed_bills: DataFrame) -> DataFrame:
     )
 
 
-def _added_to(draft: Draft, table: Table, additions: DataFrame) -> DataFrame:
-    """A stored table of sums with more rows added into it."""
+def _summed(table: Table, *parts: DataFrame) -> DataFrame:
+    """The rows of all parts, added up by the key of a table of sums."""
     sums = [F.sum(name).alias(name) for name in table.columns if name not in table.key]
-    return stack([draft.read(table), additions]).groupBy(*table.key).agg(*sums)
+    return stack(parts).groupBy(*table.key).agg(*sums)

@@ -2,15 +2,17 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardhouse.functions.clinical import is_inpatient
 from wardhouse.operators.bands import summarize_events
-from wardhouse.operators.joins import having_keys, lacking_keys
+from wardhouse.operators.joins import lacking_keys, stack
 from wardhouse.reports.readmissions import READMISSION_DAYS, clock_band
-from wardhouse.schema.table import Table
+from wardhouse.runtime.parallel import in_parallel
+from wardhouse.runtime.scratch import materialize, scratch_folder
+from wardhouse.schema.table import Layout, Table
 from wardhouse.sources.store import Draft, Store
 from wardhouse.streaming.sink import start_stream
 
@@ -22,18 +24,17 @@ READMISSION_FLAGS = Table(
         "discharge_date": "timestamp_ntz",
         "first_return_date": "timestamp_ntz",
     },
+    layout=Layout.for_search("encounter_id"),
 )
 
-VISITS = Table(
-    "visits",
-    {
-        "encounter_id": "bigint",
-        "patient_id": "bigint",
-        "encounter_date": "timestamp_ntz",
-        "discharge_date": "timestamp_ntz",
-    },
+# All admissions and inpatient discharges so far, each under the cell of time in which it lies.
+_PLACE = {"cell": "bigint", "patient_id": "bigint"}
+ADMISSIONS = Table("admissions", {**_PLACE, "encounter_date": "timestamp_ntz"}, layout=Layout.for_search(*_PLACE))
+DISCHARGES = Table(
+    "discharges",
+    {**_PLACE, "encounter_id": "bigint", "discharge_date": "timestamp_ntz"},
+    layout=Layout.for_search(*_PLACE),
 )
-"""Every encounter so far that has a patient. Only inpatient stays keep their ``discharge_date``."""
 
 
 def stream_readmissions(
@@ -43,27 +44,29 @@ def stream_readmissions(
 
     A flag is written by the batch that brings the later of the stay and its return, and again if a still earlier
     return turns up. Visits are kept in a table and not as per-patient stream state, which would put all rows of
-    a placeholder patient into one state value.
+    a placeholder patient into one state value. ``days`` must stay the same from one start to the next.
     """
     return start_stream(encounters, store, READMISSION_FLAGS.name, partial(_flag_stays, days=days), every)
 
 
 def _flag_stays(draft: Draft, encounters: DataFrame, days: int) -> None:
     """Redo only the stretches of a patient's time in which a new stay ends or that a new visit can follow."""
-    narrowed = encounters.withColumn("discharge_date", F.when(is_inpatient(), F.col("discharge_date")))
-    arrived = draft.append(VISITS, narrowed.dropna(subset=["patient_id"]))
-
     band = clock_band(days)
-    discharged, admitted = band.cell(band.row_time), band.cell(band.event_time)
-    stay_cells = [discharged, admitted, admitted - band.width]
-    visit_cells = [*stay_cells, *(cell + band.width for cell in stay_cells)]
+    arriving = {
+        ADMISSIONS: encounters.withColumn("cell", band.cell(band.event_time)),
+        DISCHARGES: encounters.where(is_inpatient()).withColumn("cell", band.cell(band.row_time)),
+    }
+    appends = (partial(draft.append, table, rows.dropna(subset=[*_PLACE])) for table, rows in arriving.items())
+    admitted, discharged = in_parallel(draft.spark, appends)
 
-    def stored_in(own_cell: Column, cells: list[Column]) -> DataFrame:
-        wanted = arrived.select("patient_id", F.explode(F.array(*cells)).alias("cell")).dropna().distinct()
-        return having_keys(draft.read(VISITS).withColumn("cell", own_cell), wanted)
+    def places(rows: DataFrame, cells_later: int = 0) -> DataFrame:
+        return rows.select((F.col("cell") + cells_later * band.width).alias("cell"), "patient_id")
 
-    stays, visits = stored_in(discharged, stay_cells), stored_in(admitted, visit_cells)
-    returns = summarize_events(stays, visits, band, F.col("encounter_date"))
-    flags = returns.where("event_count > 0").withColumnRenamed("nearest_event", "first_return_date")
-    known = draft.read(READMISSION_FLAGS, only=stays.select("encounter_id"))
-    draft.patch(READMISSION_FLAGS, lacking_keys(flags, known.select("encounter_id", "first_return_date")))
+    with scratch_folder(draft.spark, "stays") as scratch:
+        reopened = stack([places(discharged), places(admitted), places(admitted, -1)]).distinct()
+        stays = materialize(draft.read(DISCHARGES, only=reopened), scratch)
+        visits = materialize(draft.read(ADMISSIONS, only=stack([places(stays), places(stays, 1)]).distinct()), scratch)
+        returns = summarize_events(stays, visits, band, F.col("encounter_date"))
+        flags = returns.where("event_count > 0").withColumnRenamed("nearest_event", "first_return_date")
+        known = draft.read(READMISSION_FLAGS, only=stays.select("encounter_id"))
+        draft.patch(READMISSION_FLAGS, lacking_keys(flags, known.select("encounter_id", "first_return_date")))

@@ -8,6 +8,7 @@ from wardhouse.functions.dates import month_label, month_of
 from wardhouse.operators.joins import salted_join, stack
 from wardhouse.operators.merge import upsert
 from wardhouse.reports.volumes import MONTHLY_GROUP
+from wardhouse.runtime.session import STATE_ON_DISK, using_settings
 from wardhouse.schema.table import Table, Tables
 from wardhouse.sources.store import Draft, Store
 from wardhouse.streaming.sink import start_stream
@@ -29,7 +30,7 @@ def stream_monthly_encounters(
 
     A stream cannot count distinct values, so patients pass through ``dropDuplicates`` and are counted the first
     time they appear in a group. Its state has one small entry per group and patient, spread by both, and a batch
-    only touches its own entries.
+    only touches its own entries. It lies on disk unless the session chooses another state store.
 
     Args:
         store: receives the report.
@@ -47,7 +48,8 @@ def stream_monthly_encounters(
         .agg(F.count("encounter_id").alias("total_encounters"), F.count("patient_id").alias("unique_patients"))
         .withColumn("encounter_month", month_label("encounter_month"))
     )
-    return start_stream(totals, store, MONTHLY_ENCOUNTERS.name, _overwrite_groups, every, output_mode="update")
+    with using_settings(store.spark, STATE_ON_DISK):
+        return start_stream(totals, store, MONTHLY_ENCOUNTERS.name, _overwrite_groups, every, output_mode="update")
 
 
 def _overwrite_groups(draft: Draft, totals: DataFrame) -> None:

@@ -10,14 +10,17 @@ from datetime import date
 from hashlib import sha256
 from threading import Lock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 
 from wardhouse.plans.load import load_warehouse
 from wardhouse.plans.refresh import refresh_warehouse
 from wardhouse.runtime.files import Folder
 from wardhouse.runtime.scratch import scratch_folder, session_folder
+from wardhouse.schema.production import CHANGE_FEED, PRODUCTION_TABLES
 from wardhouse.schema.table import Table
-from wardhouse.sources.extract import read_feed, read_verified_extract
+from wardhouse.sources.changes import latest_state
+from wardhouse.sources.extract import read_extract, read_feed, read_verified_extract
+from wardhouse.sources.production_copy import land_extract
 from wardhouse.sources.store import Snapshot, Store
 
 # The timeline that jobs assume unless they are given other dates: the day of the full extract, the month ends
@@ -26,6 +29,9 @@ EXTRACT_DATE = date(2025, 10, 1)
 MONTH_ENDS = (date(2025, 10, 31), date(2025, 11, 30))
 RELOAD_DATE = date(2026, 1, 1)
 
+EARLY_RELOAD_DATE = date(2025, 12, 1)
+"""The day of a full load in the middle of the feed, for the job that goes on refreshing after one."""
+
 _FIRST_LOAD = 1
 _loading = Lock()
 
@@ -60,7 +66,14 @@ def own_warehouse(spark: SparkSession, folder: str, label: str, without: Iterabl
     return store
 
 
+def newer_extract(spark: SparkSession, folder: str, changes: Column | str = "true") -> Snapshot:
+    """The delivery's tables overlaid with some or all ``changes``; stored, since a load reads each several times."""
+    newer = latest_state(read_extract(spark, folder), read_feed(spark, folder).where(changes))
+    return land_extract(new_store(spark, "extract"), newer)
+
+
 def _shared_store(spark: SparkSession, folder: str) -> Store:
-    """It is named after the delivery's files, so a delivery that is replaced gets a new warehouse."""
-    delivery = sha256(Folder(spark, folder).fingerprint().encode()).hexdigest()[:16]
+    """It is named after the delivery's files, so a delivery in which any is rewritten gets a new warehouse."""
+    files = Folder(spark, folder).fingerprint(f"{table.name}.parquet" for table in (*PRODUCTION_TABLES, CHANGE_FEED))
+    delivery = sha256(files.encode()).hexdigest()[:16]
     return Store(spark, f"{session_folder(spark).path}/warehouse-{delivery}")
