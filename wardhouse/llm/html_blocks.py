@@ -27,6 +27,8 @@ FURNITURE_NAMES = frozenset(
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 
 _NAME_WORD = re.compile(r"(?<![a-z])(?:has|no|with)[-_][a-z]+|[A-Z]?[a-z]+|[A-Z]+")
+# Eight digits already name no character, and Python refuses to read a number with thousands of them.
+_NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none")
 
 
@@ -65,7 +67,7 @@ class _Element(NamedTuple):
 def text_blocks(html: str) -> list[Block]:
     """The non-empty blocks in page order, with character references decoded and white space as single spaces."""
     flattener = _Flattener()
-    flattener.feed(html)
+    flattener.feed(_NUMERIC_REFERENCE.sub(r"&#\1", html))
     flattener.close()
     candidates = [around for _, _, around in flattener.blocks if not around.furniture]
     has_article, has_content = any(each.article for each in candidates), any(each.content for each in candidates)
@@ -118,6 +120,10 @@ class _Flattener(HTMLParser):
             if around.link:
                 self._linked_words += len(data.split())
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as browsers do; the standard parser raises on the kinds that it does not know."""
+        return self.parse_bogus_comment(start, report)
+
     def close(self) -> None:
         super().close()
         self._end_block()

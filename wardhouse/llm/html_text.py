@@ -59,13 +59,13 @@ def labelled_pages(spark: SparkSession) -> DataFrame:
 
 
 def fit_block_tree(pages: DataFrame, depth: int = 8) -> Tree:
-    """Train the tree on pages whose ``blocks``, as ``page_blocks`` gives them, have one more field: ``main``, 0 or 1."""
+    """Train the tree on pages whose ``blocks`` (see ``page_blocks``) have one more field: ``main``, 0 or 1."""
     blocks = pages.select("blocks", F.posexplode("blocks").alias("at", "block"))
     features = _features(F.col("blocks"), F.col("at"))
     vector = array_to_vector(F.array(*(features[name].cast("double") for name in FEATURES)))
     examples = blocks.select(vector.alias("features"), F.col("block.main").alias("label"))
-    model = DecisionTreeClassifier(maxDepth=depth, maxBins=128, impurity="entropy", seed=0).fit(examples)
-    return _tree(model._java_obj.rootNode())
+    learner = DecisionTreeClassifier(maxDepth=depth, maxBins=128, minInstancesPerNode=2, impurity="entropy", seed=0)
+    return _tree(learner.fit(examples)._java_obj.rootNode())
 
 
 def page_blocks(html: Column) -> Column:
