@@ -68,4 +68,5 @@ def _search(items: pa.Table, error_percent: int, batches: Batches) -> Batches:
     for batch in batches:
         if matches := list(matcher.search([normalise(text) for text in batch["text"].to_pylist()])):
             row, item, distance = (pa.array(column, pa.int32()) for column in zip(*matches))
-            yield pa.record_batch([batch["content"].take(row), ids.take(item), distance], ["content", "item_id", "distance"])
+            content = batch["content"].take(row)
+            yield pa.record_batch({"content": content, "item_id": ids.take(item), "distance": distance})

@@ -35,7 +35,7 @@ class FactorisationMachine:
 
     @classmethod
     def fit(cls, batches: list[tuple[Features, np.ndarray]], width: int, rank: int, steps: int) -> Self:
-        """Minimise the logistic loss by AdaGrad over batches of features and labels. Without any, all scores are 0.5."""
+        """Minimise the logistic loss by AdaGrad over labelled batches. Without any, every probability is 0.5."""
         factors = np.random.default_rng(0).normal(0, 0.01 if batches else 0, (rank, width))
         machine = cls(np.zeros(1), np.zeros(width), factors)
         parameters = (machine.bias, machine.weights, machine.factors)

@@ -1,7 +1,7 @@
 """Each corpus operator as a ready-made job, ``job(spark, corpus)``, over whole tables.
 
 ``corpus`` is a folder with a ``<table>.parquet`` file or folder for each table that the job reads: ``documents``
-(doc_id, text, n_chars), ``labels`` (doc_id, quality), ``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding)
+(doc_id, text), ``labels`` (doc_id, quality), ``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding)
 and ``pages`` (page_id, url, html).
 """
 
@@ -51,9 +51,9 @@ def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn quality from all folds but the held-out one.
 
-    The only metadata is the order of magnitude of the declared length, so no language or source is judged as a whole.
+    The only metadata is the order of magnitude of the length, so no language or source is judged as a whole.
     """
-    length_band = F.floor(F.log2(F.col("n_chars").cast("double") + 1))
+    length_band = F.floor(F.log2(_text_bytes() + 1))
     return fit_quality_model(docs, labels.where(~_is_held_out()), metadata=[length_band])
 
 

@@ -76,7 +76,7 @@ def fit_quality_model(
     )
     sample = described.orderBy("draw").limit(sample_rows).toArrow().combine_chunks()
 
-    batches = [(_from_lists(batch), batch["label"].to_numpy()) for batch in sample.to_batches(_BATCH_ROWS) if len(batch)]
+    batches = [(_from_lists(rows), rows["label"].to_numpy()) for rows in sample.to_batches(_BATCH_ROWS) if len(rows)]
     centre, spread = np.zeros(WIDTH), np.ones(WIDTH)
     if batches:
         statistics = np.concatenate([x.value[x.index < STATISTICS] for x, _ in batches]).reshape(-1, STATISTICS)
