@@ -113,8 +113,8 @@ def _shared_stretches(texts: DataFrame, length: int, limit: int, folder: Folder)
         routed = lookup(runs, unfinished, "bucket", "inner")
         wanted = settle(_joined_spans(routed, "source", F.struct("start", "stop", "home", "oversized"), "home"), folder)
     found = lookup(texts, wanted, "source", "inner").withColumn("content", digest(F.col("bytes")))
-    stretch = F.substring("bytes", F.col("start") + 1, F.col("stop") - F.col("start") + length - 1)
-    cut = found.select("content", "bytes", F.inline("spans")).withColumn("bytes", stretch).drop("stop")
+    schema = "content binary, start int, home bigint, oversized boolean, bytes binary"
+    cut = map_batches(found.drop("source"), partial(_cut, length), schema)
     return settle(cut.groupBy(cut.columns).agg(F.count("*").alias("copies")), folder)
 
 
@@ -169,6 +169,17 @@ def _runs(length: int, batches: Batches) -> Batches:
         yield pa.record_batch({"source": batch["source"].take(runs.pop("row")), **runs})
 
 
+def _cut(length: int, batches: Batches) -> Batches:
+    """Spark's own ``substring`` would copy the whole of a long text for each of its stretches."""
+    for batch in batches:
+        data, offsets = flat_bytes(batch["bytes"])
+        row, spans = batch["spans"].value_parent_indices(), pa.RecordBatch.from_struct_array(batch["spans"].flatten())
+        starts, stops = (offsets[row.to_numpy()] + spans[edge].to_numpy() for edge in ("start", "stop"))
+        pieces = pa.array((data[start:stop].tobytes() for start, stop in zip(starts, stops + length - 1)), pa.binary())
+        routes = {name: spans[name] for name in ("start", "home", "oversized")}
+        yield pa.record_batch({"content": batch["content"].take(row), **routes, "bytes": pieces})
+
+
 def _refine(length: int, batches: Batches) -> Batches:
     for stretches in _whole_homes(batches):
         encoded = stretches["bytes"].dictionary_encode()
