@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support.rows import bag, frame, listed
 from wardhouse.operators.bands import Band, flag_any_event, join_event_labels, summarize_events
-from wardhouse.operators.baskets import SLICE, count_pairs_across, count_pairs_within, frequent_sets
+from wardhouse.operators.baskets import OWNER_LANES, count_pairs_across, count_pairs_within, frequent_sets
 from wardhouse.operators.graphs import connected_components, find_roots
 from wardhouse.operators.groups import fill_forward, with_group_size
 from wardhouse.operators.joins import having_keys, lacking_keys, lookup, salted_join
@@ -226,7 +226,7 @@ class TestGraphs:
 
 
 class TestBaskets:
-    WIDE = [f"item{number:03}" for number in range(2 * SLICE + 1)]
+    WIDE = [f"item{number:03}" for number in range(2 * OWNER_LANES + 1)]
 
     @pytest.fixture
     def baskets(self, random):
@@ -239,7 +239,7 @@ class TestBaskets:
         assert bag(counted) == bag((*pair, count) for pair, count in expected.items())
 
     def test_pairs_within(self, spark, baskets):
-        owned = [(len(items) % 3 or None, items) for items in [*baskets, self.WIDE, self.WIDE[:SLICE]]]
+        owned = [(len(items) % 3 or None, items) for items in [*baskets, self.WIDE, self.WIDE[:OWNER_LANES]]]
         held = [(owner, pair) for owner, items in owned for pair in combinations(items, 2)]
         counts, owners = Counter(pair for _, pair in held), Counter(pair for owner, pair in set(held) if owner)
         counted = count_pairs_within(frame(spark, "owner int, items array<string>", owned), "items", "owner")

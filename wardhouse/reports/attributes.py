@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.schema.star import DIM_DATE, UNKNOWN
+from wardhouse.schema.star import DIM_DATE, DIM_PATIENT, UNKNOWN
 from wardhouse.schema.table import Table, Tables
 
 
@@ -35,7 +35,16 @@ def with_specialty_if_found(encounters: DataFrame, source: Tables) -> DataFrame:
 
 def count_patients(patient: str = "patient_id") -> Column:
     """Aggregate: the exact number of distinct patients among facts, with all Unknown ones counting as one."""
-    return F.count_distinct(F.isnull(patient), F.coalesce(patient, F.lit(0))).alias("unique_patients")
+    identity = patient if patient == DIM_PATIENT.id else f"{patient} IS NULL, coalesce({patient}, 0)"
+    return F.expr(f"count(DISTINCT {identity}) AS unique_patients")
+
+
+def in_report_order(groups: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort a finished report whose rows the calendar and the short lists bound.
+
+    ``orderBy`` would run the last aggregate twice, the first time only to sample it for ranges.
+    """
+    return groups.repartition(1).sortWithinPartitions(*order)
 
 
 def _with_specialty_row(encounters: DataFrame, source: Tables, how: str) -> DataFrame:

@@ -7,8 +7,8 @@ from wardhouse.functions.clinical import is_dated
 from wardhouse.functions.dates import month_label, month_number, month_of, month_of_key
 from wardhouse.functions.measures import money_total, rate
 from wardhouse.operators.joins import stack
-from wardhouse.reports.attributes import described, with_known_specialty, with_specialty
-from wardhouse.reports.volumes import with_month_columns
+from wardhouse.reports.attributes import described, in_report_order, with_known_specialty, with_specialty
+from wardhouse.reports.volumes import admission_month, with_month_columns
 from wardhouse.runtime.scratch import materialize
 from wardhouse.schema.production import DENIED
 from wardhouse.schema.star import DIM_DEPARTMENT, DIM_DIAGNOSIS, DIM_SPECIALTY, MONEY_TOTAL
@@ -26,7 +26,7 @@ def revenue_by_specialty_source(source: Tables) -> DataFrame:
         .groupBy(month_of("claim_date").alias("claim_month"), "specialty_name")
         .agg(F.sum("allowed_amount").alias("total_allowed_amount"))
         .withColumn("claim_month", month_label("claim_month"))
-        .orderBy(F.desc("total_allowed_amount"), "claim_month", "specialty_name")
+        .transform(in_report_order, F.desc("total_allowed_amount"), "claim_month", "specialty_name")
     )
 
 
@@ -34,10 +34,10 @@ def revenue_by_specialty_star(star: Tables) -> DataFrame:
     """Revenue per *admission* month and specialty. Only its totals per specialty match those by claim month."""
     return (
         described(star["fact_encounters"], star, DIM_SPECIALTY, "specialty_name")
-        .groupBy(month_of_key("date_key").alias("first_day"), "specialty_name")
+        .groupBy(admission_month(), "specialty_name")
         .agg(money_total("total_allowed_amount").alias("total_allowed_revenue"))
         .transform(with_month_columns)
-        .orderBy("year", "month", F.desc("total_allowed_revenue"), "specialty_name")
+        .transform(in_report_order, "year", "month", F.desc("total_allowed_revenue"), "specialty_name")
     )
 
 

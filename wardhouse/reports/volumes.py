@@ -1,15 +1,15 @@
 """How many encounters and patients there are, by time, specialty, type, provider and patient."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.clinical import is_dated, is_inpatient
-from wardhouse.functions.dates import month_label, month_name, month_of, month_of_key
+from wardhouse.functions.dates import month_label, month_name, month_of
 from wardhouse.functions.measures import money_total, or_zero
 from wardhouse.operators.joins import stack
 from wardhouse.plans.calendar import DATE_SPINE
 from wardhouse.plans.fact import bill_totals
-from wardhouse.reports.attributes import count_patients, described, with_known_specialty
+from wardhouse.reports.attributes import count_patients, described, in_report_order, with_known_specialty
 from wardhouse.schema.production import EMERGENCY
 from wardhouse.schema.star import DIM_DATE, DIM_ENCOUNTER_TYPE, DIM_PATIENT, DIM_PROVIDER, DIM_SPECIALTY
 from wardhouse.schema.table import Tables
@@ -24,7 +24,7 @@ def monthly_encounters_source(source: Tables) -> DataFrame:
         .groupBy(month_of("encounter_date").alias("encounter_month"), "specialty_name", "encounter_type")
         .agg(F.count("*").alias("total_encounters"), F.count_distinct("patient_id").alias("unique_patients"))
         .withColumn("encounter_month", month_label("encounter_month"))
-        .orderBy(*MONTHLY_GROUP)
+        .transform(in_report_order, *MONTHLY_GROUP)
     )
 
 
@@ -37,10 +37,10 @@ def monthly_encounters_star(star: Tables, patient: str = "patient_key") -> DataF
     """
     return (
         by_specialty_and_type(star["fact_encounters"], star)
-        .groupBy(month_of_key("date_key").alias("first_day"), "specialty_name", "encounter_type_code")
+        .groupBy(admission_month(), "specialty_name", "encounter_type_code")
         .agg(F.count("*").alias("total_encounters"), count_patients(patient))
         .transform(with_month_columns)
-        .orderBy("year", "month", "specialty_name", "encounter_type_code")
+        .transform(in_report_order, "year", "month", "specialty_name", "encounter_type_code")
     )
 
 
@@ -50,10 +50,16 @@ def by_specialty_and_type(facts: DataFrame, star: Tables) -> DataFrame:
     return described(named, star, DIM_ENCOUNTER_TYPE, "encounter_type_code")
 
 
+def admission_month() -> Column:
+    """A fact's month as the number yyyymm, called ``month_key``. It is cheaper to group by than a date."""
+    return F.expr("date_key div 100 AS month_key")
+
+
 def with_month_columns(rows: DataFrame) -> DataFrame:
-    """Replace a month's ``first_day`` by the leading columns ``year``, ``month`` and ``month_name``."""
-    parts = {"year": F.year, "month": F.month, "month_name": month_name}
-    return rows.select(*(part("first_day").alias(name) for name, part in parts.items()), "*").drop("first_day")
+    """Replace a ``month_key`` by the leading columns ``year``, ``month`` and ``month_name``."""
+    numbers = (F.expr("int(month_key div 100) AS year"), F.expr("int(month_key % 100) AS month"))
+    name = month_name(F.expr("make_date(2000, int(month_key % 100), 1)")).alias("month_name")
+    return rows.select(*numbers, name, F.expr("* EXCEPT (month_key)"))
 
 
 def encounters_by_demographics(star: Tables) -> DataFrame:

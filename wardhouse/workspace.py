@@ -7,6 +7,7 @@ scratch space; to keep tables, call the functions behind it with a ``Store`` of
 
 from collections.abc import Iterable
 from datetime import date
+from functools import cache
 from hashlib import sha256
 from threading import Lock
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column, SparkSession
 from wardhouse.plans.load import load_warehouse
 from wardhouse.plans.refresh import refresh_warehouse
 from wardhouse.runtime.files import Folder
-from wardhouse.runtime.scratch import scratch_folder, session_folder
+from wardhouse.runtime.scratch import scratch_folder
 from wardhouse.schema.production import CHANGE_FEED, PRODUCTION_TABLES
 from wardhouse.schema.table import Table
 from wardhouse.sources.changes import latest_state
@@ -43,11 +44,9 @@ def new_store(spark: SparkSession, label: str) -> Store:
 
 def loaded_warehouse(spark: SparkSession, folder: str) -> Snapshot:
     """The warehouse after its first load from a delivery. Reports share it: a session loads each delivery once."""
-    store = _shared_store(spark, folder)
+    files = Folder(spark, folder).fingerprint(f"{table.name}.parquet" for table in (*PRODUCTION_TABLES, CHANGE_FEED))
     with _loading:
-        if not store.versions():
-            load_warehouse(store, read_verified_extract(spark, folder), EXTRACT_DATE)
-    return store.at(_FIRST_LOAD)
+        return _load_once(spark, folder, sha256(files.encode()).digest())
 
 
 def refreshed_warehouse(spark: SparkSession, folder: str) -> Snapshot:
@@ -72,8 +71,7 @@ def newer_extract(spark: SparkSession, folder: str, changes: Column | str = "tru
     return land_extract(new_store(spark, "extract"), newer)
 
 
-def _shared_store(spark: SparkSession, folder: str) -> Store:
-    """It is named after the delivery's files, so a delivery in which any is rewritten gets a new warehouse."""
-    files = Folder(spark, folder).fingerprint(f"{table.name}.parquet" for table in (*PRODUCTION_TABLES, CHANGE_FEED))
-    delivery = sha256(files.encode()).hexdigest()[:16]
-    return Store(spark, f"{session_folder(spark).path}/warehouse-{delivery}")
+@cache
+def _load_once(spark: SparkSession, folder: str, fingerprint: bytes) -> Snapshot:
+    """The ``fingerprint`` of the delivery's files is in the cache key, so rewriting any of them gives a new load."""
+    return load_warehouse(new_store(spark, "warehouse"), read_verified_extract(spark, folder), EXTRACT_DATE)
