@@ -30,6 +30,7 @@ PAGES = {
     ),
     f"<article>{f'<p>{FIRST}' * 3000}": "\n".join([FIRST] * 3000),
     f"<nav>{MENU}</nav>": "",
+    f"<article>1 < 2{'<a ' * 100_000}": "1 < 2",
     FIRST: FIRST,
     "": "",
     None: "",

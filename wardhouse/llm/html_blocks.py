@@ -29,6 +29,7 @@ CONTENT_NAMES = frozenset("article content entry main post story".split())
 _NAME_WORD = re.compile(r"(?<![a-z])(?:has|no|with)[-_][a-z]+|[A-Z]?[a-z]+|[A-Z]+")
 # Eight digits already name no character, and Python refuses to read a number with thousands of them.
 _NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none")
 
 
@@ -66,6 +67,8 @@ class _Element(NamedTuple):
 
 def text_blocks(html: str) -> list[Block]:
     """The non-empty blocks in page order, with character references decoded and white space as single spaces."""
+    if cut_off := _TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: cut_off.start()]
     flattener = _Flattener()
     flattener.feed(_NUMERIC_REFERENCE.sub(r"&#\1", html))
     flattener.close()
