@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardhouse.llm.frames import attach, digest, or_empty, private_name, settle
 from wardhouse.llm.set_join import all_links, linked_groups
 from wardhouse.llm.shingles import FRAGMENTS, shingle_sets
-from wardhouse.operators.joins import lookup, stack
+from wardhouse.operators.joins import lookup
 from wardhouse.runtime.files import Folder
 from wardhouse.runtime.scratch import scratch_folder
 
@@ -43,7 +43,7 @@ def drop_near_duplicates(
     row, copy, lost = private_name(), private_name(), private_name()
     losers = _groups(docs, n, percent, text, id_column).where("row != first_row").select("row").distinct()
     # Spark keeps only the first of a row's copies within each task, before it shuffles them.
-    keyed = docs.withColumn(row, _row_key(text, id_column))
+    keyed = docs.withColumn(row, _row_key(digest(or_empty(text)), id_column))
     single = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(row).orderBy(row))).where(F.col(copy) == 1)
     return single.join(losers.toDF(lost), F.col(row) == F.col(lost), "left_anti").drop(row, copy)
 
@@ -51,72 +51,73 @@ def drop_near_duplicates(
 def similar_pairs(
     docs: DataFrame, n: int = WORDS, percent: int = PERCENT, text: str = "text", id_column: str = "doc_id"
 ) -> tuple[DataFrame, DataFrame]:
-    """The whole join, without pairing up equal sets. A large family of near copies makes it large; groups are cheaper.
+    """The whole join, without pairing up exact copies. A large family of near copies makes it large.
 
     Returns:
-        The links between different sets, each set under its lowest id: ``left_id``, ``right_id``, ``overlap`` and
-        ``union``. And for each document its id and ``representative_id``, the lowest id with the same non-empty set.
+        The links between different texts, each text under its lowest id: ``left_id``, ``right_id``, ``overlap`` and
+        ``union``. And each document's id with its ``representative_id``: the lowest id of its text, or its own if
+        that has no words.
     """
     with scratch_folder(docs.sparkSession, "pairs") as scratch:
-        loners, members, sets = _prepare(docs, n, percent, text, id_column, scratch)
-        links = attach(all_links(sets, percent, scratch), F.col("node"), sets.selectExpr("node", "id AS one"))
-        links = attach(links, F.col("other"), sets.selectExpr("node", "id AS two"))
-        pairs = links.selectExpr("least(one, two) AS left_id", "greatest(one, two) AS right_id", "overlap", "`union`")
-        named = attach(members, F.col("set_key"), sets.selectExpr("set_key", "id AS lowest"))
-        membership = stack([named.select("id", "lowest"), loners.select("id")]).select(
-            F.col("id").alias(id_column), F.coalesce("lowest", "id").alias("representative_id")
-        )
+        rows, texts = _prepare(docs, n, percent, text, id_column, scratch)
+        links = attach(all_links(texts, percent, scratch), F.col("node"), texts.selectExpr("node", "id AS one"))
+        links = attach(links, F.col("other"), texts.selectExpr("node", "id AS two"))
+        ends = F.sort_array(F.array("one", "two"))
+        pairs = links.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "overlap", "union")
+        named = lookup(rows, texts.where("size > 0").selectExpr("content", "id AS lowest"), "content")
+        membership = named.select(F.col("id").alias(id_column), F.coalesce("lowest", "id").alias("representative_id"))
         return settle(pairs), settle(membership)
 
 
 def _groups(docs: DataFrame, n: int, percent: int, text: str, id_column: str) -> DataFrame:
-    """Each document's ``id`` and ``size`` with its group's ``first_id``; ``row`` and ``first_row`` unless it is alone."""
+    """Each document's ``id``, ``row`` and ``size``, with the ``first_id`` and ``first_row`` of its group."""
     with scratch_folder(docs.sparkSession, "groups") as scratch:
-        loners, members, sets = _prepare(docs, n, percent, text, id_column, scratch)
-        labels = lookup(sets.select("set_key", "node", "id", "row"), linked_groups(sets, percent, scratch), "node")
-        labels = labels.withColumn("group", F.coalesce("group", "node"))
-        firsts = lookup(labels, labels.groupBy("group").agg(_first().alias("first")), "group")
-        firsts = firsts.selectExpr("set_key", "first.id AS first_id", "first.row AS first_row")
-        everyone = stack([attach(members.drop("segments"), F.col("set_key"), firsts).drop("set_key"), loners])
-        return settle(everyone.withColumn("first_id", F.coalesce("first_id", "id")))
+        rows, texts = _prepare(docs, n, percent, text, id_column, scratch)
+        labels = lookup(texts, linked_groups(texts, percent, scratch), "node")
+        grouped = lookup(rows, labels.selectExpr("content", "size", "coalesce(group, node) AS group"), "content")
+        first = F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "row")).alias("first")
+        led = lookup(grouped, grouped.where("size > 0").groupBy("group").agg(first), "group")
+        firsts = (f"if(size > 0, first.{name}, {name}) AS first_{name}" for name in ("id", "row"))
+        return settle(led.selectExpr("id", "row", "size", *firsts))
 
 
 def _prepare(
     docs: DataFrame, n: int, percent: int, text: str, id_column: str, folder: Folder
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The documents that can have no link, all others with their sets, and the distinct non-empty sets of those."""
+) -> tuple[DataFrame, DataFrame]:
+    """Each document's ``id``, ``row`` and ``content`` digest, and each distinct content with its set.
+
+    Copies collapse before anything is shingled, within each task first. A set that can have no link gets its true
+    ``size`` but empty ``segments``.
+    """
     if n < 1 or not 0 < percent <= 100:
         raise ValueError("n must be at least 1, and percent from 1 to 100")
-    texts = docs.select(F.col(id_column).alias("id"), or_empty(text).alias("text"))
-    loners = settle(_loners(texts, n, percent), folder)
-    rest = lookup(texts, loners.select("id"), "id", "left_anti").withColumn("row", _row_key("text", "id"))
-    members = settle(shingle_sets(rest, n), folder)
-    distinct = members.where("size > 0").groupBy("set_key", "size")
-    sets = distinct.agg(_first().alias("first"), F.first("segments").alias("segments"))
+    keyed = docs.select(F.col(id_column).alias("id"), or_empty(text).alias("text"))
+    keyed = keyed.withColumn("content", digest(F.col("text")))
+    rows = settle(keyed.select("id", "content", _row_key(F.col("content"), "id").alias("row")), folder)
+    # The texts are shuffled once: the search for loners and the join below both read this one exchange.
+    distinct = keyed.groupBy("content").agg(F.min("id").alias("id"), F.first("text").alias("text"))
+    marked = distinct.join(_loners(distinct, rows, n, percent), "content", "left")
+    sets = shingle_sets(marked.withColumn("text", F.expr("if(lone_size IS NULL, text, '')")), n)
     # Any unique numbers will do for nodes: they are stored before anything reads them, and no result shows them.
-    node = F.monotonically_increasing_id().alias("node")
-    return loners, members, settle(sets.select(node, "set_key", "size", "first.id", "first.row", "segments"), folder)
+    node, size = F.monotonically_increasing_id().alias("node"), F.coalesce("lone_size", "size").alias("size")
+    return rows, settle(sets.select(node, "content", "id", size, "segments"), folder)
 
 
-def _loners(texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """The ``id`` and ``size`` of documents that have too many n-grams all to themselves for any link.
+def _loners(texts: DataFrame, rows: DataFrame, n: int, percent: int) -> DataFrame:
+    """The ``content`` and ``lone_size`` of texts that have too many n-grams all to themselves for any link.
 
-    Such n-grams add to no overlap. A typical document has enough of them in the first few fragments, so its other
-    fragments are never shuffled.
+    Such n-grams add to no overlap. A typical text has enough of them in the first few fragments, so its other
+    fragments are never shuffled. They travel under the short id, so texts that share an id are not ruled out here.
     """
     leading = min(FRAGMENTS, ceil(1.5 * FRAGMENTS * (100 - percent) / 100) or 1)
-    grams = shingle_sets(texts, n, leading).select("id", "size", F.explode(F.flatten("segments")).alias("gram"))
-    owners = grams.groupBy("gram").agg(F.count("*").alias("owners"), F.min("id").alias("id"), F.min("size").alias("size"))
-    own = owners.where("owners = 1").groupBy("id", "size").count()
-    unambiguous = texts.groupBy("id").count().where("count = 1").select("id")
-    too_many = 100 * F.col("count") > (100 - percent) * F.col("size")
-    return own.where(too_many).join(unambiguous, "id", "left_semi").select("id", "size")
-
-
-def _row_key(text: str, id_column: str) -> Column:
-    return digest(F.concat_ws(" ", F.sha2(or_empty(text), 256), F.col(id_column).cast("string")))
+    sets = shingle_sets(texts.select("id", "text"), n, leading)
+    grams = sets.select("id", "size", F.explode(F.flatten("segments")).alias("gram")).groupBy("gram")
+    owners = grams.agg(F.count("*").alias("owners"), F.min("id").alias("id"), F.min("size").alias("lone_size"))
+    own = owners.where("owners = 1").groupBy("id", "lone_size").count()
+    contents = rows.groupBy("id").agg(F.min("content").alias("content"), F.max("content").alias("last"))
+    too_many = 100 * F.col("count") > (100 - percent) * F.col("lone_size")
+    return own.where(too_many).join(contents.where("content = last"), "id").select("content", "lone_size")
 
 
-def _first() -> Column:
-    """The ``id`` and ``row`` of the member with the lowest id; null ids come last."""
-    return F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "row"))
+def _row_key(content: Column, id_column: str) -> Column:
+    return F.concat(content, F.coalesce(F.col(id_column).cast("string"), F.lit("")).cast("binary"))

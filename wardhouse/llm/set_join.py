@@ -3,8 +3,8 @@
 Every set is cut into segments along the fragments of a global order. The overlap of a pair is counted in each fragment
 separately and summed. Candidates come from prefix and positional filters (Xiao et al., 2008), which lose no pair.
 
-``sets`` is a stored table of distinct, non-empty sets: a unique ``node``, its ``size`` and its ``segments``. Two sets
-are linked if 100 * intersection >= ``percent`` * union.
+``sets`` is a stored table with a unique ``node``, its ``size`` and its ``segments``. Two sets are linked if they
+overlap and 100 * intersection >= ``percent`` * union.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from xxhash import xxh3_128_digest
 
 from wardhouse.llm.arrays import changes, combine, hash_strings, lists, members, offsets_of, split_words
 from wardhouse.llm.frames import Batches, map_batches
@@ -27,10 +26,10 @@ def shingle_sets(rows: DataFrame, n: int, fragments: int = FRAGMENTS) -> DataFra
     words an empty set.
 
     Returns:
-        The other columns, the set's ``size``, a ``set_key`` that equal sets share, and its ``segments``: for each of
-        the first ``fragments`` fragments, the set's n-grams within it.
+        The other columns, the set's ``size``, and its ``segments``: for each of the first ``fragments`` fragments, the
+        set's n-grams within it.
     """
-    schema = f"{rows.drop('text').schema.toDDL()}, size bigint, set_key binary, segments array<array<bigint>>"
+    schema = f"{rows.drop('text').schema.toDDL()}, size bigint, segments array<array<bigint>>"
     return map_batches(rows, partial(_segment, n, fragments), schema)
 
 
@@ -38,14 +37,13 @@ def _segment(n: int, fragments: int, batches: Batches) -> Batches:
     for batch in batches:
         row, grams = _distinct_grams(batch["text"], n)
         sizes = np.bincount(row, minlength=len(batch))
-        keys = [xxh3_128_digest(grams[start:stop]) for start, stop in pairwise(offsets_of(sizes).tolist())]
         fragment = (grams >> np.uint64(64 - FRAGMENT_BITS)).view(np.int64)
         lengths = np.bincount(row * FRAGMENTS + fragment, minlength=len(batch) * FRAGMENTS).reshape(-1, FRAGMENTS)
         segments = lists(grams[fragment < fragments].view(np.int64), lengths[:, :fragments].ravel())
         kept = batch.drop_columns("text")
         yield pa.record_batch(
-            [*kept.columns, sizes, pa.array(keys, pa.binary()), lists(segments, np.full(len(batch), fragments))],
-            [*kept.column_names, "size", "set_key", "segments"],
+            [*kept.columns, sizes, lists(segments, np.full(len(batch), fragments))],
+            [*kept.column_names, "size", "segments"],
         )
 
 
