@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardhouse.llm.arrays import cut_bytes, flat_bytes, members, offsets_of
 from wardhouse.llm.frames import Batches, map_batches, or_empty
 from wardhouse.llm.packing_plan import Pattern, plan_sequences
-from wardhouse.llm.tokenization import ID_TYPE, Vocabulary
+from wardhouse.llm.tokenization import ID_TYPE, Encoder, Vocabulary
 
 _PLACES = "length bigint, first_rank bigint, end_rank bigint, per_sequence bigint, first_sequence bigint, at bigint"
 
@@ -31,7 +31,7 @@ def cut_pieces(
     id_type = docs.schema[id_column].dataType.simpleString()
     pieces = map_batches(
         docs.select(F.col(id_column).alias("id"), or_empty(text).alias("text")),
-        partial(_cut, vocabulary, capacity, end_id),
+        partial(_cut, vocabulary.worker_encoder(docs.sparkSession), capacity, end_id),
         f"id {id_type}, piece int, start bigint, length bigint, token_ids binary",
     )
     return pieces.withColumnRenamed("id", id_column)
@@ -106,10 +106,8 @@ def _places(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
         sequence += pattern.count
 
 
-def _cut(vocabulary: Vocabulary, capacity: int, end_id: int, batches: Batches) -> Batches:
-    encode = None
+def _cut(encode: Encoder, capacity: int, end_id: int, batches: Batches) -> Batches:
     for batch in batches:
-        encode = encode or vocabulary.encoder()
         data, offsets = flat_bytes(encode(batch["text"]))
         offsets = offsets // ID_TYPE.itemsize
         ids, totals = np.insert(data.view(ID_TYPE), offsets[1:], end_id), np.diff(offsets) + 1

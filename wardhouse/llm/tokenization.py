@@ -1,7 +1,7 @@
 """Turning texts into token ids with a published vocabulary.
 
 The tokenizer's own library produces every id. Most tokenizers never join two words into one token, and a corpus
-repeats its words endlessly, so for those a task asks the library about each distinct word only once.
+repeats its words endlessly, so for those a worker asks the library about each distinct word only once.
 """
 
 import json
@@ -16,6 +16,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -79,8 +80,20 @@ class Vocabulary:
         definition = json.loads(self.content)
         return _steps(definition) in _WORDWISE_STEPS and all(map(_stays_within_a_word, definition["added_tokens"]))
 
+    def worker_encoder(self, spark: SparkSession) -> Encoder:
+        """An encoder to call in tasks. Each Python worker builds its own once, and keeps its words between tasks."""
+        # A worker reads a broadcast once and holds on to its copy, which makes that the place for the encoder.
+        shipped = spark.sparkContext.broadcast({"file": (self.library, self.content)})
+
+        def encode(texts: pa.Array) -> pa.Array:
+            if "encoder" not in (held := shipped.value):
+                held["encoder"] = Vocabulary(*held["file"]).encoder()
+            return held["encoder"](texts)
+
+        return encode
+
     def encoder(self) -> Encoder:
-        """An encoder for one task. It adds no begin, end or padding tokens and truncates nothing."""
+        """An encoder for this process. It adds no begin, end or padding tokens and truncates nothing."""
         encode = self._library_encoder()
 
         def whole(texts: pa.Array) -> pa.Array:
@@ -122,7 +135,10 @@ class _WordMemory:
         return cut_bytes(ids, word_offsets[np.searchsorted(cuts, text_offsets)])
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        place = pc.index_in(words, value_set=self._words).fill_null(-1).to_numpy().copy()
+        # The hash table is built on the batch, which is the smaller side.
+        in_batch = pc.index_in(self._words, value_set=words)
+        place = np.full(len(words), -1)
+        place[in_batch.drop_null().to_numpy()] = pc.indices_nonzero(in_batch.is_valid()).to_numpy()
         is_new = place < 0
         new = words.filter(is_new)
         place[is_new] = len(self._words) + np.arange(len(new))
