@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from wardhouse.llm.arrays import flat_bytes
 from wardhouse.llm.frames import Batches, attach, digest, map_batches, or_empty, settle
-from wardhouse.llm.tokenization import ID_TYPE, Vocabulary
+from wardhouse.llm.tokenization import ID_TYPE, Encoder, Vocabulary
+from wardhouse.operators.joins import lookup
 from wardhouse.runtime.files import Folder
 from wardhouse.runtime.scratch import scratch_folder
 
@@ -32,17 +33,20 @@ def count_tokens(
             runs may overlap, stop halfway or be repeated.
     """
     folder = Folder(docs.sparkSession, cache).child(f"tokenizer={vocabulary.version}")
-    content = digest(_normalised(or_empty(text), vocabulary))
-    keyed = docs.select(content.alias("content"), F.xxhash64(id_column).alias("row"), or_empty(text).alias("text"))
+    spelling, row = digest(or_empty(text)).alias("spelling"), F.xxhash64(id_column).alias("row")
     with scratch_folder(docs.sparkSession, "misses") as scratch:
-        distinct = keyed.groupBy("content").agg(F.min("row").alias("row"))
-        misses = settle(distinct.join(_stored(folder), "content", "left_anti"), scratch)
+        # Normalising costs several times as much as hashing, so later scans find a text by its spelling.
+        content = digest(_normalised(or_empty(text), vocabulary)).alias("content")
+        keys = settle(docs.select(content, spelling, row), scratch)
+        distinct = keys.groupBy("content").agg(F.min(F.struct("spelling", "row")).alias("first"))
+        misses = settle(distinct.join(_stored(folder), "content", "left_anti").select("content", "first.*"), scratch)
         if not misses.isEmpty():
             # With the row in the key, the copies of one text spread over all tasks and only one of them passes.
-            texts = keyed.join(misses, ["content", "row"], "left_semi").drop("row")
-            counts = map_batches(texts, partial(_count, vocabulary), _COUNTS)
-            counts.write.parquet(folder.child(f"run-{uuid4().hex}").path)
-    return attach(docs, content, _stored(folder).distinct())
+            texts = docs.select(spelling, row, or_empty(text).alias("text")).join(misses, ["spelling", "row"])
+            count = partial(_count, vocabulary.worker_encoder(docs.sparkSession))
+            map_batches(texts, count, _COUNTS).write.parquet(folder.child(f"run-{uuid4().hex}").path)
+        counts = lookup(keys.select("spelling", "content").distinct(), _stored(folder).distinct(), "content")
+        return attach(docs, spelling, settle(counts.drop("content")))
 
 
 def _normalised(text: Column, vocabulary: Vocabulary) -> Column:
@@ -55,10 +59,8 @@ def _stored(folder: Folder) -> DataFrame:
     return folder.spark.read.schema(_COUNTS).parquet(*paths, recursiveFileLookup=True)
 
 
-def _count(vocabulary: Vocabulary, batches: Batches) -> Batches:
-    encode = None
+def _count(encode: Encoder, batches: Batches) -> Batches:
     for batch in batches:
-        encode = encode or vocabulary.encoder()
         # Rows that are equal even in their id all pass the join, one after the other.
         _, first = np.unique(batch["content"].dictionary_encode().indices.to_numpy(), return_index=True)
         distinct = batch.take(first)
