@@ -51,7 +51,7 @@ def test_the_linear_time_score_is_the_sum_over_all_pairs():
 def test_the_machine_learns_what_no_linear_model_can():
     either_or = features(np.array([[1, 0, 1, 0], [1, 0, 0, 1], [0, 1, 1, 0], [0, 1, 0, 1]], float))
     truth = np.array([0, 1, 1, 0])
-    machine = FactorisationMachine.fit([(either_or, truth)], width=4, rank=2, steps=500)
+    machine = FactorisationMachine.fit([(either_or, truth)] * 500, width=4, rank=2)
     assert machine.probabilities(either_or) == pytest.approx(truth, abs=0.1)
 
 

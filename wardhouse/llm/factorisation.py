@@ -1,7 +1,7 @@
 """A second-order factorisation machine (Rendle, 2010) for labels between 0 and 1."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import cycle, islice
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -34,16 +34,19 @@ class FactorisationMachine:
     """One row per dimension of the vectors, one column per feature."""
 
     @classmethod
-    def fit(cls, batches: list[tuple[Features, np.ndarray]], width: int, rank: int, steps: int) -> Self:
-        """Minimise the logistic loss by AdaGrad over labelled batches. Without any, every probability is 0.5."""
-        factors = np.random.default_rng(0).normal(0, 0.01 if batches else 0, (rank, width))
+    def fit(cls, batches: Iterable[tuple[Features, np.ndarray]], width: int, rank: int) -> Self:
+        """Minimise the logistic loss by one AdaGrad step per labelled batch. Without any, all scores are 0.5."""
+        factors = np.random.default_rng(0).normal(0, 0.01, (rank, width))
         machine = cls(np.zeros(1), np.zeros(width), factors)
         parameters = (machine.bias, machine.weights, machine.factors)
         travelled = [np.full_like(parameter, 1e-3) for parameter in parameters]
-        for features, labels in islice(cycle(batches), steps):
+        seen = np.zeros(width, bool)
+        for features, labels in batches:
+            seen[features.index] = True
             for parameter, squares, gradient in zip(parameters, travelled, machine._gradients(features, labels)):
                 squares += gradient**2
                 parameter -= _LEARNING_RATE * gradient / np.sqrt(squares)
+        machine.factors[:, ~seen] = 0
         return machine
 
     def probabilities(self, features: Features) -> np.ndarray:

@@ -7,6 +7,7 @@ junk in a short one. The machine is fitted on a bounded sample; scoring is one s
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
@@ -74,15 +75,17 @@ def fit_quality_model(
         _describe_examples,
         "draw bigint, label double, index array<int>, value array<float>",
     )
-    sample = described.orderBy("draw").limit(sample_rows).toArrow().combine_chunks()
+    sample = described.orderBy("draw").limit(sample_rows).toArrow()
 
-    batches = [(_from_lists(rows), rows["label"].to_numpy()) for rows in sample.to_batches(_BATCH_ROWS) if len(rows)]
+    # The sample is held once, in Arrow's compact form; a batch is unpacked only for the step that uses it.
+    batches = [batch for batch in sample.to_batches(_BATCH_ROWS) if len(batch)]
     centre, spread = np.zeros(WIDTH), np.ones(WIDTH)
     if batches:
-        statistics = np.concatenate([x.value[x.index < STATISTICS] for x, _ in batches]).reshape(-1, STATISTICS)
+        statistics = np.concatenate([x.value[x.index < STATISTICS] for x in map(_from_lists, batches)])
+        statistics = statistics.reshape(-1, STATISTICS)
         centre[:STATISTICS], spread[:STATISTICS] = statistics.mean(axis=0), statistics.std(axis=0) + 0.05
-    batches = [(_standardised(x, centre, spread), y) for x, y in batches]
-    return QualityModel(FactorisationMachine.fit(batches, WIDTH, rank, steps), centre, spread, tuple(metadata))
+    lessons = ((_standardised(_from_lists(each), centre, spread), each["label"].to_numpy()) for each in cycle(batches))
+    return QualityModel(FactorisationMachine.fit(islice(lessons, steps), WIDTH, rank), centre, spread, tuple(metadata))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", output: str = "score") -> DataFrame:
