@@ -31,7 +31,6 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
-            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -22,6 +22,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One refresh generates several hundred classes. Keeping them spares the next one compiling and warming them.
     "spark.sql.codegen.cache.maxEntries": "3000",
+    # Baskets of codes are small. By default Spark stops hashing them after 128 groups and sorts all other rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
+    # Without the web page nobody reads the long description of a plan, which is rendered anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
