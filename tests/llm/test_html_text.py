@@ -36,6 +36,24 @@ PAGES = {
     None: "",
 }
 
+STORY, STORY_TEXT = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>", f"Title\n{FIRST}\n{SECOND}"
+
+# Made-up pages whose markup misleads: their article lies in what looks like furniture, or the other way round.
+MISLEADING_PAGES = {
+    f'<form id="page"><nav>{MENU}</nav><article>{STORY}</article><footer>{ASIDE}</footer></form>': STORY_TEXT,
+    f'<div id="main"><div class="content-sidebar-wrap"><article>{STORY}</article><aside>{ASIDE}</aside>': STORY_TEXT,
+    f'<div class="sticky-header"><p>{ASIDE}</p><div class="post">{STORY}</div></div><p>By nobody</p>': STORY_TEXT,
+    f"<nav>{MENU}<article>{STORY}<form>{ASIDE}</form></article>": STORY_TEXT,
+    f'<article class="post tag-social category-ads comments-open">{STORY}</article>': STORY_TEXT,
+    f'<div class="post"><header><h1>Title</h1></header><p>{FIRST}</p></div>': f"Title\n{FIRST}",
+    f'<article>{STORY}<div id="disqus_thread">{ASIDE}</div><ol class="commentlist"><li>{ASIDE}</ol>': STORY_TEXT,
+    '<article><pre><code>x = 1 <span class="token comment"># why</span></code></pre></article>': "x = 1 # why",
+    f'{STORY}<div class="sidebar"><article>{ASIDE} {STORY}</article></div>': STORY_TEXT,
+    f'<article></article><div class="sidebar"><div class="content">{ASIDE}</div></div>': "",
+    f'<section class="comments"><article>{ASIDE}</article></section>': "",
+    f"<aside><article>{ASIDE}</article></aside><form><p>{ASIDE}</p></form>": "",
+}
+
 
 @pytest.fixture(scope="module")
 def tree(spark):
@@ -52,6 +70,11 @@ def test_held_out_pages_give_their_articles(spark, tree):
     assert len(found) == len(rows) and dict(found) == PAGES
 
 
+def test_wrappers_hide_no_article_and_furniture_passes_for_none(spark, tree):
+    found = passed_through(extract_text(pages(spark, MISLEADING_PAGES), tree), "html", "text")
+    assert dict(found) == MISLEADING_PAGES
+
+
 def test_an_article_keeps_its_unlinked_blocks_whatever_their_neighbours(spark, tree):
     expected = {}
     for sizes in product((0, 1, 6, 12, 45, 300), repeat=3):

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 INLINE_TAGS = frozenset(
@@ -16,21 +17,34 @@ INVISIBLE_TAGS = frozenset(
 )
 # An opening tag ends these elements if the page has not closed them.
 IMPLIED_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Tags, and words in a class, id or role, by which pages name the parts around their article, and the article itself.
+# The layout names are also found on elements that wrap the whole page, as in "sticky-header".
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+LAYOUT_TAGS = frozenset("form header nav".split())
+LAYOUT_NAMES = frozenset("banner footer header masthead menu nav navbar navigation sidebar sidebars".split())
+FURNITURE_NAMES = LAYOUT_NAMES | frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts alert breadcrumb breadcrumbs comment commentlist "
+    "comments complementary consent contentinfo cookie cookies dialog disqus gdpr modal newsletter notice pagination "
+    "paywall popup promo related replies reply respond share signup social sponsor sponsored submenu subscribe "
+    "toolbar topbar widget".split()
 )
-CONTENT_NAMES = frozenset("article content entry main post story".split())
-
-_NAME_WORD = re.compile(r"(?<![a-z])(?:has|no|with)[-_][a-z]+|[A-Z]?[a-z]+|[A-Z]+")
+STORY_NAMES = frozenset("article entry post story".split())
+CONTENT_NAMES = STORY_NAMES | {"content", "main"}
+
+# Classes such as "has-sidebar", "tag-social" and "comments-open" describe an element without saying what it is.
+_DESCRIPTION = re.compile(
+    r"(?<![a-z])(?:has|no|with)[-_][a-z]+"
+    r"|(?<!\S)(?:category|tag)[-_]\S+"
+    r"|(?<![a-z])[a-z]+[-_](?:closed|disabled|enabled|open)(?![a-z])"
+)
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Eight digits already name no character, and Python refuses to read a number with thousands of them.
 _NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _TAG_START = re.compile(r"<[A-Za-z/!?]")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none")
+_WRAPPER_MARGIN = 4
 
 
 class Zone(IntEnum):
@@ -60,8 +74,13 @@ class _Element(NamedTuple):
     invisible: bool = False
     link: bool = False
     heading: bool = False
-    furniture: bool = False
+    code: bool = False
+    furniture: int = 0
+    """The number of the innermost piece of furniture around the text, or 0."""
+    only_layout: bool = True
+    """Whether all furniture around the text is known by layout tags and names alone."""
     content: bool = False
+    story: bool = False
     article: bool = False
 
 
@@ -72,18 +91,19 @@ def text_blocks(html: str) -> list[Block]:
     flattener = _Flattener()
     flattener.feed(_NUMERIC_REFERENCE.sub(r"&#\1", html))
     flattener.close()
-    candidates = [around for _, _, around in flattener.blocks if not around.furniture]
+    open_ground = (0, 0 if flattener.has_story else _wrapper(flattener.blocks))
+    candidates = [around for _, _, around in flattener.blocks if around.furniture in open_ground]
     has_article, has_content = any(each.article for each in candidates), any(each.content for each in candidates)
 
     def zone(around: _Element) -> Zone:
-        if around.furniture:
+        if around.furniture not in open_ground:
             return Zone.FURNITURE
         if around.article or (around.content and not has_article):
             return Zone.CONTENT
         return Zone.OUTSIDE if has_content and not around.content else Zone.UNMARKED
 
     return [
-        Block(" ".join(words), len(words), min(linked, len(words)), int(around.heading), int(zone(around)))
+        Block(" ".join(words), len(words), linked, int(around.heading), int(zone(around)))
         for words, linked, around in flattener.blocks
     ]
 
@@ -92,6 +112,8 @@ class _Flattener(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[tuple[list[str], int, _Element]] = []
+        self.has_story = False
+        self._numbers = count(1)
         self._open = [_Element()]
         self._open_tags = Counter()
         self._text: list[str] = []
@@ -107,7 +129,9 @@ class _Flattener(HTMLParser):
             if self._open[-1].tag in IMPLIED_ENDS.get(tag, ()):
                 self._end_element(self._open[-1].tag)
         if tag not in VOID_TAGS:
-            self._open.append(_child(self._open[-1], tag, dict(attrs)))
+            element = _child(self._open[-1], tag, dict(attrs), next(self._numbers))
+            self.has_story |= element.story and not (element.furniture or element.invisible)
+            self._open.append(element)
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -143,30 +167,54 @@ class _Flattener(HTMLParser):
 
     def _end_block(self) -> None:
         if self._text and (words := "".join(self._text).split()):
-            self.blocks.append((words, self._linked_words, self._around))
+            self.blocks.append((words, min(self._linked_words, len(words)), self._around))
         self._text, self._linked_words = [], 0
 
 
-def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
-    furniture, content, invisible = FURNITURE_TAGS & {tag}, tag in ("article", "main"), tag in INVISIBLE_TAGS
-    # The classes of the outermost elements describe the whole page's layout.
-    if attributes and tag not in ("html", "body", "main"):
+def _wrapper(blocks: list[tuple[list[str], int, _Element]]) -> int:
+    """On a page with no story outside its furniture, the piece of furniture that only wraps the article, or 0.
+
+    That is a form around the whole page, a menu that was never closed or a container named after its sidebar. It holds
+    marked content with several times as many unlinked words as all the text outside furniture.
+    """
+    words = Counter({0: 0})
+    for spelled, linked, around in blocks:
+        if not around.furniture:
+            words[0] += _WRAPPER_MARGIN * (len(spelled) - linked)
+        elif around.content and around.only_layout:
+            words[around.furniture] += len(spelled) - linked
+    return max(words, key=words.get)
+
+
+def _child(parent: _Element, tag: str, attributes: dict[str, str | None], number: int) -> _Element:
+    names = frozenset()
+    # The classes of the outermost elements describe the whole page's layout, and those within code its colours.
+    if attributes and tag not in ("html", "body", "main") and not (parent.code and tag in INLINE_TAGS):
         naming = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
-        names = {word.lower() for word in _NAME_WORD.findall(naming)}
-        furniture |= FURNITURE_NAMES & names
-        content |= not CONTENT_NAMES.isdisjoint(names)
-        invisible |= "hidden" in attributes or bool(_NOT_DISPLAYED.search(attributes.get("style") or ""))
+        names = frozenset(word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub(" ", naming)))
+    invisible = parent.invisible or tag in INVISIBLE_TAGS or (tag not in ("html", "body") and _is_hidden(attributes))
+    code = parent.code or tag in ("code", "pre")
     if tag in INLINE_TAGS:
         # An advert within a sentence is no block of its own, so it is taken out of the sentence.
-        invisible = invisible or parent.invisible or bool(furniture)
-        return parent._replace(tag=tag, invisible=invisible, link=parent.link or "href" in attributes)
-    return _Element(
-        tag,
-        parent.invisible or invisible,
-        parent.link,
-        parent.heading or tag in ("h1", "h2", "h3", "h4", "h5", "h6"),
-        # An article's own header holds its title, and some sites wrap the whole page in a form.
-        bool(furniture - {"header"} if parent.article else furniture) or (parent.furniture and tag != "main"),
-        parent.content or content,
-        parent.article or tag == "article",
+        invisible = invisible or not FURNITURE_NAMES.isdisjoint(names)
+        return parent._replace(tag=tag, invisible=invisible, link=parent.link or "href" in attributes, code=code)
+
+    element = _Element(tag, invisible, parent.link, parent.heading or tag in HEADING_TAGS, code)
+    story = parent.story or tag == "article" or not STORY_NAMES.isdisjoint(names)
+    # A story's own header holds its title.
+    own = {"header"} if story else set()
+    furniture_tags, furniture_names = (FURNITURE_TAGS & {tag}) - own, (FURNITURE_NAMES & names) - own
+    if furniture_tags or furniture_names:
+        only_layout = parent.only_layout and furniture_tags <= LAYOUT_TAGS and furniture_names <= LAYOUT_NAMES
+        return element._replace(furniture=number, only_layout=only_layout)
+    return element._replace(
+        furniture=0 if tag == "main" else parent.furniture,
+        only_layout=parent.only_layout,
+        content=parent.content or story or tag == "main" or not CONTENT_NAMES.isdisjoint(names),
+        story=story,
+        article=parent.article or tag == "article",
     )
+
+
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    return "hidden" in attributes or bool(_NOT_DISPLAYED.search(attributes.get("style") or ""))
