@@ -41,6 +41,16 @@ def test_fractional_weights_give_fractional_scores(spark):
     assert bag(top_k(rows, rows, 1)) == bag([(1, 1, 2, 0.125), (2, 1, 1, 0.125)])
 
 
+def test_the_weights_of_a_repeated_term_add_up(spark):
+    rows = sparse(spark, [(1, [7, 7], [1, 2]), (2, [7, 8, 7], [4, 9, 6]), (3, [7], [5])])
+    assert bag(top_k(rows, rows, 1)) == bag([(1, 1, 2, 30), (2, 1, 3, 50), (3, 1, 2, 50)])
+
+
+def test_rows_without_terms_tie_at_zero(spark):
+    rows = sparse(spark, [(1, [], []), (2, [], []), (3, [], [])])
+    assert bag(top_k(rows, rows, 1)) == bag([(1, 1, 2, 0), (2, 1, 1, 0), (3, 1, 1, 0)])
+
+
 def test_only_whole_finite_vectors_are_quantised(spark):
     vectors = [[0.5, -0.001], [], None, [None, 1.0], [float("nan")], [float("-inf")]]
     rows = quantised(table(spark, "id bigint, terms array<float>", enumerate(vectors)), "id", "terms", 256)

@@ -5,6 +5,7 @@ one shard. Neither side is broadcast or collected, and only ``k`` scores per que
 """
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from wardhouse.llm.arrays import changes
+
 
 def quantised(vectors: DataFrame, id_column: str, vector: str, scale: int) -> DataFrame:
     """Dense vectors as rows for ``top_k``: each component x weighs floor(``scale`` * x) under its position as term.
@@ -32,7 +35,8 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int, task_postings: int = 1_00
     Both inputs have an integer ``id`` and two arrays of one length, integer ``terms`` and their ``weights``. Terms
     that a row lacks weigh 0, so every row is a candidate, even an empty one. Ties go to the smaller id. Rows with the
     query's own id are skipped, and rows with a null anywhere or arrays of unequal length take no part. A repeated
-    row can take several ranks, while a repeated query is answered once. Other columns are ignored.
+    row can take several ranks, while a repeated query is answered once. The weights of a term that is repeated within
+    a row add up. Other columns are ignored.
 
     Args:
         task_postings: about how many weights of the rows, and of the queries, one task holds.
@@ -88,7 +92,7 @@ def _search_shard(k: int, queries: pa.Table, rows: pa.Table) -> pa.Table:
         for term, weight in zip(terms.values.to_numpy().tolist(), weights.values.to_numpy()):
             if weight and term in postings:
                 holders, their_weights = postings[term]
-                np.add.at(scores, holders, weight * their_weights)
+                scores[holders] += weight * their_weights
         others = np.flatnonzero(ids != queries["id"][query].as_py())
         best = others[_highest(scores[others], k)]
         asked += [query] * len(best)
@@ -99,14 +103,22 @@ def _search_shard(k: int, queries: pa.Table, rows: pa.Table) -> pa.Table:
     return pa.table(columns, names=["query_id", "query", "id", "score"])
 
 
-def _invert(rows: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """For each term, the numbers of the rows that hold it and their weights."""
-    terms, weights = rows["terms"].combine_chunks(), rows["weights"].combine_chunks()
-    flat = terms.flatten().to_numpy()
-    order = np.argsort(flat, kind="stable")
-    distinct, starts = np.unique(flat[order], return_index=True)
-    holders = np.split(terms.value_parent_indices().to_numpy()[order], starts[1:])
-    return dict(zip(distinct.tolist(), zip(holders, np.split(weights.flatten().to_numpy()[order], starts[1:]))))
+def _invert(rows: pa.Table) -> dict[int, tuple[np.ndarray | slice, np.ndarray]]:
+    """For each term, the rows that hold it and their weights. A term that a row repeats is one posting with the sum."""
+    listed = rows["terms"].combine_chunks()
+    terms = listed.flatten().to_numpy()
+    order = np.argsort(terms, kind="stable")
+    terms, holders = terms[order], listed.value_parent_indices().to_numpy()[order]
+    first = np.flatnonzero(changes(terms) | changes(holders))
+    weights = np.add.reduceat(rows["weights"].combine_chunks().flatten().to_numpy()[order], first)
+    terms, holders = terms[first], holders[first]
+    edges = pairwise([*np.flatnonzero(changes(terms)).tolist(), len(terms)])
+    return {int(terms[start]): (_compact(holders[start:stop]), weights[start:stop]) for start, stop in edges}
+
+
+def _compact(holders: np.ndarray) -> np.ndarray | slice:
+    """Ascending row numbers, as a slice if they have no gap. Scattering into a slice is one vector addition."""
+    return slice(holders[0], holders[-1] + 1) if holders[-1] - holders[0] == len(holders) - 1 else holders
 
 
 def _highest(scores: np.ndarray, k: int) -> np.ndarray:
