@@ -1,6 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from uuid import uuid4
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from wardhouse.runtime.session import using_settings
 Batches = Iterator[pa.RecordBatch]
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = "4m"
+BATCH_BYTES = "1m"
 
 
 def or_empty(text: str) -> Column:
@@ -53,7 +54,7 @@ def settle(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Have Spark hand texts to Python a few megabytes at a time, unless the session has its own limit.
+    """Have Spark hand texts to Python a megabyte at a time, unless the session has its own limit.
 
     The working arrays of a batch are dozens of times its size, so this is what bounds a worker's memory.
     """
@@ -64,4 +65,11 @@ def bound_batches(spark: SparkSession) -> None:
 def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Apply ``step`` to each partition, in Arrow batches of bounded size."""
     bound_batches(rows.sparkSession)
-    return rows.mapInArrow(step, schema)
+    return rows.mapInArrow(partial(_releasing_memory, step), schema)
+
+
+def _releasing_memory(step: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """Workers outlive their tasks, and their allocators would hold on to the most that any earlier task needed."""
+    yield from step(batches)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

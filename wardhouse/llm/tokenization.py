@@ -137,15 +137,16 @@ class _WordMemory:
     def _ids_of(self, words: pa.Array) -> pa.Array:
         # The hash table is built on the batch, which is the smaller side.
         in_batch = pc.index_in(self._words, value_set=words)
+        known_ids = self._ids.filter(in_batch.is_valid())
         place = np.full(len(words), -1)
-        place[in_batch.drop_null().to_numpy()] = pc.indices_nonzero(in_batch.is_valid()).to_numpy()
+        place[in_batch.drop_null().to_numpy()] = np.arange(len(known_ids))
         is_new = place < 0
         new = words.filter(is_new)
-        place[is_new] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode(new)])
+        new_ids = self._encode(new)
+        place[is_new] = len(known_ids) + np.arange(len(new))
         if self._words.nbytes + self._ids.nbytes < REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return ids.take(place)
+            self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, new_ids])
+        return pa.concat_arrays([known_ids, new_ids]).take(place)
 
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
