@@ -115,3 +115,15 @@ def test_removal_leaves_whole_characters_and_drops_emptied_rows(spark):
 
 def test_an_empty_table_has_no_repeats(spark):
     assert_as_counted(spark, [], 200)
+
+
+@pytest.mark.parametrize("limit", [8192, 1], ids=["in tasks", "by grouping"])
+def test_texts_with_one_short_hash_are_told_apart(spark, limit):
+    # Made up for this test: Spark's xxhash64 gives both openings the same hash, whatever follows them.
+    one = "made up words with the same hash as some other words, for a test"
+    other = "yxpkruh words with the same hashIuAKF79e other words, for a test"
+    endings = ["".join(Random(n).choices("abcdefgh ", k=150)) for n in range(12)]
+    texts = [opening + ending for ending in endings for opening in (one, other)]
+    assert len(bag(documents(spark, enumerate(texts)).selectExpr("xxhash64(text)").distinct())) == len(endings)
+    excerpts = [text[n % 7 : 200 + n % 15] for n, text in enumerate(texts[:12])]
+    assert_as_counted(spark, list(enumerate(texts + excerpts)), 200, bucket_runs_limit=limit)

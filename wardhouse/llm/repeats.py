@@ -97,11 +97,11 @@ def _shared_stretches(texts: DataFrame, length: int, limit: int, folder: Folder)
 
     Suffixes of one bucket have the same ``home``, and each suffix starts a whole string in just one stretch.
     """
-    texts = texts.withColumn("source", F.xxhash64("bytes"))
+    texts = texts.withColumn("source", _identifier(F.col("bytes")))
     with scratch_folder(texts.sparkSession, "runs") as scratch:
-        schema = "source bigint, start int, stop int, bucket bigint, recurs boolean"
+        schema = "source binary, start int, stop int, bucket bigint, recurs boolean"
         runs = settle(map_batches(texts, partial(_runs, length), schema), scratch)
-        block = F.col("source").bitwiseXOR(F.shiftright("start", _BLOCK_BITS))
+        block = F.xxhash64("source").bitwiseXOR(F.shiftright("start", _BLOCK_BITS))
         buckets = runs.groupBy("bucket").agg(
             F.count("*").alias("runs"), F.bool_or("recurs").alias("periodic"), F.min(block).alias("block")
         )
@@ -125,7 +125,7 @@ def _refine_in_tasks(stretches: DataFrame, length: int) -> DataFrame:
 
 
 def _refine_by_grouping(stretches: DataFrame, length: int) -> DataFrame:
-    """Split buckets of any size by the 64-bit ids of the two q-grams that cover each string.
+    """Split buckets of any size by the identifiers of the two q-grams that cover each string.
 
     Equal stretches are refined once, and equal strings are counted within each task before they are shuffled.
     """
@@ -136,8 +136,8 @@ def _refine_by_grouping(stretches: DataFrame, length: int) -> DataFrame:
         "stretch",
         "start",
         "copies",
-        F.xxhash64(F.substring("bytes", F.col("start") + 1, q)).alias("head"),
-        F.xxhash64(F.substring("bytes", F.col("start") + 1 + length - q, q)).alias("tail"),
+        _identifier(F.substring("bytes", F.col("start") + 1, q)).alias("head"),
+        _identifier(F.substring("bytes", F.col("start") + 1 + length - q, q)).alias("tail"),
     )
     shared = suffixes.groupBy("head", "tail").agg(F.sum("copies").alias("places")).where("places > 1")
     repeated = lookup(suffixes, shared, ["head", "tail"], "left_semi")
@@ -145,6 +145,11 @@ def _refine_by_grouping(stretches: DataFrame, length: int) -> DataFrame:
     return lookup(stretches, spans, "stretch", "inner").select("content", "start", "spans")
 
 
+def _identifier(content: Column) -> Column:
+    """Half a digest. Among billions of strings, or with a crafted text, a 64-bit hash would take two for one."""
+    return F.substring(digest(content), 1, 16)
+
+
 def _joined_spans(rows: DataFrame, key: str, span: Column, *alike: str) -> DataFrame:
     """The ordered ``spans`` of each text, joined where they touch and agree in the ``alike`` fields.
 
