@@ -19,19 +19,21 @@ INVISIBLE_TAGS = frozenset(
 IMPLIED_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-# Tags, and words in a class, id or role, by which pages name the parts around their article, and the article itself.
+# Tags, and words in the attributes, by which pages name the parts around their article, and the article itself.
 # The layout names are also found on elements that wrap the whole page, as in "sticky-header".
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 LAYOUT_TAGS = frozenset("form header nav".split())
 LAYOUT_NAMES = frozenset("banner footer header masthead menu nav navbar navigation sidebar sidebars".split())
 FURNITURE_NAMES = LAYOUT_NAMES | frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert breadcrumb breadcrumbs comment commentlist "
+    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog breadcrumb breadcrumbs comment "
     "comments complementary consent contentinfo cookie cookies dialog disqus gdpr modal newsletter notice pagination "
     "paywall popup promo related replies reply respond share signup social sponsor sponsored submenu subscribe "
     "toolbar topbar widget".split()
 )
 STORY_NAMES = frozenset("article entry post story".split())
 CONTENT_NAMES = STORY_NAMES | {"content", "main"}
+# These mean furniture only as a whole name: "search-results" and "copyright-law" may well be a page's content.
+WHOLE_FURNITURE_NAMES = frozenset("copyright disclaimer recommendations recommended search".split())
 
 # Classes such as "has-sidebar", "tag-social" and "comments-open" describe an element without saying what it is.
 _DESCRIPTION = re.compile(
@@ -40,6 +42,12 @@ _DESCRIPTION = re.compile(
     r"|(?<![a-z])[a-z]+[-_](?:closed|disabled|enabled|open)(?![a-z])"
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A name may be run together with its place or its shape, as in "sitefooter" and "adbox".
+_COMPOUND = re.compile(
+    r"(?:bottom|global|left|main|page|reader|right|site|top|user)?"
+    f"({'|'.join(sorted(FURNITURE_NAMES | CONTENT_NAMES))})"
+    r"(?:area|bar|block|body|box|container|list|section|slot|wrap|wrapper)?"
+)
 # Eight digits already name no character, and Python refuses to read a number with thousands of them.
 _NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _TAG_START = re.compile(r"<[A-Za-z/!?]")
@@ -190,8 +198,7 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None], number
     names = frozenset()
     # The classes of the outermost elements describe the whole page's layout, and those within code its colours.
     if attributes and tag not in ("html", "body", "main") and not (parent.code and tag in INLINE_TAGS):
-        naming = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
-        names = frozenset(word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub(" ", naming)))
+        names = _names(tag, attributes)
     invisible = parent.invisible or tag in INVISIBLE_TAGS or (tag not in ("html", "body") and _is_hidden(attributes))
     code = parent.code or tag in ("code", "pre")
     if tag in INLINE_TAGS:
@@ -216,5 +223,23 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None], number
     )
 
 
+def _names(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """The words by which the attributes of an element say what it is."""
+    naming = [attributes.get(key) for key in ("class", "role", "itemprop")]
+    # The id of a heading or a link is made from its text, as in "related-work", unless it names nothing but furniture.
+    is_link_target = tag == "a" or tag in HEADING_TAGS
+    if (own_id := attributes.get("id")) and (not is_link_target or _words(own_id) <= FURNITURE_NAMES):
+        naming.append(own_id)
+    naming = " ".join(filter(None, naming))
+    if attributes.get("aria-modal") == "true" or naming.lower() in WHOLE_FURNITURE_NAMES:
+        return {"widget"}
+    return _words(naming) if naming else set()
+
+
+def _words(naming: str) -> set[str]:
+    words = map(str.lower, _NAME_WORD.findall(_DESCRIPTION.sub(" ", naming)))
+    return {compound[1] if (compound := _COMPOUND.fullmatch(word)) else word for word in words}
+
+
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or bool(_NOT_DISPLAYED.search(attributes.get("style") or ""))
