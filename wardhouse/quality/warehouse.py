@@ -1,8 +1,11 @@
-"""Checking all constraints of the stored star schema in one pass. Loads do so before they publish.
+"""Checking all constraints of the stored star schema. Loads do so before they publish.
 
-Each table is scanned once and lists the key values that its rows hold or refer to. A reference is listed in the
+An audit scans each table once and lists the key values that its rows hold or refer to. A reference is listed in the
 same *key space* as the key that it points at, so one aggregate brings the two together: a value with two holders
 is repeated, and one with users but no holder is broken. A hot key is counted within each task before the shuffle.
+
+That aggregate has a group for every key of every table. A load only needs to know whether anything is broken, which
+bitmaps of the same key spaces tell exactly; it takes the audit just to count the offending rows.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.errors import IntegrityError, MissingTableError
+from wardhouse.operators.bitmaps import bit_of, word_of
 from wardhouse.operators.joins import stack
 from wardhouse.operators.versions import IS_CURRENT
 from wardhouse.schema.star import STAR_TABLES, UNKNOWN_KEY
@@ -48,7 +52,12 @@ def real_rows(star: Tables, table: Table) -> DataFrame:
 
 def verify_warehouse(star: Tables, declared: Sequence[Table] = STAR_TABLES) -> None:
     """Raise an ``IntegrityError`` if any constraint of the star tables is broken."""
-    raise_if_broken(audit_warehouse(star, declared))
+    tables = _present(star, declared)
+    spaces = [space for space in _key_spaces(tables) if space[0].kind != REQUIRED]
+    faults = [_faulty_words(star, tables, [space for space in spaces if _is_number(space)])]
+    faults += [_faulty_values(star, space) for space in spaces if not _is_number(space)]
+    if stack(rows.select() for rows in faults).count():
+        raise_if_broken(audit_warehouse(star, declared))
 
 
 def raise_if_broken(audit: DataFrame) -> None:
@@ -65,9 +74,7 @@ def audit_warehouse(star: Tables, declared: Sequence[Table] = STAR_TABLES) -> Da
         One row per constraint: ``table_name``, ``column_name``, ``kind``, and its ``checked_rows``, ``null_keys``,
         ``unknown_keys`` and ``offending_rows``.
     """
-    tables = [table for table in declared if table.name in star]
-    if not tables:
-        raise MissingTableError("There is no warehouse table to check")
+    tables = _present(star, declared)
     spaces = _key_spaces(tables)
     places = range(max(map(len, spaces)))
     per_value = (
@@ -86,6 +93,13 @@ def audit_warehouse(star: Tables, declared: Sequence[Table] = STAR_TABLES) -> Da
     )
 
 
+def _present(star: Tables, declared: Sequence[Table]) -> list[Table]:
+    tables = [table for table in declared if table.name in star]
+    if not tables:
+        raise MissingTableError("There is no warehouse table to check")
+    return tables
+
+
 def _is_real(table: Table) -> str:
     return f"{table.id} IS DISTINCT FROM {UNKNOWN_KEY}" if table.has_surrogate_key else "true"
 
@@ -110,6 +124,56 @@ def _key_spaces(tables: Sequence[Table]) -> list[KeySpace]:
     return spaces
 
 
+def _is_number(space: KeySpace) -> bool:
+    key = space[0]
+    return [key.table.types[name] for name in key.columns] in (["int"], ["bigint"])
+
+
+def _faulty_words(star: Tables, tables: Sequence[Table], spaces: list[KeySpace]) -> DataFrame:
+    """The bitmap words in which a number is held twice, or is used but not held.
+
+    A row that lacks a required value uses a number of one more space, in which nobody holds any.
+    """
+
+    def listed(table: Table) -> DataFrame:
+        lacks_value = " OR ".join(f"{name} IS NULL" for name in table.required) or "false"
+        entries = [f"if({_is_real(table)} AND ({lacks_value}), {len(spaces)}, NULL), false, 0L"]
+        entries += [
+            f"if({constraint.rows}, {number}, NULL), {place == 0}, bigint({constraint.columns[0]})"
+            for number, space in enumerate(spaces)
+            for place, constraint in enumerate(space)
+            if constraint.table is table
+        ]
+        return star[table.name].selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (space, holds, number)")
+
+    return (
+        stack(map(listed, tables))
+        .where("space IS NOT NULL AND (holds OR number IS NOT NULL)")
+        .select("space", "holds", word_of("number").alias("word"), bit_of("number").alias("bit"))
+        .groupBy("space", "word")
+        .agg(
+            F.count_if("holds").alias("holders"),
+            F.expr("bit_or(if(holds, bit, 0)) AS held"),
+            F.bit_or("bit").alias("named"),
+        )
+        .where("holders > bit_count(held) OR named <> held")
+    )
+
+
+def _faulty_values(star: Tables, space: KeySpace) -> DataFrame:
+    """The values of a text or composite key that have no holder or several.
+
+    Nearly all are distinct, so they are shuffled as they are: counting them within each task first would merge none.
+    """
+    key = space[0]
+    listed = stack(
+        star[rule.table.name].where(rule.rows).select(*rule.columns, F.lit(rule is key)).toDF(*key.columns, "holds")
+        for rule in space
+    )
+    values = listed.repartition(*key.columns).groupBy(*key.columns)
+    return values.agg(F.count_if("holds").alias("holders")).where("holders <> 1")
+
+
 def _listed_values(rows: DataFrame, table: Table, spaces: list[KeySpace]) -> DataFrame:
     """One row per table row and constraint that concerns it, with the constraint's ``space`` and ``place``."""
     entries = [
