@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from tests.support.plans import recorded_tasks, settings
 from tests.support.rows import frame
+from tests.support.small_hospital import LOAD_DATE
 from wardhouse.errors import IntegrityError
+from wardhouse.plans.load import FullLoad
 from wardhouse.quality.warehouse import verify_warehouse
+from wardhouse.schema.star import BRIDGE_DIAGNOSES, FACT_ENCOUNTERS
 from wardhouse.schema.table import Table
 
 SCALED_DOWN = {"spark.sql.autoBroadcastJoinThreshold": "4k"}
@@ -56,3 +59,18 @@ def test_a_single_fault_in_a_text_is_found(spark, names, broken):
     wards = Table("wards", {"ward_key": "bigint", "name": "string"}, unique=(("name",),), required=("name",))
     with pytest.raises(IntegrityError, match=broken):
         verify_warehouse({"wards": frame(spark, wards, enumerate(names))}, [wards])
+
+
+def test_a_reload_does_not_shuffle_the_bridge_that_it_replaces(spark, small_store, small_source, shuffled):
+    ids = spark.range(100, 5100).selectExpr("xxhash64(id) AS encounter_id", "xxhash64(id, 1) AS encounter_key")
+    codes = spark.range(40).toDF("diagnosis_key")
+    draft = small_store.begin()
+    for table, keys in ((FACT_ENCOUNTERS, ids), (BRIDGE_DIAGNOSES, ids.crossJoin(codes))):
+        draft.replace(table, keys.crossJoin(draft[table.name].drop(*keys.columns).limit(1)))
+    draft.commit("many links")
+    encounters = ids.select("encounter_id").crossJoin(small_source["encounters"].drop("encounter_id").limit(1))
+
+    reload = FullLoad(small_store, {**small_source, "encounters": encounters}, LOAD_DATE, refreshable=False)
+    reload.write_dimensions()
+    assert shuffled(reload.write_facts)[1] < ROWS / 2
+    assert [reload.draft[table.name].count() for table in (FACT_ENCOUNTERS, BRIDGE_DIAGNOSES)] == [5000, 0]

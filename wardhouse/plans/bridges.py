@@ -52,10 +52,8 @@ class Bridge:
         bridged = kept.join(facts.select("encounter_id", "encounter_key", "admission_year"), "encounter_id")
         return self.table.conform(bridged.withColumns(self.attributes()))
 
-    def load(self, draft: Draft, source: Tables) -> None:
-        """Rebuild the rows of every encounter in ``source``. Rows of encounters that are gone from it stay."""
-        present = source["encounters"].select("encounter_id")
-        gone = lacking_keys(draft.parent.read(FACT_ENCOUNTERS), present).select("encounter_key")
+    def load(self, draft: Draft, source: Tables, gone: DataFrame) -> None:
+        """Rebuild the rows of every encounter in ``source``. Rows of the keys that are ``gone`` from it stay."""
         rebuilt = self.build(source, lacking_keys(draft.read(FACT_ENCOUNTERS), gone), draft)
         draft.replace(self.table, rebuilt.unionByName(draft.read(self.table, only=gone)))
 

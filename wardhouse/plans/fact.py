@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from wardhouse.functions.clinical import is_dated, is_inpatient, stay_days
 from wardhouse.functions.dates import date_key
 from wardhouse.functions.measures import or_zero
-from wardhouse.operators.joins import lacking_keys
+from wardhouse.operators.joins import having_keys, lacking_keys
 from wardhouse.operators.keys import fill_keys
 from wardhouse.operators.merge import upsert
 from wardhouse.plans.lookups import has_unknown_key, resolve_keys
 from wardhouse.plans.policy import DEFAULT_POLICY, LoadPolicy
+from wardhouse.runtime.files import Folder
+from wardhouse.runtime.scratch import materialize
 from wardhouse.schema.production import ENCOUNTERS
 from wardhouse.schema.star import FACT_ENCOUNTERS
 from wardhouse.schema.table import Layout, Table, Tables
@@ -83,8 +85,18 @@ def as_facts(encounters: DataFrame) -> DataFrame:
     return FACT_ENCOUNTERS.conform(encounters.withColumns(derived))
 
 
-def load_facts(draft: Draft, source: Tables, policy: LoadPolicy = DEFAULT_POLICY) -> None:
-    """Merge the facts of whole production tables into the stored fact. Facts of encounters that are gone stay.
+def gone_encounters(draft: Draft, source: Tables, scratch: Folder) -> DataFrame:
+    """The ``encounter_key`` of each stored fact whose encounter production no longer has.
+
+    They are written out, so that Spark knows how few they are and picks their rows without shuffling the others.
+    """
+    stored = draft.parent.read(FACT_ENCOUNTERS)
+    gone = lacking_keys(stored, source["encounters"].select("encounter_id")).select("encounter_key")
+    return materialize(gone, scratch) if FACT_ENCOUNTERS.name in draft.parent else gone
+
+
+def load_facts(draft: Draft, source: Tables, gone: DataFrame, policy: LoadPolicy = DEFAULT_POLICY) -> None:
+    """Merge the facts of whole production tables into the stored fact. Facts of encounters that are ``gone`` stay.
 
     The draft must hold the dimensions and the encounters' keys already.
     """
@@ -94,7 +106,7 @@ def load_facts(draft: Draft, source: Tables, policy: LoadPolicy = DEFAULT_POLICY
     if not policy.keep_unresolved:
         facts = facts.where(~has_unknown_key())
     if policy.refresh_keys:
-        merged = facts.unionByName(lacking_keys(stored, source["encounters"].select("encounter_id")))
+        merged = facts.unionByName(having_keys(stored, gone))
     else:
         merged = upsert(stored, facts, ["encounter_id"], overwrite=MEASURES)
     draft.replace(FACT_ENCOUNTERS, merged)

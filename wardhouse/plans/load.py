@@ -12,11 +12,12 @@ from wardhouse.plans.bridges import BRIDGES
 from wardhouse.plans.business_keys import KEYED_BY_BUSINESS, with_business_keys
 from wardhouse.plans.calendar import DATE_SPINE, load_dates
 from wardhouse.plans.dimensions import DIMENSIONS
-from wardhouse.plans.fact import UNDATED_ENCOUNTERS, load_facts, register_encounters
+from wardhouse.plans.fact import UNDATED_ENCOUNTERS, gone_encounters, load_facts, register_encounters
 from wardhouse.plans.policy import DEFAULT_POLICY, LoadPolicy
 from wardhouse.plans.state import LoadState
 from wardhouse.quality.warehouse import verify_warehouse
 from wardhouse.runtime.parallel import in_parallel
+from wardhouse.runtime.scratch import scratch_folder
 from wardhouse.schema.production import BILLING, ENCOUNTER_DETAILS, ENCOUNTERS, PRODUCTION_TABLES, PROVIDERS
 from wardhouse.schema.star import DIM_DATE, FACT_ENCOUNTERS, STAR_TABLES, star_tables
 from wardhouse.schema.table import Layout, Table, Tables
@@ -95,8 +96,12 @@ class FullLoad:
         draft, source = self.draft, self.source
 
         def fact_and_bridges() -> None:
-            load_facts(draft, with_business_keys(source) if self.policy.business_keys else source, self.policy)
-            in_parallel(draft.spark, (partial(b.load, draft, source) for b in BRIDGES if b.table in self.tables))
+            keyed = with_business_keys(source) if self.policy.business_keys else source
+            bridges = [bridge for bridge in BRIDGES if bridge.table in self.tables]
+            with scratch_folder(draft.spark, "load") as scratch:
+                gone = gone_encounters(draft, source, scratch)
+                load_facts(draft, keyed, gone, self.policy)
+                in_parallel(draft.spark, (partial(bridge.load, draft, source, gone) for bridge in bridges))
 
         writes = [fact_and_bridges, partial(draft.replace, UNDATED_ENCOUNTERS, source["encounters"].where(~is_dated()))]
         for table, staged in (*STAGED.items(), *STAGED_BY_ID.items()):
