@@ -3,14 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.plans import recorded_tasks, settings
-from tests.support.rows import frame
+from tests.support.plans import plan_of, recorded_tasks, settings
+from tests.support.rows import bag, frame
 from tests.support.small_hospital import LOAD_DATE
 from wardhouse.errors import IntegrityError
+from wardhouse.operators.key_sets import FEW_KEYS, MAX_WORDS, KeySet
 from wardhouse.plans.load import FullLoad
 from wardhouse.quality.warehouse import verify_warehouse
+from wardhouse.schema.production import ENCOUNTER_DIAGNOSES
 from wardhouse.schema.star import BRIDGE_DIAGNOSES, FACT_ENCOUNTERS
 from wardhouse.schema.table import Table
+from wardhouse.sources.changes import latest_state
 
 SCALED_DOWN = {"spark.sql.autoBroadcastJoinThreshold": "4k"}
 ROWS = 200_000
@@ -74,3 +77,35 @@ def test_a_reload_does_not_shuffle_the_bridge_that_it_replaces(spark, small_stor
     reload.write_dimensions()
     assert shuffled(reload.write_facts)[1] < ROWS / 2
     assert [reload.draft[table.name].count() for table in (FACT_ENCOUNTERS, BRIDGE_DIAGNOSES)] == [5000, 0]
+
+
+def diagnosis_links(spark, rows=ROWS):
+    """Ten links per encounter, the last of which repeats the code of the first."""
+    columns = ("id", "id div 10", "id % 10 % 9", "int(id % 10 + 1)")
+    return spark.range(rows, numPartitions=2).selectExpr(*columns).toDF(*ENCOUNTER_DIAGNOSES.columns)
+
+
+def test_the_latest_state_does_not_shuffle_unchanged_rows(spark, shuffled):
+    links = diagnosis_links(spark)
+    values = {"source_table": "encounter_diagnoses", "update_date": 1, "change_id": 1, "load_date": 1}
+    feed = links.where("diagnosis_sequence = 1").withColumns({name: F.lit(value) for name, value in values.items()})
+    latest = latest_state({"encounter_diagnoses": links}, feed.withColumn("diagnosis_sequence", F.lit(0)))
+    tally = ("count(*)", "count_if(diagnosis_sequence = 0)", "count_if(diagnosis_sequence = 1)")
+    counts, moved = shuffled(lambda: latest["encounter_diagnoses"].selectExpr(*tally).first())
+    assert counts == (ROWS, ROWS / 10, 0) and moved < ROWS / 4
+
+
+@pytest.mark.parametrize("more", [0, 2 * FEW_KEYS])
+@pytest.mark.parametrize("edges", [[None, -1, 63, 2**63 - 1], [0, -64, 64, -(2**63)]])
+def test_a_key_set_tells_every_key_from_its_neighbours(spark, edges, more):
+    keys = {*edges, *range(1000, 1000 + 3 * more, 3)}
+    values = [None, None, -(2**63), 2**63 - 64, 2**63 - 1, *range(-70, 1200)]
+    rows, key_set = frame(spark, OWNERS, zip(values)), KeySet.of(frame(spark, OWNERS, zip([*keys, *edges])))
+    assert bag(key_set.having(rows)) == bag((value,) for value in values if value in keys)
+    assert bag(key_set.lacking(rows)) == bag((value,) for value in values if value not in keys)
+
+
+def test_keys_that_are_too_scattered_for_a_bitmap_are_not_broadcast(spark):
+    with settings(spark, SCALED_DOWN):
+        kept = KeySet.of(spark.range(0, 100 * (MAX_WORDS + 1), 100)).having(spark.range(ROWS))
+        assert "Broadcast" not in plan_of(kept) and kept.count() == ROWS / 100
