@@ -109,3 +109,17 @@ def test_keys_that_are_too_scattered_for_a_bitmap_are_not_broadcast(spark):
     with settings(spark, SCALED_DOWN):
         kept = KeySet.of(spark.range(0, 100 * (MAX_WORDS + 1), 100)).having(spark.range(ROWS))
         assert "Broadcast" not in plan_of(kept) and kept.count() == ROWS / 100
+
+
+def every_visit(spark, step, owner):
+    return spark.range(0, ROWS, step).selectExpr("id AS visit_key", f"xxhash64(id, {owner}) AS owner_key")
+
+
+def test_reading_a_patched_table_does_not_shuffle_it(spark, store, shuffled):
+    draft = store.begin()
+    draft.replace(VISITS, every_visit(spark, step=1, owner=0))
+    draft.patch(VISITS, every_visit(spark, step=20, owner=1), removed=every_visit(spark, step=10, owner=0))
+    patched = draft.commit("patch")
+    tally = ("count(*)", "count_if(owner_key = xxhash64(visit_key, 1))")
+    counts, moved = shuffled(lambda: patched["visits"].selectExpr(*tally).first())
+    assert counts == (ROWS - ROWS / 20, ROWS / 20) and moved < ROWS / 4
