@@ -12,7 +12,7 @@ from wardhouse.plans.load import FullLoad
 from wardhouse.quality.warehouse import verify_warehouse
 from wardhouse.schema.production import ENCOUNTER_DIAGNOSES
 from wardhouse.schema.star import BRIDGE_DIAGNOSES, FACT_ENCOUNTERS
-from wardhouse.schema.table import Table
+from wardhouse.schema.table import Layout, Table
 from wardhouse.sources.changes import latest_state
 
 SCALED_DOWN = {"spark.sql.autoBroadcastJoinThreshold": "4k"}
@@ -123,3 +123,12 @@ def test_reading_a_patched_table_does_not_shuffle_it(spark, store, shuffled):
     tally = ("count(*)", "count_if(owner_key = xxhash64(visit_key, 1))")
     counts, moved = shuffled(lambda: patched["visits"].selectExpr(*tally).first())
     assert counts == (ROWS - ROWS / 20, ROWS / 20) and moved < ROWS / 4
+
+
+@pytest.mark.parametrize("layout", [Layout.for_search("visit_key")])
+def test_picking_many_scattered_rows_does_not_shuffle_their_table(spark, store, shuffled, layout):
+    table, draft = Table("visits", VISITS.columns, layout=layout), store.begin()
+    draft.replace(table, every_visit(spark, step=1, owner=0))
+    keys = every_visit(spark, step=10, owner=0).select("visit_key")
+    picked, moved = shuffled(lambda: draft.read(table, only=keys).count())
+    assert picked == ROWS / 10 and moved < ROWS / 10
