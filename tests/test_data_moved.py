@@ -8,7 +8,7 @@ from tests.support.rows import bag, frame
 from tests.support.small_hospital import LOAD_DATE
 from wardhouse.errors import IntegrityError
 from wardhouse.operators.key_sets import FEW_KEYS, MAX_WORDS, KeySet
-from wardhouse.plans.load import FullLoad
+from wardhouse.plans.load import STAGED_BY_ID, FullLoad
 from wardhouse.quality.warehouse import verify_warehouse
 from wardhouse.schema.production import ENCOUNTER_DIAGNOSES
 from wardhouse.schema.star import BRIDGE_DIAGNOSES, FACT_ENCOUNTERS
@@ -132,3 +132,8 @@ def test_picking_many_scattered_rows_does_not_shuffle_their_table(spark, store,
     keys = every_visit(spark, step=10, owner=0).select("visit_key")
     picked, moved = shuffled(lambda: draft.read(table, only=keys).count())
     assert picked == ROWS / 10 and moved < ROWS / 10
+
+
+def test_sorted_ids_are_stored_in_less_than_two_bytes_a_row(spark, store, tmp_path):
+    store.begin().replace(STAGED_BY_ID[ENCOUNTER_DIAGNOSES], diagnosis_links(spark))
+    assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 2 * ROWS
