@@ -8,6 +8,7 @@ from tests.support.rows import bag, frame
 from tests.support.small_hospital import LOAD_DATE
 from wardhouse.errors import IntegrityError
 from wardhouse.operators.key_sets import FEW_KEYS, MAX_WORDS, KeySet
+from wardhouse.plans.fact import diagnosis_counts
 from wardhouse.plans.load import STAGED_BY_ID, FullLoad
 from wardhouse.quality.warehouse import verify_warehouse
 from wardhouse.schema.production import ENCOUNTER_DIAGNOSES
@@ -137,3 +138,8 @@ def test_picking_many_scattered_rows_does_not_shuffle_their_table(spark, store,
 def test_sorted_ids_are_stored_in_less_than_two_bytes_a_row(spark, store, tmp_path):
     store.begin().replace(STAGED_BY_ID[ENCOUNTER_DIAGNOSES], diagnosis_links(spark))
     assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 2 * ROWS
+
+
+def test_counting_codes_shuffles_one_row_per_encounter(spark, shuffled):
+    counted = diagnosis_counts({"encounter_diagnoses": diagnosis_links(spark)})
+    assert shuffled(lambda: bag(counted, "diagnosis_count")) == ({(9,): ROWS / 10}, ROWS / 10)

@@ -51,14 +51,12 @@ def bill_totals(billing: DataFrame) -> DataFrame:
 
 def diagnosis_counts(source: Tables) -> DataFrame:
     """Distinct linked diagnosis ids per ``encounter_id``, whether the code list has them or not."""
-    links = source["encounter_diagnoses"]
-    return links.groupBy("encounter_id").agg(F.count_distinct("diagnosis_id").cast("int").alias("diagnosis_count"))
+    return _code_counts(source["encounter_diagnoses"], "diagnosis_id", "diagnosis_count")
 
 
 def procedure_counts(source: Tables) -> DataFrame:
     """Distinct linked procedure ids per ``encounter_id``, whether the code list has them or not."""
-    links = source["encounter_procedures"]
-    return links.groupBy("encounter_id").agg(F.count_distinct("procedure_id").cast("int").alias("procedure_count"))
+    return _code_counts(source["encounter_procedures"], "procedure_id", "procedure_count")
 
 
 def with_detail_measures(encounters: DataFrame, source: Tables) -> DataFrame:
@@ -100,7 +98,10 @@ def load_facts(draft: Draft, source: Tables, gone: DataFrame, policy: LoadPolicy
 
     The draft must hold the dimensions and the encounters' keys already.
     """
-    resolved = resolve_keys(source["encounters"].where(is_dated()), draft, source["providers"], policy.business_keys)
+    # A fact needs no clock time, and days take far fewer bytes in each of the shuffles that follow.
+    days = {name: F.to_date(name) for name in ("encounter_date", "discharge_date")}
+    dated = source["encounters"].where(is_dated()).withColumns(days)
+    resolved = resolve_keys(dated, draft, source["providers"], policy.business_keys)
     facts = as_facts(with_detail_measures(resolved.join(draft[ENCOUNTER_KEYS.name], "encounter_id"), source))
     stored = draft.read(FACT_ENCOUNTERS)
     if not policy.keep_unresolved:
@@ -110,3 +111,8 @@ def load_facts(draft: Draft, source: Tables, gone: DataFrame, policy: LoadPolicy
     else:
         merged = upsert(stored, facts, ["encounter_id"], overwrite=MEASURES)
     draft.replace(FACT_ENCOUNTERS, merged)
+
+
+def _code_counts(links: DataFrame, code_id: str, name: str) -> DataFrame:
+    """An encounter's codes are shuffled once, as a set. A distinct count would shuffle a row for each of them twice."""
+    return links.groupBy("encounter_id").agg(F.size(F.collect_set(code_id)).alias(name))
