@@ -1,5 +1,7 @@
 """Loads, refreshes and reports shuffle and write no more than their work needs."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from wardhouse.errors import IntegrityError
 from wardhouse.operators.key_sets import FEW_KEYS, MAX_WORDS, KeySet
 from wardhouse.plans.fact import diagnosis_counts
 from wardhouse.plans.load import STAGED_BY_ID, FullLoad
+from wardhouse.quality.drift import warehouse_drift
 from wardhouse.quality.warehouse import verify_warehouse
 from wardhouse.schema.production import ENCOUNTER_DIAGNOSES
 from wardhouse.schema.star import BRIDGE_DIAGNOSES, FACT_ENCOUNTERS
@@ -143,3 +146,18 @@ def test_sorted_ids_are_stored_in_less_than_two_bytes_a_row(spark, store, tmp_pa
 def test_counting_codes_shuffles_one_row_per_encounter(spark, shuffled):
     counted = diagnosis_counts({"encounter_diagnoses": diagnosis_links(spark)})
     assert shuffled(lambda: bag(counted, "diagnosis_count")) == ({(9,): ROWS / 10}, ROWS / 10)
+
+
+def shuffled_columns(rows):
+    """The names of the columns in each shuffle of a plan."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(rows))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def test_the_drift_report_shuffles_no_clock_times_and_only_the_stored_facts_whole(spark, small_source, small_star):
+    source = {**small_source, "encounters": small_star["staged_encounters"]}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        drift = warehouse_drift(source, small_star)
+        columns = set().union(*shuffled_columns(drift))
+    assert "old" in columns and not columns & {"new", "encounter_date", "discharge_date"}
+    assert drift.isEmpty()

@@ -46,20 +46,25 @@ def upsert(
     return _side_by_side(stored, incoming, key).selectExpr(*merged, f"{action} AS action")
 
 
-def differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+def differences(before: DataFrame, after: DataFrame, key: Sequence[str], null_keys: bool = True) -> DataFrame:
     """The rows in which two states of a table differ; null equals null.
 
+    If either state has no ``null_keys``, say so: a side that is partitioned by the key is then not shuffled again.
+
     Returns:
         The key columns, ``action`` (inserted, updated or removed) and the structs ``old`` and ``new``, which are
         null where there is no row.
     """
     action = f"if(old IS NULL, '{INSERTED}', if(new IS NULL, '{REMOVED}', '{UPDATED}'))"
     keys = [f"coalesce(new.{name}, old.{name}) AS {name}" for name in key]
-    changed = _side_by_side(before, after, key).where("NOT old <=> new")
+    changed = _side_by_side(before, after, key, null_keys).where("NOT old <=> new")
     return changed.selectExpr(*keys, f"{action} AS action", "old", "new")
 
 
-def _side_by_side(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+def _side_by_side(before: DataFrame, after: DataFrame, key: Sequence[str], null_keys: bool = True) -> DataFrame:
     row = f"struct({', '.join(before.columns)})"
+    if not null_keys:
+        old, new = before.selectExpr(*key, f"{row} AS old"), after.selectExpr(*key, f"{row} AS new")
+        return old.join(new, list(key), "full").select("old", "new")
     same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in key))
     return before.selectExpr(f"{row} AS old").join(after.selectExpr(f"{row} AS new"), same_key, "full")

@@ -36,7 +36,7 @@ def warehouse_drift(source: Tables, star: Tables) -> DataFrame:
     sides = (facts.select("encounter_id", *COMPARED) for facts in (facts_by_natural_id(star), _implied_facts(source)))
     differing = (F.when(~F.expr(f"old.{name} <=> new.{name}"), name) for name in COMPARED)
     gap = or_zero("new.total_allowed_amount") - or_zero("old.total_allowed_amount")
-    return differences(*sides, ["encounter_id"]).select(
+    return differences(*sides, ["encounter_id"], null_keys=False).select(
         "encounter_id",
         F.expr(f"decode(action, '{INSERTED}', 'missing', '{REMOVED}', 'surplus', 'stale') AS status"),
         F.when(F.col("action") == UPDATED, F.concat_ws(",", *differing)).alias("stale_columns"),
@@ -45,10 +45,13 @@ def warehouse_drift(source: Tables, star: Tables) -> DataFrame:
 
 
 def _implied_facts(source: Tables) -> DataFrame:
-    """The dated encounters with their measures, and with null for each reference that is not found."""
-    facts = with_detail_measures(source["encounters"].where(is_dated()), source)
+    """The dated encounters with their measures, and with null for each reference that is not found.
+
+    The measures come last, so that the lookups shuffle only ids and days, and the rows end up partitioned by their id.
+    """
+    days = {"date_key": date_key("encounter_date"), "discharge_date_key": date_key("discharge_date")}
+    facts = source["encounters"].where(is_dated()).withColumns(days)
     for table, *carried in ((PATIENTS,), (PROVIDERS, "specialty_id"), (SPECIALTIES,), (DEPARTMENTS,)):
         found = lookup(facts, source[table.name].select(table.id, F.col(table.id).alias("found"), *carried), table.id)
         facts = found.drop(table.id).withColumnRenamed("found", table.id)
-    days = {"date_key": date_key("encounter_date"), "discharge_date_key": date_key("discharge_date")}
-    return facts.withColumns(days | {name: or_zero(name) for name in DETAIL_MEASURES})
+    return with_detail_measures(facts, source).withColumns({name: or_zero(name) for name in DETAIL_MEASURES})
