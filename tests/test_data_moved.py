@@ -10,10 +10,12 @@ from tests.support.rows import bag, frame
 from tests.support.small_hospital import LOAD_DATE
 from wardhouse.errors import IntegrityError
 from wardhouse.operators.key_sets import FEW_KEYS, MAX_WORDS, KeySet
+from wardhouse.plans.bridges import DIAGNOSIS_BRIDGE
 from wardhouse.plans.fact import diagnosis_counts
 from wardhouse.plans.load import STAGED_BY_ID, FullLoad
 from wardhouse.quality.drift import warehouse_drift
 from wardhouse.quality.warehouse import verify_warehouse
+from wardhouse.reports.timeline import _code_lists
 from wardhouse.schema.production import ENCOUNTER_DIAGNOSES
 from wardhouse.schema.star import BRIDGE_DIAGNOSES, FACT_ENCOUNTERS
 from wardhouse.schema.table import Layout, Table
@@ -161,3 +163,8 @@ def test_the_drift_report_shuffles_no_clock_times_and_only_the_stored_facts_whol
         columns = set().union(*shuffled_columns(drift))
     assert "old" in columns and not columns & {"new", "encounter_date", "discharge_date"}
     assert drift.isEmpty()
+
+
+def test_code_lists_are_built_after_the_only_shuffle(small_star):
+    lists = _code_lists(small_star, DIAGNOSIS_BRIDGE, "icd10_code")
+    assert shuffled_columns(lists) == [{"encounter_key", "diagnosis_key", "diagnosis_sequence"}]

@@ -33,12 +33,12 @@ PATIENT_TIMELINE = Table(
 def publish_timeline(store: Store) -> Snapshot:
     """Store one row per fact, in place of any earlier timeline. The visits of Unknown patients get no numbers."""
     draft = store.begin()
-    facts = by_specialty_and_type(draft[FACT_ENCOUNTERS.name], draft)
+    facts = draft[FACT_ENCOUNTERS.name]
     visits = stack([_numbered(facts.where("patient_id IS NOT NULL")), facts.where("patient_id IS NULL")])
     for bridge, code in ((DIAGNOSIS_BRIDGE, "icd10_code"), (PROCEDURE_BRIDGE, "cpt_code")):
         visits = visits.join(_code_lists(draft, bridge, code), "encounter_key", "left")
         visits = visits.withColumn(f"{code}s", F.coalesce("codes", F.array())).drop("codes")
-    draft.replace(PATIENT_TIMELINE, visits)
+    draft.replace(PATIENT_TIMELINE, by_specialty_and_type(visits, draft))
     return draft.commit("publish timeline")
 
 
@@ -56,8 +56,16 @@ def _numbered(visits: DataFrame) -> DataFrame:
 
 
 def _code_lists(star: Tables, bridge: Bridge, code: str) -> DataFrame:
-    """Each fact's ``codes``, by sequence or date and then by id. The code list bounds their number."""
+    """Each fact's ``codes``, by sequence or date and then by id. The code list bounds their number.
+
+    A bridge is stored by code, so its bare rows are brought together first; lists begun before would hold one each.
+    A window then sorts them once, where collecting by groups would sort them twice and the following join again.
+    """
     rank, code_id = bridge.own_columns[0], bridge.codes.natural_key
-    links = described(star[bridge.table.name], star, bridge.codes.table, code_id, code).dropna(subset=[code])
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull(rank), rank, code_id, code)))
-    return links.groupBy("encounter_key").agg(ordered[code].alias("codes"))
+    gathered = star[bridge.table.name].repartition("encounter_key").sortWithinPartitions(*bridge.table.key)
+    links = described(gathered, star, bridge.codes.table, code_id, code).dropna(subset=[code])
+    in_order = Window.partitionBy("encounter_key").orderBy(bridge.codes.table.id)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = F.collect_list(F.struct(F.isnull(rank), rank, code_id, code)).over(whole)
+    firsts = links.withColumns({"ranked": ranked, "nth": F.row_number().over(in_order)}).where("nth = 1")
+    return firsts.select("encounter_key", F.sort_array("ranked")[code].alias("codes"))
