@@ -15,6 +15,7 @@ from wardhouse.plans.fact import diagnosis_counts
 from wardhouse.plans.load import STAGED_BY_ID, FullLoad
 from wardhouse.quality.drift import warehouse_drift
 from wardhouse.quality.warehouse import verify_warehouse
+from wardhouse.reports.combinations import bridged_pair_counts
 from wardhouse.reports.timeline import _code_lists
 from wardhouse.schema.production import ENCOUNTER_DIAGNOSES
 from wardhouse.schema.star import BRIDGE_DIAGNOSES, FACT_ENCOUNTERS
@@ -168,3 +169,8 @@ def test_the_drift_report_shuffles_no_clock_times_and_only_the_stored_facts_whol
 def test_code_lists_are_built_after_the_only_shuffle(small_star):
     lists = _code_lists(small_star, DIAGNOSIS_BRIDGE, "icd10_code")
     assert shuffled_columns(lists) == [{"encounter_key", "diagnosis_key", "diagnosis_sequence"}]
+
+
+def test_pair_counts_shuffle_links_instead_of_unfinished_baskets(small_star):
+    by_encounter = [names for names in shuffled_columns(bridged_pair_counts(small_star)) if "encounter_key" in names]
+    assert by_encounter == [{"encounter_key", "icd10_code", "null_icd10_code", "cpt_code", "null_cpt_code"}]
