@@ -10,6 +10,7 @@ from tests.support.rows import bag, frame
 from tests.support.small_hospital import LOAD_DATE
 from wardhouse.errors import IntegrityError
 from wardhouse.operators.key_sets import FEW_KEYS, MAX_WORDS, KeySet
+from wardhouse.operators.ranges import FEW_RANGES, covering_ranges
 from wardhouse.plans.bridges import DIAGNOSIS_BRIDGE
 from wardhouse.plans.fact import diagnosis_counts
 from wardhouse.plans.load import STAGED_BY_ID, FullLoad
@@ -174,3 +175,10 @@ def test_code_lists_are_built_after_the_only_shuffle(small_star):
 def test_pair_counts_shuffle_links_instead_of_unfinished_baskets(small_star):
     by_encounter = [names for names in shuffled_columns(bridged_pair_counts(small_star)) if "encounter_key" in names]
     assert by_encounter == [{"encounter_key", "icd10_code", "null_icd10_code", "cpt_code", "null_cpt_code"}]
+
+
+@pytest.mark.parametrize(("step", "ranges"), [(2_000, FEW_RANGES), (100_000, 20)])
+def test_a_filter_has_many_ranges_only_if_they_skip_most_rows(spark, step, ranges):
+    keys = spark.range(0, 2_000_000, step)
+    covered = keys.where(covering_ranges(keys, "id"))
+    assert plan_of(covered).count(">=") == ranges and covered.count() == keys.count()
