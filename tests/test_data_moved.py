@@ -133,7 +133,7 @@ def test_reading_a_patched_table_does_not_shuffle_it(spark, store, shuffled):
     assert counts == (ROWS - ROWS / 20, ROWS / 20) and moved < ROWS / 4
 
 
-@pytest.mark.parametrize("layout", [Layout.for_search("visit_key")])
+@pytest.mark.parametrize("layout", [Layout.for_search("visit_key"), Layout(sort_by=("owner_key",))])
 def test_picking_many_scattered_rows_does_not_shuffle_their_table(spark, store, shuffled, layout):
     table, draft = Table("visits", VISITS.columns, layout=layout), store.begin()
     draft.replace(table, every_visit(spark, step=1, owner=0))
