@@ -182,3 +182,12 @@ def test_a_filter_has_many_ranges_only_if_they_skip_most_rows(spark, step, range
     keys = spark.range(0, 2_000_000, step)
     covered = keys.where(covering_ranges(keys, "id"))
     assert plan_of(covered).count(">=") == ranges and covered.count() == keys.count()
+
+
+def test_evenly_spread_links_reach_their_facts_in_one_shuffle(spark, shuffled):
+    source = {"encounter_diagnoses": diagnosis_links(spark, 20_000)}
+    facts = spark.range(2_000).selectExpr("id AS encounter_id", "id + 1 AS encounter_key", "2025 AS admission_year")
+    codes = {"dim_diagnosis": spark.range(9).selectExpr("id AS diagnosis_id", "id + 1 AS diagnosis_key")}
+    rows, moved = shuffled(lambda: bag(DIAGNOSIS_BRIDGE.build(source, facts, codes, is_even=True)))
+    assert rows == bag(DIAGNOSIS_BRIDGE.build(source, facts, codes)) and len(rows) == 18_000
+    assert moved == 20_000 + 2_000

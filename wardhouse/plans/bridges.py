@@ -5,17 +5,21 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.dates import date_key
 from wardhouse.operators.joins import lacking_keys
+from wardhouse.operators.ranges import key_cells
 from wardhouse.plans.dimensions import DIAGNOSIS, PROCEDURE, Dimension
 from wardhouse.schema.production import ENCOUNTER_DIAGNOSES, ENCOUNTER_PROCEDURES
 from wardhouse.schema.star import BRIDGE_DIAGNOSES, BRIDGE_PROCEDURES, FACT_ENCOUNTERS
 from wardhouse.schema.table import Table, Tables
 from wardhouse.sources.store import Draft, Snapshot
 
+MAX_GATHERED_LINKS = 1 << 22
+"""Links of neighbouring encounters that may meet in one task before their repeats are merged."""
+
 
 @dataclass(frozen=True, eq=False)
 class Bridge:
@@ -40,21 +44,29 @@ class Bridge:
         """What the bridge says about a link, apart from the keys and the folder in which it lies."""
         return [name for name in self.table.columns if name not in (*self.table.key, self.table.layout.folders_by)]
 
-    def build(self, source: Tables, facts: DataFrame, warehouse: Snapshot) -> DataFrame:
+    def build(self, source: Tables, facts: DataFrame, warehouse: Snapshot, is_even: bool = False) -> DataFrame:
         """The bridge rows of ``facts`` (``encounter_id``, ``encounter_key`` and ``admission_year``).
 
         Links are matched to their codes and reduced before they meet the facts, so an encounter with very many
-        links reaches that join with no more rows than there are codes.
+        links reaches that join with no more rows than there are codes. That takes a shuffle of its own, which is
+        saved if the caller knows that the spread of the links over the encounters ``is_even``.
         """
         code_id, code_key = self.codes.natural_key, self.codes.table.id
         listed = source[self.links.name].join(warehouse[self.codes.table.name].select(code_id, code_key), code_id)
-        kept = listed.groupBy("encounter_id", code_key).agg(F.max_by(self.detail, self.links.id).alias(self.detail))
+        if is_even:
+            nth = F.row_number().over(Window.partitionBy("encounter_id", code_key).orderBy(F.desc(self.links.id)))
+            kept = listed.repartition("encounter_id").withColumn("nth", nth).where("nth = 1")
+        else:
+            winner = F.max_by(self.detail, self.links.id).alias(self.detail)
+            kept = listed.groupBy("encounter_id", code_key).agg(winner)
         bridged = kept.join(facts.select("encounter_id", "encounter_key", "admission_year"), "encounter_id")
         return self.table.conform(bridged.withColumns(self.attributes()))
 
     def load(self, draft: Draft, source: Tables, gone: DataFrame) -> None:
         """Rebuild the rows of every encounter in ``source``. Rows of the keys that are ``gone`` from it stay."""
-        rebuilt = self.build(source, lacking_keys(draft.read(FACT_ENCOUNTERS), gone), draft)
+        cells = key_cells(source[self.links.name].dropna(subset=["encounter_id"]), "encounter_id")
+        is_even = all(links <= MAX_GATHERED_LINKS for _, _, links in cells)
+        rebuilt = self.build(source, lacking_keys(draft.read(FACT_ENCOUNTERS), gone), draft, is_even)
         draft.replace(self.table, rebuilt.unionByName(draft.read(self.table, only=gone)))
 
 
